@@ -1,0 +1,139 @@
+"""The trees of one boosting round, one per class, growing a level at a time from sums over all training rows.
+
+Tasks call ``add_sums`` on their rows; once Spark has merged the sums, ``advance`` takes the next step. The gains and
+leaf values are the second-order ones of Chen and Guestrin (2016).
+"""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+import numpy as np
+
+L2_PENALTY = 1.0
+MIN_CHILD_HESSIAN = 1.0
+MIN_GAIN = 1e-6
+
+# Derivatives are counted in whole multiples of 1 / UNIT, so their sums are exact in whatever order they are merged.
+# A hessian and a gradient share one 64-bit integer, whose halves cannot overflow within this many rows.
+UNIT = 1 << 12
+MAX_PACKED_ROWS = (1 << 31) // UNIT - 1
+
+_NO_CUT = np.iinfo(np.uint8).max
+
+
+class Derivatives(NamedTuple):
+    """The packed derivatives of the softmax loss for the (class, row) pairs where they are not zero."""
+
+    classes: np.ndarray
+    rows: np.ndarray
+    packed: np.ndarray
+
+    @classmethod
+    def at(cls, margins: np.ndarray, labels: np.ndarray) -> Derivatives:
+        odds = np.exp(margins - margins.max(axis=1, keepdims=True))
+        gradient = odds / odds.sum(axis=1, keepdims=True)
+        hessian = 2 * gradient * (1 - gradient)
+        gradient[np.arange(len(labels)), labels] -= 1
+        packed = (np.rint(gradient * UNIT).astype(np.int64) << 32) + np.rint(hessian * UNIT).astype(np.int64)
+        rows, classes = np.nonzero(packed)
+        return cls(classes, rows, packed[rows, classes])
+
+    def only(self, wanted: np.ndarray) -> Derivatives:
+        return Derivatives(*(values[wanted] for values in self))
+
+
+def unpack(sums: np.ndarray) -> np.ndarray:
+    """Packed sums as a row of hessians and a row of gradients."""
+    return np.stack([sums & 0xFFFFFFFF, sums >> 32])
+
+
+class RoundTrees:
+    """Node ``k`` is the root of class ``k``. A row goes to ``child[node]`` if its bin of ``feature[node]`` is at most
+    ``cut[node]``, and otherwise to the node after that one. A leaf is its own child.
+    """
+
+    def __init__(self, number: int, n_classes: int, features: np.ndarray, n_bins: np.ndarray, max_depth: int) -> None:
+        self.number, self.features, self.n_bins = number, features, n_bins[features]
+        self.steps_left, self.depth = max_depth, 0
+        self.feature = np.zeros(n_classes, dtype=np.intp)
+        self.cut = np.full(n_classes, _NO_CUT, dtype=np.uint8)
+        self.child = np.arange(n_classes)
+        self.gain = np.zeros(n_classes)
+        self.open = np.arange(n_classes)
+        self.value: np.ndarray | None = None
+        self.cover: np.ndarray | None = None
+
+    @property
+    def n_sums(self) -> int:
+        """Growing needs a sum per open node, feature and bin; the last step, one per node."""
+        return len(self.open) * int(self.n_bins.sum()) if self.steps_left else len(self.child)
+
+    def route(self, bins: np.ndarray, classes: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The node that each (class, row) pair has reached. ``bins`` has a row per feature."""
+        nodes, cells, start = classes, bins.ravel(), self.feature * bins.shape[1]
+        for _ in range(self.depth):
+            nodes = self.child.take(nodes) + (cells.take(start.take(nodes) + rows) > self.cut.take(nodes))
+        return nodes
+
+    def add_sums(self, sums: np.ndarray, bins: np.ndarray, derivatives: Derivatives) -> None:
+        """Add some rows' derivatives to the ``n_sums`` packed sums."""
+        if not len(sums):
+            return
+        nodes = self.route(bins, derivatives.classes, derivatives.rows)
+        if not self.steps_left:
+            np.add.at(sums, nodes, derivatives.packed)
+            return
+        first_cell = np.full(len(self.child), -1)
+        first_cell[self.open] = np.arange(len(self.open)) * self.n_bins.sum()
+        cells = first_cell.take(nodes)
+        in_open_node = np.flatnonzero(cells >= 0)
+        cells, rows, packed = (values.take(in_open_node) for values in (cells, derivatives.rows, derivatives.packed))
+        for feature, offset in zip(self.features, np.cumsum(self.n_bins) - self.n_bins):
+            np.add.at(sums[offset:], cells + bins[feature].take(rows), packed)
+
+    def advance(self, sums: np.ndarray, rate: float) -> None:
+        """Split the open nodes or, after the last level, set the leaf values, given the unpacked sums of all rows."""
+        if self.steps_left:
+            self.steps_left -= 1
+            if len(self.open):
+                self._split(sums.reshape(2, len(self.open), -1))
+            return
+        hessian, gradient = sums / UNIT
+        self.value = (-rate * gradient / (hessian + L2_PENALTY)).astype(np.float32)
+        self.cover = np.maximum(hessian, 1 / UNIT)
+        for node in np.flatnonzero(self.is_split)[::-1]:
+            self.cover[node] = self.cover[self.child[node]] + self.cover[self.child[node] + 1]
+
+    @property
+    def is_split(self) -> np.ndarray:
+        return self.cut != _NO_CUT
+
+    def _split(self, histograms: np.ndarray) -> None:
+        feature_no = np.repeat(np.arange(len(self.n_bins)), self.n_bins)
+        bin_no = np.concatenate([np.arange(count) for count in self.n_bins])
+        running = histograms.cumsum(axis=2) / UNIT
+        # Every feature's bins add up to the node's total, so that is what each earlier feature put in the running sum.
+        total = running[:, :, self.n_bins[0] - 1, None]
+        left = running - total * feature_no
+        right = total - left
+        gain = _worth(left) + _worth(right) - _worth(total)
+        gain[np.minimum(left[0], right[0]) < MIN_CHILD_HESSIAN] = 0
+
+        splitting = np.flatnonzero(gain.max(axis=1) > MIN_GAIN)
+        best, parents = gain[splitting].argmax(axis=1), self.open[splitting]
+        born = len(self.child) + np.arange(2 * len(parents))
+        self.feature[parents], self.cut[parents] = self.features[feature_no[best]], bin_no[best]
+        self.child[parents], self.gain[parents] = born[::2], gain[splitting, best]
+        self.child = np.concatenate([self.child, born])
+        self.feature = np.concatenate([self.feature, np.zeros_like(born)])
+        self.cut = np.concatenate([self.cut, np.full(len(born), _NO_CUT, dtype=np.uint8)])
+        self.gain = np.concatenate([self.gain, np.zeros(len(born))])
+        hessians = np.column_stack([left[0, splitting, best], right[0, splitting, best]]).ravel()
+        self.open = born[hessians >= 2 * MIN_CHILD_HESSIAN]
+        self.depth += bool(len(born))
+
+
+def _worth(sums: np.ndarray) -> np.ndarray:
+    hessian, gradient = sums
+    return gradient * gradient / (hessian + L2_PENALTY)

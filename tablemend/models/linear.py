@@ -1,0 +1,114 @@
+"""Logistic regression and support vector classifiers, trained by MLlib.
+
+Both minimise ``c`` times the summed loss plus half the squared coefficients, the intercepts excepted.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from functools import partial
+
+import numpy as np
+from pyspark.ml import Estimator
+from pyspark.ml.classification import LinearSVC, LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tablemend.functions.batches import map_matrix
+from tablemend.functions.columns import require_choice
+from tablemend.models.dataset import Fit, TrainingSet, with_label, without_fold
+from tablemend.models.scorers import LinearScorer, RadialScorer, Scorer, fourier_features
+from tablemend.plans.concurrency import map_concurrently
+
+LOGISTIC_FORMS = ("ovr", "multinomial")
+KERNELS = ("linear", "rbf")
+GAMMAS = ("scale", "auto")
+
+# MLlib gives a class without rows an intercept of minus infinity; this is as decisive and stays a number.
+_CERTAIN = 500.0
+
+
+def fit_logistic(data: TrainingSet, fits: Sequence[Fit]) -> list[Scorer]:
+    """Softmax regression (``form`` 'multinomial'), or one regression per class against the rest ('ovr')."""
+    rows = _as_vectors(data, F.array(*data.inputs))
+
+    def train(fit: Fit) -> LinearScorer:
+        require_choice("form", fit.params["form"], LOGISTIC_FORMS)
+        seen, settings = without_fold(rows, fit.held_out), _settings(data, fit)
+        if fit.params["form"] == "ovr":
+            return _one_against_rest(data, seen, partial(LogisticRegression, family="binomial", **settings))
+        n_classes = len(data.classes)
+        model = LogisticRegression(family="multinomial", **settings).fit(with_label(seen, "label", n_classes))
+        return _finite(model.coefficientMatrix.toArray()[:n_classes], model.interceptVector.toArray()[:n_classes])
+
+    return map_concurrently(data.spark, train, fits, data.fits_at_once // 2)
+
+
+def fit_svm(data: TrainingSet, fits: Sequence[Fit]) -> list[Scorer]:
+    """Hinge loss, one class against the rest.
+
+    An exact radial kernel needs all pairs of rows, so ``kernel`` 'rbf' trains the linear classifier on random Fourier
+    features instead. Fits with the same ``gamma`` share one cached table of them.
+    """
+    gammas = [_gamma(data, fit) for fit in fits]
+    scorers: dict[int, Scorer] = {}
+    for gamma, n_frequencies in dict.fromkeys(zip(gammas, (fit.params["frequencies"] for fit in fits))):
+        numbers = [n for n, fit in enumerate(fits) if (gammas[n], fit.params["frequencies"]) == (gamma, n_frequencies)]
+        alike = [fits[number] for number in numbers]
+        scorers.update(zip(numbers, _fit_with_kernel(data, alike, gamma, n_frequencies)))
+    return [scorers[number] for number in range(len(fits))]
+
+
+def _fit_with_kernel(data: TrainingSet, fits: Sequence[Fit], gamma: float | None, n_frequencies: int) -> list[Scorer]:
+    def train_all(rows: DataFrame) -> list[LinearScorer]:
+        def train(fit: Fit) -> LinearScorer:
+            return _one_against_rest(data, without_fold(rows, fit.held_out), partial(LinearSVC, **_settings(data, fit)))
+
+        return map_concurrently(data.spark, train, fits, data.fits_at_once // 2)
+
+    if gamma is None:
+        return train_all(_as_vectors(data, F.array(*data.inputs)))
+    frequencies = np.random.default_rng(data.seed).normal(0, np.sqrt(2 * gamma), (len(data.inputs), n_frequencies))
+    features = map_matrix(partial(fourier_features, frequencies=frequencies), data.inputs, "array<double>")
+    mapped = _as_vectors(data, features).persist()
+    try:
+        return [RadialScorer(linear.coefficients, linear.intercepts, frequencies) for linear in train_all(mapped)]
+    finally:
+        mapped.unpersist()
+
+
+def _gamma(data: TrainingSet, fit: Fit) -> float | None:
+    require_choice("kernel", fit.params["kernel"], KERNELS)
+    require_choice("gamma", fit.params["gamma"], GAMMAS)
+    if fit.params["kernel"] == "linear":
+        return None
+    variance = data.variance if fit.params["gamma"] == "scale" else 1.0
+    return 1 / (len(data.inputs) * (variance or 1.0))
+
+
+def _settings(data: TrainingSet, fit: Fit) -> dict:
+    """MLlib averages the loss over the rows, so its penalty has to shrink with their number."""
+    return {
+        "regParam": 1 / (fit.params["c"] * data.size_without(fit.held_out)),
+        "standardization": False,
+        "maxIter": fit.params["max_iterations"],
+        "tol": fit.params["tolerance"],
+    }
+
+
+def _as_vectors(data: TrainingSet, features: Column) -> DataFrame:
+    return data.rows.select("label", "fold", array_to_vector(features).alias("features"))
+
+
+def _one_against_rest(data: TrainingSet, rows: DataFrame, estimator: Callable[[], Estimator]) -> LinearScorer:
+    def train(number: int) -> tuple[np.ndarray, float]:
+        model = estimator().fit(with_label(rows, f"label = {number}", 2))
+        return model.coefficients.toArray(), model.intercept
+
+    coefficients, intercepts = zip(*map_concurrently(data.spark, train, range(len(data.classes)), data.fits_at_once))
+    return _finite(np.array(coefficients), np.array(intercepts))
+
+
+def _finite(coefficients: np.ndarray, intercepts: np.ndarray) -> LinearScorer:
+    return LinearScorer(coefficients, np.nan_to_num(intercepts, posinf=_CERTAIN, neginf=-_CERTAIN))
