@@ -10,7 +10,6 @@ from tablemend.functions.columns import ROW_ID
 from tablemend.operators import evaluation
 from tablemend.queries.patients import PATIENTS, labelled, load, output_folder, patients
 from tablemend.sources import history
-from tablemend.sources.files import publish_table
 from tablemend.sources.storage import checkpoint
 from tablemend.sources.versions import has_content
 
@@ -72,5 +71,5 @@ def _stored_history(spark: SparkSession, data_dir: str, output: str | None) -> s
     """The path of the history, which starts out with the scores of the older runs."""
     path = f"{output_folder(spark, output)}/history.csv"
     if not has_content(spark, path):
-        publish_table(load(spark, data_dir, "result_history"), path)
+        history.upsert_history(load(spark, data_dir, "result_history"), path, MODEL_KEYS)
     return path

@@ -17,7 +17,7 @@ def drop_noise_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.drop_columns(patients(spark, data_dir), PATIENTS.noise)
 
 
-def numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def select_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric part of every record."""
     return rows.select_by_type(records(spark, data_dir), "numeric")
 

@@ -25,6 +25,9 @@ from tablemend.sources.files import CSV_DIALECT, publish_table
 ENCODED_PREFIX = "delivery="
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+# A line that was cut off inside a quoted field. Spark's parser would accept it if that field is the last.
+_ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+
 _LINES = "file_name string, path string, in_first_piece boolean, raw_text string"
 
 
@@ -190,7 +193,8 @@ def _split_csv(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     fields = F.from_csv("raw_text", schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "_rejected"})
     # Generating the fields, rather than projecting them, keeps later filters from parsing each line a second time.
     split = lines.select("*", F.inline(F.array(fields)))
-    return split.withColumn("is_whole", F.expr("_rejected IS NULL AND raw_text != ''")).drop("_rejected")
+    is_whole = F.expr("_rejected IS NULL AND raw_text != ''") & ~F.col("raw_text").rlike(_ENDS_INSIDE_QUOTES)
+    return split.withColumn("is_whole", is_whole).drop("_rejected")
 
 
 def _typed(fields: DataFrame, layout: Sequence[Field]) -> DataFrame:

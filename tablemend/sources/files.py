@@ -33,12 +33,17 @@ _ROWS_PER_CSV_FILE = 1_000_000
 
 _READ_OPTIONS = {"csv": {**CSV_DIALECT, "header": "true", "multiLine": "true"}, "json": {}, "parquet": {}}
 _WRITE_OPTIONS = {
-    "csv": {**CSV_DIALECT, **EXACT_TIMES, "header": "true", "emptyValue": "", "maxRecordsPerFile": _ROWS_PER_CSV_FILE},
+    "csv": {**CSV_DIALECT, **EXACT_TIMES, "header": "true", "maxRecordsPerFile": _ROWS_PER_CSV_FILE},
     "json": {**EXACT_TIMES, "ignoreNullFields": "false"},
     "parquet": {},
 }
-# Naming the line end that was written keeps the reader from treating a carriage return in a field as one.
-_READ_BACK_OPTIONS = {"csv": {"lineSep": "\n"}, "json": {}, "parquet": {}}
+_READ_BACK_OPTIONS = {
+    # With the line end named, a carriage return in a field is not taken for one. With a null token that never occurs,
+    # a bare empty field is still null, while a quoted one is empty text.
+    "csv": {"mode": "FAILFAST", "enforceSchema": "false", "lineSep": "\n", "nullValue": "\uffff"},
+    "json": {"mode": "FAILFAST"},
+    "parquet": {},
+}
 
 
 def format_of(path: str, file_format: str | None = None, fallback: str | None = None) -> str:
@@ -93,26 +98,36 @@ def write_table(
     file_format: str | None = None,
     *,
     with_row_id: bool = False,
+    keep_empty_text: bool = False,
     append: bool = False,
     **options: object,
 ) -> None:
     """Write a folder of UTF-8 files that must not exist yet, or ``append`` files to one. Gaps are written as nulls.
 
-    CSV files have a header each, and JSON files one record per line with every key.
+    JSON files have one record per line, with every key. CSV files have a header each; empty text is written like a gap,
+    unless ``keep_empty_text`` puts it in quotes.
     """
     file_format = format_of(path, file_format)
+    if file_format == "csv":
+        options.setdefault("emptyValue", '""' if keep_empty_text else "")
     writer = finite(df if with_row_id else df.drop(ROW_ID)).write.format(file_format)
     writer.options(**(_WRITE_OPTIONS[file_format] | options)).mode("append" if append else "errorifexists").save(path)
 
 
-def publish_table(df: DataFrame, path: str, file_format: str | None = None, *, with_row_id: bool = True) -> DataFrame:
+def publish_table(
+    df: DataFrame, path: str, file_format: str | None = None, *, with_row_id: bool = True, keep_empty_text: bool = False
+) -> DataFrame:
     """Make ``df`` the current version of the table at ``path``, all at once, and return what is stored."""
     file_format = format_of(path, file_format)
     with versions.new_version(df.sparkSession, path) as folder:
-        write_table(df, folder, file_format, with_row_id=with_row_id)
-    schema = (df if with_row_id else df.drop(ROW_ID)).schema
+        write_table(df, folder, file_format, with_row_id=with_row_id, keep_empty_text=keep_empty_text)
+    return read_back(df.sparkSession, folder, file_format, (df if with_row_id else df.drop(ROW_ID)).schema)
+
+
+def read_back(spark: SparkSession, folder: str, file_format: str, schema: T.StructType) -> DataFrame:
+    """Read exactly what ``write_table`` put into a folder. A row that does not fit ``schema`` is an error."""
     options = _READ_OPTIONS[file_format] | _READ_BACK_OPTIONS[file_format]
-    return df.sparkSession.read.format(file_format).schema(schema).options(**options).load(folder)
+    return spark.read.format(file_format).schema(schema).options(**options).load(folder)
 
 
 def _with_inferred_types(rows: DataFrame, names: Sequence[str], missing: Sequence[str]) -> DataFrame:

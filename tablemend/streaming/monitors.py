@@ -94,7 +94,7 @@ def _test_months(monthly_counts: DataFrame, usual_counts: DataFrame) -> DataFram
     second = monthly_counts.where("value IS NOT NULL").selectExpr(*keys, "value", "0L AS n1", "n_rows AS n2")
     tables = first.unionByName(second).groupBy(*keys, "value").agg(F.sum("n1").alias("n1"), F.sum("n2").alias("n2"))
     report = tests.join(F.broadcast(chi_square_of_counts(tables, keys)), keys, "left").fillna(0, ["n1", "n2"])
-    return report.withColumnRenamed("column_name", "feature")
+    return report.withColumnRenamed("column_name", "feature").drop("dof")
 
 
 def _appending(rows: DataFrame, output: str) -> StreamJob:
