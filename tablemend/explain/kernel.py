@@ -80,7 +80,7 @@ def kernel_attributions(
 
 
 def coalition_design(n_features: int, budget: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """About ``budget`` coalitions as masks, the empty and the full one first, and each one's weight in each attribution.
+    """About ``budget`` coalitions as masks, the empty and the full one first, and their weights in each attribution.
 
     Coalitions come with their complements. The smallest sizes weigh most and are taken whole while the budget lasts;
     of the other sizes, a random choice stands in for the rest.

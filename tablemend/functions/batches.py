@@ -23,6 +23,20 @@ def to_nested_lists(values: np.ndarray) -> pa.Array:
     return nested
 
 
+def to_binary_rows(matrix: np.ndarray) -> pa.Array:
+    """Each row of a matrix as one binary value, which Spark moves far faster than an array of numbers."""
+    width = pa.binary(matrix.shape[1] * matrix.itemsize)
+    return pa.Array.from_buffers(width, len(matrix), [None, pa.py_buffer(matrix.tobytes())]).cast(pa.binary())
+
+
+def from_binary_rows(values: pa.Array, dtype: type) -> np.ndarray:
+    """The matrix that ``to_binary_rows`` was given."""
+    values = values.cast(pa.binary())
+    _, offsets, content = values.buffers()
+    start, end = np.frombuffer(offsets, dtype=np.int32)[[values.offset, values.offset + len(values)]]
+    return np.frombuffer(content[start:end], dtype=dtype).reshape(len(values), -1)
+
+
 def map_matrix(function: Callable[[np.ndarray], np.ndarray], inputs: Sequence[str], data_type: str) -> Column:
     """``function`` of the matrix of the ``inputs`` columns, as a column of ``data_type``."""
 

@@ -110,30 +110,48 @@ def doubles(df: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def melt_numbers(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(*keep, column_name, value)`` row for each number in the named columns. Gaps give no row."""
+    """One ``(*keep, column_no, value)`` row for each number in the named columns. Gaps give no row.
+
+    ``column_no`` is the position in ``names``. It is far cheaper to group and join on than the name, which
+    ``with_names`` puts in its place once the rows are few.
+    """
     return _melt(df, names, keep, "double").where("abs(value) < double('inf')")
 
 
 def melt_text(df: DataFrame, names: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
-    """One ``(*keep, column_name, value)`` row for each cell of the named columns, as text. Gaps give a null value."""
+    """One ``(*keep, column_no, value)`` row for each cell of the named columns, as text. Gaps give a null value."""
     return _melt(finite(df, names), names, keep, "string")
 
 
 def _melt(df: DataFrame, names: Sequence[str], keep: Sequence[str], data_type: str) -> DataFrame:
-    kept = [quoted(name) for name in require_columns(df, keep)]
-    if not require_columns(df, names):
-        return df.selectExpr(*kept, "string(NULL) AS column_name", f"{data_type}(NULL) AS value").limit(0)
-    cells = [F.expr(f"{data_type}({quoted(name)}) AS {quoted(name)}") for name in names]
-    return df.unpivot(kept, cells, "column_name", "value")
+    require_columns(df, [*keep, *names])
+    require_distinct_names([*keep, "column_no", "value"])
+    cells = ", ".join(f"{data_type}({quoted(name)})" for name in names)
+    melted = f"posexplode(CAST(array({cells}) AS array<{data_type}>)) AS (column_no, value)"
+    return df.selectExpr(*map(quoted, keep), melted)
 
 
-def small_table(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
-    """A few rows held by the application, such as scores or column names, as a table that needs no Python worker."""
-    return spark.range(0, 1, 1, 1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))
+def per_column(values: Iterable, data_type: str, number: str = "column_no") -> Column:
+    """Of one constant per column, that of the column whose position ``number`` holds."""
+    return F.get(constant(list(values), f"array<{data_type}>"), F.col(number))
+
+
+def with_names(report: DataFrame, names: Sequence[str], alias: str = "column_name") -> DataFrame:
+    """Put each column's name in the place of ``column_no``."""
+    return report.withColumn("column_no", per_column(names, "string")).withColumnRenamed("column_no", alias)
+
+
+def column_numbers(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """A table with one ``column_no`` row per name."""
+    return spark.range(0, len(names), 1, 1).selectExpr("int(id) AS column_no")
 
 
 def one_row_per_column(report: DataFrame, names: Sequence[str], counts: Sequence[str] = ()) -> DataFrame:
-    """Complete a report keyed by ``column_name``: columns that it lacks get zero ``counts`` and nulls elsewhere."""
-    wanted = small_table(report.sparkSession, ({"column_name": name} for name in names), "column_name string")
-    complete = wanted.join(F.broadcast(report), "column_name", "left")
+    """Complete a report keyed by ``column_no``: columns that it lacks get zero ``counts`` and nulls elsewhere."""
+    complete = column_numbers(report.sparkSession, names).join(F.broadcast(report), "column_no", "left")
     return complete.fillna(0, list(counts)) if counts else complete
+
+
+def small_table(spark: SparkSession, rows: Iterable[dict], schema: str) -> DataFrame:
+    """A few rows held by the application, such as a model's scores, as a table that needs no Python worker."""
+    return spark.range(0, 1, 1, 1).select(F.inline(constant(list(rows), f"array<struct<{schema}>>")))

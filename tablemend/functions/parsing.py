@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import column, quoted
+from tablemend.functions.columns import column, quoted, rewrite
 
 # What senders write in a CSV field to mean "no value".
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None")
@@ -26,7 +26,14 @@ _DECIMAL = r"r'\A *[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)? *\z'"
 _INFINITY = r"r'\A *-?inf *\z'"
 _DATE_AND_TIME = r"r'\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z'"
 
-_LARGEST_EXACT_DOUBLE = 2**53
+_AS_DOUBLE = "try_cast(text AS double)"
+_AS_DECIMAL = "try_cast(text AS decimal(38, 18))"
+_NUMBER_READERS = {
+    "double": f"IF(text RLIKE {_DECIMAL} AND abs({_AS_DOUBLE}) < double('inf'), {_AS_DOUBLE}, NULL)",
+    "bigint": f"""CASE WHEN NOT text RLIKE {_DECIMAL} OR {_AS_DOUBLE} % 1 != 0 THEN NULL
+                       WHEN abs({_AS_DOUBLE}) < {2**53} THEN try_cast({_AS_DOUBLE} AS bigint)
+                       WHEN {_AS_DECIMAL} % 1 = 0 THEN try_cast({_AS_DECIMAL} AS bigint) END""",
+}
 
 
 def without_tokens(name: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
@@ -35,24 +42,6 @@ def without_tokens(name: str, tokens: Sequence[str] = MISSING_TOKENS) -> Column:
     return F.expr(f"IF({quoted(name)} IN ({literals or 'NULL'}), NULL, {quoted(name)})")
 
 
-def parse_number(name: str) -> Column:
-    """A finite decimal number with optional sign, exponent and surrounding spaces, as a double."""
-    text = quoted(name)
-    number = f"try_cast({text} AS double)"
-    return F.expr(f"IF({text} RLIKE {_DECIMAL} AND abs({number}) < double('inf'), {number}, NULL)")
-
-
-def parse_whole_number(name: str) -> Column:
-    """A whole number that fits 64 bits, however it is spelled: ``3``, ``3.0`` or ``0.3e1``."""
-    text = quoted(name)
-    number = f"try_cast({text} AS double)"
-    decimal = f"try_cast({text} AS decimal(38, 18))"
-    return F.expr(f"""
-        CASE WHEN NOT {text} RLIKE {_DECIMAL} OR {number} != rint({number}) THEN NULL
-             WHEN abs({number}) < {_LARGEST_EXACT_DOUBLE} THEN try_cast({number} AS bigint)
-             WHEN {decimal} % 1 = 0 THEN try_cast({decimal} AS bigint) END""")
-
-
 def parse_timestamp(name: str, layout: str | None = None) -> Column:
     """A time without a zone. The whole text must match ``layout``, by default ``yyyy-MM-dd HH:mm:ss``."""
     if layout is None:
@@ -62,13 +51,20 @@ def parse_timestamp(name: str, layout: str | None = None) -> Column:
     return F.from_json(wrapped, "time timestamp_ntz", {"timestampNTZFormat": layout})["time"]
 
 
-def parse_as(name: str, data_type: str) -> Column:
-    """The text column ``name`` as ``data_type``."""
-    if data_type == "double":
-        return parse_number(name)
-    if data_type == "bigint":
-        return parse_whole_number(name)
-    return F.expr(f"try_cast({quoted(name)} AS {data_type})")
+def parse_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
+    """Convert each named text column, in place, to the type given for it.
+
+    A 'double' is a finite decimal number with optional sign, exponent and surrounding spaces. A 'bigint' is such a
+    number that is whole and fits 64 bits, however it is spelled: ``3``, ``3.0`` or ``0.3e1``.
+    """
+    converted = {name: f"try_cast({quoted(name)} AS {data_type})" for name, data_type in types.items()}
+    # One loop reads all columns of a type. Code generated for each of them soon outgrows what the JVM will compile.
+    loops = {}
+    for data_type, reader in _NUMBER_READERS.items():
+        if names := [name for name in types if types[name] == data_type]:
+            loops[f"_{data_type}s"] = f"transform(array({', '.join(map(quoted, names))}), text -> {reader})"
+            converted |= {name: f"_{data_type}s[{number}]" for number, name in enumerate(names)}
+    return rewrite(rewrite(df, loops), converted).drop(*loops)
 
 
 def narrowest_type(name: str) -> Column:

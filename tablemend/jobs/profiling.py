@@ -27,14 +27,16 @@ def overview(df: DataFrame, spec: TableSpec, quartiles: summary.Quartiles | None
     """One row per column: its type and gaps, the table's surplus rows and, for numbers, the descriptive statistics."""
     n_surplus = duplicates.duplicate_count(df, spec.columns).first().n_surplus
     info = summary.table_info(df, spec.columns).withColumn("n_surplus_rows", F.lit(n_surplus).cast("bigint"))
-    return info.join(F.broadcast(summary.describe_numeric(df, spec.columns, quartiles).drop("n")), "column_name", "left")
+    statistics = summary.describe_numeric(df, spec.columns, quartiles).drop("n")
+    return info.join(F.broadcast(statistics), "column_name", "left")
 
 
 def label_correlations(df: DataFrame, spec: TableSpec, medians: Mapping[str, float | None] | None = None) -> DataFrame:
     """Rank the numeric columns against the label, keeping the rows whose only gaps are in medians or drawn text."""
     filled = fill_numbers(df, medians or fit_medians(df, spec.filled_by("median")))
     drawn_text = resolve(df, spec.filled_by("random"), "text")
-    return correlation.target_correlation(filled, spec.target, [name for name in spec.columns if name not in drawn_text])
+    required = [name for name in spec.columns if name not in drawn_text]
+    return correlation.target_correlation(filled, spec.target, required)
 
 
 def _reports(df: DataFrame, spec: TableSpec) -> dict[str, Callable[[], DataFrame]]:

@@ -13,7 +13,7 @@ from tablemend.operators.imputation import FILL_STRATEGIES
 from tablemend.operators.negatives import NEGATIVE_STRATEGIES
 from tablemend.operators.scaling import SCALING_METHODS
 from tablemend.sources import storage
-from tablemend.sources.files import format_of, read_table
+from tablemend.sources.files import read_for_many_passes
 
 
 @dataclass(frozen=True)
@@ -79,7 +79,7 @@ class TableSpec:
         return [name for name, chosen in self.fills.items() if chosen == strategy]
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The table at ``path``, with a ``row_id`` and checked for its columns. Text files are parsed only once."""
-        rows = read_table(spark, path, row_id=True)
+        """The table at ``path``, with a ``row_id`` and checked for its columns."""
+        rows = read_for_many_passes(spark, path)
         require_columns(rows, [ROW_ID, *self.columns])
-        return rows if format_of(path) == "parquet" else storage.stage(rows, "input")
+        return rows

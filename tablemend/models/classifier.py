@@ -14,7 +14,7 @@ from tablemend.functions.arrays import first_largest
 from tablemend.functions.columns import constant, small_table
 from tablemend.models.dataset import Params
 from tablemend.models.encoder import FeatureEncoder
-from tablemend.models.scorers import LEAF, LinearScorer, RadialScorer, Scorer, TreeEnsemble
+from tablemend.models.scorers import LEAF, LinearScorer, RadialScorer, Scorer, TreeEnsemble, score_column
 from tablemend.sources import storage, versions
 
 _SCORERS = {scorer.__name__: scorer for scorer in (LinearScorer, RadialScorer, TreeEnsemble)}
@@ -68,7 +68,7 @@ class Classifier:
         rank rows, but are not calibrated.
         """
         inputs, numbers = self.encoder.outputs, range(len(self.classes))
-        scored = self.encoder.transform(df).withColumn("scores", self.scorer.score_column(inputs)).drop(*inputs)
+        scored = self.encoder.transform(df).withColumn("scores", score_column(self.scorer, inputs)).drop(*inputs)
         odds = ", ".join(self._odds(f"scores[{number}]") for number in numbers)
         total = " + ".join(f"_odds[{number}]" for number in numbers)
         shares = ", ".join(f"_odds[{number}] / _total" for number in numbers)

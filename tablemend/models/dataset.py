@@ -8,18 +8,19 @@ from functools import cached_property
 from typing import Any, NamedTuple
 
 import numpy as np
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.functions.columns import ROW_ID, column, constant, melt_numbers, resolve
-from tablemend.models.encoder import FeatureEncoder, distinct_labels
-from tablemend.plans.ordering import order_bucket, running_totals
+from tablemend.models.encoder import FeatureEncoder, count_labels, rounded
+from tablemend.operators.rows import split_by_null
+from tablemend.plans.quantiles import column_quantiles
 from tablemend.session import core_count
 from tablemend.sources.storage import checkpoint
 
 Params = Mapping[str, Any]
 
-MAX_BINS = 32
 # Training takes hundreds of passes, so a task must have enough rows to outweigh the cost of starting it.
 MIN_TASK_ROWS = 25_000
 MAX_TASK_ROWS = 1_000_000
@@ -45,27 +46,25 @@ class TrainingSet:
         if not features:
             raise ValueError("Training needs at least one feature")
         self.spark, self.seed = df.sparkSession, seed
+        _, labelled = split_by_null(df.withColumn("_fold", (column(fold) if fold else F.lit(None)).cast("int")), target)
         numeric = resolve(df, features, "numeric")
-        categories = distinct_labels(df, [target, *(name for name in features if name not in numeric)])
-        self.classes, self.label_type = categories.pop(target), dict(df.dtypes)[target]
-        if not self.classes:
+        counts = count_labels(labelled, [target, "_fold", *(name for name in features if name not in numeric)])
+        self.class_sizes = counts.pop(target)
+        self.fold_sizes = {int(number): size for number, size in counts.pop("_fold").items()}
+        self.classes, self.label_type = list(self.class_sizes), dict(df.dtypes)[target]
+        self.n_rows = sum(self.class_sizes.values())
+        if not self.n_rows:
             raise ValueError(f"No training row has a value in {target!r}")
-        self.encoder = FeatureEncoder.fit(df, features, categories)
+        self.encoder = FeatureEncoder.fit(labelled, features, {name: list(values) for name, values in counts.items()})
 
         label = F.array_position(constant(self.classes, "array<string>"), column(target).cast("string")) - 1
-        folds = F.lit(None) if fold is None else column(fold)
-        rows = self.encoder.transform(df).select(
-            F.xxhash64(ROW_ID).alias("key"),
-            label.cast("int").alias("label"),
-            folds.cast("int").alias("fold"),
-            *self.inputs,
+        rows = self.encoder.transform(labelled).select(
+            F.xxhash64(ROW_ID).alias("key"), label.cast("int").alias("label"), F.expr("_fold AS fold"), *self.inputs
         )
-        rows = rows.where("label >= 0")
-        self.fold_sizes: dict[int | None, int] = dict(rows.groupBy("fold").count().collect())
-        self.n_rows = sum(self.fold_sizes.values())
-        busy_cores = min(core_count(self.spark), math.ceil(self.n_rows / MIN_TASK_ROWS))
+        busy_cores = min(core_count(self.spark), self.n_rows // MIN_TASK_ROWS)
         self.n_partitions = max(2, busy_cores, math.ceil(self.n_rows / MAX_TASK_ROWS))
         self.rows = checkpoint(rows.repartition(self.n_partitions, "key").sortWithinPartitions("key")).persist()
+        self._edges: dict[int, list[np.ndarray]] = {}
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -83,7 +82,7 @@ class TrainingSet:
 
     @property
     def folds(self) -> list[int]:
-        return sorted(fold for fold in self.fold_sizes if fold is not None)
+        return sorted(self.fold_sizes)
 
     @property
     def fits_at_once(self) -> int:
@@ -92,32 +91,31 @@ class TrainingSet:
 
     def size_without(self, held_out: int | None) -> int:
         """The number of rows that a fit sees."""
-        return self.n_rows if held_out is None else self.n_rows - self.fold_sizes[held_out]
+        return self.n_rows - self.fold_sizes.get(held_out, 0)
 
     @cached_property
     def variance(self) -> float:
         """The variance of all encoded values taken together."""
-        return melt_numbers(self.rows, self.inputs).agg(F.var_pop("value")).first()[0]
-
-    @cached_property
-    def bin_tops(self) -> list[np.ndarray]:
-        """For each input, the largest value of each of up to ``MAX_BINS`` bins that hold about equally many rows."""
-        values = melt_numbers(self.rows, self.inputs)
-        counts = values.groupBy("column_name", "value").agg(F.count("*").alias("n"))
-        bucket = order_bucket(values, ["column_name", "value"])
-        ranked = running_totals(counts, ["n"], ["value"], ["column_name"], bucket)
-        # Placing a value by the middle of its rows gives a frequent value, and its rare neighbours, bins of their own.
-        bins = ranked.groupBy("column_name", F.expr(f"floor((n_through - n / 2) / n_total * {MAX_BINS})"))
-        tops = sorted(bins.agg(F.max("value").alias("top")).select("column_name", "top").collect())
-        return [np.array([top for name, top in tops if name == wanted]) for wanted in self.inputs]
-
-
-def without_fold(rows: DataFrame, held_out: int | None) -> DataFrame:
-    """The rows that a fit sees."""
-    return rows if held_out is None else rows.where(f"fold != {held_out}")
-
-
-def with_label(rows: DataFrame, label: str, n_classes: int) -> DataFrame:
-    """``features`` and the ``label`` expression for MLlib, which is told the classes as some may lack rows here."""
-    metadata = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    return rows.select("features", F.expr(f"double({label})").alias("label", metadata=metadata))
+        return rounded(melt_numbers(self.rows, self.inputs).agg(F.var_pop("value")).first()[0])
+
+    def bin_edges(self, n_bins: int) -> list[np.ndarray]:
+        """For each input, the upper edges of all but the last of up to ``n_bins`` bins with about equally many rows.
+
+        The minimum is an edge too, so that a rare lowest value is not lumped together with a frequent neighbour.
+        """
+        if n_bins not in self._edges:
+            quantiles = column_quantiles(self.rows, self.inputs, [step / (n_bins - 1) for step in range(n_bins - 1)])
+            self._edges[n_bins] = [np.unique(edges) for edges in quantiles.values()]
+        return self._edges[n_bins]
+
+    def labelled_vectors(self, held_out: int | None, against_rest: int | None = None) -> DataFrame:
+        """``features`` and ``label`` of the rows that a fit sees, for MLlib; optionally one class against the rest."""
+        rows = self.rows if held_out is None else self.rows.where(f"fold != {held_out}")
+        label, n_labels = ("label", len(self.classes)) if against_rest is None else (f"label = {against_rest}", 2)
+        # MLlib is told how many labels there are, as some may have no rows here.
+        metadata = {"ml_attr": {"type": "nominal", "num_vals": max(n_labels, 2)}}
+        features = array_to_vector(F.expr(f"array({', '.join(self.inputs)})"))
+        return rows.select(
+            features.alias("features", metadata={"ml_attr": {"num_attrs": len(self.inputs)}}),
+            F.expr(f"double({label})").alias("label", metadata=metadata),
+        )

@@ -6,30 +6,32 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tablemend.functions.columns import column, constant, doubles, melt_text, quoted, require_columns, rewrite
 from tablemend.operators.scaling import Scaler
-from tablemend.plans.lookup import measured_bytes
-from tablemend.sources.storage import checkpoint
 
-# A model carries the labels and the categories that it knows, so together they have to stay small.
-MAX_LABEL_BYTES = 1 << 20
-# Sums differ in their last digits with the order in which tasks finish. Rounding them off makes refits repeatable.
+# A model carries the labels and the categories that it knows, so together they have to stay few.
+MAX_LABELS = 20_000
 _DIGITS = 11
 
 
-def distinct_labels(df: DataFrame, names: Sequence[str]) -> dict[str, list[str]]:
-    """The distinct non-null values of each named column, as text in code point order."""
-    values = checkpoint(melt_text(df, names).where("value IS NOT NULL").distinct())
-    if measured_bytes(values) > MAX_LABEL_BYTES:
+def count_labels(df: DataFrame, names: Sequence[str]) -> dict[str, dict[str, int]]:
+    """The rows per distinct non-null value of each named column. The values are text, in code point order."""
+    counts = melt_text(df, names).where("value IS NOT NULL").groupBy("column_no", "value").count()
+    found = counts.limit(MAX_LABELS + 1).collect()
+    if len(found) > MAX_LABELS:
         raise ValueError(f"{list(names)} have too many distinct values for a model; encode features with a Codebook")
-    labels: dict[str, list[str]] = {name: [] for name in names}
-    for name, value in sorted(values.collect()):
-        labels[name].append(value)
+    labels: dict[str, dict[str, int]] = {name: {} for name in names}
+    for number, value, n_rows in sorted(found):
+        labels[names[number]][value] = n_rows
     return labels
 
 
+def rounded(value: float | None) -> float | None:
+    """Sums differ in their last digits with the order in which tasks finish. Dropping those makes refits repeatable."""
+    return None if value is None else float(f"{value:.{_DIGITS}g}")
+
+
 @dataclass(frozen=True)
 class FeatureEncoder:
     """Codes the text ``features`` by their position in ``categories``, and applies the ``scaling`` terms.
@@ -47,7 +49,7 @@ class FeatureEncoder:
         """Standardise every feature over the rows of ``df``."""
         unscaled = cls(list(features), dict(categories))
         fitted = Scaler.fit(unscaled.transform(df), dict.fromkeys(unscaled.outputs, "standard"))
-        terms = {name: [_rounded(term) for term in pair] for name, pair in fitted.terms.items()}
+        terms = {name: [rounded(term) for term in pair] for name, pair in fitted.terms.items()}
         return cls(unscaled.features, unscaled.categories, terms)
 
     @property
@@ -68,7 +70,3 @@ class FeatureEncoder:
             return doubles(encoded, self.outputs)
         scaled = Scaler(self.scaling).transform(encoded)
         return rewrite(scaled, {output: f"coalesce({output}, 0D)" for output in self.outputs})
-
-
-def _rounded(value: float | None) -> float | None:
-    return None if value is None else float(f"{value:.{_DIGITS}g}")

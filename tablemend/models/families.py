@@ -11,8 +11,9 @@ from tablemend.models.boosting import fit_boosted_trees
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Fit, Params, TrainingSet
 from tablemend.models.forest import fit_forest
-from tablemend.models.linear import GAMMAS, KERNELS, LOGISTIC_FORMS, fit_logistic, fit_svm
+from tablemend.models.logistic import FORMS, fit_logistic
 from tablemend.models.scorers import Scorer, TreeEnsemble
+from tablemend.models.svm import GAMMAS, KERNELS, fit_svm
 
 
 @dataclass(frozen=True)
@@ -25,7 +26,8 @@ class Interval:
 
     def at(self, position: float) -> float:
         """The value at a position from 0 to 1, to five significant digits."""
-        value = self.low * (self.high / self.low) ** position if self.log else self.low + (self.high - self.low) * position
+        low, high = self.low, self.high
+        value = low * (high / low) ** position if self.log else low + (high - low) * position
         return float(f"{value:.5g}")
 
 
@@ -42,13 +44,17 @@ class Options:
 
 @dataclass(frozen=True)
 class Family:
-    """``fit_many`` takes all fits of a search at once, so that it can share work among them."""
+    """``fit_many`` takes all fits of a search at once, so that it can share work among them.
+
+    The cost of a fit grows in proportion to the parameter named by ``size``, if there is one.
+    """
 
     name: str
     fit_many: Callable[[TrainingSet, Sequence[Fit]], list[Scorer]]
     defaults: Params
     grid: Mapping[str, Sequence]
     ranges: Mapping[str, Interval | Options]
+    size: str | None = None
 
     def with_defaults(self, params: Params) -> Params:
         """All parameters, with those not given at their defaults."""
@@ -75,18 +81,19 @@ RANDOM_FOREST = Family(
         "min_split": Options(range(2, 16)),
         "min_leaf": Options(range(1, 11)),
     },
+    size="trees",
 )
 LOGISTIC_REGRESSION = Family(
     "logistic_regression",
     fit_logistic,
     defaults={"c": 1.0, "form": "multinomial", "max_iterations": 1000, "tolerance": 1e-4},
-    grid={"c": (0.1, 1.0, 10.0), "form": LOGISTIC_FORMS},
-    ranges={"c": Interval(0.0001, 10, log=True), "form": Options(LOGISTIC_FORMS)},
+    grid={"c": (0.1, 1.0, 10.0), "form": FORMS},
+    ranges={"c": Interval(0.0001, 10, log=True), "form": Options(FORMS)},
 )
 SVM = Family(
     "svm",
     fit_svm,
-    defaults={"c": 1.0, "kernel": "rbf", "gamma": "scale", "frequencies": 128, "max_iterations": 100, "tolerance": 1e-3},
+    defaults={"c": 1.0, "kernel": "rbf", "gamma": "scale", "landmarks": 128, "max_iterations": 100, "tolerance": 1e-4},
     grid={"c": (0.1, 1.0, 10.0), "kernel": KERNELS},
     ranges={"c": Interval(0.001, 10, log=True), "kernel": Options(KERNELS), "gamma": Options(GAMMAS)},
 )
@@ -102,6 +109,7 @@ BOOSTED_TREES = Family(
         "row_share": Interval(0.5, 1),
         "feature_share": Interval(0.5, 1),
     },
+    size="rounds",
 )
 
 # Equally accurate models are ranked in this order.

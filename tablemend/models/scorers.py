@@ -2,16 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from tablemend.functions.batches import map_matrix
-from tablemend.functions.columns import double_sql
 
 LEAF = -1
 # Ensembles are sent to every executor, so larger ones are refused.
@@ -28,33 +26,24 @@ class LinearScorer:
     def scores(self, x: np.ndarray) -> np.ndarray:
         return x @ self.coefficients.T + self.intercepts
 
-    def score_column(self, inputs: Sequence[str]) -> Column:
-        sums = [
-            " + ".join([double_sql(intercept), *(f"{double_sql(w)} * {name}" for w, name in zip(weights, inputs))])
-            for weights, intercept in zip(self.coefficients, self.intercepts)
-        ]
-        return F.expr(f"array({', '.join(sums)})")
 
-
-def fourier_features(x: np.ndarray, frequencies: np.ndarray) -> np.ndarray:
-    """Features whose inner products approximate a radial kernel (Rahimi and Recht 2007)."""
-    phases = x @ frequencies
-    return np.hstack([np.cos(phases), np.sin(phases)]) / np.sqrt(frequencies.shape[1])
+def similarities(x: np.ndarray, landmarks: np.ndarray, gamma: float) -> np.ndarray:
+    """The radial kernel between each row and each landmark."""
+    squared_distances = (x * x).sum(axis=1)[:, None] - 2 * x @ landmarks.T + (landmarks * landmarks).sum(axis=1)
+    return np.exp(-gamma * squared_distances)
 
 
 @dataclass(frozen=True)
 class RadialScorer:
-    """Linear scores of the Fourier features for a column of ``frequencies`` each."""
+    """Linear scores of a row's similarities to the ``landmarks``."""
 
     coefficients: np.ndarray
     intercepts: np.ndarray
-    frequencies: np.ndarray
+    landmarks: np.ndarray
+    gamma: float
 
     def scores(self, x: np.ndarray) -> np.ndarray:
-        return fourier_features(x, self.frequencies) @ self.coefficients.T + self.intercepts
-
-    def score_column(self, inputs: Sequence[str]) -> Column:
-        return map_matrix(self.scores, inputs, "array<double>")
+        return similarities(x, self.landmarks, self.gamma) @ self.coefficients.T + self.intercepts
 
 
 @dataclass(frozen=True)
@@ -98,27 +87,33 @@ class TreeEnsemble:
             values=nodes["values"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1),
         )
 
-    def scores(self, x: np.ndarray) -> np.ndarray:
-        """Walk all rows down each tree together, a level at a time."""
+    def class_ranges(self) -> list[slice]:
+        """The classes that each tree scores."""
+        return [slice(first, first + self.values.shape[1]) for first in self.first_class]
+
+    def paths(self, x: np.ndarray) -> Iterator[list[np.ndarray]]:
+        """For each tree, the node of every row at each depth. A row that has reached its leaf stays there."""
         n_rows, n_features = x.shape
         # Two copies of the features, with gaps at either extreme, let one comparison also send gaps the right way.
         cells = np.concatenate([np.where(np.isnan(x.T), extreme, x.T) for extreme in (-np.inf, np.inf)]).ravel()
-        start = (self.feature.astype(np.int64) + n_features * self.gap_side.astype(np.int64)) * n_rows
-        is_split, children = self.feature != LEAF, self.children.ravel()
-        scores = np.zeros((n_rows, self.n_classes))
-        for root, first in zip(self.roots, self.first_class):
-            reached = np.full(n_rows, root)
-            rows = np.flatnonzero(is_split[reached])
-            while len(rows):
-                nodes = reached[rows]
-                nodes = children[2 * nodes + (cells[start[nodes] + rows] >= self.threshold[nodes])]
-                reached[rows] = nodes
-                rows = rows[is_split[nodes]]
-            scores[:, first : first + self.values.shape[1]] += self.values[reached]
-        return scores
-
-    def score_column(self, inputs: Sequence[str]) -> Column:
-        return map_matrix(self.scores, inputs, "array<double>")
+        start = (self.feature.astype(np.intp) + n_features * self.gap_side.astype(np.intp)) * n_rows
+        is_split, rows = self.feature != LEAF, np.arange(n_rows)
+        children = np.where(is_split[:, None], self.children, np.arange(len(is_split))[:, None]).ravel()
+        depths = np.zeros(len(self.roots), dtype=int)
+        for depth, level in enumerate(self.levels()):
+            depths[np.searchsorted(self.roots, level, side="right") - 1] = depth
+        for root, depth in zip(self.roots, depths):
+            path = [nodes := np.full(n_rows, root)]
+            for _ in range(depth):
+                goes_right = cells.take(start.take(nodes) + rows) >= self.threshold.take(nodes)
+                path.append(nodes := children.take(2 * nodes + goes_right))
+            yield path
+
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        scores = np.zeros((self.n_classes, len(x)))
+        for path, classes in zip(self.paths(x), self.class_ranges()):
+            scores[classes] += self.values.take(path[-1], axis=0).T
+        return scores.T
 
     def levels(self) -> list[np.ndarray]:
         """The nodes that rows can reach, by depth."""
@@ -151,6 +146,11 @@ class TreeEnsemble:
 Scorer = LinearScorer | RadialScorer | TreeEnsemble
 
 
+def score_column(scorer: Scorer, inputs: Sequence[str]) -> Column:
+    """The array of class scores for the encoded ``inputs`` columns."""
+    return map_matrix(scorer.scores, inputs, "array<double>")
+
+
 def collect_nodes(nodes: DataFrame) -> pa.Table:
     """Fetch a table with a row per node, unless it exceeds ``MAX_NODES``.
 

@@ -4,13 +4,21 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import ROW_ID, Columns, as_list, column, require_choice, small_table
+from tablemend.functions.columns import (
+    ROW_ID,
+    Columns,
+    as_list,
+    column,
+    require_choice,
+    require_distinct_names,
+    small_table,
+)
 from tablemend.models import search
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Params, TrainingSet
@@ -79,7 +87,9 @@ class Trainer:
     ) -> None:
         self.spark, self.target = df.sparkSession, target
         features = feature_names(df, target, features)
-        self.rows = stage(stratified_split(select_features(df, target, features), target, test_share, seed, folds), "split")
+        rows = select_features(df, target, features)
+        require_distinct_names([*rows.columns, "class_size", "split", "fold"])
+        self.rows = stage(stratified_split(rows, target, test_share, seed, folds), "split")
         self.training_set = TrainingSet(self.rows.where("split = 'train'"), target, features, seed, fold="fold")
         self.n_train = self.training_set.n_rows
         self.n_test = self.rows.count() - self.n_train
@@ -102,28 +112,16 @@ class Trainer:
         A family that fails is reported in its outcome and stops no other. It is an error only if all of them fail.
         """
 
-        def attempt(name: str) -> Outcome:
-            try:
-                trials = self._search(name, tuning, n_trials, (grids or {}).get(name))
-                return self.fit(name, search.ranked(trials)[0].params if trials else {}, tuning, trials)
-            except Exception as error:
-                log.exception("Training %s with %s parameters failed", name, tuning)
-                return Outcome(name, tuning, error=repr(error))
+        def tune(name: str) -> Outcome:
+            trials = self._search(name, tuning, n_trials, (grids or {}).get(name))
+            return self._fit(name, search.ranked(trials)[0].params if trials else {}, tuning, trials)
 
-        outcomes = map_concurrently(self.spark, attempt, require_plan(families, tuning))
-        if not any(outcome.model for outcome in outcomes):
-            raise RuntimeError(f"No family could be trained: {[(own.family, own.error) for own in outcomes]}")
-        return outcomes
+        return self._side_by_side(tune, require_plan(families, tuning), tuning)
 
-    def fit(
-        self, family: str, params: Params | None = None, tuning: str = "default", trials: Sequence[search.Trial] = ()
-    ) -> Outcome:
-        """Train one family on all training rows with the given parameters, and score it on the test rows."""
-        require_plan(family, tuning)
-        model = FAMILIES[family].fit(self.training_set, params)
-        score = score_models(self.test_predictions(model), []).first()
-        log.info("%s (%s): accuracy %.4f, weighted F1 %.4f", family, tuning, score.accuracy, score.f1_score)
-        return Outcome(family, tuning, model, params or {}, trials, score.n_correct, score.accuracy, score.f1_score)
+    def refit(self, params: Mapping[str, Params]) -> list[Outcome]:
+        """Train each family in ``params`` with the parameters given for it, such as an earlier search's winners."""
+        names = sorted(require_plan(params, "default"), key=list(FAMILIES).index)
+        return self._side_by_side(lambda name: self._fit(name, params[name], "given"), names, "given")
 
     def test_predictions(self, model: Classifier) -> DataFrame:
         """``row_id``, ``actual`` and ``predicted`` for the test rows."""
@@ -174,6 +172,25 @@ class Trainer:
                     cv_accuracy double, is_best boolean, test_accuracy double, error string"""
         return small_table(self.spark, rows, schema)
 
+    def _side_by_side(self, train: Callable[[str], Outcome], families: Sequence[str], tuning: str) -> list[Outcome]:
+        def attempt(name: str) -> Outcome:
+            try:
+                return train(name)
+            except Exception as error:
+                log.exception("Training %s with %s parameters failed", name, tuning)
+                return Outcome(name, tuning, error=repr(error))
+
+        outcomes = map_concurrently(self.spark, attempt, families)
+        if not any(outcome.model for outcome in outcomes):
+            raise RuntimeError(f"No family could be trained: {[(own.family, own.error) for own in outcomes]}")
+        return outcomes
+
+    def _fit(self, family: str, params: Params, tuning: str, trials: Sequence[search.Trial] = ()) -> Outcome:
+        model = FAMILIES[family].fit(self.training_set, params)
+        score = score_models(self.test_predictions(model), []).first()
+        log.info("%s (%s): accuracy %.4f, weighted F1 %.4f", family, tuning, score.accuracy, score.f1_score)
+        return Outcome(family, tuning, model, params, trials, score.n_correct, score.accuracy, score.f1_score)
+
     def _search(self, name: str, tuning: str, n_trials: int, grid: Mapping[str, Sequence] | None) -> list[search.Trial]:
         if tuning == "grid":
             return search.grid_search(self.training_set, FAMILIES[name], grid)

@@ -7,14 +7,23 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import Columns, as_list, melt_numbers, melt_text, one_row_per_column, resolve
+from tablemend.functions.columns import (
+    Columns,
+    as_list,
+    melt_numbers,
+    melt_text,
+    one_row_per_column,
+    resolve,
+    with_names,
+)
 
 
 def category_counts(df: DataFrame, columns: Columns = None, count_gaps: bool = False) -> DataFrame:
     """``n_rows`` for each value of each column, by default of the text columns."""
-    values = melt_text(df, resolve(df, columns, "text" if columns is None else None))
+    names = resolve(df, columns, "text" if columns is None else None)
+    values = melt_text(df, names)
     counted = values if count_gaps else values.where("value IS NOT NULL")
-    return counted.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
+    return with_names(counted.groupBy("column_no", "value").agg(F.count("*").alias("n_rows")), names)
 
 
 def category_shares(df: DataFrame, columns: Columns = None) -> DataFrame:
@@ -35,6 +44,6 @@ def category_shares(df: DataFrame, columns: Columns = None) -> DataFrame:
 def binary_counts(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
     """``n_no`` and ``n_yes`` for columns of zeros and ones. Names that the table lacks are skipped."""
     names = [name for name in as_list(columns) if name in df.columns]
-    counts = melt_numbers(df, names).groupBy("column_name")
+    counts = melt_numbers(df, names).groupBy("column_no")
     report = counts.agg(F.expr("count_if(value = 0) AS n_no"), F.expr("count_if(value = 1) AS n_yes"))
-    return one_row_per_column(report, names, ["n_no", "n_yes"])
+    return with_names(one_row_per_column(report, names, ["n_no", "n_yes"]), names)

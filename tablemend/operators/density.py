@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import Columns, double_sql, melt_numbers, resolve
+from tablemend.functions.columns import Columns, double_sql, melt_numbers, resolve, with_names
 from tablemend.functions.distributions import ROOT_TWO_PI, normal_density
 from tablemend.operators.rows import union_tables
 from tablemend.operators.summary import summarise_values
@@ -37,13 +37,13 @@ WIDE_GRID = Grid(points=1000, range_margin=0.5)
 TIGHT_GRID = Grid(points=200, bandwidth_margin=3.0)
 
 
-class Distributions:
+class _Distributions:
     """The ``value`` column of a long table, with one curve for each combination of ``keys``.
 
-    One row of statistics per curve is broadcast, so the keys must be as few as column names or table names are.
+    One row of statistics per curve is broadcast, so the keys must be as few as columns or tables are.
     """
 
-    def __init__(self, values: DataFrame, keys: Sequence[str] = ("column_name",)) -> None:
+    def __init__(self, values: DataFrame, keys: Sequence[str] = ("column_no",)) -> None:
         self._keys = list(keys)
         summary = summarise_values(values, keys).where("max_value > min_value")
         self._curves = checkpoint(summary.withColumn("bandwidth", F.expr("sd * pow(n, -0.2D)")))
@@ -127,37 +127,37 @@ class Distributions:
 
 def histogram(df: DataFrame, columns: Columns = None, bins: int = 30) -> DataFrame:
     """The histogram of each numeric column."""
-    return _of_columns(df, columns).histogram(bins)
+    names = resolve(df, columns, "numeric")
+    return with_names(_Distributions(melt_numbers(df, names)).histogram(bins), names)
 
 
 def normal_fit_curves(df: DataFrame, columns: Columns = None, points: int = 100) -> DataFrame:
     """The normal curve fitted to each numeric column."""
-    return _of_columns(df, columns).normal_fit(points)
+    names = resolve(df, columns, "numeric")
+    return with_names(_Distributions(melt_numbers(df, names)).normal_fit(points), names)
 
 
 def density_curves(df: DataFrame, columns: Columns = None, grid: Grid = WIDE_GRID) -> DataFrame:
     """The kernel density of each numeric column."""
-    return _of_columns(df, columns).kernel_density(grid)
+    names = resolve(df, columns, "numeric")
+    return with_names(_Distributions(melt_numbers(df, names)).kernel_density(grid), names)
 
 
 def density_comparison(sides: Mapping[str, DataFrame], columns: Sequence[str], grid: Grid = TIGHT_GRID) -> DataFrame:
     """One kernel density per feature and named table, to be drawn over each other."""
-    tagged = [melt_numbers(table, columns).withColumn("side", F.lit(side)) for side, table in sides.items()]
-    curves = Distributions(union_tables(*tagged), ["column_name", "side"]).kernel_density(grid)
-    return curves.withColumnRenamed("column_name", "feature")
+    tagged = [melt_numbers(df, columns).withColumn("side", F.lit(number)) for number, df in enumerate(sides.values())]
+    curves = _Distributions(union_tables(*tagged), ["column_no", "side"]).kernel_density(grid)
+    return with_names(curves, columns, "feature").withColumn("side", F.get(F.lit(list(sides)), F.col("side")))
 
 
 def shape_profile(df: DataFrame, columns: Columns = None) -> DataFrame:
     """Each numeric column's 'histogram', 'normal' and 'kde' series together, to judge whether it is mere noise."""
-    distribution = _of_columns(df, columns)
+    names = resolve(df, columns, "numeric")
+    distribution = _Distributions(melt_numbers(df, names))
     curves = {
         "histogram": distribution.histogram(),
         "normal": distribution.normal_fit(),
         "kde": distribution.kernel_density(TIGHT_GRID),
     }
     stacked = union_tables(*[curve.withColumn("series", F.lit(series)) for series, curve in curves.items()])
-    return stacked.select("column_name", "series", "point_no", "x", "n_rows", "density")
-
-
-def _of_columns(df: DataFrame, columns: Columns) -> Distributions:
-    return Distributions(melt_numbers(df, resolve(df, columns, "numeric")))
+    return with_names(stacked.select("column_no", "series", "point_no", "x", "n_rows", "density"), names)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.bands import BMI_COARSE, BMI_DETAILED
 from tablemend.functions.columns import column, doubles, require_columns, resolve
-from tablemend.functions.parsing import parse_number, parse_timestamp
+from tablemend.functions.parsing import parse_columns, parse_timestamp
 
 # The weekday counts from Monday as 0.
 _CALENDAR_PARTS = {"year": F.year, "month": F.month, "day": F.dayofmonth, "weekday": F.weekday, "hour": F.hour}
@@ -17,7 +17,7 @@ _CALENDAR_PARTS = {"year": F.year, "month": F.month, "day": F.dayofmonth, "weekd
 
 def coerce_numeric(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
     """Convert columns to doubles in place. Junk and infinities become gaps."""
-    parsed = df.withColumns({name: parse_number(name) for name in resolve(df, columns, "text")})
+    parsed = parse_columns(df, dict.fromkeys(resolve(df, columns, "text"), "double"))
     return doubles(parsed, require_columns(df, columns))
 
 

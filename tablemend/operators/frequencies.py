@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from tablemend.functions.arrays import count_up_to
-from tablemend.functions.columns import ROW_ID, column, pick, quoted
-from tablemend.plans.lookup import as_sorted_literal, measured_bytes
+from tablemend.functions.columns import ROW_ID, as_list, column, pick, quoted
+from tablemend.functions.parsing import EXACT_TIMES
+from tablemend.plans.lookup import as_sorted_literal, row_bytes
 from tablemend.plans.ordering import running_totals
 from tablemend.sources.storage import checkpoint
 
@@ -58,36 +59,40 @@ def fill_with_draws(df: DataFrame, names: Sequence[str], seed: int) -> DataFrame
     """Fill each null with the observed value at a rank that is a hash of the seed, the column and ``row_id``."""
     counts = ValueCounts(df, names)
     stored = checkpoint(counts.rows)
-    observed = dict(stored.groupBy("column_no").agg(F.sum("n")).collect())
+    totals = stored.groupBy("column_no").agg(F.sum("n"), F.sum(row_bytes(stored)).alias("n_bytes")).collect()
     ranks = {
-        number: F.pmod(F.xxhash64(F.lit(f"{seed}:{names[number]}"), ROW_ID), F.lit(observed[number]))
-        for number in sorted(observed)
+        number: F.pmod(F.xxhash64(F.lit(f"{seed}:{names[number]}"), ROW_ID), F.lit(n_observed))
+        for number, n_observed, _ in sorted(totals)
     }
+    slots = {number: counts.slot_of[names[number]] for number in ranks}
 
-    def donors(ranked: DataFrame, number: int) -> DataFrame:
-        value = F.col(counts.slot_of[names[number]]).alias("value")
-        return ranked.where(F.col("column_no") == number).select("n_through", value, "n")
-
-    if measured_bytes(stored) <= LITERAL_BYTES:
+    if sum(row.n_bytes for row in totals) <= LITERAL_BYTES:
         so_far = Window.partitionBy("column_no").orderBy(*counts.slots)
-        ranked = stored.withColumn("n_through", F.sum("n").over(so_far))
-        joined = df
-        drawn = {number: _draw_from_literal(donors(ranked, number), rank) for number, rank in ranks.items()}
+        joined, drawn = df, _draw_from_literal(stored.withColumn("n_through", F.sum("n").over(so_far)), slots, ranks)
     else:
         ranked = checkpoint(running_totals(stored, ["n"], counts.slots, ["column_no"]))
-        draws = [
-            _draw_from_pages(df.where(column(names[number]).isNull()), donors(ranked, number), rank, f"_drawn_{number}")
-            for number, rank in ranks.items()
-        ]
-        joined = reduce(lambda rows, draw: rows.join(draw, ROW_ID, "left"), draws, df)
-        drawn = {number: F.col(f"_drawn_{number}") for number in ranks}
+        joined, drawn = df, {number: F.col(f"_drawn_{number}") for number in ranks}
+        for number, rank in ranks.items():
+            gaps = df.where(column(names[number]).isNull())
+            donors = ranked.where(F.col("column_no") == number).withColumnRenamed(slots[number], "value")
+            joined = joined.join(_draw_from_pages(gaps, donors, rank, f"_drawn_{number}"), ROW_ID, "left")
     filled = {names[number]: F.coalesce(column(names[number]), value) for number, value in drawn.items()}
     return pick(joined.withColumns(filled), df.columns)
 
 
-def _draw_from_literal(donors: DataFrame, rank: Column) -> Column:
-    table, size = as_sorted_literal(donors.select("n_through", "value"))
-    return F.get(table["value"], count_up_to(table["n_through"], size, rank))
+def _draw_from_literal(ranked: DataFrame, slots: Mapping[int, str], ranks: Mapping[int, Column]) -> dict[int, Column]:
+    """Each column's values and running counts become two array literals, in which a rank is looked up."""
+    fields = as_list(["n_through", *slots.values()])
+    in_order = F.sort_array(F.collect_list(F.struct(*fields)))
+    arrays = [F.to_json(in_order[name], EXACT_TIMES).alias(name) for name in fields]
+    drawn = {}
+    for row in ranked.groupBy("column_no").agg(F.count("*").alias("size"), *arrays).collect():
+        ends, values = (
+            F.from_json(F.lit(row[name]), ArrayType(ranked.schema[name].dataType), EXACT_TIMES)
+            for name in ("n_through", slots[row.column_no])
+        )
+        drawn[row.column_no] = F.get(values, count_up_to(ends, row.size, ranks[row.column_no]))
+    return drawn
 
 
 def _draw_from_pages(gaps: DataFrame, donors: DataFrame, rank: Column, name: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablemend.functions.columns import (
@@ -64,10 +64,9 @@ def impute_group_median(df: DataFrame, by: Sequence[str], columns: Columns = Non
     names = [name for name in resolve(df, columns, "numeric") if name not in by]
     if not names:
         return df
-    medians = grouped_quantiles(melt_numbers(df, names, by), ["column_name", *by], [0.5])
+    medians = grouped_quantiles(melt_numbers(df, names, by), ["column_no", *by], [0.5])
     per_column = [
-        F.max(F.when(F.col("column_name") == name, F.col("quantiles")[0])).alias(f"_median_{number}")
-        for number, name in enumerate(names)
+        F.expr(f"max(IF(column_no = {number}, quantiles[0], NULL)) AS _median_{number}") for number in range(len(names))
     ]
     joined = lookup_join(doubles(df, names), checkpoint(medians.groupBy(*map(quoted, by)).agg(*per_column)), by)
     filled = {name: f"coalesce({quoted(name)}, _median_{number})" for number, name in enumerate(names)}
@@ -104,16 +103,17 @@ def _carry(df: DataFrame, names: Sequence[str], downwards: bool) -> DataFrame:
     """Fill within buckets of ``row_id``, each led by a seed row with the values handed on by the buckets before it."""
     if not names:
         return df
-    table = finite(df, names).withColumn("_bucket", order_bucket(df, [ROW_ID]))
+    table = finite(df, names).withColumn("_bucket", order_bucket(df, [ROW_ID], df.count()))
     direction = F.asc_nulls_first if downwards else F.desc_nulls_first
     latest = "max_by" if downwards else "min_by"
 
-    def last_seen(frame: Window) -> dict:
+    def last_seen(frame: WindowSpec) -> dict[str, Column]:
         return {name: F.last(quoted(name), ignorenulls=True).over(frame) for name in names}
 
     handed_on = table.groupBy("_bucket").agg(
         *[F.expr(f"{latest}({name}, IF({name} IS NULL, NULL, {ROW_ID})) AS {name}") for name in map(quoted, names)]
     )
+    # This window is not partitioned, but it sees one row per bucket, and the buckets are limited in number.
     earlier_buckets = Window.orderBy(direction("_bucket")).rowsBetween(Window.unboundedPreceding, -1)
     seeds = handed_on.withColumns(last_seen(earlier_buckets))
     so_far = Window.partitionBy("_bucket").orderBy(direction(ROW_ID)).rowsBetween(Window.unboundedPreceding, 0)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.columns import ROW_ID, Columns, double_sql, require_columns, resolve
 from tablemend.models.encoder import FeatureEncoder
-from tablemend.models.scorers import LEAF, TreeEnsemble, collect_nodes
+from tablemend.models.scorers import LEAF, TreeEnsemble, collect_nodes, score_column
 from tablemend.operators.rows import null_count
 from tablemend.plans.quantiles import column_quantiles
 from tablemend.plans.spreading import spread_if_narrow
@@ -53,7 +53,7 @@ def flag_isolation_forest(
 
     rows_per_tree = min(rows_per_tree, n_rows)
     forest = _grow_forest(complete, inputs, n_rows, trees, rows_per_tree, seed)
-    relative_depth = F.try_divide(forest.score_column(inputs)[0] / trees, F.lit(_mean_depth(rows_per_tree)))
+    relative_depth = F.try_divide(score_column(forest, inputs)[0] / trees, F.lit(_mean_depth(rows_per_tree)))
     score = F.when(F.col("is_scored"), F.pow(2.0, -F.coalesce(relative_depth, F.lit(1.0))))
     scored = stage(spread_if_narrow(rows).withColumn("score", score).drop(*inputs), "isolation")
     [cutoff] = column_quantiles(scored, ["score"], [1 - contamination])["score"]

@@ -2,17 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import Columns, constant, finite, melt_numbers, melt_text, quoted, resolve, small_table
+from tablemend.functions.columns import (
+    Columns,
+    constant,
+    finite,
+    melt_numbers,
+    melt_text,
+    per_column,
+    quoted,
+    resolve,
+    small_table,
+)
 from tablemend.operators.rows import null_count
 from tablemend.operators.summary import summarise_values
 from tablemend.plans.concurrency import run_concurrently
 from tablemend.plans.quantiles import grouped_quantiles
-from tablemend.sources.storage import checkpoint
 
 # Cohorts are numbered by the position of their column; the complete rows get this number.
 _COMPLETE = -1
@@ -23,52 +32,52 @@ def null_impact_numeric(df: DataFrame, columns: Columns = None, features: Column
     names = resolve(df, columns)
     features = resolve(df, names if features is None else features, "numeric")
     rows = _with_cohort(df, names)
-    values, keys = melt_numbers(rows, features, ["cohort"]), ["cohort", "column_name"]
-
-    def describe() -> DataFrame:
-        medians = grouped_quantiles(values, keys, [0.5])
-        described = medians.join(F.broadcast(summarise_values(values, keys)), keys)
-        return checkpoint(described.selectExpr(*keys, "struct(mean, quantiles[0] AS median, sd * sd AS variance) AS own"))
-
-    sizes, statistics = run_concurrently(df.sparkSession, lambda: _cohort_sizes(rows), describe)
-    complete = statistics.where(F.col("cohort") == _COMPLETE).selectExpr("column_name", "own AS usual")
-    pairs = ({"cohort": cohort, "column_name": name} for cohort in sizes if cohort != _COMPLETE for name in features)
-    return (
-        small_table(df.sparkSession, pairs, "cohort int, column_name string")
-        .join(F.broadcast(statistics), keys, "left")
-        .join(F.broadcast(complete), "column_name", "left")
-        .select(
-            _missing_column(names),
-            F.col("column_name").alias("feature"),
-            _size_of_cohort(names, sizes).alias("n_cohort"),
-            F.lit(sizes.get(_COMPLETE, 0)).cast("bigint").alias("n_complete"),
-            *[
-                F.expr(f"try_divide(own.{statistic} - usual.{statistic}, usual.{statistic}) AS {statistic}_change")
-                for statistic in ("mean", "median", "variance")
-            ],
-        )
+    values, keys = melt_numbers(rows, features, ["cohort"]), ["cohort", "column_no"]
+    sizes, moments, medians = run_concurrently(
+        df.sparkSession,
+        lambda: _cohort_sizes(rows),
+        lambda: summarise_values(values, keys).select(*keys, "mean", F.expr("sd * sd")).collect(),
+        lambda: grouped_quantiles(values, keys, [0.5]).collect(),
+    )
+    statistics = {
+        "mean": {(cohort, number): mean for cohort, number, mean, _ in moments},
+        "median": {(cohort, number): median for cohort, number, [median] in medians},
+        "variance": {(cohort, number): variance for cohort, number, _, variance in moments},
+    }
+    report = (
+        {"missing_column": names[cohort], "feature": feature, "n_cohort": size, "n_complete": sizes.get(_COMPLETE, 0)}
+        | {
+            f"{name}_change": _relative_change(found.get((_COMPLETE, number)), found.get((cohort, number)))
+            for name, found in statistics.items()
+        }
+        for cohort, size in sorted(sizes.items())
+        if cohort != _COMPLETE
+        for number, feature in enumerate(features)
     )
+    schema = """missing_column string, feature string, n_cohort bigint, n_complete bigint,
+                mean_change double, median_change double, variance_change double"""
+    return small_table(df.sparkSession, report, schema)
 
 
 def null_impact_categorical(df: DataFrame, features: Sequence[str], columns: Columns = None) -> DataFrame:
     """The count and share of each value of each feature, in each cohort and in the complete rows."""
-    names = resolve(df, columns)
+    names, features = resolve(df, columns), resolve(df, features)
     rows = _with_cohort(df, names)
     sizes = _cohort_sizes(rows)
-    values = melt_text(rows, resolve(df, features), ["cohort"]).where("value IS NOT NULL")
-    counts = values.groupBy("cohort", "column_name", "value").agg(F.count("*").alias("n"))
+    values = melt_text(rows, features, ["cohort"]).where("value IS NOT NULL")
+    counts = values.groupBy("cohort", "column_no", "value").agg(F.count("*").alias("n"))
 
     # Each count of the complete rows is repeated for every cohort, of which there is at most one per column.
     is_complete = F.col("cohort") == _COMPLETE
     cohorts = constant([cohort for cohort in sizes if cohort != _COMPLETE], "array<int>")
     compared_with = F.explode(F.when(is_complete, cohorts).otherwise(F.array("cohort")))
     return (
-        counts.select("column_name", "value", "n", is_complete.alias("is_complete"), compared_with.alias("cohort"))
-        .groupBy("cohort", "column_name", "value")
+        counts.select("column_no", "value", "n", is_complete.alias("is_complete"), compared_with.alias("cohort"))
+        .groupBy("cohort", "column_no", "value")
         .agg(F.expr("sum(IF(is_complete, 0, n)) AS n_cohort"), F.expr("sum(IF(is_complete, n, 0)) AS n_complete"))
         .select(
-            _missing_column(names),
-            F.col("column_name").alias("feature"),
+            per_column(names, "string", "cohort").alias("missing_column"),
+            per_column(features, "string").alias("feature"),
             "value",
             "n_cohort",
             "n_complete",
@@ -81,17 +90,18 @@ def null_impact_categorical(df: DataFrame, features: Sequence[str], columns: Col
 
 def _with_cohort(df: DataFrame, names: Sequence[str]) -> DataFrame:
     branches = " ".join(f"WHEN {quoted(name)} IS NULL THEN {number}" for number, name in enumerate(names))
-    cohort = F.expr(f"CASE {branches} ELSE {_COMPLETE} END")
-    return finite(df, names).where(null_count(names) <= 1).withColumn("cohort", cohort)
+    cohort = F.when(null_count(names) <= 1, F.expr(f"CASE {branches} ELSE {_COMPLETE} END"))
+    # Generated rather than projected, the cohort is computed once and not once more for the filter.
+    return finite(df, names).withColumn("cohort", F.explode(F.array(cohort))).where("cohort IS NOT NULL")
 
 
 def _cohort_sizes(rows: DataFrame) -> dict[int, int]:
     return dict(rows.groupBy("cohort").count().collect())
 
 
-def _missing_column(names: Sequence[str]) -> Column:
-    return F.get(constant(names, "array<string>"), "cohort").alias("missing_column")
+def _size_of_cohort(names: Sequence[str], sizes: Mapping[int, int]) -> Column:
+    return per_column(map(sizes.get, range(len(names))), "bigint", "cohort")
 
 
-def _size_of_cohort(names: Sequence[str], sizes: dict[int, int]) -> Column:
-    return F.get(constant([sizes.get(number) for number in range(len(names))], "array<bigint>"), "cohort")
+def _relative_change(usual: float | None, found: float | None) -> float | None:
+    return (found - usual) / usual if usual and found is not None else None

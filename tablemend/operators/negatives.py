@@ -7,7 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import Columns, finite, melt_numbers, quoted, require_choice, resolve, rewrite
+from tablemend.functions.columns import (
+    Columns,
+    finite,
+    melt_numbers,
+    quoted,
+    require_choice,
+    resolve,
+    rewrite,
+    with_names,
+)
 
 NEGATIVE_STRATEGIES = ("abs", "zero", "drop_rows")
 
@@ -33,7 +42,7 @@ def repair_negatives(df: DataFrame, strategy: str = "abs", columns: Columns = No
 
 def negative_report(df: DataFrame, columns: Columns = None) -> DataFrame:
     """Each distinct negative value of each numeric column, with its ``n_rows`` and the ``column_negatives`` in all."""
-    negatives = melt_numbers(df, resolve(df, columns, "numeric")).where("value < 0")
-    counts = negatives.groupBy("column_name", "value").agg(F.count("*").alias("n_rows"))
-    per_column = counts.groupBy("column_name").agg(F.sum("n_rows").alias("column_negatives"))
-    return counts.join(F.broadcast(per_column), "column_name")
+    names = resolve(df, columns, "numeric")
+    counts = melt_numbers(df, names).where("value < 0").groupBy("column_no", "value").agg(F.count("*").alias("n_rows"))
+    per_column = counts.groupBy("column_no").agg(F.sum("n_rows").alias("column_negatives"))
+    return with_names(counts.join(F.broadcast(per_column), "column_no"), names)

@@ -18,16 +18,18 @@ from tablemend.functions.columns import (
     Columns,
     as_list,
     column,
+    column_numbers,
     constant,
     double_sql,
     finite,
     melt_numbers,
     one_row_per_column,
+    per_column,
     quoted,
     require_columns,
     resolve,
     rewrite,
-    small_table,
+    with_names,
 )
 from tablemend.operators.rows import union_tables
 from tablemend.operators.summary import Quartiles, collect_summary, fit_quartiles, quartile_columns
@@ -69,8 +71,8 @@ class Fences:
 
     def table(self, spark: SparkSession) -> DataFrame:
         """Each column's quartiles and fences."""
-        names = small_table(spark, ({"column_name": name} for name in self.columns), "column_name string")
-        return names.select("column_name", *quartile_columns(self.quartiles)).withColumns(self._fence_columns())
+        quartiles = column_numbers(spark, self.columns).select("*", *quartile_columns(self.quartiles))
+        return with_names(quartiles.withColumns(self._fence_columns()), self.columns)
 
     def flag(self, df: DataFrame, suffix: str = "_outlier") -> DataFrame:
         """Add a flag per column, named with ``suffix``, that is true outside the fences and never null."""
@@ -82,14 +84,16 @@ class Fences:
         return rewrite(finite(df, self.columns), flags)
 
     def judge_values(self, df: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
-        """One row per value with its column's fences and ``side``: 'low', 'high', or null inside the fences."""
+        """One row per value with its ``column_no``, that column's fences and ``side``: 'low', 'high' or null."""
         values = melt_numbers(df, self.columns, keep).withColumns(self._fence_columns())
         return values.withColumn("side", F.expr(f"CASE WHEN {_BELOW} THEN 'low' WHEN {_ABOVE} THEN 'high' END"))
 
     def _fence_columns(self) -> Mapping[str, Column]:
-        bounds = constant({name: self.bounds(name) for name in self.columns}, "map<string, array<double>>")
-        own = bounds[F.col("column_name")]
-        return {"lower_fence": own[0], "upper_fence": own[1]}
+        bounds = [self.bounds(name) for name in self.columns]
+        return {
+            "lower_fence": per_column((lower for lower, _ in bounds), "double"),
+            "upper_fence": per_column((upper for _, upper in bounds), "double"),
+        }
 
 
 def flag_iqr(df: DataFrame, columns: Columns = None, k: float = 1.5, suffix: str = "_outlier") -> DataFrame:
@@ -123,6 +127,8 @@ def trim_until_stable(df: DataFrame, name: str, threshold: float = 3.0) -> DataF
     The survivors of each repetition are the values in an interval, and the intervals are nested. So the loop runs on
     the column's value counts, and the table itself is only compared with the list of intervals at the end.
     """
+    if threshold <= 1:
+        raise ValueError(f"A threshold of {threshold} deviations could remove every row; it must exceed 1")
     counts = checkpoint(melt_numbers(df, [name]).groupBy("value").agg(F.count("*").alias("n")))
     intervals = _surviving_intervals(counts, threshold)
     lows = constant([low for low, _ in intervals], "array<double>")
@@ -168,21 +174,21 @@ def outlier_rows(df: DataFrame, name: str, k: float = 1.5) -> DataFrame:
 def outlier_impact(df: DataFrame, fences: Fences, category: str) -> DataFrame:
     """Count each column's outliers by ``category``, next to the count and the range of all that column's outliers."""
     outliers = fences.judge_values(df, [category]).where("side IS NOT NULL")
-    counts = outliers.groupBy("column_name", quoted(category)).agg(
+    counts = outliers.groupBy("column_no", quoted(category)).agg(
         F.count("*").alias("n_outliers"), F.min("value").alias("smallest"), F.max("value").alias("largest")
     )
     counts = checkpoint(counts)
-    per_column = counts.groupBy("column_name").agg(
+    totals = counts.groupBy("column_no").agg(
         F.sum("n_outliers").alias("column_outliers"),
         F.min("smallest").alias("column_min"),
         F.max("largest").alias("column_max"),
     )
-    return counts.drop("smallest", "largest").join(F.broadcast(per_column), "column_name")
+    return with_names(counts.drop("smallest", "largest").join(F.broadcast(totals), "column_no"), fences.columns)
 
 
 def box_stats(df: DataFrame, fences: Fences) -> DataFrame:
     """The numbers behind a box plot. Whiskers reach the furthest values inside the fences, and at least the box."""
-    totals = fences.judge_values(df).groupBy("column_name")
+    totals = fences.judge_values(df).groupBy("column_no")
     report = totals.agg(
         F.expr("count(*) AS n"),
         F.expr("min(value) FILTER (WHERE side IS NULL) AS lowest"),
@@ -192,7 +198,7 @@ def box_stats(df: DataFrame, fences: Fences) -> DataFrame:
     )
     return (
         fences.table(df.sparkSession)
-        .join(F.broadcast(report), "column_name", "left")
+        .join(F.broadcast(with_names(report, fences.columns)), "column_name", "left")
         .fillna(0, ["n", "n_below", "n_above"])
         .selectExpr(
             "column_name",
@@ -212,20 +218,19 @@ def box_stats(df: DataFrame, fences: Fences) -> DataFrame:
 
 def count_outliers_by_group(df: DataFrame, name: str, by: Sequence[str], k: float = 1.5) -> DataFrame:
     """``n_outliers`` of each ``by`` group that has values, against the fences of that group's own values."""
-    values = melt_numbers(df, [name], by).drop("column_name")
+    values = melt_numbers(df, [name], by).drop("column_no")
     spread = f"{double_sql(k)} * (quantiles[1] - quantiles[0])"
     fences = grouped_quantiles(values, by, [0.25, 0.75]).selectExpr(
         *map(quoted, by), f"quantiles[0] - {spread} AS lower_fence", f"quantiles[1] + {spread} AS upper_fence"
     )
-    counts = values.groupBy(*map(quoted, by), "value").agg(F.count("*").alias("n"))
-    judged = lookup_join(counts, checkpoint(fences), by)
-    return judged.groupBy(*map(quoted, by)).agg(F.expr(f"sum(IF({_BELOW} OR {_ABOVE}, n, 0)) AS n_outliers"))
+    judged = lookup_join(values, checkpoint(fences), by)
+    return judged.groupBy(*map(quoted, by)).agg(F.expr(f"count_if({_BELOW} OR {_ABOVE}) AS n_outliers"))
 
 
 def approx_quartiles(df: DataFrame, columns: Columns = None, rank_error: float = 0.0005, k: float = 1.5) -> DataFrame:
     """Quartiles and fences from one pass. An estimate's rank is off by at most ``rank_error`` of the values."""
     names = resolve(df, columns, "numeric")
-    sketches = melt_numbers(df, names).groupBy("column_name")
+    sketches = melt_numbers(df, names).groupBy("column_no")
     report = sketches.agg(
         F.count("*").alias("n"),
         F.min("value").alias("min_value"),
@@ -233,7 +238,7 @@ def approx_quartiles(df: DataFrame, columns: Columns = None, rank_error: float =
         F.max("value").alias("max_value"),
     )
     spread = f"{double_sql(k)} * (found[2] - found[0])"
-    return one_row_per_column(report, names, ["n"]).selectExpr(
+    return with_names(one_row_per_column(report, names, ["n"]), names).selectExpr(
         "column_name",
         "n",
         "min_value",

@@ -15,8 +15,10 @@ from tablemend.functions.columns import (
     melt_numbers,
     melt_text,
     one_row_per_column,
+    per_column,
     quoted,
     resolve,
+    with_names,
 )
 from tablemend.plans.quantiles import QUARTILES, column_quantiles
 
@@ -53,8 +55,8 @@ def summarise_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
 
 def collect_summary(df: DataFrame, names: Sequence[str]) -> dict[str, ColumnSummary]:
     """The summary of each named numeric column."""
-    rows = summarise_values(melt_numbers(df, names), ["column_name"]).collect()
-    return dict.fromkeys(names, ColumnSummary()) | {row[0]: ColumnSummary(*row[1:]) for row in rows}
+    rows = summarise_values(melt_numbers(df, names), ["column_no"]).collect()
+    return dict.fromkeys(names, ColumnSummary()) | {names[number]: ColumnSummary(*found) for number, *found in rows}
 
 
 def fit_quartiles(df: DataFrame, columns: Columns = None) -> Quartiles:
@@ -63,8 +65,8 @@ def fit_quartiles(df: DataFrame, columns: Columns = None) -> Quartiles:
 
 
 def quartile_columns(quartiles: Quartiles) -> list[Column]:
-    """``q1``, ``median`` and ``q3`` for a report that is keyed by ``column_name``."""
-    found = constant(quartiles, "map<string, array<double>>")[F.col("column_name")]
+    """``q1``, ``median`` and ``q3`` for a report whose ``column_no`` counts through the columns of ``quartiles``."""
+    found = per_column(quartiles.values(), "array<double>")
     return [found[number].alias(name) for number, name in enumerate(("q1", "median", "q3"))]
 
 
@@ -96,9 +98,9 @@ def missing_counts(df: DataFrame, columns: Columns = None) -> DataFrame:
 def describe_numeric(df: DataFrame, columns: Columns = None, quartiles: Quartiles | None = None) -> DataFrame:
     """Count, mean, sample deviation, range and exact quartiles of each numeric column."""
     names = resolve(df, columns, "numeric")
-    summary = one_row_per_column(summarise_values(melt_numbers(df, names), ["column_name"]), names, ["n"])
-    middle = quartile_columns(quartiles or fit_quartiles(df, names))
-    return summary.select("column_name", "n", "mean", "sd", "min_value", *middle, "max_value")
+    summary = one_row_per_column(summarise_values(melt_numbers(df, names), ["column_no"]), names, ["n"])
+    middle = quartile_columns({name: quartiles[name] for name in names} if quartiles else fit_quartiles(df, names))
+    return with_names(summary.select("column_no", "n", "mean", "sd", "min_value", *middle, "max_value"), names)
 
 
 def detect_types(df: DataFrame, distinct_share: float = 0.5, approximate: bool = False) -> DataFrame:
@@ -108,15 +110,22 @@ def detect_types(df: DataFrame, distinct_share: float = 0.5, approximate: bool =
     ``distinct_share`` of the table's rows. With ``approximate``, sketches are shuffled instead of the values.
     """
     by_type = {name: kind for kind in ("numeric", "datetime") for name in resolve(df, df.columns, kind)}
-    values = melt_text(df, [name for name in df.columns if name not in by_type])
+    names = [*(name for name in df.columns if name not in by_type), *by_type]
+    values = melt_text(df, names[: len(names) - len(by_type)])
     if approximate:
         # The sketch skips empty text, so it is fed the values' hashes.
         hashes = F.when(F.col("value").isNotNull(), F.xxhash64("value"))
         n_distinct = F.hll_sketch_estimate(F.hll_sketch_agg(hashes, _SKETCH_BITS))
     else:
         n_distinct = F.count_distinct("value")
-    counts = one_row_per_column(values.groupBy("column_name").agg(n_distinct.alias("n_distinct")), df.columns)
+    counts = one_row_per_column(values.groupBy("column_no").agg(n_distinct.alias("n_distinct")), names, ["n_distinct"])
     n_rows = df.count()
-    by_count = F.when(F.col("n_distinct") < distinct_share * n_rows, "categorical").otherwise("text")
-    kind = F.coalesce(constant(by_type, "map<string, string>")[F.col("column_name")], by_count)
-    return counts.select("column_name", kind.alias("kind"), F.lit(n_rows).cast("bigint").alias("n_rows"), "n_distinct")
+    stored_kind = per_column(map(by_type.get, names), "string")
+    counted_kind = F.when(F.col("n_distinct") < distinct_share * n_rows, "categorical").otherwise("text")
+    report = counts.select(
+        "column_no",
+        F.coalesce(stored_kind, counted_kind).alias("kind"),
+        F.lit(n_rows).cast("bigint").alias("n_rows"),
+        F.when(stored_kind.isNull(), F.col("n_distinct")).alias("n_distinct"),
+    )
+    return with_names(report, names)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,22 +20,33 @@ SALTED_KEYS = 20_000
 _FIELD_BYTES = 16
 
 
-def measured_bytes(table: DataFrame) -> int:
-    """About how much memory a table of scalar columns takes, from a pass over its rows."""
+class Size(NamedTuple):
+    """A table's number of rows and about how much memory they take."""
+
+    n_rows: int
+    n_bytes: int
+
+    @property
+    def fits_broadcast(self) -> bool:
+        return self.n_bytes <= BROADCAST_BYTES
+
+
+def row_bytes(table: DataFrame) -> Column:
+    """About how much memory a row of scalar columns takes."""
     texts = [f"coalesce(octet_length({quoted(name)}), 0)" for name, kind in table.dtypes if kind == "string"]
-    row_bytes = " + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *texts])
-    return table.selectExpr(f"sum({row_bytes})").first()[0] or 0
+    return F.expr(" + ".join([f"{_FIELD_BYTES * len(table.columns)}L", *texts]))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether the table, as measured, is small enough to send to every executor."""
-    return measured_bytes(table) <= BROADCAST_BYTES
+def measure(table: DataFrame) -> Size:
+    """The size of a table, from a pass over its rows."""
+    [(n_rows, n_bytes)] = table.select(F.count("*"), F.sum(row_bytes(table))).collect()
+    return Size(n_rows, n_bytes or 0)
 
 
 def as_sorted_literal(table: DataFrame) -> tuple[Column, int]:
     """The rows of a table whose size the caller has bounded, as a sorted array literal of structs, and their number."""
     gathered = table.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
-    text, size = gathered.select(F.to_json("rows", EXACT_TIMES), F.size("rows")).first()
+    [(text, size)] = gathered.select(F.to_json("rows", EXACT_TIMES), F.size("rows")).collect()
     return F.from_json(F.lit(text), gathered.schema["rows"].dataType, EXACT_TIMES), size
 
 
@@ -46,33 +58,33 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
 
 
 def lookup_join(
-    df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", *, is_small: bool | None = None
+    df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", size: Size | None = None
 ) -> DataFrame:
     """Give each row the columns of its key's row in ``table``, as a left or inner join in which null equals null.
 
-    A table that passes ``fits_broadcast`` is broadcast; callers that have asked already pass the answer as
-    ``is_small``. Otherwise the rows of each frequent key are dealt over as many tasks as they need, by a hash of their
-    ``row_id`` or, without one, of the whole row. ``table`` is read more than once, so it should be stored.
+    The table is broadcast if it measures small enough; callers that have measured it already pass its ``size``.
+    Otherwise the rows of each frequent key are dealt over as many tasks as they need, by a hash of their ``row_id``
+    or, without one, of the whole row. ``table`` is read more than once, so it should be stored.
     """
-    if fits_broadcast(table) if is_small is None else is_small:
+    if (size or measure(table)).fits_broadcast:
         return join_null_safe(df, F.broadcast(table), keys, how)
 
-    salts = df.groupBy(*map(quoted, keys)).agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
-    hot = salts.where("_salts > 1").select(_fingerprint(keys).alias("_hot_key"), "_salts")
-    hot = hot.groupBy("_hot_key").agg(F.max("_salts").alias("_salts")).orderBy(F.desc("_salts")).limit(SALTED_KEYS)
-    hot = F.broadcast(checkpoint(hot))
+    counted = df.groupBy(_fingerprint(keys).alias("_hot_key"))
+    salts = counted.agg(F.ceil(F.count("*") / ROWS_PER_SALT).alias("_salts"))
+    hot = F.broadcast(checkpoint(salts.where("_salts > 1").orderBy(F.desc("_salts")).limit(SALTED_KEYS)))
     n_salts = F.coalesce("_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(hot, _fingerprint(keys) == F.col("_hot_key"), "left")
         return marked.withColumn("_salt", salt).drop("_hot_key", "_salts")
 
-    identity = [ROW_ID] if ROW_ID in df.columns else [name for name, kind in df.dtypes if "map<" not in kind]
+    has_identity = ROW_ID in df.columns and ROW_ID not in keys
+    identity = [ROW_ID] if has_identity else [name for name, kind in df.dtypes if "map<" not in kind]
     rows = salted(df, F.pmod(_fingerprint(identity), n_salts))
     copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
     return join_null_safe(rows, copies, [*keys, "_salt"], how).drop("_salt")
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:
-    """Eight bytes per key, so the list of hot keys is bounded even when the keys are long texts."""
+    """Eight bytes per key, so finding and listing the hot keys is cheap even when the keys are long texts."""
     return F.xxhash64(*map(quoted, keys))

@@ -10,7 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablemend.functions.arrays import count_up_to
@@ -25,12 +25,13 @@ MAX_BUCKETS = 1 << 17
 BUCKETS_PER_TASK = 15
 # Any text can serve as a cut, so shortening the cuts bounds their size and changes no result.
 CUT_CHARACTERS = 128
+# If all groups together count no more rows than this, none of them needs cutting.
+WHOLE_GROUP_ROWS = 100_000
 
 
-def order_bucket(df: DataFrame, keys: Sequence[str]) -> Column:
-    """A bucket number that never falls as ``keys`` rise, with a similar share of the rows of ``df`` in each bucket."""
+def order_bucket(df: DataFrame, keys: Sequence[str], n_rows: int) -> Column:
+    """A bucket number that never falls as ``keys`` rise, with a similar share of the ``n_rows`` in each bucket."""
     keys = require_columns(df, keys)
-    n_rows = df.count()
     wanted = max(BUCKETS_PER_TASK * shuffle_width(df.sparkSession), n_rows // MAX_BUCKET_ROWS)
     n_buckets = min(wanted, MAX_BUCKETS, math.ceil(n_rows / MIN_BUCKET_ROWS))
     if n_buckets <= 1:
@@ -46,44 +47,45 @@ def order_bucket(df: DataFrame, keys: Sequence[str]) -> Column:
 
 
 def running_totals(
-    df: DataFrame, amounts: Sequence[str], order: Sequence[str], by: Sequence[str] = (), bucket: Column | None = None
+    df: DataFrame, amounts: Sequence[str], order: Sequence[str], by: Sequence[str] = (), like: DataFrame | None = None
 ) -> DataFrame:
-    """For each column of ``amounts``, add ``NAME_through``, its sum up to this row, and ``NAME_total``.
+    """For each column of counts in ``amounts``, add ``NAME_through``, its sum up to this row, and ``NAME_total``.
 
-    Sums restart in each ``by`` group, within which ``order`` must be unique. ``bucket`` is an ``order_bucket`` over
-    ``[*by, *order]``; pass one made from the raw rows when ``df`` is an aggregate that would be costly to sample.
+    Sums restart in each ``by`` group, within which ``order`` must be unique. ``df`` is read more than once. If it is
+    an aggregate that would be costly to sample, the cuts can be taken from the rows behind it, given as ``like``.
     """
-    bucketed = df.withColumn("_bucket", order_bucket(df, [*by, *order]) if bucket is None else bucket)
-    group = [quoted(name) for name in by]
+    like, group = df if like is None else like, [quoted(name) for name in by]
+    n_rows = like.count()
+    if n_rows <= (WHOLE_GROUP_ROWS if by else MIN_BUCKET_ROWS):
+        return df.withColumns(_sums(amounts, Window.partitionBy(*group).orderBy(*map(quoted, order))))
 
     # Groups follow each other in the order, so only the first and the last of a bucket can reach into another one.
     # That bounds the broadcast at two rows per bucket, however many groups there are.
+    bucketed = df.withColumn("_bucket", order_bucket(like, [*by, *order], n_rows))
     pieces = bucketed.groupBy("_bucket", *group).agg(*[F.sum(name).alias(name) for name in amounts])
-    across = Window.partitionBy(*group).orderBy("_bucket")
-    earlier = across.rowsBetween(Window.unboundedPreceding, -1)
-    everywhere = across.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    carried = pieces.select(
+    across = pieces.withColumns(_sums(amounts, Window.partitionBy(*group).orderBy("_bucket")))
+    carried = across.where(" OR ".join(f"{name} != {name}_total" for name in amounts)).selectExpr(
         "_bucket",
         *group,
-        F.count("*").over(everywhere).alias("_pieces"),
-        F.struct(*[F.sum(name).over(earlier).alias(name) for name in amounts]).alias("_earlier"),
-        F.struct(*[F.sum(name).over(everywhere).alias(name) for name in amounts]).alias("_total"),
-    ).where("_pieces > 1")
-
-    within = Window.partitionBy("_bucket", *group).orderBy(*map(quoted, order))
-    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    sums = {}
-    for name in amounts:
-        sums[f"{name}_through"] = F.sum(name).over(so_far) + F.coalesce(f"_earlier.{name}", F.lit(0))
-        sums[f"{name}_total"] = F.coalesce(f"_total.{name}", F.sum(name).over(whole))
+        *[f"{name}_{kind} - {name} AS _others_{name}_{kind}" for name in amounts for kind in ("through", "total")],
+    )
+
+    within = _sums(amounts, Window.partitionBy("_bucket", *group).orderBy(*map(quoted, order)))
+    overall = {name: own + F.coalesce(f"_others_{name}", F.lit(0)) for name, own in within.items()}
     joined = join_null_safe(bucketed, F.broadcast(carried), ["_bucket", *by], "left")
-    return joined.withColumns(sums).drop("_bucket", "_pieces", "_earlier", "_total")
+    return joined.withColumns(overall).drop("_bucket", *[f"_others_{name}" for name in overall])
 
 
-def with_position(
-    df: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = (), bucket: Column | None = None
-) -> DataFrame:
+def with_position(df: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """Add each row's place in ``order`` within its ``by`` group, from 0 and without gaps."""
-    counted = running_totals(df.withColumn("_one", F.lit(1)), ["_one"], order, by, bucket)
+    counted = running_totals(df.withColumn("_one", F.lit(1)), ["_one"], order, by)
     return counted.withColumn(name, F.expr("_one_through - 1")).drop("_one", "_one_through", "_one_total")
+
+
+def _sums(amounts: Sequence[str], window: WindowSpec) -> dict[str, Column]:
+    ends = {"through": Window.currentRow, "total": Window.unboundedFollowing}
+    return {
+        f"{name}_{kind}": F.sum(name).over(window.rowsBetween(Window.unboundedPreceding, end))
+        for name in amounts
+        for kind, end in ends.items()
+    }

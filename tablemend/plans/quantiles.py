@@ -1,39 +1,41 @@
-"""Exact quantiles that never gather a column or a group in one place.
+"""Exact quantiles that never sort a column or gather a group in one place.
 
-Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here the values are counted in ordered
-*cells* instead, and a quantile is read from the cells that hold its two neighbouring ranks. Quantile ``p`` of ``n``
-values interpolates linearly at the zero-based position ``p * (n - 1)``.
+Spark's ``percentile`` keeps every distinct value of a group in one buffer. Here the values are counted in *cells*,
+equal steps on a logarithmic scale, which tasks can do before any shuffle. The counts show which few cells hold the
+wanted ranks, and only those are looked into more closely. Quantile ``p`` of ``n`` values interpolates linearly at the
+zero-based position ``p * (n - 1)``.
 """
 
 from __future__ import annotations
 
 import math
+from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Sequence
+from functools import reduce
+from itertools import accumulate
+from typing import NamedTuple
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import constant, double_sql, melt_numbers, quoted
-from tablemend.plans.ordering import order_bucket, running_totals
-from tablemend.sources.storage import checkpoint
+from tablemend.functions.columns import double_sql, melt_numbers, quoted
+from tablemend.plans.lookup import lookup_join, measure
+from tablemend.sources.storage import checkpoint, stage
 
 QUARTILES = (0.25, 0.5, 0.75)
+MAX_COLLECTED_VALUES = 200_000
 
-SKETCH_ACCURACY = 2_000
-MAX_COLLECTED_CELLS = 250_000
-# Brackets reach twice the sketch's rank error to each side of a quantile, so with that error they span at most six.
-_BRACKET_MARGIN = 2 / SKETCH_ACCURACY
-_BRACKET_SHARE = 6 / SKETCH_ACCURACY
+# Cells per factor of e. In a group, each step divides a cell into about 65,536, and the last into single values.
+_COLUMN_RESOLUTION = 2**8
+_GROUP_RESOLUTIONS = (2**5, 2**21, 2**37, None)
 
 
-def grouped_quantiles(values: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-    """One ``(*by, quantiles)`` row per group of the non-null ``value`` column, for any number and size of groups."""
-    counts = values.groupBy(*map(quoted, by), "value").agg(F.count("*").alias("n"))
-    cells = counts.withColumn("last_value", F.col("value"))
-    ranked = running_totals(cells, ["n"], ["value"], by, order_bucket(values, [*by, "value"]))
-    return _read_ranked_cells(ranked, by, probabilities)
+class _Cell(NamedTuple):
+    lowest: float
+    highest: float
+    n: int
+    key: int
 
 
 def column_quantiles(
@@ -41,66 +43,108 @@ def column_quantiles(
 ) -> dict[str, list[float | None]]:
     """The quantiles of each named column, all ``None`` where it has no values.
 
-    Two scans and no sort: a sketch brackets each quantile, and then only the values inside a bracket get a cell of
-    their own, while each stretch between brackets becomes a single cell.
+    One scan counts the cells, and a second the single values in the wanted ones. Should those be too many to collect,
+    they stay on the cluster and are narrowed down there.
     """
-    found: dict[str, list[float | None]] = {name: [None] * len(probabilities) for name in names}
-    values = melt_numbers(df, names)
-    margins = (-_BRACKET_MARGIN, _BRACKET_MARGIN)
-    ends = [min(max(p + margin, 0.0), 1.0) for p in sorted(probabilities) for margin in margins]
-    sketch = F.percentile_approx("value", ends, SKETCH_ACCURACY)
-    sketches = values.groupBy("column_name").agg(F.count("*").alias("n"), sketch.alias("ends")).collect()
-    if not sketches:
-        return found
-
-    brackets = constant({row.column_name: row.ends for row in sketches}, "map<string, array<double>>")
-    pairs = [(f"ends[{2 * number}]", f"ends[{2 * number + 1}]") for number in range(len(probabilities))]
-    inside = " OR ".join(f"(value >= {low} AND value <= {high})" for low, high in pairs)
-    stretch = " + ".join(f"int(value > {high})" for _, high in pairs)
-    cells = (
-        values.withColumn("ends", brackets[F.col("column_name")])
-        .groupBy("column_name", F.expr(f"{stretch} AS stretch"), F.expr(f"IF({inside}, value, NULL) AS own"))
-        .agg(F.min("value").alias("value"), F.max("value").alias("last_value"), F.count("*").alias("n"))
-        .select("column_name", "value", "last_value", "n")
-    )
-
-    if sum(row.n for row in sketches) * _BRACKET_SHARE * len(probabilities) > MAX_COLLECTED_CELLS:
-        ranked = running_totals(checkpoint(cells), ["n"], ["value"], ["column_name"])
-        return found | dict(_read_ranked_cells(ranked, ["column_name"], probabilities).collect())
-    by_column = defaultdict(list)
-    for cell in sorted(cells.collect()):
-        by_column[cell.column_name].append(cell)
-    return found | {name: _read_collected_cells(ordered, probabilities) for name, ordered in by_column.items()}
-
-
-def _read_collected_cells(cells: list[Row], probabilities: Sequence[float]) -> list[float]:
-    """A wanted rank lies in a bracket or right beside one, so it is the first or the last value of its cell."""
-    through = np.cumsum([cell.n for cell in cells])
-
-    def value_at(rank: int) -> float:
-        number = int(np.searchsorted(through, rank, side="right"))
-        cell = cells[number]
-        return cell.value if rank == through[number] - cell.n else cell.last_value
-
-    quantiles = []
-    for probability in probabilities:
-        position = probability * (int(through[-1]) - 1)
-        below, above = value_at(math.floor(position)), value_at(math.ceil(position))
-        quantiles.append(below + (position - math.floor(position)) * (above - below))
-    return quantiles
-
-
-def _read_ranked_cells(ranked: DataFrame, by: Sequence[str], probabilities: Sequence[float]) -> DataFrame:
-    """The same reading as ``_read_collected_cells``, on cells that carry their running counts."""
+    values = melt_numbers(df, names).withColumn("key", _cell(_COLUMN_RESOLUTION) * len(names) + F.col("column_no"))
+    cells = _by_column(_count(values, "key").toArrow().to_pylist())
+    wanted = {
+        cell.key
+        for own in cells.values()
+        for below, above, _ in _neighbours(own, probabilities)
+        for cell in (below, above)
+        if cell.lowest < cell.highest
+    }
+
+    found = {}
+    if wanted:
+        is_wanted = f"key IN ({', '.join(f'{key}L' for key in wanted)})"
+        singles = _count(values.where(is_wanted), "key", "value").limit(MAX_COLLECTED_VALUES + 1).toArrow()
+        if len(singles) > MAX_COLLECTED_VALUES:
+            # A cell that holds no wanted rank can stand in for all its values without moving any rank.
+            points = _count(values, "key", F.expr(f"IF({is_wanted}, value, NULL)"))
+            counts = stage(points.selectExpr("column_no", "lowest AS value", "n"), "quantiles")
+            found = dict(grouped_quantiles(counts, ["column_no"], probabilities, weight="n").collect())
+        else:
+            for number, own in _by_column(singles.to_pylist()).items():
+                cells[number] = sorted([*own, *(cell for cell in cells[number] if cell.key not in wanted)])
+    found = found or {number: _interpolate(own, probabilities) for number, own in cells.items()}
+    return {name: found.get(number, [None] * len(probabilities)) for number, name in enumerate(names)}
+
+
+def grouped_quantiles(
+    values: DataFrame, by: Sequence[str], probabilities: Sequence[float], weight: str | None = None
+) -> DataFrame:
+    """One ``(*by, quantiles)`` row per group of the finite ``value`` column, for any number and size of groups.
+
+    Values of up to six digits take two scans, and none take more than four. A window sees the parts of one cell only,
+    so its size does not depend on the group's. A row counts as often as its ``weight`` column says.
+    """
+    group = [quoted(name) for name in by]
+    values = values.selectExpr(*group, "value", f"{weight or '1L'} AS _n")
+    positions = [f"({double_sql(probability)} * (_total - 1))" for probability in probabilities]
+    holds_a_rank = " OR ".join(f"({at} > _before - 1 AND {at} < _before + _n)" for at in positions)
+    is_settled = F.expr("_lowest = _highest OR _n = 2")
+
+    parts = Window.partitionBy(*group, "_before").orderBy("_lowest")
+    so_far = F.sum("_n").over(parts.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    in_all = F.sum("_n").over(parts.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    places = {"_before": F.col("_before") + so_far - F.col("_n"), "_total": F.coalesce("_total", in_all)}
+
+    candidates, settled = values.selectExpr("*", "0L AS _before", "bigint(NULL) AS _total"), []
+    for resolution in _GROUP_RESOLUTIONS:
+        cell = _cell(resolution).alias("_cell")
+        cells = candidates.groupBy(*group, "_before", "_total", cell).agg(
+            F.min("value").alias("_lowest"), F.max("value").alias("_highest"), F.sum("_n").alias("_n")
+        )
+        wanted = checkpoint(cells.withColumns(places).where(holds_a_rank))
+        settled.append(wanted.where(is_settled).drop("_cell"))
+        unsettled = wanted.where(~is_settled).select(*group, "_cell", "_before", "_total")
+        size = measure(unsettled)
+        if size.n_rows == 0:
+            break
+        candidates = lookup_join(values.select("*", cell), unsettled, [*by, "_cell"], "inner", size)
 
     def value_at(rank: str) -> str:
-        first = "n_through - n"
-        return f"""max(CASE WHEN {rank} = {first} THEN value
-                            WHEN {rank} > {first} AND {rank} < n_through THEN last_value END)"""
+        return f"max(IF({rank} = _before, _lowest, IF({rank} > _before AND {rank} < _before + _n, _highest, NULL)))"
 
-    quantiles = []
-    for probability in probabilities:
-        position = f"({double_sql(probability)} * (n_total - 1))"
+    def quantile_at(position: str) -> str:
         below, above = value_at(f"floor{position}"), value_at(f"ceil{position}")
-        quantiles.append(f"{below} + max({position} - floor{position}) * ({above} - {below})")
-    return ranked.groupBy(*map(quoted, by)).agg(F.expr(f"array({', '.join(quantiles)}) AS quantiles"))
+        return f"{below} + max({position} - floor{position}) * ({above} - {below})"
+
+    quantiles = F.expr(f"array({', '.join(map(quantile_at, positions))}) AS quantiles")
+    return reduce(DataFrame.unionByName, settled).groupBy(*group).agg(quantiles)
+
+
+def _cell(resolution: int | None) -> Column:
+    """A number that values share if they have the same sign and lie in the same step. Zero has a cell of its own."""
+    if resolution is None:
+        return F.col("value")
+    return F.expr(f"IF(value = 0, 0L, floor(ln(abs(value)) * {resolution}D) * 3 + IF(value > 0, 1, 2))")
+
+
+def _count(values: DataFrame, *keys: str | Column) -> DataFrame:
+    cells = values.groupBy("column_no", *keys)
+    return cells.agg(F.min("value").alias("lowest"), F.max("value").alias("highest"), F.count("*").alias("n"))
+
+
+def _by_column(rows: Sequence[dict]) -> dict[int, list[_Cell]]:
+    cells = defaultdict(list)
+    for row in rows:
+        cells[row["column_no"]].append(_Cell(row["lowest"], row["highest"], row["n"], row["key"]))
+    return {number: sorted(own) for number, own in cells.items()}
+
+
+def _neighbours(cells: Sequence[_Cell], probabilities: Sequence[float]) -> list[tuple[_Cell, _Cell, float]]:
+    """For each quantile, the cells of the ranks on either side of it, and how far it lies towards the upper one."""
+    through = list(accumulate(cell.n for cell in cells))
+    positions = [probability * (through[-1] - 1) for probability in probabilities]
+    return [
+        (cells[bisect_right(through, math.floor(at))], cells[bisect_right(through, math.ceil(at))], at % 1)
+        for at in positions
+    ]
+
+
+def _interpolate(cells: Sequence[_Cell], probabilities: Sequence[float]) -> list[float]:
+    neighbours = _neighbours(cells, probabilities)
+    return [below.lowest + share * (above.lowest - below.lowest) for below, above, share in neighbours]

@@ -6,10 +6,14 @@ from collections.abc import Callable, Sequence
 
 from tablemend.queries.drift import COMPARED_CATEGORIES, COMPARED_NUMBERS
 from tablemend.queries.patients import PATIENTS
-from tablemend.queries.patients_sql import ARRIVALS, CLEANED_WITHOUT_DRAWS, VISITS, listed, numbers, texts
+from tablemend.queries.patients_sql import ARRIVALS, CLEANED_WITHOUT_DRAWS, VISITS, each, listed, numbers, texts
 from tablemend.queries.profile_sql import kernel_density
 
 _VERDICT = "round(p, 4) AS p_value, CASE WHEN p > 0.05 THEN 'same' WHEN p <= 0.05 THEN 'different' END AS verdict"
+_KOLMOGOROV_TAIL = "2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * t * t) FOR k IN range(1, 500)])"
+_CHI_SQUARE_LOWER_TAIL = """list_sum([
+    exp((dof / 2 + j) * ln(greatest(statistic, 1e-300) / 2) - statistic / 2 - lgamma(dof / 2 + j + 1))
+    FOR j IN range(statistic::BIGINT + 200)])"""
 
 
 def _counts(first: str, second: str, features: Sequence[str], melt: Callable[..., str]) -> str:
@@ -33,13 +37,12 @@ def _ks_tests(counts: str, tests: str, keys: str = "column_name") -> str:
                    statistic * sqrt(size) AS x, x + 1 / (6 * sqrt(size)) + (x - 1) / (4 * size) AS t
             FROM largest)
         SELECT {keys.replace("column_name", "column_name AS feature")}, n1, n2, statistic, {_VERDICT}
-        FROM (SELECT *, if(t < 0.05, 1, 2 * list_sum([pow(-1, k - 1) * exp(-2 * k * k * t * t) FOR k IN range(1, 500)])) AS p
-              FROM scaled)"""
+        FROM (SELECT *, if(t < 0.05, 1, {_KOLMOGOROV_TAIL}) AS p FROM scaled)"""
 
 
 def chi_square_tests(counts: str, tests: str, keys: str = "column_name") -> str:
     """The test of each listed table of ``counts``."""
-    deviation = "pow(greatest(abs({0} - {1}) - if(n_values = 2, 0.5, 0), 0), 2) / {1}"
+    deviation = "pow(greatest(abs(n{0} - expected{0}) - if(n_values = 2, 0.5, 0), 0), 2) / expected{0}"
     return f"""
         WITH cells AS (
             SELECT *, count(*) OVER test AS n_values,
@@ -49,14 +52,10 @@ def chi_square_tests(counts: str, tests: str, keys: str = "column_name") -> str:
         summed AS (
             SELECT {keys}, coalesce(sum(n1), 0)::BIGINT AS n1, coalesce(sum(n2), 0)::BIGINT AS n2,
                    if(sum(n1) > 0 AND sum(n2) > 0, count(*) - 1, NULL) AS dof,
-                   if(sum(n1) > 0 AND sum(n2) > 0,
-                      sum({deviation.format("n1", "expected1")} + {deviation.format("n2", "expected2")}), NULL) AS statistic
+                   if(sum(n1) > 0 AND sum(n2) > 0, sum({each(deviation, "12", " + ")}), NULL) AS statistic
             FROM {tests} LEFT JOIN cells USING ({keys}) GROUP BY {keys})
         SELECT {keys.replace("column_name", "column_name AS feature")}, n1, n2, dof, statistic, {_VERDICT}
-        FROM (SELECT *, if(statistic = 0, 1, abs(1 - list_sum([
-                            exp((dof / 2 + j) * ln(greatest(statistic, 1e-300) / 2) - statistic / 2 - lgamma(dof / 2 + j + 1))
-                            FOR j IN range(statistic::BIGINT + 200)]))) AS p
-              FROM summed)"""
+        FROM (SELECT *, if(statistic = 0, 1, abs(1 - {_CHI_SQUARE_LOWER_TAIL})) AS p FROM summed)"""
 
 
 def _drift_report(first: str, second: str) -> str:
@@ -75,6 +74,7 @@ def _halves(source: str) -> tuple[str, str]:
 
 _ARRIVAL_CATEGORIES = _counts(VISITS, ARRIVALS, COMPARED_CATEGORIES, texts)
 _SIDED_VISITS = f"(SELECT *, if(medical_condition IS NULL, 'unlabelled', 'labelled') AS side FROM {VISITS})"
+_SIDED_MEASURES = numbers(_SIDED_VISITS, PATIENTS.measures, "side")
 _CLINIC_TESTS = f"""(
     SELECT clinic_id, unnest({list(PATIENTS.watched)}) AS column_name
     FROM (SELECT DISTINCT clinic_id FROM patients WHERE clinic_id IS NOT NULL))"""
@@ -102,6 +102,6 @@ CONTINGENCY_TABLE = f"""
 
 DENSITY_COMPARISON = f"""
     SELECT * RENAME (column_name AS feature)
-    FROM ({kernel_density(numbers(_SIDED_VISITS, PATIENTS.measures, "side"), "column_name, side", 200, "(3 * bandwidth)")})"""
+    FROM ({kernel_density(_SIDED_MEASURES, "column_name, side", 200, "(3 * bandwidth)")})"""
 
 DRIFT_BY_CLINIC = _ks_tests(_CLINIC_COUNTS, _CLINIC_TESTS, "clinic_id, column_name")

@@ -20,7 +20,8 @@ LEADERBOARD = f"""
         FROM actual_classes LEFT JOIN predicted_classes USING (study_id, model, tuning, class_name)
         GROUP BY study_id, model, tuning)
     SELECT * EXCLUDE (trained_at),
-           (row_number() OVER (PARTITION BY study_id ORDER BY accuracy DESC, trained_at, model, tuning))::INT AS model_rank,
+           (row_number() OVER (PARTITION BY study_id ORDER BY accuracy DESC, trained_at, model, tuning))::INT
+               AS model_rank,
            model_rank = 1 AS is_best
     FROM scores"""
 

@@ -99,15 +99,21 @@ def tfidf_notes(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def tfidf_apply_fitted(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The TF-IDF weights of all other notes under a saved vocabulary that knows only the notes of labelled visits."""
-    # Under a name of its own, the visit is an ordinary lookup key that may be hot, not the identity of a note.
-    notes = load(spark, data_dir, "visit_notes").selectExpr("note_id", f"{ROW_ID} AS visit", "note_text")
-    visits = labelled(patients(spark, data_dir)).selectExpr(f"{ROW_ID} AS visit", "true AS is_labelled")
-    marked = stage(lookup_join(notes, visits, ["visit"]), "notes")
+    notes = load(spark, data_dir, "visit_notes").select("note_id", ROW_ID, "note_text")
+    visits = labelled(patients(spark, data_dir)).selectExpr(ROW_ID, "true AS is_labelled")
+    marked = stage(lookup_join(notes, visits, [ROW_ID]), "notes")
     path = f"{output_folder(spark, output)}/vocabulary"
     Vocabulary.fit(marked.where("is_labelled"), "note_text").save(path)
     return Vocabulary.load(spark, path).weights(marked.where("is_labelled IS NULL"), "note_text", "note_id")
 
 
+def tfidf_column(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every visit with the TF-IDF weights of its own remark, as a JSON object from term to weight."""
+    remarks = patients(spark, data_dir).select(ROW_ID, "random_notes")
+    encoded = Vocabulary.fit(remarks, "random_notes").sparse_column(remarks, "random_notes")
+    return encoded.withColumn("random_notes_tfidf", F.to_json("random_notes_tfidf"))
+
+
 def text_length(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of every note in characters."""
     return load(spark, data_dir, "visit_notes").select("note_id", text.text_length(F.col("note_text")).alias("n_chars"))

@@ -61,7 +61,8 @@ APPLY_FITTED = f"""
 
 ONEHOT_ENCODE = f"""
     SELECT *, max(indicator_index) OVER () + 1 AS n_indicators
-    FROM (SELECT row_id, column_name AS source_column, column_name || '_' || coalesce(value, 'MISSING') AS indicator_name,
+    FROM (SELECT row_id, column_name AS source_column,
+                 column_name || '_' || coalesce(value, 'MISSING') AS indicator_name,
                  dense_rank() OVER (ORDER BY list_position({list(_ONEHOT_COLUMNS)}, column_name),
                                              coalesce(value, 'MISSING')) - 1 AS indicator_index
           FROM {texts("patients", _ONEHOT_COLUMNS, "row_id")})"""

@@ -5,58 +5,61 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import ROW_ID
+from tablemend.functions.columns import finite
 from tablemend.plans.lookup import lookup_join
 from tablemend.plans.ordering import running_totals, with_position
-from tablemend.queries.patients import PATIENTS, RECORD_LAYOUT, load, output_folder, patients, records
+from tablemend.queries.patients import PATIENTS, RECORD_LAYOUT, load, output_folder, patients, table_path
 from tablemend.sources import deliveries
-from tablemend.sources.files import publish_table, read_table, write_table
+from tablemend.sources.files import publish_table, read_table
 from tablemend.sources.replay import restore_deliveries
 from tablemend.sources.storage import checkpoint, new_folder
 
 
-def intake_folder(spark: SparkSession, data_dir: str, extension: str = "") -> str:
-    """Restore the archived deliveries, or those with one extension, as files in a new folder."""
-    folder = new_folder(spark, "intake")
-    restore_deliveries(load(spark, data_dir, "intake_lines").where(F.col("file_name").endswith(extension)), folder)
-    return folder
+def archived_lines(spark: SparkSession, data_dir: str, extension: str = "") -> DataFrame:
+    """The lines of all archived deliveries, or of those with one extension."""
+    return load(spark, data_dir, "intake_lines").where(F.col("file_name").endswith(extension))
 
 
 def read_csv_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of the CSV deliveries. Broken lines go to the quarantine."""
-    folder = intake_folder(spark, data_dir, ".csv")
+    folder = _intake_folder(spark, data_dir, ".csv")
     return deliveries.load_csv_deliveries(spark, folder, RECORD_LAYOUT, output_folder(spark, output)).records
 
 
 def read_json_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The typed records of the JSON deliveries. Broken lines go to the quarantine."""
-    folder = intake_folder(spark, data_dir, ".json")
+    folder = _intake_folder(spark, data_dir, ".json")
     return deliveries.load_json_deliveries(spark, folder, RECORD_LAYOUT, output_folder(spark, output)).records
 
 
 def load_folder_by_extension(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Load all deliveries into one table, and say for each file what became of its lines."""
-    folder = intake_folder(spark, data_dir)
+    folder = _intake_folder(spark, data_dir)
     loaded = deliveries.load_folder(spark, folder, RECORD_LAYOUT, output_folder(spark, output))
     return deliveries.account_for_files(deliveries.list_deliveries(spark, folder), loaded, PATIENTS.target)
 
 
 def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each field of each CSV delivery really has, which shows who sends junk in numeric fields."""
-    lines = deliveries.read_lines(spark, intake_folder(spark, data_dir, ".csv"), ".csv")
+    archive = archived_lines(spark, data_dir, ".csv")
+    lines = archive.selectExpr("file_name", "line_text AS raw_text", "line_no = 1 AS is_header")
     return deliveries.infer_csv_types(lines, RECORD_LAYOUT)
 
 
 def number_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the archived CSV lines after the header, within each file and through all files in name order."""
-    archive = load(spark, data_dir, "intake_lines")
-    lines = archive.where("endswith(file_name, '.csv') AND line_no != 1 AND line_text != ''").select("file_name", "line_no")
+    lines = archived_lines(spark, data_dir, ".csv").where("line_no != 1 AND line_text != ''").drop("line_text")
     sizes = checkpoint(lines.groupBy("file_name").agg(F.count("*").alias("n")))
-    starts = running_totals(sizes, ["n"], ["file_name"]).selectExpr("file_name", "n_through - n AS start")
-    numbered = lookup_join(with_position(lines, "file_index", ["line_no"], ["file_name"]), checkpoint(starts), ["file_name"])
+    starts = checkpoint(running_totals(sizes, ["n"], ["file_name"]).selectExpr("file_name", "n_through - n AS start"))
+    numbered = lookup_join(with_position(lines, "file_index", ["line_no"], ["file_name"]), starts, ["file_name"])
     return numbered.selectExpr("file_name", "line_no", "file_index", "start + file_index AS row_index")
 
 
+def number_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of an arrival with a ``row_id`` from its place in the files, which tells the copies apart."""
+    return finite(read_table(spark, table_path(data_dir, "arrivals"), row_id=True))
+
+
 def write_csv_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Save the patient table as CSV with its ``row_id``, and read it back."""
     return publish_table(patients(spark, data_dir), f"{output_folder(spark, output)}/patients.csv")
@@ -67,8 +70,7 @@ def write_json_roundtrip(spark: SparkSession, data_dir: str, output: str | None
     return publish_table(patients(spark, data_dir), f"{output_folder(spark, output)}/patients.json", with_row_id=False)
 
 
-def reload_plain_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the records in order as CSV without ids, and load that with no schema: types and row ids are recovered."""
-    path = f"{new_folder(spark, 'export')}/records.csv"
-    write_table(records(spark, data_dir).orderBy(ROW_ID), path)
-    return read_table(spark, path, row_id=True)
+def _intake_folder(spark: SparkSession, data_dir: str, extension: str = "") -> str:
+    folder = new_folder(spark, "intake")
+    restore_deliveries(archived_lines(spark, data_dir, extension), folder)
+    return folder

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tablemend.functions.columns import ROW_ID
+from tablemend.functions.columns import ROW_ID, finite
 from tablemend.operators import isolation, outliers
 from tablemend.operators.outliers import Fences
 from tablemend.operators.quality import quality_by_group
@@ -44,7 +45,7 @@ def remove_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = outliers.flag_zscore(outliers.flag_iqr(table, "glucose"), "cholesterol")
     for flag in ("glucose_outlier", "cholesterol_outlier"):
         flagged = outliers.remove_outliers(flagged, flag)
-    return flagged.select(table.columns)
+    return finite(flagged.select(table.columns))
 
 
 def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -54,12 +55,13 @@ def trim_outliers_until_stable(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def glucose_outlier_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole visits whose glucose lies outside its fences."""
-    return outliers.outlier_rows(patients(spark, data_dir), "glucose")
+    return finite(outliers.outlier_rows(patients(spark, data_dir), "glucose"))
 
 
 def outlier_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole visits that are labelled healthy although their cholesterol is an outlier."""
-    return outliers.outlier_rows(patients(spark, data_dir), "cholesterol").where(f"{PATIENTS.target} = 'Healthy'")
+    abnormal = outliers.outlier_rows(patients(spark, data_dir), "cholesterol")
+    return finite(abnormal.where(F.col(PATIENTS.target) == "Healthy"))
 
 
 def outlier_impact(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablemend.functions.columns import ROW_ID, finite, pick
+from tablemend.functions.columns import ROW_ID, pick
 from tablemend.jobs.cleaning import Cleaning
 from tablemend.jobs.spec import TableSpec
 from tablemend.models.classifier import Classifier
@@ -59,14 +59,35 @@ YES_NO_COLUMNS = ("smoking", "alcohol", "family_history")
 OFTEN_MISSING = (*PATIENTS.fills, PATIENTS.target)
 CLEANED_COLUMNS = (ROW_ID, *PATIENTS.kept_columns)
 
+_FIELDS = {field.name: f"{field.name} {field.data_type}" for field in RECORD_LAYOUT[1:]}
+_VISIT = "patient_id bigint, clinic_id bigint, admitted_at timestamp_ntz"
+_UNLABELLED = ", ".join(field for name, field in _FIELDS.items() if name != PATIENTS.target)
+_NODE = """feature string, threshold double, if_below int, if_not_below int, if_missing int, cover bigint, gain double,
+           leaf_value double"""
+
+SCHEMAS = {
+    "patients": f"row_id bigint, {_VISIT}, {', '.join(_FIELDS.values())}",
+    "arrivals": f"arrival_id bigint, {_VISIT}, sent_at timestamp_ntz, {_UNLABELLED}",
+    "intake_lines": "file_name string, line_no bigint, line_text string",
+    "visit_notes": "note_id bigint, row_id bigint, written_at string, bmi_text string, note_text string",
+    "holdout_predictions": (
+        "study_id bigint, model string, tuning string, trained_at timestamp_ntz, row_id bigint, predicted string"
+    ),
+    "result_history": (
+        "study_id bigint, recorded_at timestamp_ntz, tuning string, model string, accuracy double, f1_score double"
+    ),
+    "search_trials": "study_id bigint, model string, trial_no int, params string, cv_accuracy double",
+    "model_trees": f"tree_id bigint, class_name string, nodes array<struct<{_NODE}>>",
+}
+
 
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder, with NaN and infinities as nulls."""
-    return finite(spark.read.parquet(table_path(data_dir, name)))
+    """A table of the folder as it is stored, NaN and infinities included."""
+    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def patients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -61,7 +61,8 @@ def tree_scores(source: str, key: str) -> str:
 
 DECIMAL_PATTERN = r"' *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *'"
 
-_FINITE = each("CASE WHEN isfinite({0}) THEN {0} END AS {0}", (f.name for f in RECORD_LAYOUT if f.data_type == "double"))
+_DOUBLES = [field.name for field in RECORD_LAYOUT if field.data_type == "double"]
+_FINITE = each("CASE WHEN isfinite({0}) THEN {0} END AS {0}", _DOUBLES)
 
 RECORD_COLUMNS = ", ".join(PATIENTS.columns)
 VISITS = f"(SELECT * REPLACE ({_FINITE}) FROM patients)"

@@ -121,8 +121,8 @@ def target_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _kinds_of_columns(spark: SparkSession, data_dir: str, approximate: bool) -> DataFrame:
-    reports = [
-        summary.detect_types(load(spark, data_dir, name), approximate=approximate).select(F.lit(name).alias("table_name"), "*")
-        for name in ("patients", "visit_notes")
-    ]
-    return union_tables(*reports)
+    def report(name: str) -> DataFrame:
+        kinds = summary.detect_types(load(spark, data_dir, name), approximate=approximate)
+        return kinds.select(F.lit(name).alias("table_name"), "*")
+
+    return union_tables(report("patients"), report("visit_notes"))

@@ -6,16 +6,14 @@ from tablemend.queries.patients import (
     NUMERIC_COLUMNS,
     NUMERIC_FEATURES,
     PATIENTS,
-    RECORD_LAYOUT,
+    SCHEMAS,
     TEXT_COLUMNS,
     YES_NO_COLUMNS,
 )
 from tablemend.queries.patients_sql import N_MISSING, RECORDS, VISITS, each, listed, numbers, texts
 
-_VISIT_TYPES = {"row_id": "bigint", "patient_id": "bigint", "clinic_id": "bigint", "admitted_at": "timestamp_ntz"} | {
-    field.name: field.data_type for field in RECORD_LAYOUT[1:]
-}
-_NOTE_TYPES = {"note_id": "bigint", "row_id": "bigint"} | dict.fromkeys(("written_at", "bmi_text", "note_text"), "string")
+_VISIT_TYPES = dict(field.split() for field in SCHEMAS["patients"].split(", "))
+_NOTE_TYPES = dict(field.split() for field in SCHEMAS["visit_notes"].split(", "))
 
 _COMPLETE = f"(SELECT * FROM {RECORDS} WHERE {N_MISSING} = 0)"
 _COHORTS = f"""(
@@ -35,7 +33,8 @@ def _points(values: str, keys: str, count: int) -> str:
 
 def _histogram(values: str) -> str:
     return f"""
-        WITH bins AS (SELECT *, (hi - lo) / 30 AS width, lo + point_no * width AS x FROM {_points(values, "column_name", 30)})
+        WITH bins AS (SELECT *, (hi - lo) / 30 AS width, lo + point_no * width AS x
+                      FROM {_points(values, "column_name", 30)})
         SELECT bins.column_name, point_no, x, count(value) AS n_rows, count(value) / (n * width) AS density
         FROM bins LEFT JOIN {values} AS cell ON cell.column_name = bins.column_name AND value >= x
                                              AND (point_no = 29 OR value < lo + (point_no + 1) * width)
@@ -75,7 +74,8 @@ TABLE_INFO = f"WITH visits AS {VISITS} " + " UNION ALL ".join(
     for name, data_type in _VISIT_TYPES.items()
 )
 
-MISSING_COUNTS = f"SELECT column_name, n_missing FROM ({TABLE_INFO}) JOIN {listed(PATIENTS.columns)} USING (column_name)"
+MISSING_COUNTS = f"""
+    SELECT column_name, n_missing FROM ({TABLE_INFO}) JOIN {listed(PATIENTS.columns)} USING (column_name)"""
 
 DESCRIBE_NUMERIC = f"""
     SELECT column_name, count(value) AS n, avg(value) AS mean, stddev_samp(value) AS sd, min(value) AS min_value,
@@ -84,7 +84,8 @@ DESCRIBE_NUMERIC = f"""
     FROM {listed(NUMERIC_COLUMNS)} LEFT JOIN {numbers(VISITS, NUMERIC_COLUMNS)} USING (column_name) GROUP BY ALL"""
 
 PROFILE_SESSION = f"""
-    SELECT info.*, n_rows - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (row_id) FROM {RECORDS})) AS n_surplus_rows,
+    SELECT info.*,
+           n_rows - (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (row_id) FROM {RECORDS})) AS n_surplus_rows,
            mean, sd, min_value, q1, median, q3, max_value
     FROM ({TABLE_INFO}) AS info JOIN {listed(PATIENTS.columns)} USING (column_name)
     LEFT JOIN ({DESCRIBE_NUMERIC}) USING (column_name)"""
@@ -140,7 +141,8 @@ NULL_IMPACT_NUMERIC = f"""
            (SELECT count(*) FROM cohorts WHERE missing_column = '') AS n_complete,
            {each("(own.{0} - usual.{0}) / nullif(usual.{0}, 0) AS {0}_change", ("mean", "median", "variance"))}
     FROM pairs LEFT JOIN described AS own USING (missing_column, column_name)
-    LEFT JOIN (SELECT * EXCLUDE (missing_column) FROM described WHERE missing_column = '') AS usual USING (column_name)"""
+    LEFT JOIN (SELECT * EXCLUDE (missing_column) FROM described WHERE missing_column = '') AS usual
+        USING (column_name)"""
 
 NULL_IMPACT_CATEGORICAL = f"""
     WITH cohorts AS {_COHORTS},
@@ -156,7 +158,8 @@ NULL_IMPACT_CATEGORICAL = f"""
 CORRELATION_MATRIX = f"""
     WITH complete AS {_COMPLETE}, cells AS {numbers("complete", NUMERIC_COLUMNS, "row_id")},
     found AS (
-        SELECT a.column_name AS column_a, b.column_name AS column_b, {_PEARSON.format("a.value", "b.value")} AS correlation
+        SELECT a.column_name AS column_a, b.column_name AS column_b,
+               {_PEARSON.format("a.value", "b.value")} AS correlation
         FROM cells AS a JOIN cells AS b USING (row_id) GROUP BY ALL)
     SELECT column_a, column_b, (SELECT count(*) FROM complete) AS n_rows, correlation
     FROM (SELECT column_name AS column_a, unnest({list(NUMERIC_COLUMNS)}) AS column_b FROM {listed(NUMERIC_COLUMNS)})
@@ -164,7 +167,8 @@ CORRELATION_MATRIX = f"""
 
 TARGET_CORRELATION = f"""
     WITH filled AS (
-        SELECT * REPLACE ('any' AS gender, {each("coalesce({0}, median({0}) OVER ()) AS {0}", PATIENTS.filled_by("median"))})
+        SELECT * REPLACE ('any' AS gender,
+                          {each("coalesce({0}, median({0}) OVER ()) AS {0}", PATIENTS.filled_by("median"))})
         FROM {RECORDS}),
     coded AS (SELECT *, dense_rank() OVER (ORDER BY medical_condition) - 1 AS code FROM filled WHERE {N_MISSING} = 0)
     SELECT *, (row_number() OVER (ORDER BY correlation DESC NULLS LAST, feature))::INT AS feature_rank

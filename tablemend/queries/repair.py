@@ -1,11 +1,11 @@
-"""Repairing the gaps and the impossible negative values of the patient table, one strategy at a time and all in all."""
+"""Repairing the gaps and the impossible negative values of the patient table, by one strategy or all in all."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import ROW_ID
+from tablemend.functions.columns import ROW_ID, finite
 from tablemend.operators import imputation
 from tablemend.operators.encoding import NULL_TOKEN
 from tablemend.operators.negatives import repair_negatives
@@ -53,14 +53,14 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 def impute_random(spark: SparkSession, data_dir: str) -> DataFrame:
     """The often-missing features as they are, and next to them filled with randomly drawn observed values."""
     copies = {f"{name}_filled": F.col(name) for name in PATIENTS.fills}
-    table = patients(spark, data_dir).select(ROW_ID, *PATIENTS.fills).withColumns(copies)
+    table = finite(patients(spark, data_dir).select(ROW_ID, *PATIENTS.fills)).withColumns(copies)
     return imputation.impute_random(table, copies)
 
 
 def impute_constant(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records with a marker in place of a missing category, and empty text in place of a missing note."""
     fills = {"gender": NULL_TOKEN, PATIENTS.target: NULL_TOKEN, "random_notes": ""}
-    return imputation.impute_constant(records(spark, data_dir), fills)
+    return imputation.impute_constant(finite(records(spark, data_dir)), fills)
 
 
 def fill_forward(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,14 +75,14 @@ def fill_backward(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def negatives_to_absolute(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records with stray minus signs removed."""
-    return repair_negatives(records(spark, data_dir), "abs", PATIENTS.non_negative)
+    return finite(repair_negatives(records(spark, data_dir), "abs", PATIENTS.non_negative))
 
 
 def negatives_to_zero(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records with zero in place of each impossible negative value."""
-    return repair_negatives(records(spark, data_dir), "zero", PATIENTS.non_negative)
+    return finite(repair_negatives(records(spark, data_dir), "zero", PATIENTS.non_negative))
 
 
 def drop_negative_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records without an impossible negative value."""
-    return repair_negatives(records(spark, data_dir), "drop_rows", PATIENTS.non_negative)
+    return finite(repair_negatives(records(spark, data_dir), "drop_rows", PATIENTS.non_negative))

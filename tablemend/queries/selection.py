@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import ROW_ID
+from tablemend.functions.columns import ROW_ID, finite
 from tablemend.operators import duplicates, rows
 from tablemend.plans.concurrency import map_concurrently
 from tablemend.queries.patients import OFTEN_MISSING, PATIENTS, load, output_folder, patients, records
@@ -14,22 +14,22 @@ from tablemend.sources.files import publish_table
 
 def drop_noise_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The patient table without the columns that say nothing about a patient."""
-    return rows.drop_columns(patients(spark, data_dir), PATIENTS.noise)
+    return finite(rows.drop_columns(patients(spark, data_dir), PATIENTS.noise))
 
 
 def select_numeric_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric part of every record."""
-    return rows.select_by_type(records(spark, data_dir), "numeric")
+    return finite(rows.select_by_type(records(spark, data_dir), "numeric"))
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a model sees of every visit: the features in training order, and then the label."""
-    return rows.select_features(patients(spark, data_dir), PATIENTS.target, PATIENTS.features)
+    return finite(rows.select_features(patients(spark, data_dir), PATIENTS.target, PATIENTS.features))
 
 
 def head_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five visits, for a first look at the table."""
-    return rows.head_rows(patients(spark, data_dir))
+    return finite(rows.head_rows(patients(spark, data_dir)))
 
 
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def rows_any_null(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rows_all_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records that lack all five often-missing values at once; many of them would point to a common cause."""
-    return rows.rows_all_null(records(spark, data_dir), OFTEN_MISSING)
+    return finite(rows.rows_all_null(records(spark, data_dir), OFTEN_MISSING))
 
 
 def rows_only_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,17 +77,17 @@ def union_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """All visits and all deliveries of new arrivals in one table, matched by column name."""
     tables = [load(spark, data_dir, name).withColumn("origin", F.lit(name)) for name in ("patients", "arrivals")]
     ids = ["origin", ROW_ID, "arrival_id", "patient_id", "clinic_id", "admitted_at", "sent_at"]
-    return rows.union_tables(*tables).select(*ids, *PATIENTS.columns)
+    return finite(rows.union_tables(*tables)).select(*ids, *PATIENTS.columns)
 
 
 def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's first visit in table order."""
-    return duplicates.drop_duplicates(patients(spark, data_dir), "patient_id", keep="first")
+    return finite(duplicates.drop_duplicates(patients(spark, data_dir), "patient_id", keep="first"))
 
 
 def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each patient's last visit to each clinic in table order."""
-    return duplicates.drop_duplicates(patients(spark, data_dir), ["clinic_id", "patient_id"], keep="last")
+    return finite(duplicates.drop_duplicates(patients(spark, data_dir), ["clinic_id", "patient_id"], keep="last"))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:

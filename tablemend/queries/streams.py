@@ -1,96 +1,105 @@
-"""The streaming jobs, run over a replay of the archived arrivals and deliveries until they have caught up."""
+"""The streaming jobs, run over a replay of the archived arrivals and deliveries until they have caught up.
+
+The replayed files are kept in ``output`` with the job's progress, so a second run with the same ``output`` resumes.
+"""
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.operators.outliers import Fences
 from tablemend.plans.concurrency import run_concurrently
-from tablemend.queries.files import intake_folder
+from tablemend.queries.files import archived_lines
 from tablemend.queries.patients import (
     PATIENTS,
     RECORD_LAYOUT,
+    SCHEMAS,
     cleaning,
+    load,
     output_folder,
     patients,
     stored_model,
-    table_path,
 )
-from tablemend.sources.deliveries import list_deliveries
-from tablemend.sources.replay import restore_feed
-from tablemend.sources.storage import new_folder
+from tablemend.sources import versions
+from tablemend.sources.replay import count_files, restore_deliveries, restore_feed
 from tablemend.streaming import monitors
-from tablemend.streaming.feed import catch_up, read_feed
-from tablemend.streaming.ingest import CsvIngest
+from tablemend.streaming.feed import read_feed
+from tablemend.streaming.ingest import ingest_csv
 
 REPLAY_BATCHES = 3
 
-ARRIVAL_SCHEMA = ", ".join(
-    [
-        "arrival_id bigint, patient_id bigint, clinic_id bigint, admitted_at timestamp_ntz, sent_at timestamp_ntz",
-        *(f"{field.name} {field.data_type}" for field in RECORD_LAYOUT[1:] if field.name != PATIENTS.target),
-    ]
-)
-
 
 def stream_ingest_csv(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Ingest the CSV deliveries as a stream, and count each file's labelled, unlabelled and quarantined lines."""
-    folder = intake_folder(spark, data_dir, ".csv")
-    files_per_batch = max(1, math.ceil(list_deliveries(spark, folder).count() / REPLAY_BATCHES))
-    ingest = CsvIngest(spark, RECORD_LAYOUT, PATIENTS.target, output_folder(spark, output))
-    catch_up(ingest.writer(folder, files_per_batch))
-    return ingest.line_counts()
+    output, lines = output_folder(spark, output), archived_lines(spark, data_dir, ".csv")
+    folder, files_per_batch = _landed(spark, output, partial(restore_deliveries, lines))
+    stored = ingest_csv(spark, folder, RECORD_LAYOUT, PATIENTS.target, output, files_per_batch).catch_up()
+    return stored.groupBy("file_name", "route").agg(F.count("*").alias("n_lines"))
 
 
 def stream_score_arrivals(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each arrival, once, repaired with the patient table's medians and labelled by the stored model."""
+    output = output_folder(spark, output)
     feed, medians, model = run_concurrently(
         spark,
-        lambda: _arrival_feed(spark, data_dir),
+        lambda: _arrival_feed(spark, data_dir, output),
         lambda: cleaning(spark, data_dir).medians,
         lambda: stored_model(spark, data_dir),
     )
-    job = monitors.label_arrivals(feed, "arrival_id", PATIENTS, medians, model, output_folder(spark, output))
-    return _result_of(job).select("arrival_id", *medians, "predicted", "probability")
+    labelled = monitors.label_arrivals(feed, "arrival_id", PATIENTS, medians, model, output).catch_up()
+    return labelled.select("arrival_id", *medians, "predicted", "probability")
 
 
 def stream_outlier_alerts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """One alert for each arriving measurement outside the fences of the patient table."""
+    output = output_folder(spark, output)
     feed, fences = run_concurrently(
-        spark, lambda: _arrival_feed(spark, data_dir), lambda: Fences.fit(patients(spark, data_dir), PATIENTS.watched)
+        spark,
+        lambda: _arrival_feed(spark, data_dir, output),
+        lambda: Fences.fit(patients(spark, data_dir), PATIENTS.watched),
     )
-    job = monitors.alert_on_outliers(feed, "arrival_id", fences, ["clinic_id"], output_folder(spark, output))
-    return _result_of(job).select("arrival_id", "feature", "clinic_id", "value", "lower_fence", "upper_fence", "side")
+    alerts = monitors.alert_on_outliers(feed, "arrival_id", fences, ["clinic_id"], output).catch_up()
+    return alerts.select("arrival_id", "feature", "clinic_id", "value", "lower_fence", "upper_fence", "side")
 
 
 def stream_latest_per_patient(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each patient's newest arrival, which no late or repeated delivery of an older one replaces."""
-    feed = _arrival_feed(spark, data_dir)
-    return _result_of(monitors.keep_latest(feed, ["patient_id"], "arrival_id", output_folder(spark, output)))
+    output = output_folder(spark, output)
+    return monitors.keep_latest(_arrival_feed(spark, data_dir, output), ["patient_id"], "arrival_id", output).catch_up()
 
 
 def stream_daily_quality(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Running counts of arrivals, gaps and negative values per clinic and day of admission."""
-    feed = _arrival_feed(spark, data_dir).withColumn("admitted_date", F.col("admitted_at").cast("date"))
-    by, output = ["clinic_id", "admitted_date"], output_folder(spark, output)
-    return _result_of(monitors.count_defects(feed, "arrival_id", by, list(PATIENTS.fills), PATIENTS.non_negative, output))
+    output, by = output_folder(spark, output), ["clinic_id", "admitted_date"]
+    feed = _arrival_feed(spark, data_dir, output).withColumn("admitted_date", F.col("admitted_at").cast("date"))
+    job = monitors.count_defects(feed, "arrival_id", by, list(PATIENTS.fills), PATIENTS.non_negative, output)
+    return job.catch_up()
 
 
 def stream_monthly_drift(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """A running chi-square test of each month's arrivals against the patient table, per categorical feature."""
-    feed, usual, output = _arrival_feed(spark, data_dir), patients(spark, data_dir), output_folder(spark, output)
-    return _result_of(monitors.watch_monthly_drift(feed, "arrival_id", "admitted_at", usual, PATIENTS.categorical, output))
-
-
-def _arrival_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    folder = new_folder(spark, "feed")
-    files_per_batch = restore_feed(spark.read.parquet(table_path(data_dir, "arrivals")), folder, "sent_at", REPLAY_BATCHES)
-    return read_feed(spark, folder, ARRIVAL_SCHEMA, files_per_batch)
-
-
-def _result_of(job: monitors.StreamJob) -> DataFrame:
-    catch_up(job.writer)
-    return job.read()
+    output = output_folder(spark, output)
+    feed, usual = _arrival_feed(spark, data_dir, output), patients(spark, data_dir)
+    job = monitors.watch_monthly_drift(feed, "arrival_id", "admitted_at", usual, PATIENTS.categorical, output)
+    return job.catch_up()
+
+
+def _arrival_feed(spark: SparkSession, data_dir: str, output: str) -> DataFrame:
+    restore = partial(restore_feed, load(spark, data_dir, "arrivals"), n_files=REPLAY_BATCHES)
+    folder, files_per_batch = _landed(spark, output, restore)
+    return read_feed(spark, folder, SCHEMAS["arrivals"], files_per_batch)
+
+
+def _landed(spark: SparkSession, output: str, restore: Callable[[str], None]) -> tuple[str, int]:
+    """The folder of replayed files, which is filled unless an earlier run did that, and the files per batch."""
+    path = f"{output}/landing"
+    if not versions.latest(spark, path):
+        with versions.new_version(spark, path) as folder:
+            restore(folder)
+    folder = versions.current_folder(spark, path)
+    return folder, max(1, math.ceil(count_files(spark, folder) / REPLAY_BATCHES))

@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import ROW_ID
+from tablemend.functions.columns import ROW_ID, constant
 from tablemend.jobs import completion, training
 from tablemend.jobs.cleaning import Preparation
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Params, TrainingSet
 from tablemend.models.families import FAMILIES, LOGISTIC_REGRESSION
 from tablemend.models.trainer import Trainer
-from tablemend.operators import splitting
+from tablemend.operators import evaluation, splitting
 from tablemend.operators.rows import union_tables
 from tablemend.plans.concurrency import map_concurrently
 from tablemend.plans.spreading import spread_if_narrow
@@ -22,14 +24,13 @@ from tablemend.queries.patients import (
     PATIENTS,
     arrivals,
     cleaning,
-    labelled,
+    load,
     output_folder,
     patients,
     table_path,
     unlabelled,
 )
 from tablemend.sources.files import publish_table
-from tablemend.sources.storage import stage
 
 # The trial budget of these ready-made queries. The jobs that they call, and the command line, default to 30.
 QUICK_TRIALS = 3
@@ -40,12 +41,13 @@ _TRIAL_SCORES = ("n_test", "cv_accuracy", "is_best", "test_accuracy")
 def stratified_split(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Publish a fifth of each condition's visits as the test table and the rest as the training table."""
     output = output_folder(spark, output)
-    rows = stage(splitting.stratified_split(patients(spark, data_dir), PATIENTS.target), "split")
+    rows = splitting.stratified_split(patients(spark, data_dir), PATIENTS.target)
 
     def publish(split: str) -> DataFrame:
         return publish_table(rows.where(F.col("split") == split), f"{output}/{split}.parquet")
 
-    return union_tables(*map_concurrently(spark, publish, ("train", "test"))).select(ROW_ID, PATIENTS.target, "class_size", "split")
+    stored = union_tables(*map_concurrently(spark, publish, ("train", "test")))
+    return stored.select(ROW_ID, PATIENTS.target, "class_size", "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,7 +88,7 @@ def train_logistic_ovr(spark: SparkSession, data_dir: str, output: str | None =
 def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The condition of each raw new arrival according to a fresh model, and to the same model saved and loaded."""
     path = f"{output_folder(spark, output)}/model"
-    with TrainingSet(labelled(patients(spark, data_dir)), PATIENTS.target, PATIENTS.features) as data:
+    with TrainingSet(patients(spark, data_dir), PATIENTS.target, PATIENTS.features) as data:
         trained = LOGISTIC_REGRESSION.fit(data)
     trained.save(spark, path)
     before = trained.transform(arrivals(spark, data_dir)).withColumnRenamed("predicted", "predicted_before")
@@ -97,7 +99,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, output: str | None = Non
 def grid_search_logistic_svm(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cross-validated accuracy of every penalty and variant of the two linear families."""
     with _trainer(spark, data_dir) as trainer:
-        trials = training.tune_families(trainer, output_folder(spark, output), ["logistic_regression", "svm"], "grid")
+        trials = training.tune_families(trainer, output_folder(spark, output), ["logistic_regression", "svm"])
     return trials.withColumn("chosen", F.from_json("params", "c double, form string, kernel string")).selectExpr(
         "model",
         "trial_no AS candidate_no",
@@ -110,7 +112,7 @@ def grid_search_logistic_svm(spark: SparkSession, data_dir: str, output: str | N
 def grid_search_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The cross-validated accuracy of every candidate in the grids of the forest and of the boosted trees."""
     with _trainer(spark, data_dir) as trainer:
-        trials = training.tune_families(trainer, output_folder(spark, output), ["random_forest", "boosted_trees"], "grid")
+        trials = training.tune_families(trainer, output_folder(spark, output), ["random_forest", "boosted_trees"])
     return trials.selectExpr("model", "trial_no AS candidate_no", "params", *_TRIAL_SCORES)
 
 
@@ -123,6 +125,15 @@ def adaptive_search(
     return trials.select("model", "trial_no", "params", *_TRIAL_SCORES)
 
 
+def refit_logged_winners(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Retrain each family on today's visits with the best parameters that any logged search found, and test it."""
+    log = load(spark, data_dir, "search_trials").where(F.col("model").isin(*FAMILIES))
+    winners = {row.model: json.loads(row.params) for row in evaluation.best_trials(log, ["model"]).collect()}
+    with _trainer(spark, data_dir) as trainer:
+        board = training.refit_families(trainer, winners, output_folder(spark, output))
+    return board.select("model", "params", "n_train", "n_test", "accuracy", "f1_score", "is_best")
+
+
 def compare_default_and_tuned(
     spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = QUICK_TRIALS
 ) -> DataFrame:
@@ -163,7 +174,9 @@ def _trainer(spark: SparkSession, data_dir: str) -> Trainer:
     return Trainer(patients(spark, data_dir), PATIENTS.target, PATIENTS.features)
 
 
-def _train_and_predict(spark: SparkSession, data_dir: str, output: str | None, family: str, params: Params) -> DataFrame:
+def _train_and_predict(
+    spark: SparkSession, data_dir: str, output: str | None, family: str, params: Params
+) -> DataFrame:
     output = output_folder(spark, output)
     with _trainer(spark, data_dir) as trainer:
         model = FAMILIES[family].fit(trainer.training_set, params)
@@ -177,9 +190,8 @@ def _train_and_predict(spark: SparkSession, data_dir: str, output: str | None, f
 
 
 def _logistic_coefficients(spark: SparkSession, data_dir: str, output: str | None, form: str) -> DataFrame:
-    rows = labelled(patients(spark, data_dir))
-    with TrainingSet(rows, PATIENTS.target, NUMERIC_FEATURES) as data:
+    with TrainingSet(patients(spark, data_dir), PATIENTS.target, NUMERIC_FEATURES) as data:
         model = LOGISTIC_REGRESSION.fit(data, {"form": form, **_CONVERGED})
     model.save(spark, f"{output_folder(spark, output)}/model")
-    sizes = rows.groupBy(F.col(PATIENTS.target).alias("class_name")).agg(F.count("*").alias("class_size"))
-    return sizes.join(F.broadcast(model.coefficients(spark)), "class_name").select("class_name", "term", "class_size", "coefficient")
+    class_size = constant(data.class_sizes, "map<string, bigint>")[F.col("class_name")]
+    return model.coefficients(spark).select("class_name", "term", class_size.alias("class_size"), "coefficient")

@@ -8,18 +8,19 @@ kept for the quarantine, and a value that does not fit its column becomes a gap
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import quoted, small_table
-from tablemend.functions.parsing import INFERRED_TYPES, narrowest_type, parse_as, without_tokens
-from tablemend.plans.concurrency import run_concurrently
-from tablemend.plans.lookup import lookup_join
-from tablemend.sources import storage
-from tablemend.sources.files import CSV_DIALECT, publish_table
+from tablemend.functions.columns import column, quoted, small_table
+from tablemend.functions.parsing import INFERRED_TYPES, narrowest_type, parse_columns, without_tokens
+from tablemend.sources import storage, versions
+from tablemend.sources.files import CSV_DIALECT
 
 # A subfolder called this prefix plus a URL-encoded name stands for the delivery of that name.
 ENCODED_PREFIX = "delivery="
@@ -28,7 +29,7 @@ _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 # A line that was cut off inside a quoted field. Spark's parser would accept it if that field is the last.
 _ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 
-_LINES = "file_name string, path string, in_first_piece boolean, raw_text string"
+_LINES = "file_name string, raw_text string, is_header boolean"
 
 
 class Field(NamedTuple):
@@ -39,24 +40,35 @@ class Field(NamedTuple):
     data_type: str
 
 
-class Loaded(NamedTuple):
-    """What was stored of some deliveries: typed records, and the raw text of broken lines, each with ``file_name``."""
+@dataclass(frozen=True)
+class Loaded:
+    """The parsed and stored ``lines`` of some deliveries."""
 
-    records: DataFrame
-    quarantine: DataFrame
+    lines: DataFrame
+
+    @property
+    def records(self) -> DataFrame:
+        """The typed records, each with its ``file_name``."""
+        return self.lines.where("route = 'records'").drop("route", "raw_text", "mistyped")
+
+    @property
+    def quarantine(self) -> DataFrame:
+        """The ``file_name`` and ``raw_text`` of the broken lines."""
+        return self.lines.where("route = 'quarantine'").select("file_name", "raw_text")
 
 
 def read_lines(spark: SparkSession, folder: str, extension: str) -> DataFrame:
-    """The lines of all deliveries whose name ends in ``extension``; case matters."""
+    """``file_name``, ``raw_text`` and ``is_header`` of all deliveries whose name ends in exactly ``extension``."""
     if not any(storage.child_names(spark, folder, f"*{extension}")):
         return small_table(spark, [], _LINES)
-    return _with_origin(spark.read.text(storage.glob_in(folder, f"*{extension}"), recursiveFileLookup=True), folder)
+    text = spark.read.text(storage.glob_in(folder, f"*{extension}"), recursiveFileLookup=True)
+    return _as_lines(text, folder, extension)
 
 
 def stream_lines(spark: SparkSession, folder: str, extension: str, files_per_batch: int) -> DataFrame:
     """The same lines as ``read_lines``, as a stream that picks files up as they land."""
     reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-    return _with_origin(reader.text(storage.glob_in(folder, f"*{extension}")), folder)
+    return _as_lines(reader.text(storage.glob_in(folder, f"*{extension}")), folder, extension)
 
 
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,43 +81,48 @@ def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
 
 def parse_csv_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """``file_name``, the typed fields and, only on a line without exactly that many fields, its ``raw_text``."""
-    fields = _split_csv(_mark_headers(lines).where("NOT is_header AND raw_text != ''"), layout)
-    present = fields.withColumns({field.name: without_tokens(field.name) for field in layout})
-    return _typed(present, layout)
+    fields = _split_csv(lines.where("NOT is_header AND raw_text != ''"), layout)
+    texts = {field.name: without_tokens(field.name) for field in layout if field.data_type == "string"}
+    return _typed(fields.withColumns(texts), layout)
 
 
 def parse_json_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """``file_name``, the typed fields and, only on a line that is not one whole object, its ``raw_text``.
 
-    Keys match exactly and in any order. Numeric fields take numbers and text that holds one; text fields take text.
+    Keys match exactly and in any order. Numeric fields take numbers and text that holds one. Text fields take text,
+    and ``mistyped`` lists those of them that held something else.
     """
-    read_as = {field: "variant" if field.data_type == "string" else "string" for field in layout}
-    record = ", ".join(f"{quoted(field.heading)}: {data_type}" for field, data_type in read_as.items())
+    texts = [field for field in layout if field.data_type == "string"]
+    record = ", ".join(f"{quoted(field.heading)}: {'variant' if field in texts else 'string'}" for field in layout)
     # The parser ignores whatever follows a complete object. Inside an array, that remainder has to parse as well.
     wrapped = F.concat(F.lit("["), "raw_text", F.lit(",{}]"))
     objects = F.from_json(wrapped, f"array<struct<{record}>>", {"allowSingleQuotes": "false"})
+    is_whole = F.expr(r"(size(objects) = 2 AND raw_text RLIKE r'\A\s*\{' AND raw_text RLIKE r'\}\s*\z') IS TRUE")
 
-    def as_text(field: Field) -> str:
-        value = f"objects[0].{quoted(field.heading)}"
-        text = f"IF(schema_of_variant({value}) = 'STRING', string({value}), NULL)"
-        return f"IF(is_whole, {text if read_as[field] == 'variant' else value}, NULL) AS {quoted(field.name)}"
+    def value(field: Field) -> Column:
+        return F.get("objects", 0)[field.heading]
 
-    parsed = lines.where("raw_text != ''").withColumn("objects", objects)
-    is_whole = F.expr(r"(size(objects) = 2 AND raw_text RLIKE r'\A\s*\{' AND raw_text RLIKE r'\}\s*\z') IS TRUE")
-    fields = parsed.withColumn("is_whole", is_whole).selectExpr("file_name", "raw_text", "is_whole", *map(as_text, layout))
-    return _typed(fields, layout)
+    def as_text(field: Field) -> Column:
+        is_usable = F.schema_of_variant(value(field)) == "STRING" if field in texts else F.lit(True)
+        return F.when(is_usable, value(field).cast("string")).alias(field.name)
+
+    mistyped = [F.when(~F.schema_of_variant(value(field)).isin("STRING", "VOID"), field.name) for field in texts]
+    fields = (
+        lines.where("raw_text != ''")
+        .withColumn("objects", objects)
+        .withColumns({"is_whole": is_whole, "mistyped": F.array_compact(F.array(*mistyped).cast("array<string>"))})
+        .select("file_name", "raw_text", "is_whole", "mistyped", *map(as_text, layout))
+    )
+    return _typed(fields, layout, "mistyped")
 
 
 def store_parsed(parsed: DataFrame, output: str) -> Loaded:
-    """Publish parsed lines as ``records.parquet`` and ``quarantine.parquet`` in ``output``."""
-    stored = storage.stage(parsed, "parsed")
-    broken = stored.where("raw_text IS NOT NULL").select("file_name", "raw_text")
-    tables = run_concurrently(
-        parsed.sparkSession,
-        lambda: publish_table(stored.where("raw_text IS NULL").drop("raw_text"), f"{output}/records.parquet"),
-        lambda: publish_table(broken, f"{output}/quarantine.parquet"),
-    )
-    return Loaded(*tables)
+    """Publish parsed lines, in one pass, as the partitions ``route=records`` and ``route=quarantine`` of ``output``."""
+    spark = parsed.sparkSession
+    routed = parsed.withColumn("route", F.expr("IF(raw_text IS NULL, 'records', 'quarantine')"))
+    with versions.new_version(spark, output) as folder:
+        routed.write.partitionBy("route").parquet(folder)
+    return Loaded(spark.read.schema(routed.schema).parquet(folder))
 
 
 def load_csv_deliveries(spark: SparkSession, folder: str, layout: Sequence[Field], output: str) -> Loaded:
@@ -125,11 +142,11 @@ def load_folder(spark: SparkSession, folder: str, layout: Sequence[Field], outpu
 
 
 def account_for_files(deliveries: DataFrame, loaded: Loaded, target: str) -> DataFrame:
-    """For each listed delivery, its records, broken lines and records without ``target``; null where unsupported."""
-    kinds = loaded.records.selectExpr("file_name", "true AS is_record", f"{quoted(target)} IS NULL AS is_unlabelled")
-    lines = kinds.unionByName(loaded.quarantine.selectExpr("file_name", "false AS is_record", "false AS is_unlabelled"))
-    conditions = {"n_records": "is_record", "n_malformed": "NOT is_record", "n_unlabelled": "is_unlabelled"}
-    counts = lines.groupBy("file_name").agg(*[F.expr(f"count_if({sql}) AS {name}") for name, sql in conditions.items()])
+    """What ``load_folder`` made of each listed delivery: records, broken lines and records that give no ``target``."""
+    is_record = F.col("route") == "records"
+    has_label = column(target).isNotNull() | F.array_contains("mistyped", target).eqNullSafe(True)
+    conditions = {"n_records": is_record, "n_malformed": ~is_record, "n_unlabelled": is_record & ~has_label}
+    counts = loaded.lines.groupBy("file_name").agg(*[F.count_if(met).alias(name) for name, met in conditions.items()])
     reported = [f"IF(file_format = 'unsupported', NULL, coalesce({name}, 0)) AS {name}" for name in conditions]
     return deliveries.join(counts, "file_name", "left").selectExpr("file_name", "file_format", *reported)
 
@@ -137,7 +154,7 @@ def account_for_files(deliveries: DataFrame, loaded: Loaded, target: str) -> Dat
 def infer_csv_types(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """The narrowest type of each field of each delivery, judged on all its records, with the gaps counted."""
     names = ", ".join(quoted(field.name) for field in layout)
-    fields = _split_csv(_mark_headers(lines), layout).where("is_header OR is_whole")
+    fields = _split_csv(lines, layout).where("is_header OR is_whole")
     cells = fields.selectExpr("file_name", "is_header", f"posexplode(array({names})) AS (position, text)")
     in_record = ~F.col("is_header")
     report = (
@@ -159,13 +176,24 @@ def infer_csv_types(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     return report.where("n_present + n_missing > 0")
 
 
-def _with_origin(text: DataFrame, folder: str) -> DataFrame:
-    return text.select(
-        _delivery_name(text.sparkSession, folder),
-        F.col("_metadata.file_path").alias("path"),
-        (F.col("_metadata.file_block_start") == 0).alias("in_first_piece"),
-        F.col("value").alias("raw_text"),
-    )
+def _as_lines(text: DataFrame, folder: str, extension: str) -> DataFrame:
+    columns = _delivery_name(text.sparkSession, folder), F.col("value").alias("raw_text")
+    if extension != ".csv":
+        return text.select(*columns, F.lit(False).alias("is_header"))
+    opening = F.expr("IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opening")
+    return text.select(*columns, opening).mapInArrow(_mark_headers, _LINES)
+
+
+def _mark_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Mark the first line of each file, whatever it says; Spark's text source has no line numbers.
+
+    A task reads pieces of files one after the other. ``opening`` identifies a file's first piece and is 0 in any other.
+    """
+    previous = np.zeros(1, dtype=np.int64)
+    for batch in batches:
+        opening = np.concatenate([previous, batch["opening"].to_numpy()])
+        previous, is_header = opening[-1:], (opening[1:] != 0) & (opening[1:] != opening[:-1])
+        yield batch.drop_columns("opening").append_column("is_header", pa.array(is_header))
 
 
 def _delivery_name(spark: SparkSession, folder: str) -> Column:
@@ -178,14 +206,6 @@ def _delivery_name(spark: SparkSession, folder: str) -> Column:
     return F.when(entry.startswith(ENCODED_PREFIX), F.url_decode(unescape(encoded))).otherwise(entry).alias("file_name")
 
 
-def _mark_headers(lines: DataFrame) -> DataFrame:
-    """Add ``is_header``, true on the first line of each file, whatever that line says."""
-    numbered = storage.checkpoint(lines.withColumn("serial", F.monotonically_increasing_id()))
-    firsts = numbered.where("in_first_piece").groupBy("path").agg(F.min("serial").alias("serial"))
-    marked = lookup_join(numbered, storage.checkpoint(firsts.selectExpr("serial", "true AS is_header")), ["serial"])
-    return marked.selectExpr("file_name", "raw_text", "is_header IS TRUE AS is_header")
-
-
 def _split_csv(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     """Add each field as text, and ``is_whole``: whether the line has exactly these fields."""
     names = [quoted(field.name) for field in layout]
@@ -193,10 +213,11 @@ def _split_csv(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     fields = F.from_csv("raw_text", schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "_rejected"})
     # Generating the fields, rather than projecting them, keeps later filters from parsing each line a second time.
     split = lines.select("*", F.inline(F.array(fields)))
-    is_whole = F.expr("_rejected IS NULL AND raw_text != ''") & ~F.col("raw_text").rlike(_ENDS_INSIDE_QUOTES)
-    return split.withColumn("is_whole", is_whole).drop("_rejected")
+    is_cut_off = F.col("raw_text").contains('"') & F.col("raw_text").rlike(_ENDS_INSIDE_QUOTES)
+    return split.withColumn("is_whole", F.expr("_rejected IS NULL AND raw_text != ''") & ~is_cut_off).drop("_rejected")
 
 
-def _typed(fields: DataFrame, layout: Sequence[Field]) -> DataFrame:
-    values = [parse_as(field.name, field.data_type).alias(field.name) for field in layout]
-    return fields.select("file_name", *values, F.expr("IF(is_whole, NULL, raw_text) AS raw_text"))
+def _typed(fields: DataFrame, layout: Sequence[Field], *others: str) -> DataFrame:
+    types = {field.name: field.data_type for field in layout}
+    rejected = "IF(is_whole, NULL, raw_text) AS raw_text"
+    return parse_columns(fields, types).selectExpr("file_name", *map(quoted, types), rejected, *others)

@@ -15,7 +15,7 @@ from tablemend.functions.parsing import (
     INFERRED_TYPES,
     MISSING_TOKENS,
     narrowest_type,
-    parse_as,
+    parse_columns,
     without_tokens,
 )
 from tablemend.plans.lookup import lookup_join
@@ -89,7 +89,15 @@ def read_table(
         if ROW_ID in stored:
             raise ValueError(f"{path!r} already has a {ROW_ID} column")
         rows = rows.withColumnRenamed(row_id, ROW_ID)
-    return finite(rows)
+    return rows
+
+
+def read_for_many_passes(
+    spark: SparkSession, path: str, fallback: str | None = None, missing: Sequence[str] = MISSING_TOKENS
+) -> DataFrame:
+    """The table at ``path`` with a ``row_id``. Text files are parsed once, and kept as Parquet in the shared folder."""
+    rows = read_table(spark, path, fallback=fallback, missing=missing, row_id=True)
+    return rows if format_of(path, fallback=fallback) == "parquet" else storage.stage(rows, "input")
 
 
 def write_table(
@@ -132,8 +140,8 @@ def read_back(spark: SparkSession, folder: str, file_format: str, schema: T.Stru
 
 def _with_inferred_types(rows: DataFrame, names: Sequence[str], missing: Sequence[str]) -> DataFrame:
     text = rows.withColumns({name: without_tokens(name, missing) for name in names})
-    needs = dict(melt_text(text, names).groupBy("column_name").agg(F.max(narrowest_type("value"))).collect())
-    return text.withColumns({name: parse_as(name, INFERRED_TYPES[need]) for name, need in needs.items()})
+    needs = melt_text(text, names).groupBy("column_no").agg(F.max(narrowest_type("value"))).collect()
+    return parse_columns(text, {names[number]: INFERRED_TYPES[need] for number, need in needs})
 
 
 def _number_by_place(scan: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import column, quoted
 from tablemend.session import shuffle_width
 from tablemend.sources.deliveries import ENCODED_PREFIX
 
@@ -44,12 +43,12 @@ def restore_deliveries(lines: DataFrame, folder: str) -> None:
     )
 
 
-def restore_feed(df: DataFrame, folder: str, sent_at: str, batches: int) -> int:
-    """Lay a table out as Parquet files, each with a stretch of ``sent_at``.
+def restore_feed(df: DataFrame, folder: str, n_files: int) -> None:
+    """Lay a table out as at least ``n_files`` Parquet files of moderate size, without shuffling it."""
+    rows_per_file = min(ROWS_PER_FILE, math.ceil(df.count() / n_files))
+    df.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
 
-    Returns how many files a stream should take at a time to read them in that many ``batches``.
-    """
-    files_per_batch = max(1, math.ceil(df.count() / (batches * ROWS_PER_FILE)))
-    tie_break = F.xxhash64(*map(quoted, df.columns))
-    df.repartitionByRange(batches * files_per_batch, column(sent_at), tie_break).write.parquet(folder)
-    return files_per_batch
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    """The number of data files in a folder and its subfolders."""
+    return spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder).count()

@@ -1,45 +1,47 @@
-"""Reading a feed of files as a stream, and running a stream over what has arrived."""
+"""Reading a feed of files as a stream, and counting each of its records once."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tablemend.functions.columns import finite
+
+class StreamJob(NamedTuple):
+    """A ``writer`` to start, and a function that reads what it has stored so far."""
+
+    writer: DataStreamWriter
+    read: Callable[[], DataFrame]
+
+    def catch_up(self) -> DataFrame:
+        """Process everything that has arrived, batch by batch, then stop and return what is stored."""
+        self.writer.trigger(availableNow=True).start().awaitTermination()
+        return self.read()
 
 
 def read_feed(spark: SparkSession, folder: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in a folder, as a stream whose only gaps are nulls."""
-    return finite(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
+    """The Parquet files that land in a folder, as a stream."""
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def once_each(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Drop redelivered rows, however late they come.
 
     A watermark would forget keys and count a very late copy twice, so every key stays in the state store. The keys
-    are all it holds, and they spread evenly; a long-running feed should use the RocksDB state store provider.
+    are all it holds; a long-running feed should use the RocksDB state store provider. Spark would send every copy of a
+    key to one task, so each task first drops the copies that it can see by itself.
     """
-    return stream.dropDuplicates(list(keys))
-
-
-def append_to_table(stream: DataFrame, output: str) -> DataStreamWriter:
-    """A writer that appends each row to the Parquet table in ``output`` exactly once, across stops and restarts."""
-    return stream.writeStream.format("parquet").options(path=f"{output}/rows", checkpointLocation=progress_of(output))
-
-
-def read_appended(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
-    """The rows that ``append_to_table`` has committed."""
-    return spark.read.schema(schema).parquet(f"{output}/rows")
-
-
-def progress_of(output: str) -> str:
-    """Where a job keeps its offsets and state, from which it resumes."""
-    return f"{output}/progress"
+    return stream.mapInArrow(partial(_first_copies, list(keys)), stream.schema).dropDuplicates(list(keys))
 
 
-def catch_up(writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, batch by batch, and stop. Call ``writer.start()`` to keep running."""
-    writer.trigger(availableNow=True).start().awaitTermination()
+def _first_copies(keys: list[str], batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        places = pa.table(batch.select(keys)).append_column("_place", pa.array(np.arange(len(batch))))
+        firsts = places.group_by(keys, use_threads=False).aggregate([("_place", "min")])
+        yield batch.take(firsts["_place_min"].to_numpy())

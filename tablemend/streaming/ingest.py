@@ -4,47 +4,23 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tablemend.functions.columns import quoted
-from tablemend.operators.rows import split_by_null, union_tables
-from tablemend.plans.concurrency import map_concurrently
+from tablemend.functions.columns import column
 from tablemend.sources.deliveries import Field, parse_csv_lines, stream_lines
-from tablemend.streaming.feed import progress_of
-from tablemend.streaming.sinks import BatchLog
+from tablemend.streaming.feed import StreamJob
+from tablemend.streaming.sinks import append_rows
 
 
-class CsvIngest:
-    """Routes every line of the deliveries to one of three ``tables`` in ``output``, exactly once."""
+def ingest_csv(
+    spark: SparkSession, folder: str, layout: Sequence[Field], target: str, output: str, files_per_batch: int
+) -> StreamJob:
+    """Give every line of the '.csv' deliveries in ``folder`` one ``route``, exactly once.
 
-    def __init__(self, spark: SparkSession, layout: Sequence[Field], target: str, output: str) -> None:
-        self._spark, self._layout, self._target, self._output = spark, layout, target, output
-        record = ", ".join(f"{quoted(field.name)} {field.data_type}" for field in layout)
-        contents = {"labelled": record, "unlabelled": record, "quarantine": "raw_text string"}
-        self.tables = {
-            route: BatchLog(spark, f"{output}/{route}", StructType.fromDDL(f"file_name string, {columns}"))
-            for route, columns in contents.items()
-        }
-
-    def writer(self, folder: str, files_per_batch: int) -> DataStreamWriter:
-        """The stream from the '.csv' deliveries in ``folder`` to the tables."""
-        lines = stream_lines(self._spark, folder, ".csv", files_per_batch)
-        return lines.writeStream.foreachBatch(self._route).option("checkpointLocation", progress_of(self._output))
-
-    def line_counts(self) -> DataFrame:
-        """``n_lines`` stored so far, per ``file_name`` and ``route``."""
-        routed = [table.read().select("file_name", F.lit(route).alias("route")) for route, table in self.tables.items()]
-        return union_tables(*routed).groupBy("file_name", "route").agg(F.count("*").alias("n_lines"))
-
-    def _route(self, lines: DataFrame, batch_id: int) -> None:
-        parsed = parse_csv_lines(lines, self._layout).persist()
-        unlabelled, labelled = split_by_null(parsed.where("raw_text IS NULL").drop("raw_text"), self._target)
-        broken = parsed.where("raw_text IS NOT NULL").select("file_name", "raw_text")
-        routed = {"labelled": labelled, "unlabelled": unlabelled, "quarantine": broken}
-        try:
-            map_concurrently(self._spark, lambda route: self.tables[route].append(routed[route], batch_id), routed)
-        finally:
-            parsed.unpersist()
+    Typed records go to 'labelled' or, without a ``target``, to 'unlabelled'. Broken lines go to 'quarantine' with
+    their ``raw_text``. The three tables are partitions of one sink, so a batch reaches all of them or none.
+    """
+    parsed = parse_csv_lines(stream_lines(spark, folder, ".csv", files_per_batch), layout)
+    route = F.when(F.col("raw_text").isNotNull(), "quarantine").when(column(target).isNull(), "unlabelled")
+    return append_rows(parsed.withColumn("route", route.otherwise("labelled")), output, partition_by=["route"])

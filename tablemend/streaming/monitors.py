@@ -1,106 +1,77 @@
-"""Jobs on a stream of arriving records. Each has a ``writer`` to start and a ``read`` for what it has stored so far.
+"""Jobs on a stream of arriving records, each identified by its ``key``.
 
-All resume from their ``output`` folder after a stop, and none of their results depends on the order, the batching or
-the repetition of the deliveries.
+None of their results depends on the order, the batching or the repetition of the deliveries.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
-from functools import partial
-from typing import NamedTuple
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from tablemend.functions.columns import column, melt_text, pick, quoted
+from tablemend.functions.columns import column, finite, melt_text, pick, quoted, with_names
 from tablemend.jobs.cleaning import repair_new_rows
 from tablemend.jobs.spec import TableSpec
 from tablemend.models.classifier import Classifier
-from tablemend.operators.categories import category_counts
 from tablemend.operators.drift import chi_square_of_counts
 from tablemend.operators.negatives import any_negative
 from tablemend.operators.outliers import Fences
-from tablemend.sources import storage, versions
-from tablemend.sources.files import publish_table, read_table
-from tablemend.streaming.feed import append_to_table, once_each, progress_of, read_appended
-from tablemend.streaming.sinks import UpsertTable
-
-
-class StreamJob(NamedTuple):
-    writer: DataStreamWriter
-    read: Callable[[], DataFrame]
+from tablemend.sources.storage import checkpoint
+from tablemend.streaming.feed import StreamJob, once_each
+from tablemend.streaming.sinks import append_rows, refresh_report, upsert_rows
 
 
 def label_arrivals(
     stream: DataFrame, key: str, spec: TableSpec, medians: Mapping[str, float | None], model: Classifier, output: str
 ) -> StreamJob:
     """Repair each new record with fitted medians, and store it with its ``predicted`` class and ``probability``."""
-    scored = model.transform(repair_new_rows(once_each(stream, [key]), spec, medians))
-    return _appending(scored.drop("scores", "probabilities"), output)
+    scored = model.transform(repair_new_rows(once_each(finite(stream), [key]), spec, medians))
+    return append_rows(scored.drop("scores", "probabilities"), output)
 
 
 def alert_on_outliers(stream: DataFrame, key: str, fences: Fences, context: Sequence[str], output: str) -> StreamJob:
     """Store an alert, with the record's ``context`` columns, for each value outside fences that were fitted before."""
     outside = fences.judge_values(stream, [key, *context]).where("side IS NOT NULL")
     # Only alerts need to be remembered, and they are a small share of the records.
-    return _appending(once_each(outside.withColumnRenamed("column_name", "feature"), [key, "feature"]), output)
+    return append_rows(once_each(with_names(outside, fences.columns, "feature"), [key, "feature"]), output)
 
 
 def keep_latest(stream: DataFrame, keys: Sequence[str], sequence: str, output: str) -> StreamJob:
     """Keep the record that is highest in ``sequence`` for each of ``keys``. This needs no streaming state."""
-    return _upserting(stream, UpsertTable(stream.sparkSession, output, stream.schema, keys, sequence))
+    return upsert_rows(finite(stream), output, keys, sequence)
 
 
 def count_defects(
     stream: DataFrame, key: str, by: Sequence[str], required: Sequence[str], non_negative: Sequence[str], output: str
 ) -> StreamJob:
     """Keep, per ``by`` group, the number of records, of gaps in each ``required`` column and of negative records."""
-    defects = {f"missing_{name}": column(name).isNull() for name in required} | {"n_negative": any_negative(non_negative)}
-    records = once_each(pick(stream.withColumns(defects), [key, *by, *defects]), [key])
+    defects = {f"missing_{name}": column(name).isNull() for name in required}
+    defects["n_negative"] = any_negative(non_negative)
+    records = once_each(pick(finite(stream).withColumns(defects), [key, *by, *defects]), [key])
     counts = records.groupBy(*map(quoted, by)).agg(
         F.count("*").alias("n_arrivals"), *[F.count_if(column(name)).alias(name) for name in defects]
     )
-    return _upserting(counts, UpsertTable(stream.sparkSession, output, counts.schema, by))
+    return upsert_rows(counts, output, by)
 
 
 def watch_monthly_drift(
     stream: DataFrame, key: str, time: str, usual: DataFrame, features: Sequence[str], output: str
 ) -> StreamJob:
     """After each batch, test every month's records (side 2) against the ``usual`` table in categorical features."""
-    spark, report_path = stream.sparkSession, f"{output}/report.parquet"
-    usual_counts = storage.checkpoint(category_counts(usual, features))
-    dated = stream.where(column(time).isNotNull()).withColumn("month_start", F.trunc(column(time).cast("date"), "month"))
-    values = melt_text(once_each(pick(dated, [key, "month_start", *features]), [key]), features, ["month_start"])
-    monthly_counts = values.groupBy("month_start", "column_name", "value").agg(F.count("*").alias("n_rows"))
-
-    def refresh(counts: DataFrame, _: int) -> None:
-        publish_table(_test_months(storage.checkpoint(counts), usual_counts), report_path)
-
-    def read() -> DataFrame:
-        if versions.has_content(spark, report_path):
-            return read_table(spark, report_path)
-        return _test_months(spark.createDataFrame([], monthly_counts.schema), usual_counts)
-
-    writer = monthly_counts.writeStream.outputMode("complete").foreachBatch(refresh)
-    return StreamJob(writer.option("checkpointLocation", progress_of(output)), read)
-
-
-def _test_months(monthly_counts: DataFrame, usual_counts: DataFrame) -> DataFrame:
-    keys = ["month_start", "column_name"]
-    tests = monthly_counts.select(*keys).distinct()
-    first = usual_counts.join(F.broadcast(tests), "column_name").selectExpr(*keys, "value", "n_rows AS n1", "0L AS n2")
-    second = monthly_counts.where("value IS NOT NULL").selectExpr(*keys, "value", "0L AS n1", "n_rows AS n2")
-    tables = first.unionByName(second).groupBy(*keys, "value").agg(F.sum("n1").alias("n1"), F.sum("n2").alias("n2"))
-    report = tests.join(F.broadcast(chi_square_of_counts(tables, keys)), keys, "left").fillna(0, ["n1", "n2"])
-    return report.withColumnRenamed("column_name", "feature").drop("dof")
-
-
-def _appending(rows: DataFrame, output: str) -> StreamJob:
-    return StreamJob(append_to_table(rows, output), partial(read_appended, rows.sparkSession, output, rows.schema))
-
-
-def _upserting(rows: DataFrame, table: UpsertTable) -> StreamJob:
-    writer = rows.writeStream.outputMode("update").foreachBatch(table.upsert)
-    return StreamJob(writer.option("checkpointLocation", progress_of(table.path)), table.read)
+    tests = ["month_start", "column_no"]
+    usual_counts = checkpoint(melt_text(usual, features).groupBy("column_no", "value").agg(F.count("*").alias("n")))
+    dated = stream.withColumn("month_start", F.trunc(column(time).cast("date"), "month"))
+    records = once_each(pick(dated.where("month_start IS NOT NULL"), [key, "month_start", *features]), [key])
+    monthly_counts = melt_text(records, features, ["month_start"]).groupBy(*tests, "value").agg(F.count("*").alias("n"))
+
+    def test_months(counts: DataFrame) -> DataFrame:
+        months = F.broadcast(counts.select(*tests).distinct())
+        first = usual_counts.join(months, "column_no").selectExpr(*tests, "value", "n AS n1", "0L AS n2")
+        sides = first.unionByName(counts.selectExpr(*tests, "value", "0L AS n1", "n AS n2")).where("value IS NOT NULL")
+        tables = sides.groupBy(*tests, "value").agg(F.sum("n1").alias("n1"), F.sum("n2").alias("n2"))
+        tested = F.broadcast(chi_square_of_counts(tables, tests).drop("dof"))
+        report = counts.select(*tests).distinct().join(tested, tests, "left").fillna(0, ["n1", "n2"])
+        return with_names(report, features, "feature")
+
+    return refresh_report(monthly_counts, output, test_months)

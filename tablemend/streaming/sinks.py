@@ -1,56 +1,73 @@
-"""Tables that micro-batches write to. A batch that is repeated after a stop takes the place of its first attempt."""
+"""Where streams write. Each job keeps its progress in its ``output`` folder, and resumes from there after a stop."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from itertools import takewhile
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructField, StructType
 
 from tablemend.functions.columns import quoted
-from tablemend.sources import versions
+from tablemend.sources import storage, versions
+from tablemend.sources.files import publish_table, read_table
+from tablemend.streaming.feed import StreamJob
 
 # Reading an upsert table merges at most this many batches into its latest snapshot.
 SNAPSHOT_EVERY = 32
 
 
-@dataclass(frozen=True)
-class BatchLog:
-    """An append-only table with one published Parquet folder per batch."""
+def append_rows(rows: DataFrame, output: str, partition_by: Sequence[str] = ()) -> StreamJob:
+    """Append each row to a Parquet table exactly once."""
+    spark, path = rows.sparkSession, f"{output}/rows"
+    writer = _resumable(rows, output).format("parquet").partitionBy(*partition_by).option("path", path)
+    return StreamJob(writer, lambda: spark.read.schema(rows.schema).parquet(path))
+
+
+def upsert_rows(rows: DataFrame, output: str, keys: Sequence[str], sequence: str | None = None) -> StreamJob:
+    """Keep one row per ``keys``: the one that is highest in ``sequence``, or else the one that came last."""
+    table = _UpsertTable(rows.sparkSession, output, rows.schema, keys, sequence or "_batch_id")
+    return StreamJob(_resumable(rows, output).outputMode("update").foreachBatch(table.upsert), table.read)
 
-    spark: SparkSession
-    path: str
-    schema: StructType
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        with versions.new_version(self.spark, self.path, batch_id) as folder:
-            rows.write.parquet(folder)
+def refresh_report(totals: DataFrame, output: str, report: Callable[[DataFrame], DataFrame]) -> StreamJob:
+    """After each batch, publish the ``report`` on all the running ``totals`` anew."""
+    spark, path = totals.sparkSession, f"{output}/report.parquet"
 
-    def read(self, after: int = -1) -> DataFrame:
-        """The rows of all batches, or of those ``after`` a batch id."""
-        newer = takewhile(lambda version: version.number > after, versions.newest_first(self.spark, self.path))
-        folders = dict(newer).values()
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def refresh(current: DataFrame, _: int) -> None:
+        publish_table(report(storage.checkpoint(current)), path)
+
+    def read() -> DataFrame:
+        if versions.has_content(spark, path):
+            return read_table(spark, path)
+        return report(spark.createDataFrame([], totals.schema))
+
+    return StreamJob(_resumable(totals, output).outputMode("complete").foreachBatch(refresh), read)
+
+
+def _resumable(stream: DataFrame, output: str) -> DataStreamWriter:
+    return stream.writeStream.option("checkpointLocation", f"{output}/progress")
 
 
 @dataclass(frozen=True)
-class UpsertTable:
-    """A table with one row per ``keys``: the one that is highest in ``sequence``, or else the one written last.
+class _UpsertTable:
+    """A batch writes only its own rows, so its cost does not grow with the table.
 
-    A batch writes only its own rows, so its cost does not grow with the table.
+    Its folder is numbered by its id, so a batch that is repeated after a stop takes the place of its first attempt.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     keys: Sequence[str]
-    sequence: str = "_batch_id"
+    sequence: str
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
-        self._changes.append(self._newest(rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))), batch_id)
+        with versions.new_version(self.spark, f"{self.path}/changes", batch_id) as folder:
+            self._newest(rows.withColumn("_batch_id", F.lit(batch_id).cast("bigint"))).write.parquet(folder)
         if (batch_id + 1) % SNAPSHOT_EVERY == 0:
             with versions.new_version(self.spark, f"{self.path}/snapshots", batch_id) as folder:
                 self._current().write.parquet(folder)
@@ -58,16 +75,12 @@ class UpsertTable:
     def read(self) -> DataFrame:
         return self._current().drop("_batch_id")
 
-    @property
-    def _changes(self) -> BatchLog:
-        return BatchLog(self.spark, f"{self.path}/changes", StructType([*self.schema, StructField("_batch_id", LongType())]))
-
     def _current(self) -> DataFrame:
-        snapshot = versions.latest(self.spark, f"{self.path}/snapshots")
-        if snapshot is None:
-            return self._newest(self._changes.read())
-        base = self.spark.read.schema(self._changes.schema).parquet(snapshot.folder)
-        return self._newest(base.unionByName(self._changes.read(after=snapshot.number)))
+        parts = versions.newest_first(self.spark, f"{self.path}/changes")
+        if snapshot := versions.latest(self.spark, f"{self.path}/snapshots"):
+            parts = [*takewhile(lambda change: change.number > snapshot.number, parts), snapshot]
+        stored = StructType([*self.schema, StructField("_batch_id", LongType())])
+        return self._newest(self.spark.read.schema(stored).parquet(*dict(parts).values()))
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         newest = F.max_by(F.struct(*map(quoted, rows.columns)), quoted(self.sequence))

@@ -17,8 +17,8 @@ import pyarrow.parquet as pq
 from tablemend.queries.patients import NUMERIC_FEATURES, RECORD_LAYOUT
 
 CONDITIONS = ["Healthy", "Healthy", "Healthy", "Diabetes", "healthy", "Ästhma", "", "MISSING", None, None]
-NOTES = [None, "", " ", "NA", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\rand\r\ncrlf", " padded ", "\U0001f600",
-         "～", "é", "é", '"', "#hash", "x" * 5000, "x" * 4999 + "y"]
+NOTES = [None, "", " ", "NA", 'say "hi", twice', "back\\slash\\", "two\nlines", "cr\rand\r\ncrlf", " padded ",
+         "\U0001f600", "～", "é", "é", '"', "#hash", "x" * 5000, "x" * 4999 + "y"]
 GAPS = [None, math.nan, math.inf, -math.inf]
 HEADER = ",".join(field.heading for field in RECORD_LAYOUT)
 
@@ -101,7 +101,8 @@ def _csv_line(**changes: str) -> str:
 
 
 def _intake_lines() -> list[dict]:
-    odd_numbers = [" 41.5 ", "+7", "1.2e2", "3.0", "2.5", ".5", "5.", "inf", "1e999", "0x10", "1d", '"12,5"', "-", '"NA"']
+    odd_numbers = [" 41.5 ", "+7", "1.2e2", "3.0", "2.5", ".5", "5.", "inf", "1e999", "0x10", "1d", "-"]
+    odd_numbers += ['"12,5"', '"NA"']
     odd_ids = ["9223372036854775807", "9223372036854775808", "9007199254740993.0", "-0"]
     odd_notes = ['"a, ""b"", c"', "back\\slash\\", '"ends in \\"', " NA", '""', '""""', "  ", "ünï", "#tag"]
     csv_lines = [
@@ -116,7 +117,8 @@ def _intake_lines() -> list[dict]:
         {},
         {"Age": " 41.5 ", "LengthOfStay": 3.0, "Smoking": "1", "Gender": "", "Medical Condition": "NA", "extra": [1]},
         {"Age": True, "age": 3, "LengthOfStay": 2.5, "BMI": [1], "Glucose": {"a": 1}, "Gender": 5, "HbA1c": "inf"},
-        {"record_id": 2**63 - 1, "Medical Condition": None, "random_notes": 'ü "q" \\ \n \U0001f600', "noise_col": 1e-7},
+        {"record_id": 2**63 - 1, "Medical Condition": None, "noise_col": 1e-7},
+        {"random_notes": 'ü "q" \\ \n \U0001f600'},
         {"Medical Condition": 4, "random_notes": ["a"]},
     ]
     broken = ["", "  ", "[]", '[{"Age": 1}]', "5", "null", '{"Age": 1', '{"Age": 1} x', '{"Age": 1}{"Age": 2}', "{},{}",
@@ -180,7 +182,8 @@ def _result_history(draw: random.Random) -> list[dict]:
 
 
 def _search_trials(draw: random.Random) -> list[dict]:
-    searches = {(1, "svm"): [0.5, 0.9, 0.9, None], (1, "SVM"): GAPS, (2, "svm"): [-0.1, None, 0.0], (3, "svm"): [0.0, None]}
+    searches = {(1, "svm"): [0.5, 0.9, 0.9, None], (1, "SVM"): GAPS, (2, "svm"): [-0.1, None, 0.0]}
+    searches[3, "svm"] = [0.0, None]
     rows = [
         {"study_id": study_id, "model": model, "trial_no": number, "cv_accuracy": score}
         | {"params": json.dumps({"c": draw.random(), "kernel": "rbf"})}
@@ -192,7 +195,8 @@ def _search_trials(draw: random.Random) -> list[dict]:
 
 def _model_trees(draw: random.Random) -> list[dict]:
     """Uneven trees, among them a bare leaf, that split on the same feature more than once along a path."""
-    thresholds = {"age": (40, 50, 60), "glucose": (95, 105), "length_of_stay": (2, 3), "sleep_hours": (7,), "diet_score": (0, 4)}
+    thresholds = {"age": (40, 50, 60), "glucose": (95, 105), "length_of_stay": (2, 3)}
+    thresholds |= {"sleep_hours": (7,), "diet_score": (0, 4)}
     assert set(thresholds) < set(NUMERIC_FEATURES)
 
     def grow(depth: int) -> list[dict]:

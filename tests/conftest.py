@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tablemend.operators import frequencies
-from tablemend.plans import lookup, ordering, quantiles
+from tablemend.plans import lookup, ordering, quantiles, sums
 from tablemend.session import build_session
 from tablemend.sources import replay
 from tests import awkward_tables
@@ -47,7 +47,10 @@ def large_table_plans(monkeypatch: pytest.MonkeyPatch) -> None:
     monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(lookup, "ROWS_PER_SALT", 7)
     monkeypatch.setattr(ordering, "MIN_BUCKET_ROWS", 3)
-    monkeypatch.setattr(quantiles, "MAX_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(ordering, "WHOLE_GROUP_ROWS", 3)
+    monkeypatch.setattr(quantiles, "MAX_COLLECTED_VALUES", 0)
+    monkeypatch.setattr(sums, "MAX_COLLECTED_BYTES", 0)
+    monkeypatch.setattr(sums, "MERGE_FAN_IN", 2)
     monkeypatch.setattr(frequencies, "LITERAL_BYTES", -1)
     monkeypatch.setattr(frequencies, "PAGE_ROWS", 4)
     monkeypatch.setattr(replay, "LINES_PER_FILE", 5)
