@@ -96,11 +96,16 @@ def rewrite(df: DataFrame, expressions: dict[str, str]) -> DataFrame:
     return df.selectExpr(*[f"{sql} AS {quoted(name)}" if name in expressions else sql for name, sql in merged.items()])
 
 
+def floating_columns(df: DataFrame, columns: Columns = None) -> list[str]:
+    """Those of the columns that can hold NaN and infinities."""
+    types = dict(df.dtypes)
+    return [name for name in resolve(df, columns) if types[name] in ("float", "double")]
+
+
 def finite(df: DataFrame, columns: Columns = None) -> DataFrame:
     """Turn NaN and the infinities into nulls."""
-    types = dict(df.dtypes)
-    floating = [name for name in resolve(df, columns) if types[name] in ("float", "double")]
-    return rewrite(df, {name: f"IF(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)" for name in floating})
+    names = floating_columns(df, columns)
+    return rewrite(df, {name: f"IF(abs({quoted(name)}) < double('inf'), {quoted(name)}, NULL)" for name in names})
 
 
 def doubles(df: DataFrame, names: Sequence[str]) -> DataFrame:

@@ -7,13 +7,14 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import resolve
+from tablemend.functions.columns import ROW_ID, pick, resolve
 from tablemend.jobs.spec import TableSpec
 from tablemend.operators import categories, correlation, density, duplicates, missingness, outliers, rows, summary
 from tablemend.operators.imputation import fill_numbers, fit_medians
 from tablemend.operators.negatives import negative_report
 from tablemend.plans.concurrency import map_concurrently
 from tablemend.sources.files import publish_table
+from tablemend.sources.storage import stage
 
 
 def profile_table(spark: SparkSession, path: str, spec: TableSpec, output: str) -> DataFrame:
@@ -39,12 +40,17 @@ def label_correlations(df: DataFrame, spec: TableSpec, medians: Mapping[str, flo
     return correlation.target_correlation(filled, spec.target, required)
 
 
+def incomplete_noise(df: DataFrame, spec: TableSpec) -> DataFrame:
+    """The noise columns of the incomplete rows. They are stored, as finding those rows reads every column."""
+    return stage(pick(rows.rows_any_null(df, spec.columns), [ROW_ID, *spec.noise]), "noise")
+
+
 def _reports(df: DataFrame, spec: TableSpec) -> dict[str, Callable[[], DataFrame]]:
     """The reports by name. All that need quartiles share one computation of them."""
     quartiles = summary.fit_quartiles(df, spec.columns)
     fences = outliers.Fences(quartiles)
     medians = {name: quartiles[name][1] for name in spec.filled_by("median") if name in quartiles}
-    incomplete = rows.rows_any_null(df, spec.columns)
+    incomplete = incomplete_noise(df, spec)
     text = resolve(df, spec.columns, "text")
     labels = [name for name in text if name not in spec.noise]
     reports = {

@@ -22,6 +22,8 @@ Loss = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[float, np.ndarray, n
 FeatureMap = Callable[[np.ndarray], np.ndarray]
 
 _BACKTRACKING = 3
+# Intercepts have no penalty. This much curvature, far less than a row's, keeps their steps finite all the same.
+_INTERCEPT_DAMPING = 0.01
 
 
 class Problem:
@@ -41,14 +43,16 @@ class Problem:
         """Take the next step or, if the last one went too far, a shorter one."""
         c, size = self.params["c"], self.trial.size
         [loss], gradient, hessian = np.split(c * sums, [1, 1 + size])
-        penalised = np.pad(self.trial[:, :-1], [(0, 0), (0, 1)]).ravel()
+        is_intercept = np.arange(1, size + 1) % self.trial.shape[1] == 0
+        penalised = np.where(is_intercept, 0, self.trial.ravel())
         objective = loss + penalised @ penalised / 2
         self.passes_left -= 1
         if not objective < self.objective:
             self.trial = self.weights + (self.trial - self.weights) / _BACKTRACKING
             return
         slope = gradient + penalised
-        step = np.linalg.solve(hessian.reshape(size, size) + np.eye(size), slope)
+        curvature = hessian.reshape(size, size) + np.diag(np.where(is_intercept, c * _INTERCEPT_DAMPING, 1))
+        step = np.linalg.solve(curvature, slope)
         self.weights, self.objective, self.trial = self.trial, objective, self.trial - step.reshape(self.trial.shape)
         if step @ slope / 2 <= self.params["tolerance"] * max(objective, c):
             self.passes_left = 0

@@ -114,6 +114,8 @@ class Trainer:
 
         def tune(name: str) -> Outcome:
             trials = self._search(name, tuning, n_trials, (grids or {}).get(name))
+            if trials and all(trial.error for trial in trials):
+                return Outcome(name, tuning, trials=trials, error=f"Every trial failed: {trials[0].error}")
             return self._fit(name, search.ranked(trials)[0].params if trials else {}, tuning, trials)
 
         return self._side_by_side(tune, require_plan(families, tuning), tuning)

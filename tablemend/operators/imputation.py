@@ -25,7 +25,7 @@ from tablemend.operators import frequencies
 from tablemend.operators.rows import drop_columns
 from tablemend.operators.summary import collect_summary, missing_counts
 from tablemend.plans.lookup import lookup_join
-from tablemend.plans.ordering import order_bucket
+from tablemend.plans.ordering import with_bucket
 from tablemend.plans.quantiles import column_quantiles, grouped_quantiles
 from tablemend.sources.storage import checkpoint
 
@@ -103,7 +103,7 @@ def _carry(df: DataFrame, names: Sequence[str], downwards: bool) -> DataFrame:
     """Fill within buckets of ``row_id``, each led by a seed row with the values handed on by the buckets before it."""
     if not names:
         return df
-    table = finite(df, names).withColumn("_bucket", order_bucket(df, [ROW_ID], df.count()))
+    table = with_bucket(finite(df, names), [ROW_ID], df.count())
     direction = F.asc_nulls_first if downwards else F.desc_nulls_first
     latest = "max_by" if downwards else "min_by"
 

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.functions.columns import (
@@ -31,18 +31,18 @@ def null_impact_numeric(df: DataFrame, columns: Columns = None, features: Column
     """The relative change of each numeric feature's mean, median and variance from the complete rows to each cohort."""
     names = resolve(df, columns)
     features = resolve(df, names if features is None else features, "numeric")
-    rows = _with_cohort(df, names)
-    values, keys = melt_numbers(rows, features, ["cohort"]), ["cohort", "column_no"]
-    sizes, moments, medians = run_concurrently(
+    # The cohort's own number is summarised along with the features: it has no gaps, so its count is the cohort's size.
+    values, keys = melt_numbers(_with_cohort(df, names), [*features, "cohort"], ["cohort"]), ["cohort", "column_no"]
+    moments, medians = run_concurrently(
         df.sparkSession,
-        lambda: _cohort_sizes(rows),
-        lambda: summarise_values(values, keys).select(*keys, "mean", F.expr("sd * sd")).collect(),
+        lambda: summarise_values(values, keys).withColumn("variance", F.expr("sd * sd")).collect(),
         lambda: grouped_quantiles(values, keys, [0.5]).collect(),
     )
+    sizes = {row.cohort: row.n for row in moments if row.column_no == len(features)}
     statistics = {
-        "mean": {(cohort, number): mean for cohort, number, mean, _ in moments},
-        "median": {(cohort, number): median for cohort, number, [median] in medians},
-        "variance": {(cohort, number): variance for cohort, number, _, variance in moments},
+        "mean": {(row.cohort, row.column_no): row.mean for row in moments},
+        "median": {(row.cohort, row.column_no): row.quantiles[0] for row in medians},
+        "variance": {(row.cohort, row.column_no): row.variance for row in moments},
     }
     report = (
         {"missing_column": names[cohort], "feature": feature, "n_cohort": size, "n_complete": sizes.get(_COMPLETE, 0)}
@@ -63,7 +63,7 @@ def null_impact_categorical(df: DataFrame, features: Sequence[str], columns: Col
     """The count and share of each value of each feature, in each cohort and in the complete rows."""
     names, features = resolve(df, columns), resolve(df, features)
     rows = _with_cohort(df, names)
-    sizes = _cohort_sizes(rows)
+    sizes = dict(rows.groupBy("cohort").count().collect())
     values = melt_text(rows, features, ["cohort"]).where("value IS NOT NULL")
     counts = values.groupBy("cohort", "column_no", "value").agg(F.count("*").alias("n"))
 
@@ -71,6 +71,7 @@ def null_impact_categorical(df: DataFrame, features: Sequence[str], columns: Col
     is_complete = F.col("cohort") == _COMPLETE
     cohorts = constant([cohort for cohort in sizes if cohort != _COMPLETE], "array<int>")
     compared_with = F.explode(F.when(is_complete, cohorts).otherwise(F.array("cohort")))
+    cohort_size = per_column(map(sizes.get, range(len(names))), "bigint", "cohort")
     return (
         counts.select("column_no", "value", "n", is_complete.alias("is_complete"), compared_with.alias("cohort"))
         .groupBy("cohort", "column_no", "value")
@@ -81,7 +82,7 @@ def null_impact_categorical(df: DataFrame, features: Sequence[str], columns: Col
             "value",
             "n_cohort",
             "n_complete",
-            (F.col("n_cohort") / _size_of_cohort(names, sizes)).alias("cohort_share"),
+            (F.col("n_cohort") / cohort_size).alias("cohort_share"),
             F.try_divide("n_complete", F.lit(sizes.get(_COMPLETE, 0))).alias("complete_share"),
         )
         .where("feature != missing_column")
@@ -95,13 +96,5 @@ def _with_cohort(df: DataFrame, names: Sequence[str]) -> DataFrame:
     return finite(df, names).withColumn("cohort", F.explode(F.array(cohort))).where("cohort IS NOT NULL")
 
 
-def _cohort_sizes(rows: DataFrame) -> dict[int, int]:
-    return dict(rows.groupBy("cohort").count().collect())
-
-
-def _size_of_cohort(names: Sequence[str], sizes: Mapping[int, int]) -> Column:
-    return per_column(map(sizes.get, range(len(names))), "bigint", "cohort")
-
-
 def _relative_change(usual: float | None, found: float | None) -> float | None:
     return (found - usual) / usual if usual and found is not None else None

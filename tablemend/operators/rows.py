@@ -8,8 +8,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import ROW_ID, Columns, as_list, finite, pick, quoted, require_columns, resolve
-from tablemend.plans.ordering import with_position
+from tablemend.functions.columns import (
+    ROW_ID,
+    Columns,
+    as_list,
+    finite,
+    floating_columns,
+    pick,
+    quoted,
+    require_columns,
+    resolve,
+)
+from tablemend.plans.ordering import store_in_order
 
 
 def drop_columns(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
@@ -50,16 +60,21 @@ def null_names(names: Sequence[str]) -> Column:
     return F.concat_ws(",", *[F.when(F.expr(f"{quoted(name)} IS NULL"), name) for name in names])
 
 
+def is_complete(df: DataFrame, columns: Columns = None) -> Column:
+    """Whether a row has no gap; never null. The null checks in it can be pushed down to a file scan."""
+    present = [f"{quoted(name)} IS NOT NULL" for name in resolve(df, columns)]
+    bounded = [f"abs({quoted(name)}) < double('inf')" for name in floating_columns(df, columns)]
+    return F.expr(" AND ".join(["true", *present, *bounded]))
+
+
 def complete_rows(df: DataFrame, columns: Columns = None) -> DataFrame:
     """The rows without a gap."""
-    names = resolve(df, columns)
-    return finite(df, names).where(null_count(names) == 0)
+    return df.where(is_complete(df, columns))
 
 
 def rows_any_null(df: DataFrame, columns: Columns = None) -> DataFrame:
     """The rows with at least one gap."""
-    names = resolve(df, columns)
-    return finite(df, names).where(null_count(names) > 0)
+    return finite(df.where(~is_complete(df, columns)), columns)
 
 
 def rows_all_null(df: DataFrame, columns: str | Sequence[str]) -> DataFrame:
@@ -95,5 +110,5 @@ def union_tables(*tables: DataFrame) -> DataFrame:
 
 
 def restore_after_split(*parts: DataFrame, position: str = "row_position") -> DataFrame:
-    """Reunite the parts of a table. ``position`` is each row's place in the original order, from 0."""
-    return with_position(union_tables(*parts), position, [ROW_ID])
+    """Reunite the parts of a table in its original order. ``position`` is each row's place in it, from 0."""
+    return store_in_order(union_tables(*parts), position, [ROW_ID])

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import ROW_ID, column, quoted, require_columns, require_distinct_names
+from tablemend.functions.columns import ROW_ID, column, pick, quoted, require_columns, require_distinct_names
 from tablemend.functions.text import terms
 from tablemend.operators.encoding import MAX_WIDE_COLUMNS
 from tablemend.plans.lookup import lookup_join
+from tablemend.plans.spreading import spread_if_narrow
 from tablemend.session import shuffle_width
 from tablemend.sources import storage, versions
 
@@ -26,8 +27,8 @@ class Vocabulary:
     @classmethod
     def fit(cls, df: DataFrame, text: str) -> Vocabulary:
         """Learn from column ``text``. Every row counts as a document, also one without terms."""
-        require_columns(df, text)
-        occurrences = df.select(F.explode_outer(F.array_distinct(terms(column(text)))).alias("term"))
+        documents = spread_if_narrow(pick(df, require_columns(df, text)))
+        occurrences = documents.select(F.explode_outer(F.array_distinct(terms(column(text)))).alias("term"))
         counts = occurrences.where("term IS NOT NULL").groupBy("term").agg(F.count("*").alias("doc_count"))
         idf = F.log((1 + df.count()) / (1 + F.col("doc_count"))) + 1
         return cls(storage.checkpoint(counts.withColumn("idf", idf)))

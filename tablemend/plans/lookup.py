@@ -82,7 +82,7 @@ def lookup_join(
     identity = [ROW_ID] if has_identity else [name for name, kind in df.dtypes if "map<" not in kind]
     rows = salted(df, F.pmod(_fingerprint(identity), n_salts))
     copies = salted(table, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_null_safe(rows, copies, [*keys, "_salt"], how).drop("_salt")
+    return join_null_safe(rows, copies.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def _fingerprint(keys: Sequence[str]) -> Column:

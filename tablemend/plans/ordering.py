@@ -13,55 +13,61 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablemend.functions.arrays import count_up_to
-from tablemend.functions.columns import quoted, require_columns
-from tablemend.plans.lookup import as_sorted_literal, join_null_safe
+from tablemend.functions.columns import constant, quoted, require_columns
+from tablemend.functions.parsing import EXACT_TIMES
+from tablemend.plans.lookup import join_null_safe
 from tablemend.session import shuffle_width
+from tablemend.sources.storage import checkpoint
 
 MIN_BUCKET_ROWS = 1_000
 MAX_BUCKET_ROWS = 1_000_000
 MAX_BUCKETS = 1 << 17
-# Sampled cuts give uneven buckets; many buckets per task even that out.
-BUCKETS_PER_TASK = 15
+# Sampled cuts give uneven buckets, and hashing deals them out unevenly; many buckets per task even that out.
+BUCKETS_PER_TASK = 16
+SAMPLES_PER_BUCKET = 4
 # Any text can serve as a cut, so shortening the cuts bounds their size and changes no result.
 CUT_CHARACTERS = 128
 # If all groups together count no more rows than this, none of them needs cutting.
 WHOLE_GROUP_ROWS = 100_000
 
 
-def order_bucket(df: DataFrame, keys: Sequence[str], n_rows: int) -> Column:
-    """A bucket number that never falls as ``keys`` rise, with a similar share of the ``n_rows`` in each bucket."""
-    keys = require_columns(df, keys)
+def with_bucket(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
+    """Add ``_bucket``, a number that never falls as ``keys`` rise, with a similar share of the ``n_rows`` in each."""
+    keys, types = require_columns(df, keys), dict(df.dtypes)
     wanted = max(BUCKETS_PER_TASK * shuffle_width(df.sparkSession), n_rows // MAX_BUCKET_ROWS)
     n_buckets = min(wanted, MAX_BUCKETS, math.ceil(n_rows / MIN_BUCKET_ROWS))
     if n_buckets <= 1:
-        return F.lit(0)
+        return df.withColumn("_bucket", F.lit(0))
 
-    types = dict(df.dtypes)
     shortened = [f"left({quoted(key)}, {CUT_CHARACTERS})" if types[key] == "string" else quoted(key) for key in keys]
-    candidates = df.selectExpr(*shortened).toDF(*keys)
-    cuts, n_cuts = as_sorted_literal(candidates.sample(fraction=n_buckets / n_rows, seed=0))
-    if len(keys) == 1:
-        return count_up_to(cuts[keys[0]], n_cuts, F.col(quoted(keys[0])))
-    return count_up_to(cuts, n_cuts, F.struct(*map(quoted, keys)))
-
-
-def running_totals(
-    df: DataFrame, amounts: Sequence[str], order: Sequence[str], by: Sequence[str] = (), like: DataFrame | None = None
-) -> DataFrame:
+    sample = df.selectExpr(*shortened).toDF(*keys).sample(min(1.0, SAMPLES_PER_BUCKET * n_buckets / n_rows), seed=0)
+    gathered = sample.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("keys"))
+    levels = [
+        F.expr(f"transform(sequence(1, {2 << level}, 2), n -> get(keys, int(n / {2 << level} * size(keys))))")
+        for level in range(math.ceil(math.log2(n_buckets)))
+    ]
+
+    # A binary search with one projection per level, which unlike a loop over an array stays in generated code.
+    bucketed = df.withColumns({"_key": F.struct(*map(quoted, keys)), "_bucket": F.lit(0)})
+    for cuts in gathered.select(*[F.to_json(cuts, EXACT_TIMES) for cuts in levels]).first():
+        cut = F.get(F.from_json(F.lit(cuts), gathered.schema["keys"].dataType, EXACT_TIMES), F.col("_bucket"))
+        bucketed = bucketed.withColumn("_bucket", 2 * F.col("_bucket") + F.when(cut <= F.col("_key"), 1).otherwise(0))
+    return bucketed.drop("_key")
+
+
+def running_totals(df: DataFrame, amounts: Sequence[str], order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
     """For each column of counts in ``amounts``, add ``NAME_through``, its sum up to this row, and ``NAME_total``.
 
-    Sums restart in each ``by`` group, within which ``order`` must be unique. ``df`` is read more than once. If it is
-    an aggregate that would be costly to sample, the cuts can be taken from the rows behind it, given as ``like``.
+    Sums restart in each ``by`` group, within which ``order`` must be unique. ``df`` is read more than once, so it
+    should be stored.
     """
-    like, group = df if like is None else like, [quoted(name) for name in by]
-    n_rows = like.count()
+    n_rows, group = df.count(), [quoted(name) for name in by]
     if n_rows <= (WHOLE_GROUP_ROWS if by else MIN_BUCKET_ROWS):
         return df.withColumns(_sums(amounts, Window.partitionBy(*group).orderBy(*map(quoted, order))))
 
     # Groups follow each other in the order, so only the first and the last of a bucket can reach into another one.
     # That bounds the broadcast at two rows per bucket, however many groups there are.
-    bucketed = df.withColumn("_bucket", order_bucket(like, [*by, *order], n_rows))
+    bucketed = with_bucket(df, [*by, *order], n_rows)
     pieces = bucketed.groupBy("_bucket", *group).agg(*[F.sum(name).alias(name) for name in amounts])
     across = pieces.withColumns(_sums(amounts, Window.partitionBy(*group).orderBy("_bucket")))
     carried = across.where(" OR ".join(f"{name} != {name}_total" for name in amounts)).selectExpr(
@@ -76,12 +82,24 @@ def running_totals(
     return joined.withColumns(overall).drop("_bucket", *[f"_others_{name}" for name in overall])
 
 
-def with_position(df: DataFrame, name: str, order: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
+def with_position(df: DataFrame, name: str, order: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Add each row's place in ``order`` within its ``by`` group, from 0 and without gaps."""
     counted = running_totals(df.withColumn("_one", F.lit(1)), ["_one"], order, by)
     return counted.withColumn(name, F.expr("_one_through - 1")).drop("_one", "_one_through", "_one_total")
 
 
+def store_in_order(df: DataFrame, name: str, order: Sequence[str]) -> DataFrame:
+    """Sort and checkpoint the table, and add each row's place in it, from 0. Writing the result keeps the order."""
+    numbers = {"_part": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    stored = checkpoint(df.orderBy(*map(quoted, order)).withColumns(numbers))
+    shifts, n_before = [], 0
+    for part, first, n_rows in sorted(stored.groupBy("_part").agg(F.min("_serial"), F.count("*")).collect()):
+        shifts += [n_before - first] * (part + 1 - len(shifts))
+        n_before += n_rows
+    position = F.col("_serial") + F.get(constant(shifts, "array<bigint>"), F.col("_part"))
+    return stored.withColumn(name, position).drop(*numbers)
+
+
 def _sums(amounts: Sequence[str], window: WindowSpec) -> dict[str, Column]:
     ends = {"through": Window.currentRow, "total": Window.unboundedFollowing}
     return {

@@ -59,7 +59,7 @@ def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged predictions, once each, that can be checked against a label."""
     logged = load(spark, data_dir, "holdout_predictions").distinct()
     labels = labelled(patients(spark, data_dir)).selectExpr(ROW_ID, f"{PATIENTS.target} AS actual")
-    return logged.join(labels, ROW_ID)
+    return logged.join(labels.hint("merge"), ROW_ID)
 
 
 def _fresh_scores(spark: SparkSession, data_dir: str, recorded_at: datetime) -> DataFrame:

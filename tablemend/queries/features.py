@@ -16,6 +16,7 @@ from tablemend.plans.lookup import lookup_join
 from tablemend.queries.patients import (
     NUMERIC_FEATURES,
     PATIENTS,
+    YES_NO_COLUMNS,
     arrivals,
     cleaning,
     labelled,
@@ -68,9 +69,9 @@ def onehot_encode(spark: SparkSession, data_dir: str, output: str | None = None)
 
 
 def onehot_columns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every visit with an indicator column for each condition and for each answer on alcohol, gaps included."""
-    table = patients(spark, data_dir).select(ROW_ID, PATIENTS.target, "alcohol")
-    return Codebook.fit(table, [PATIENTS.target, "alcohol"]).onehot_columns(table)
+    """Every visit with an indicator column for each answer to each yes/no question, and for the lack of one."""
+    table = patients(spark, data_dir).select(ROW_ID, *YES_NO_COLUMNS)
+    return Codebook.fit(table, YES_NO_COLUMNS).onehot_columns(table)
 
 
 def label_encode_decode(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tablemend.functions.columns import finite
 from tablemend.plans.lookup import lookup_join
 from tablemend.plans.ordering import running_totals, with_position
+from tablemend.plans.spreading import spread_if_narrow
 from tablemend.queries.patients import PATIENTS, RECORD_LAYOUT, load, output_folder, patients, table_path
 from tablemend.sources import deliveries
 from tablemend.sources.files import publish_table, read_table
@@ -43,7 +44,7 @@ def infer_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that each field of each CSV delivery really has, which shows who sends junk in numeric fields."""
     archive = archived_lines(spark, data_dir, ".csv")
     lines = archive.selectExpr("file_name", "line_text AS raw_text", "line_no = 1 AS is_header")
-    return deliveries.infer_csv_types(lines, RECORD_LAYOUT)
+    return deliveries.infer_csv_types(spread_if_narrow(lines), RECORD_LAYOUT)
 
 
 def number_file_rows(spark: SparkSession, data_dir: str) -> DataFrame:

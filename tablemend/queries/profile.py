@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tablemend.jobs import profiling
 from tablemend.operators import categories, correlation, density, missingness, negatives, summary
-from tablemend.operators.rows import rows_any_null, union_tables
+from tablemend.operators.rows import union_tables
 from tablemend.queries.patients import (
     PATIENTS,
     TEXT_COLUMNS,
@@ -94,7 +94,7 @@ def density_curves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def noise_profile(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The shape of the numeric noise column on the incomplete records. Their notes are counted and published."""
-    incomplete = rows_any_null(records(spark, data_dir))
+    incomplete = profiling.incomplete_noise(patients(spark, data_dir), PATIENTS)
     note_counts = categories.category_counts(incomplete, "random_notes")
     publish_table(note_counts, f"{output_folder(spark, output)}/note_counts.parquet")
     return density.shape_profile(incomplete, "noise_col").drop("column_name")

@@ -5,7 +5,6 @@ The replayed files are kept in ``output`` with the job's progress, so a second r
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from functools import partial
 
@@ -102,4 +101,4 @@ def _landed(spark: SparkSession, output: str, restore: Callable[[str], None]) ->
         with versions.new_version(spark, path) as folder:
             restore(folder)
     folder = versions.current_folder(spark, path)
-    return folder, max(1, math.ceil(count_files(spark, folder) / REPLAY_BATCHES))
+    return folder, max(1, round(count_files(spark, folder) / REPLAY_BATCHES))

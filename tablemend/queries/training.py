@@ -167,7 +167,7 @@ def complete_missing_labels(
 ) -> DataFrame:
     """The cleaned patient table with every missing condition predicted by the best of four tuned families."""
     path, output = table_path(data_dir, "patients"), output_folder(spark, output)
-    return completion.complete_missing_labels(spark, path, PATIENTS, output, n_trials=n_trials)
+    return completion.complete_missing_labels(spark, path, PATIENTS, output, n_trials=n_trials).drop("row_position")
 
 
 def _trainer(spark: SparkSession, data_dir: str) -> Trainer:

@@ -73,7 +73,7 @@ def stream_lines(spark: SparkSession, folder: str, extension: str, files_per_bat
 
 def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every delivery with any content, and its ``file_format``: csv, json or unsupported."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.glob_in(folder, ""))
     name = F.col("file_name")
     file_format = F.when(name.endswith(".csv"), "csv").when(name.endswith(".json"), "json").otherwise("unsupported")
     return files.select(_delivery_name(spark, folder)).distinct().withColumn("file_format", file_format)
@@ -138,7 +138,8 @@ def load_json_deliveries(spark: SparkSession, folder: str, layout: Sequence[Fiel
 def load_folder(spark: SparkSession, folder: str, layout: Sequence[Field], output: str) -> Loaded:
     """Load the CSV and the JSON deliveries of a folder into one table. Other files are left alone."""
     from_csv = parse_csv_lines(read_lines(spark, folder, ".csv"), layout)
-    return store_parsed(from_csv.unionByName(parse_json_lines(read_lines(spark, folder, ".json"), layout)), output)
+    from_json = parse_json_lines(read_lines(spark, folder, ".json"), layout)
+    return store_parsed(from_csv.unionByName(from_json, allowMissingColumns=True), output)
 
 
 def account_for_files(deliveries: DataFrame, loaded: Loaded, target: str) -> DataFrame:

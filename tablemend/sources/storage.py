@@ -57,8 +57,10 @@ class Scratch:
         return self._path
 
     def hold(self, df: DataFrame) -> DataFrame:
-        """Write a table here as Parquet, and return what is stored."""
+        """Write a table here as Parquet, and return what is stored. It lasts until the application ends at most."""
         df.write.parquet(self._path)
+        file_system, path = _locate(self._spark, self._path)
+        file_system.deleteOnExit(path)
         return self._spark.read.schema(df.schema).parquet(self._path)
 
     def discard(self) -> None:

@@ -37,6 +37,47 @@ def write(folder: Path, schemas_from: str) -> None:
         "search_trials": _search_trials(draw),
         "model_trees": _model_trees(draw),
     }
+    _write_tables(folder, tables, schemas_from, draw)
+
+
+def write_learnable(folder: Path, schemas_from: str) -> None:
+    """Patients whose condition follows from ``true_condition``, but for a few odd rows and a class of one."""
+    draw = random.Random(11)
+
+    def visit() -> dict:
+        glucose, pressure = draw.choice([(90, 115), (90, 115), (190, 115), (90, 170)])
+        return _visit(draw) | {"glucose": draw.gauss(glucose, 8), "blood_pressure": draw.gauss(pressure, 6)}
+
+    visits = [visit() for _ in range(600)]
+    visits = [own | {"medical_condition": true_condition(own) if draw.random() < 0.85 else None} for own in visits]
+    visits += [visits[0]] * 30 + [visits[1] | {"glucose": gap} for gap in GAPS]
+    visits += [{}, {"medical_condition": "Healthy"}, visit() | {"medical_condition": "NA"}]
+    arrivals = [visit() | {"arrival_id": n, "gender": "F", "sent_at": datetime(2025, 1, 1)} for n in range(60)]
+    logged = {
+        "svm": {"c": 2.0, "kernel": "linear", "gamma": "auto"},
+        "boosted_trees": {"rounds": 5, "rate": 0.3, "max_depth": 3, "row_share": 0.8, "feature_share": 0.9},
+        "logistic_regression": {"c": 1.0, "form": "no such form"},
+        "retired_family": {},
+    }
+    tables = {
+        "patients": [own | {"row_id": 2**33 + 5 * number} for number, own in enumerate(visits)],
+        "arrivals": arrivals + arrivals[:20],
+        "search_trials": [
+            {"study_id": study, "model": model, "trial_no": 0, "params": json.dumps(own), "cv_accuracy": score}
+            for model, params in logged.items()
+            for study, own, score in ((1, {}, 0.5), (2, params, 0.9), (3, {}, None))
+        ],
+    }
+    _write_tables(folder, tables, schemas_from, draw)
+
+
+def true_condition(visit: dict) -> str:
+    if visit["glucose"] > 140:
+        return "Diabetes"
+    return 'Hyper, "tensión" ' if visit["blood_pressure"] > 142 else "Healthy"
+
+
+def _write_tables(folder: Path, tables: dict[str, list[dict]], schemas_from: str, draw: random.Random) -> None:
     for name, rows in tables.items():
         draw.shuffle(rows)
         schema = pq.read_schema(f"{schemas_from}/{name}.parquet")

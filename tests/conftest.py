@@ -6,18 +6,17 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
-from tablemend.operators import frequencies
-from tablemend.plans import lookup, ordering, quantiles, sums
 from tablemend.session import build_session
-from tablemend.sources import replay
 from tests import awkward_tables
+from tests.helpers import use_large_table_plans
 
 
 @pytest.fixture(scope="session")
-def spark() -> Iterator[SparkSession]:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     # A zone with daylight saving shows up any time that is shifted on its way through the session's zone.
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.driver.memory": "6g",
         "spark.sql.session.timeZone": "America/New_York",
     }
@@ -41,16 +40,22 @@ def awkward_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> st
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def learnable_dir(sample_dir: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Tables like the awkward ones, but with conditions that follow from the measures."""
+    folder = tmp_path_factory.mktemp("learnable")
+    awkward_tables.write_learnable(folder, schemas_from=sample_dir)
+    return str(folder)
+
+
 @pytest.fixture
 def large_table_plans(monkeypatch: pytest.MonkeyPatch) -> None:
-    """Shrink the size limits, so that a few rows take the plans that are meant for very large tables."""
-    monkeypatch.setattr(lookup, "BROADCAST_BYTES", -1)
-    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 7)
-    monkeypatch.setattr(ordering, "MIN_BUCKET_ROWS", 3)
-    monkeypatch.setattr(ordering, "WHOLE_GROUP_ROWS", 3)
-    monkeypatch.setattr(quantiles, "MAX_COLLECTED_VALUES", 0)
-    monkeypatch.setattr(sums, "MAX_COLLECTED_BYTES", 0)
-    monkeypatch.setattr(sums, "MERGE_FAN_IN", 2)
-    monkeypatch.setattr(frequencies, "LITERAL_BYTES", -1)
-    monkeypatch.setattr(frequencies, "PAGE_ROWS", 4)
-    monkeypatch.setattr(replay, "LINES_PER_FILE", 5)
+    """The plans that are meant for very large tables."""
+    use_large_table_plans(monkeypatch)
+
+
+@pytest.fixture(params=["small", "large"])
+def either_plan(request: pytest.FixtureRequest, monkeypatch: pytest.MonkeyPatch) -> None:
+    """Run a test once with the plans for small tables, and once with those for very large ones."""
+    if request.param == "large":
+        use_large_table_plans(monkeypatch)

@@ -1,16 +1,70 @@
 from __future__ import annotations
 
+import io
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tablemend.functions.columns import ROW_ID, quoted
+from tablemend.operators import frequencies
+from tablemend.plans import lookup, ordering, quantiles, sums
+from tablemend.sources import replay
+
+
+def use_large_table_plans(patch: pytest.MonkeyPatch) -> None:
+    """Shrink the size limits, so that a few rows take the plans that are meant for very large tables."""
+    patch.setattr(lookup, "BROADCAST_BYTES", -1)
+    patch.setattr(lookup, "ROWS_PER_SALT", 7)
+    patch.setattr(ordering, "MIN_BUCKET_ROWS", 3)
+    patch.setattr(ordering, "WHOLE_GROUP_ROWS", 3)
+    patch.setattr(quantiles, "MAX_COLLECTED_VALUES", 0)
+    patch.setattr(sums, "MAX_COLLECTED_BYTES", 0)
+    patch.setattr(sums, "MERGE_FAN_IN", 2)
+    patch.setattr(frequencies, "LITERAL_BYTES", -1)
+    patch.setattr(frequencies, "PAGE_ROWS", 4)
+    patch.setattr(replay, "LINES_PER_FILE", 5)
+
+
+def run_side_by_side(action: Callable, items: Iterable) -> dict[object, Future]:
+    """The finished ``action`` for each item. On tiny tables Spark mostly waits, so this saves much of the time."""
+    with ThreadPoolExecutor(6) as pool:
+        return {item: pool.submit(action, item) for item in items}
+
+
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def stored_rows(data_dir: str, name: str) -> list[dict]:
+    """The rows of a table, with every gap as ``None``."""
+    return [
+        {key: None if isinstance(value, float) and not math.isfinite(value) else value for key, value in row.items()}
+        for row in pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+    ]
+
+
+def present(rows: Iterable[dict], name: str) -> list:
+    return [row[name] for row in rows if row[name] is not None]
+
+
+def largest_gap(first: Sequence, second: Sequence) -> float:
+    """The Kolmogorov-Smirnov statistic, by its definition."""
+    return max(
+        abs(sum(x <= at for x in first) / len(first) - sum(x <= at for x in second) / len(second))
+        for at in {*first, *second}
+    )
 
 
 def table(spark: SparkSession, schema: str, rows: Sequence[Sequence]) -> DataFrame:
