@@ -7,6 +7,7 @@ only nulls remain to be handled.
 from __future__ import annotations
 
 import json
+import math
 from collections import Counter
 from collections.abc import Collection, Iterable, Sequence
 
@@ -41,8 +42,8 @@ def pick(df: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def double_sql(value: float | None) -> str:
-    """SQL text that reads back as exactly this finite number, or as null."""
-    return "double(NULL)" if value is None else f"({float(value)!r}D)"
+    """SQL text that reads back as exactly this number, or as null if it is a gap."""
+    return f"({float(value)!r}D)" if value is not None and math.isfinite(value) else "double(NULL)"
 
 
 def constant(value: object, data_type: str) -> Column:

@@ -84,11 +84,6 @@ class TrainingSet:
     def folds(self) -> list[int]:
         return sorted(self.fold_sizes)
 
-    @property
-    def fits_at_once(self) -> int:
-        """How many fits to run side by side so that the cores stay busy between the passes of each."""
-        return 2 * math.ceil(core_count(self.spark) / self.n_partitions)
-
     def size_without(self, held_out: int | None) -> int:
         """The number of rows that a fit sees."""
         return self.n_rows - self.fold_sizes.get(held_out, 0)

@@ -15,7 +15,7 @@ from tablemend.functions.columns import require_choice
 from tablemend.models.dataset import Fit, TrainingSet
 from tablemend.models.newton import Problem, solve_together
 from tablemend.models.scorers import LinearScorer, Scorer
-from tablemend.plans.concurrency import map_concurrently
+from tablemend.plans.concurrency import jobs_to_fill_cores, map_concurrently
 
 FORMS = ("ovr", "multinomial")
 
@@ -50,7 +50,8 @@ def _fit_with_mllib(data: TrainingSet, fit: Fit) -> np.ndarray:
         return np.column_stack([model.coefficientMatrix.toArray(), model.interceptVector.toArray()])
 
     labels = range(len(data.classes)) if fit.params["form"] == "ovr" else [None]
-    weights = np.vstack(map_concurrently(data.spark, regress, labels, data.fits_at_once))
+    at_once = jobs_to_fill_cores(data.spark, data.n_partitions)
+    weights = np.vstack(map_concurrently(data.spark, regress, labels, at_once))
     return np.nan_to_num(weights[: len(data.classes)], posinf=_CERTAIN, neginf=-_CERTAIN)
 
 

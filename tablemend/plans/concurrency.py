@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -9,10 +10,17 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from tablemend.session import core_count
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def jobs_to_fill_cores(spark: SparkSession, n_tasks: int) -> int:
+    """How many iterative jobs of ``n_tasks`` tasks to run side by side so that no core idles between their passes."""
+    return 2 * math.ceil(core_count(spark) / n_tasks)
+
+
 def map_concurrently(
     spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item], at_once: int = 8
 ) -> list[Result]:

@@ -12,6 +12,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from tablemend.functions.columns import constant, quoted, require_columns
 from tablemend.functions.parsing import EXACT_TIMES
@@ -48,9 +49,10 @@ def with_bucket(df: DataFrame, keys: Sequence[str], n_rows: int) -> DataFrame:
     ]
 
     # A binary search with one projection per level, which unlike a loop over an array stays in generated code.
-    bucketed = df.withColumns({"_key": F.struct(*map(quoted, keys)), "_bucket": F.lit(0)})
+    key_type = StructType([StructField(field.name, field.dataType) for field in sample.schema])
+    bucketed = df.withColumns({"_key": F.struct(*map(quoted, keys)).cast(key_type), "_bucket": F.lit(0)})
     for cuts in gathered.select(*[F.to_json(cuts, EXACT_TIMES) for cuts in levels]).first():
-        cut = F.get(F.from_json(F.lit(cuts), gathered.schema["keys"].dataType, EXACT_TIMES), F.col("_bucket"))
+        cut = F.get(F.from_json(F.lit(cuts), ArrayType(key_type), EXACT_TIMES), F.col("_bucket"))
         bucketed = bucketed.withColumn("_bucket", 2 * F.col("_bucket") + F.when(cut <= F.col("_key"), 1).otherwise(0))
     return bucketed.drop("_key")
 

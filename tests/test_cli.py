@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import json
 import random
+from dataclasses import asdict
 from pathlib import Path
 
 import pytest
 
 from tablemend.cli import main
+from tablemend.queries.patients import PATIENTS
 from tablemend.sources.files import read_table
 
 SPEC = {
@@ -41,6 +43,11 @@ def _run(folder: Path, line: str) -> None:
     main([*(word.replace("@", f"{folder}/") for word in line.split()), "--output", f"{folder}/out"])
 
 
+def test_the_example_spec_is_that_of_the_patient_tables():
+    example = Path(__file__).parents[1] / "examples" / "patients.json"
+    assert json.loads(example.read_text()) == json.loads(json.dumps(asdict(PATIENTS)))
+
+
 def test_profile(folder, capsys):
     _run(folder, "profile @birds.csv --spec @spec.json")
     assert "Wing Span" in capsys.readouterr().out
