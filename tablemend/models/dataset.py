@@ -37,7 +37,8 @@ class TrainingSet:
     """``rows`` has ``key``, a hash of ``row_id``, the class number ``label``, ``fold`` and the encoder's outputs.
 
     They are checkpointed, so a lost executor costs a re-read and not a re-run, and cached until ``release``. Their
-    layout follows from ``row_id`` alone, so seeded fits repeat however the input was stored.
+    layout follows from ``row_id`` alone, so seeded fits repeat however the input was stored. In ``kept``, fits leave
+    what later ones can reuse.
     """
 
     def __init__(
@@ -64,7 +65,7 @@ class TrainingSet:
         busy_cores = min(core_count(self.spark), self.n_rows // MIN_TASK_ROWS)
         self.n_partitions = max(2, busy_cores, math.ceil(self.n_rows / MAX_TASK_ROWS))
         self.rows = checkpoint(rows.repartition(self.n_partitions, "key").sortWithinPartitions("key")).persist()
-        self._edges: dict[int, list[np.ndarray]] = {}
+        self.kept: dict[tuple, Any] = {}
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -73,8 +74,9 @@ class TrainingSet:
         self.release()
 
     def release(self) -> None:
-        """Free the cached rows."""
+        """Free the cached rows and what fits have kept."""
         self.rows.unpersist()
+        self.kept.clear()
 
     @property
     def inputs(self) -> list[str]:
@@ -98,10 +100,10 @@ class TrainingSet:
 
         The minimum is an edge too, so that a rare lowest value is not lumped together with a frequent neighbour.
         """
-        if n_bins not in self._edges:
+        if ("edges", n_bins) not in self.kept:
             quantiles = column_quantiles(self.rows, self.inputs, [step / (n_bins - 1) for step in range(n_bins - 1)])
-            self._edges[n_bins] = [np.unique(edges) for edges in quantiles.values()]
-        return self._edges[n_bins]
+            self.kept["edges", n_bins] = [np.unique(edges) for edges in quantiles.values()]
+        return self.kept["edges", n_bins]
 
     def labelled_vectors(self, held_out: int | None, against_rest: int | None = None) -> DataFrame:
         """``features`` and ``label`` of the rows that a fit sees, for MLlib; optionally one class against the rest."""

@@ -126,12 +126,17 @@ class TreeEnsemble:
         """The ensemble of the first trees. It shares this one's arrays."""
         return replace(self, roots=self.roots[:count], first_class=self.first_class[:count])
 
-    def pruned(self, max_depth: int, min_cover: float) -> TreeEnsemble:
-        """The trees cut at ``max_depth`` and at nodes with less than ``min_cover``. It shares this one's arrays."""
-        feature = np.where(self.cover < min_cover, LEAF, self.feature).astype(self.feature.dtype)
+    def pruned(self, max_depth: int, min_split: float, min_leaf: float) -> TreeEnsemble:
+        """The trees cut at ``max_depth`` and at nodes with less cover than ``min_split``.
+
+        A split that leaves less than ``min_leaf`` on one side sends every row to the other.
+        """
+        feature = np.where(self.cover < max(min_split, 2 * min_leaf), LEAF, self.feature).astype(self.feature.dtype)
         for level in self.levels()[max_depth:]:
             feature[level] = LEAF
-        return replace(self, feature=feature)
+        too_few_below, too_few_above = (self.cover[self.children] < min_leaf).T
+        threshold = np.select([too_few_below, too_few_above], [-np.inf, np.inf], self.threshold)
+        return replace(self, feature=feature, threshold=threshold)
 
     def compacted(self) -> TreeEnsemble:
         """The same trees without the nodes that no row can reach."""

@@ -12,7 +12,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from tablemend.functions.batches import to_matrix
-from tablemend.models import boosting, encoder, search
+from tablemend.models import boosting, encoder, forest, search
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Fit, TrainingSet
 from tablemend.models.families import BOOSTED_TREES, FAMILIES, LOGISTIC_REGRESSION, RANDOM_FOREST, SVM
@@ -94,6 +94,24 @@ def test_pruned_forests_obey_their_parameters(data):
     assert pruned.cover[pruned.feature >= 0].min() >= 150
 
 
+def test_later_candidates_are_cut_from_the_trees_of_earlier_ones(data, arrays, monkeypatch):
+    def fit(**params: int):
+        return RANDOM_FOREST.fit_many(data, [Fit(RANDOM_FOREST.with_defaults(params), held_out=0)])[0]
+
+    def grow_and_count(rows, n_tasks, grove, grow=forest._grow):
+        grown.append(len(grove.trees))
+        return grow(rows, n_tasks, grove)
+
+    grown = []
+    monkeypatch.setattr(forest, "_grow", grow_and_count)
+    fit(trees=3, min_leaf=2)
+    coarser = fit(trees=5, min_leaf=20)
+    assert (grown, len(coarser.roots)) == ([3, 2], 5)
+    assert min(coarser.cover[path[-1]].min() for path in coarser.paths(arrays[0])) >= 20
+    fit(trees=1, min_leaf=1)
+    assert grown == [3, 2, 1]
+
+
 @pytest.mark.usefixtures("either_plan")
 def test_shared_passes_reach_the_logistic_optimum_that_mllib_finds(data):
     fits = [
