@@ -17,7 +17,7 @@ from tablemend.models.trainer import TUNINGS
 from tablemend.models.tree_table import load_tree_table
 from tablemend.operators.drift import ALPHA
 from tablemend.session import build_session
-from tablemend.sources.files import FORMATS, publish_table, read_for_many_passes, read_table
+from tablemend.sources.files import FORMATS, publish_table, read_table
 
 _SHOWN_ROWS = 40
 
@@ -78,13 +78,15 @@ def _complete(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give every row of a table a saved model's class and its probability."""
-    scored = _model(spark, args).transform(_model_inputs(spark, args)).drop("scores", "probabilities")
+    rows = read_table(spark, args.data, row_id=True)
+    scored = completion.with_predictions(rows, _model(spark, args), _preparing(spark, args))
     return publish_table(scored, f"{args.output}/predictions.{args.format}")
 
 
 def _explain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Attribute a saved model's scores on a table to its features."""
-    return explanation.explain_model(_model(spark, args), _model_inputs(spark, args), args.output, args.method)
+    rows = read_table(spark, args.data, row_id=True).transform(_preparing(spark, args))
+    return explanation.explain_model(_model(spark, args), rows, args.output, args.method)
 
 
 def _cleaning(spark: SparkSession, args: Namespace) -> cleaning.Cleaning:
@@ -98,12 +100,8 @@ def _model(spark: SparkSession, args: Namespace) -> Classifier:
     return Classifier.load(spark, args.model)
 
 
-def _model_inputs(spark: SparkSession, args: Namespace) -> DataFrame:
-    rows = read_for_many_passes(spark, args.data)
-    if not args.preparation:
-        return rows
-    preparation = cleaning.Preparation.load(spark, args.preparation)
-    return preparation.model_inputs(preparation.repair(rows))
+def _preparing(spark: SparkSession, args: Namespace) -> completion.Prepare:
+    return cleaning.Preparation.load(spark, args.preparation).apply if args.preparation else lambda rows: rows
 
 
 def _parser() -> ArgumentParser:

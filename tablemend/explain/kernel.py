@@ -48,7 +48,7 @@ def kernel_attributions(
     """
     features = require_columns(df, model.features)
     masks, combinations = coalition_design(len(features), coalitions, seed)
-    donors, _ = as_sorted_literal(finite(pick(head_rows(background, background_rows), features)))
+    donors = as_sorted_literal(finite(pick(head_rows(background, background_rows), features)))
     mixed = [
         f"IF(_mask[{number}], {name}, _donor.{name}) AS {name}" for number, name in enumerate(map(quoted, features))
     ]

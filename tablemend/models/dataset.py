@@ -64,7 +64,7 @@ class TrainingSet:
         )
         busy_cores = min(core_count(self.spark), self.n_rows // MIN_TASK_ROWS)
         self.n_partitions = max(2, busy_cores, math.ceil(self.n_rows / MAX_TASK_ROWS))
-        self.rows = checkpoint(rows.repartition(self.n_partitions, "key").sortWithinPartitions("key")).persist()
+        self.rows = checkpoint(_laid_out(rows, self.n_partitions)).persist()
         self.kept: dict[tuple, Any] = {}
 
     def __enter__(self) -> TrainingSet:
@@ -105,9 +105,13 @@ class TrainingSet:
             self.kept["edges", n_bins] = [np.unique(edges) for edges in quantiles.values()]
         return self.kept["edges", n_bins]
 
-    def labelled_vectors(self, held_out: int | None, against_rest: int | None = None) -> DataFrame:
+    def labelled_vectors(
+        self, held_out: int | None, against_rest: int | None = None, n_tasks: int | None = None
+    ) -> DataFrame:
         """``features`` and ``label`` of the rows that a fit sees, for MLlib; optionally one class against the rest."""
         rows = self.rows if held_out is None else self.rows.where(f"fold != {held_out}")
+        if n_tasks not in (None, self.n_partitions):
+            rows = _laid_out(rows, n_tasks)
         label, n_labels = ("label", len(self.classes)) if against_rest is None else (f"label = {against_rest}", 2)
         # MLlib is told how many labels there are, as some may have no rows here.
         metadata = {"ml_attr": {"type": "nominal", "num_vals": max(n_labels, 2)}}
@@ -116,3 +120,7 @@ class TrainingSet:
             features.alias("features", metadata={"ml_attr": {"num_attrs": len(self.inputs)}}),
             F.expr(f"double({label})").alias("label", metadata=metadata),
         )
+
+
+def _laid_out(rows: DataFrame, n_partitions: int) -> DataFrame:
+    return rows.repartition(n_partitions, "key").sortWithinPartitions("key")

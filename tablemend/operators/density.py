@@ -151,7 +151,7 @@ def density_comparison(sides: Mapping[str, DataFrame], columns: Sequence[str], g
 
 
 def shape_profile(df: DataFrame, columns: Columns = None) -> DataFrame:
-    """Each numeric column's 'histogram', 'normal' and 'kde' series together, to judge whether it is mere noise."""
+    """Each numeric column's 'histogram', 'normal' and 'kde' series together, which show whether it is mere noise."""
     names = resolve(df, columns, "numeric")
     distribution = _Distributions(melt_numbers(df, names))
     curves = {

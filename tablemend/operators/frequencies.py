@@ -51,8 +51,8 @@ def modes(df: DataFrame, names: Sequence[str]) -> dict[str, Column]:
         F.expr(f"max(IF(column_no = {number}, best.{counts.slot_of[name]}, NULL)) AS mode_{number}")
         for number, name in enumerate(names)
     ]
-    row, _ = as_sorted_literal(winners.agg(*picks))
-    return {name: row[0][f"mode_{number}"] for number, name in enumerate(names)}
+    row = as_sorted_literal(winners.agg(*picks))[0]
+    return {name: row[f"mode_{number}"] for number, name in enumerate(names)}
 
 
 def fill_with_draws(df: DataFrame, names: Sequence[str], seed: int) -> DataFrame:

@@ -43,11 +43,11 @@ def measure(table: DataFrame) -> Size:
     return Size(n_rows, n_bytes or 0)
 
 
-def as_sorted_literal(table: DataFrame) -> tuple[Column, int]:
-    """The rows of a table whose size the caller has bounded, as a sorted array literal of structs, and their number."""
+def as_sorted_literal(table: DataFrame) -> Column:
+    """The rows of a table whose size the caller has bounded, as a sorted array literal of structs."""
     gathered = table.agg(F.sort_array(F.collect_list(F.struct("*"))).alias("rows"))
-    [(text, size)] = gathered.select(F.to_json("rows", EXACT_TIMES), F.size("rows")).collect()
-    return F.from_json(F.lit(text), gathered.schema["rows"].dataType, EXACT_TIMES), size
+    [text] = gathered.select(F.to_json("rows", EXACT_TIMES)).first()
+    return F.from_json(F.lit(text), gathered.schema["rows"].dataType, EXACT_TIMES)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -55,8 +55,7 @@ def apply_fitted(spark: SparkSession, data_dir: str, output: str | None = None)
     """The new arrivals, prepared with the saved medians, scales and codes of the patient table."""
     path = f"{output_folder(spark, output)}/preparation"
     Preparation.fit(cleaning(spark, data_dir)).save(spark, path)
-    preparation = Preparation.load(spark, path)
-    prepared = preparation.model_inputs(preparation.repair(arrivals(spark, data_dir)))
+    prepared = Preparation.load(spark, path).apply(arrivals(spark, data_dir))
     return prepared.selectExpr("arrival_id", "int(gender) AS gender_code", *NUMERIC_FEATURES)
 
 

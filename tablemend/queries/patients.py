@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from tablemend.functions.columns import ROW_ID, pick
+from tablemend.functions.columns import ROW_ID, pick, require_columns
 from tablemend.jobs.cleaning import Cleaning
 from tablemend.jobs.spec import TableSpec
 from tablemend.models.classifier import Classifier
@@ -86,8 +87,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table of the folder as it is stored, NaN and infinities included."""
-    return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
+    """A table of the folder as it is stored, NaN and infinities included.
+
+    It is checked against its schema rather than read with it, which would pass an absent column off as one of gaps.
+    """
+    stored = spark.read.parquet(table_path(data_dir, name))
+    return pick(stored, require_columns(stored, StructType.fromDDL(SCHEMAS[name]).names))
 
 
 def patients(spark: SparkSession, data_dir: str) -> DataFrame:

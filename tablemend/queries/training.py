@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from tablemend.jobs import completion, training
 from tablemend.jobs.cleaning import Preparation
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Params, TrainingSet
-from tablemend.models.families import FAMILIES, LOGISTIC_REGRESSION
+from tablemend.models.families import BOOSTED_TREES, FAMILIES, LOGISTIC_REGRESSION, RANDOM_FOREST
 from tablemend.models.trainer import Trainer
 from tablemend.operators import evaluation, splitting
 from tablemend.operators.rows import union_tables
@@ -43,11 +44,12 @@ def stratified_split(spark: SparkSession, data_dir: str, output: str | None = No
     output = output_folder(spark, output)
     rows = splitting.stratified_split(patients(spark, data_dir), PATIENTS.target)
 
-    def publish(split: str) -> DataFrame:
-        return publish_table(rows.where(F.col("split") == split), f"{output}/{split}.parquet")
+    def publish(split: str) -> None:
+        # The size of its class would give a row's label away to a model.
+        publish_table(rows.where(F.col("split") == split).drop("class_size", "split"), f"{output}/{split}.parquet")
 
-    stored = union_tables(*map_concurrently(spark, publish, ("train", "test")))
-    return stored.select(ROW_ID, PATIENTS.target, "class_size", "split")
+    map_concurrently(spark, publish, ("train", "test"))
+    return rows.select(ROW_ID, PATIENTS.target, "class_size", "split")
 
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,10 +111,20 @@ def grid_search_logistic_svm(spark: SparkSession, data_dir: str, output: str | N
     )
 
 
-def grid_search_trees(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def grid_search_trees(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    trees: Sequence[int] = RANDOM_FOREST.grid["trees"],
+    rounds: Sequence[int] = BOOSTED_TREES.grid["rounds"],
+) -> DataFrame:
     """The cross-validated accuracy of every candidate in the grids of the forest and of the boosted trees."""
+    grids = {
+        RANDOM_FOREST.name: {**RANDOM_FOREST.grid, "trees": trees},
+        BOOSTED_TREES.name: {**BOOSTED_TREES.grid, "rounds": rounds},
+    }
     with _trainer(spark, data_dir) as trainer:
-        trials = training.tune_families(trainer, output_folder(spark, output), ["random_forest", "boosted_trees"])
+        trials = training.tune_families(trainer, output_folder(spark, output), list(grids), grids=grids)
     return trials.selectExpr("model", "trial_no AS candidate_no", "params", *_TRIAL_SCORES)
 
 

@@ -23,7 +23,7 @@ SPEC = {
     "fills": {"Weight": "median", "Coast": "random"},
     "scaling": {"Wing Span": "standard", "Weight": "minmax"},
 }
-IS_WRONG = "(`Wing Span` > {limit}) != ({label} = 'gull')"
+IS_WRONG = "(`Wing Span` > 75) != ({} = 'gull')"
 
 
 @pytest.fixture
@@ -69,7 +69,7 @@ def test_train_on_an_unknown_extension_then_complete_and_explain(spark, folder):
     main([*train, "Kind of Bird", "--tuning", "default", "--feature", "Wing Span", "--feature", "Coast"])
     _run(folder, "complete @birds.csv --spec @spec.json --model @out/best_model")
     predicted = read_table(spark, f"{folder}/out/predicted.csv")
-    assert (predicted.count(), predicted.where(IS_WRONG.format(limit=75, label="`Kind of Bird`")).count()) == (40, 0)
+    assert (predicted.count(), predicted.where(IS_WRONG.format("`Kind of Bird`")).count()) == (40, 0)
     _run(folder, "explain @birds.csv --model @out/best_model")
     leaders = read_table(spark, f"{folder}/out/attribution_summary.parquet").where("feature_rank = 1").collect()
     assert [row.feature for row in leaders] == ["Wing Span"] * 2
@@ -79,4 +79,4 @@ def test_complete_then_predict_with_the_saved_preparation(spark, folder):
     _run(folder, "complete @birds.csv --spec @spec.json --family logistic_regression --trials 3")
     _run(folder, "predict @birds.csv --model @out/best_model --preparation @out/preparation")
     predictions = read_table(spark, f"{folder}/out/predictions.parquet")
-    assert (predictions.count(), predictions.where(IS_WRONG.format(limit=0, label="predicted")).count()) == (209, 0)
+    assert (predictions.count(), predictions.where(IS_WRONG.format("predicted")).count()) == (209, 0)

@@ -15,7 +15,7 @@ from tablemend.jobs import explanation
 from tablemend.jobs.completion import complete_with_model
 from tablemend.jobs.spec import TableSpec
 from tablemend.queries import prediction, repair
-from tablemend.queries.patients import NUMERIC_FEATURES, PATIENTS, patients, stored_model
+from tablemend.queries.patients import NUMERIC_FEATURES, PATIENTS, load, patients, stored_model
 from tablemend.sources.files import read_table
 from tests.helpers import by_key, stored_rows, values_of
 
@@ -183,3 +183,8 @@ def test_a_model_is_refused_if_the_table_lacks_its_features(spark, awkward_dir,
     spec, model = TableSpec(["age", PATIENTS.target], PATIENTS.target), stored_model(spark, awkward_dir)
     with pytest.raises(ValueError, match="glucose"):
         complete_with_model(patients(spark, awkward_dir), spec, model, str(tmp_path))
+
+    for name in ("arrivals", "model_trees"):
+        load(spark, awkward_dir, name).drop("glucose").write.parquet(f"{tmp_path}/{name}.parquet")
+    with pytest.raises(ValueError, match="glucose"):
+        prediction.batch_predict(spark, str(tmp_path))

@@ -12,11 +12,11 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from tablemend.functions.batches import to_matrix
-from tablemend.models import boosting, encoder, forest, search
+from tablemend.models import boosting, dataset, encoder, forest, search
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Fit, TrainingSet
 from tablemend.models.families import BOOSTED_TREES, FAMILIES, LOGISTIC_REGRESSION, RANDOM_FOREST, SVM
-from tablemend.models.trainer import Trainer, best_outcome
+from tablemend.models.trainer import Outcome, Trainer, best_outcome
 from tablemend.operators.evaluation import score_models
 from tests.helpers import plan_of, table, values_of
 
@@ -85,6 +85,16 @@ def test_the_forest_scores_as_mllib_does(data, arrays):
     assert RANDOM_FOREST.fit(data, {"trees": 5}).scorer.scores(arrays[0]) == pytest.approx(np.array(expected))
 
 
+def test_a_forest_is_the_same_however_its_input_is_stored(spark, arrays, monkeypatch):
+    def scores(df) -> np.ndarray:
+        with TrainingSet(df, "ring", FEATURES) as rows:
+            return RANDOM_FOREST.fit(rows, {"trees": 4, "max_depth": 3}).scorer.scores(arrays[0])
+
+    monkeypatch.setattr(dataset, "MAX_TASK_ROWS", 100)
+    monkeypatch.setattr(forest, "GROVE_TREES", 1)
+    assert (scores(_rings(spark, 1)) == scores(_rings(spark, 1).repartition(7))).all()
+
+
 def test_pruned_forests_obey_their_parameters(data):
     wanted = [{"trees": 4}, {"trees": 2, "max_depth": 3, "min_split": 150}]
     whole, pruned = RANDOM_FOREST.fit_many(data, [Fit(RANDOM_FOREST.with_defaults(params)) for params in wanted])
@@ -219,6 +229,16 @@ def test_a_failing_family_is_reported_and_spares_the_others(spark, monkeypatch):
     assert [row.is_best for row in trainer.leaderboard([failed, trained]).collect()] == [True, False]
 
 
+def test_the_winner_can_be_chosen_without_looking_at_the_test_rows(data):
+    model = SVM.fit(data, {"kernel": "linear"})
+    lucky, sound = (
+        Outcome("svm", "grid", model, trials=[search.Trial(0, {}, [validated])], accuracy=tested)
+        for validated, tested in ((0.7, 0.9), (0.8, 0.8))
+    )
+    assert best_outcome([sound, lucky]) is lucky
+    assert best_outcome([lucky, sound], by_cross_validation=True) is sound
+
+
 def test_an_id_like_text_feature_is_refused(spark, monkeypatch):
     monkeypatch.setattr(encoder, "MAX_LABELS", 20)
     with pytest.raises(ValueError, match="too many distinct values"):

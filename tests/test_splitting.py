@@ -36,6 +36,13 @@ def test_a_large_class_is_cut_exactly_where_sorting_it_would(spark):
     assert sorted(tested.collect()) == [("hot", 36_001, 36_001), ("rare", 4_000, 4_000)]
 
 
+def test_the_training_rows_can_be_split_again_with_the_same_seed(spark):
+    df = spark.range(50_000).selectExpr("id AS row_id", "id % 2 AS x")
+    training_rows = stratified_split(df, "x").where("split = 'train'").select(df.columns)
+    sizes = stratified_split(training_rows, "x").where("split = 'test'").groupBy("x").count()
+    assert dict(sizes.collect()) == {0: 4_000, 1: 4_000}
+
+
 def test_the_choice_depends_on_the_seed_and_not_on_the_layout(spark):
     df = one_column(spark, "int", [0, 1] * 50)
     chosen = values_of(stratified_split(df, "x"), "split")
@@ -51,7 +58,9 @@ def test_splitting_the_patient_table(spark, awkward_dir, tmp_path):
     assert (len(split), tested.total()) == (sizes.total(), n_test)
     assert all(abs(tested[label] - n_test * size / sizes.total()) < 1 for label, size in sizes.items())
     assert all(row.class_size == sizes[row.medical_condition] for row in split)
-    assert read_table(spark, f"{tmp_path}/test.parquet").count() == n_test
+    published = read_table(spark, f"{tmp_path}/test.parquet")
+    assert published.count() == n_test
+    assert "class_size" not in published.columns
 
 
 def test_unshuffled_folds_are_filled_in_table_order(spark):
