@@ -24,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
         folder = tempfile.mkdtemp(prefix="tablemend-")
-    if context.getCheckpointDir() is None:
+    if not f"{context.getCheckpointDir()}/".startswith(qualified(spark, folder).rstrip("/") + "/"):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 

@@ -154,6 +154,16 @@ def test_intermediate_results_go_to_the_folder_that_the_session_names(spark):
     assert kept.count() == 3
 
 
+def test_the_setting_wins_over_another_checkpoint_folder(spark, tmp_path):
+    spark.sparkContext.setCheckpointDir(str(tmp_path))
+    storage.checkpoint(spark.range(3))
+    chosen = spark.sparkContext.getCheckpointDir()
+    storage.checkpoint(spark.range(3))
+    assert spark.sparkContext.getCheckpointDir() == chosen
+    assert spark.conf.get(storage.CHECKPOINT_SETTING) in chosen
+    assert not list(tmp_path.rglob("rdd-*"))
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=storage.CHECKPOINT_SETTING):
