@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise, zip_longest
 from typing import NamedTuple
 
@@ -107,7 +107,7 @@ def _without_inner_words(chunk: Chunk) -> Chunk:
     return Chunk(chunk.text[: inner.start()] + chunk.text[inner.end() :], chunk.start, chunk.end - len(inner[0]))
 
 
-def _portions(strings: Sequence[str]):
+def _portions(strings: Sequence[str]) -> Iterator[slice]:
     return slices(offsets_of([len(string) + 1 for string in strings]), LATTICE_CHARS)
 
 

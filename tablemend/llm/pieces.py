@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from functools import cached_property
 from itertools import pairwise
@@ -78,6 +77,7 @@ class Vocabulary:
 
     Node 0 is the root of the trie, and the edge at position ``n`` of ``trie`` leads to node ``n + 1``. The best encoding
     is the path with the largest sum of ``weights`` among those that ``merges``, if there are any, allow.
+    ``can_join[256 * a + b]`` tells whether byte ``b`` can follow byte ``a`` within a piece or a character.
     """
 
     surfaces: pa.Array
@@ -89,12 +89,17 @@ class Vocabulary:
     piece_at_node: np.ndarray
     merges: Merges | None
     adds_prefix: bool
-    splits_at_words: bool
+    can_join: np.ndarray
 
-    @property
+    @cached_property
     def longest(self) -> int:
         return int(self.lengths.max())
 
+    @cached_property
+    def splits_at_words(self) -> bool:
+        """Whether a space that follows anything else always starts a piece."""
+        return not np.delete(self.can_join[ord(" ") :: 256], ord(" ")).any()
+
     @classmethod
     def from_model(cls, model: bytes) -> Vocabulary:
         """Read a lossless unigram or BPE model: one that falls back on bytes, and does not normalise its input."""
@@ -133,10 +138,16 @@ class Vocabulary:
             *_trie(ids),
             merges,
             adds_prefix=bool(normalizer.get(_ADDS_PREFIX, 1)),
-            splits_at_words=not any(re.search("[^ ] ", spelling) for spelling in ids),
+            can_join=_joinable_bytes(ids),
         )
 
 
+def _joinable_bytes(spellings: Iterable[str]) -> np.ndarray:
+    continues_character = np.arange(1 << 16) & 0xC0 == 0x80
+    in_pieces = {256 * first + second for spelling in spellings for first, second in pairwise(spelling.encode())}
+    return continues_character | np.isin(np.arange(1 << 16), list(in_pieces))
+
+
 def _trie(ids: Mapping[str, int]) -> tuple[pd.Index, np.ndarray]:
     nodes: dict[int, int] = {}
     pieces = {}

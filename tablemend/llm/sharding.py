@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemend.functions.arrays import count_up_to
-from tablemend.llm.texts import unused_name
+from tablemend.llm.texts import set_unless_chosen, unused_name
 from tablemend.plans.lookup import Size, lookup_join
 from tablemend.session import core_count, shuffle_width
 from tablemend.sources import storage
@@ -27,7 +27,6 @@ MATRIX_CELLS_PER_FILE = 1 << 20
 
 # Spark numbers a row by its partition and, in this many low bits, its place in that partition.
 _PLACE_BITS = 33
-_SPLITS_SETTING = "spark.sql.files.minPartitionNum"
 
 
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, from_files: bool = False) -> DataFrame:
@@ -43,7 +42,8 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, from_fil
     if n_shards < 1:
         raise ValueError("There must be at least one shard")
     spark = docs.sparkSession
-    _pin_file_splits(spark)
+    # Left to itself, Spark splits files by the number of cores at that moment, which a lost executor changes.
+    set_unless_chosen(spark, "spark.sql.files.minPartitionNum", core_count(spark))
     docs = docs if from_files else storage.stage(docs, "unshuffled")
     sizes = dict(docs.groupBy(F.spark_partition_id()).count().collect())
     matrix = _store_matrix(spark, draw_matrix(sizes, n_shards, seed), n_shards)
@@ -117,9 +117,3 @@ def _store_matrix(spark: SparkSession, rows: Iterator[tuple[int, np.ndarray]], n
         storage.write_bytes(spark, f"{folder}/rows-{number}.json", "\n".join(page).encode())
         if len(page) < rows_per_file:
             return spark.read.schema("sender long, ends array<int>").json(folder)
-
-
-def _pin_file_splits(spark: SparkSession) -> None:
-    """Unless told otherwise, Spark splits files by the number of cores at that moment, which a lost executor changes."""
-    if spark.conf.get(_SPLITS_SETTING, None) is None:
-        spark.conf.set(_SPLITS_SETTING, core_count(spark))

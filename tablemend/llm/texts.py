@@ -7,7 +7,7 @@ from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 DOC_ID = "doc_id"
@@ -21,17 +21,16 @@ def whole_text() -> Column:
     return F.coalesce(F.col(TEXT).cast("string"), F.lit(""))
 
 
-def map_texts(
-    function: Callable[[pa.Array], pa.Array], data_type: str, text: Column | None = None, slice_bytes: int = SLICE_BYTES
-) -> Column:
-    """``function`` of an array of texts, as a column. It sees valid UTF-8, no nulls, and about ``slice_bytes`` at once."""
+def map_texts(function: Callable[[pa.Array], pa.Array], data_type: str, text: Column | None = None) -> Column:
+    """``function`` of an array of texts, as a column. It sees valid UTF-8, no nulls, and about a megabyte at once."""
 
     def on_batch(texts: pa.Array) -> pa.Array:
         texts = texts.cast(pa.large_string())
-        return pa.concat_arrays([function(texts[part]) for part in slices(utf8_of(texts)[1], slice_bytes)])
+        return pa.concat_arrays([function(texts[part]) for part in slices(utf8_of(texts)[1], SLICE_BYTES)])
 
     # The result is deterministic. Saying otherwise keeps the optimizer from repeating the call in a pushed filter.
-    return F.arrow_udf(on_batch, data_type).asNondeterministic()(F.make_valid_utf8(whole_text() if text is None else text))
+    applied = F.arrow_udf(on_batch, data_type).asNondeterministic()
+    return applied(F.make_valid_utf8(whole_text() if text is None else text))
 
 
 def slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
@@ -40,6 +39,12 @@ def slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(first, last) for first, last in pairwise([0, *firsts.tolist(), len(offsets) - 1]))
 
 
+def set_unless_chosen(spark: SparkSession, setting: str, value: int) -> None:
+    """Give a setting of the session a value, unless it has been given one already."""
+    if spark.conf.get(setting, None) is None:
+        spark.conf.set(setting, value)
+
+
 def unused_name(df: DataFrame, stem: str) -> str:
     """A name for a working column that the table does not have."""
     taken = {name.lower() for name in df.columns}

@@ -13,20 +13,30 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import ROW_ID
+from tablemend.functions.columns import ROW_ID, column
 from tablemend.llm.lattice import Chunk, best_paths, boundary_states, overhang, transfer_matrices
 from tablemend.llm.pieces import SPACE_MARK, Vocabulary
-from tablemend.llm.texts import SLICE_BYTES, TEXT, cut_at, map_texts, offsets_of, slices, utf8_of, whole_text
-from tablemend.session import shuffle_width
+from tablemend.llm.texts import (
+    SLICE_BYTES,
+    TEXT,
+    cut_at,
+    map_texts,
+    offsets_of,
+    set_unless_chosen,
+    slices,
+    utf8_of,
+    whole_text,
+)
 from tablemend.sources.storage import read_bytes, stage
 
 IDS = "ids"
 
-# Each distinct word of a slice is encoded once, so larger slices save work.
-_ENCODING_SLICE_BYTES = 16 << 20
+# Ids outweigh their text, and a batch is held on both sides of each Python worker, so Spark's default is too large.
+BATCH_BYTES = 4 << 20
+REMEMBERED_BYTES = 2 << 20
 
 _CHUNKS = pa.list_(pa.struct([("text", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
 _MATRIX = pa.list_(pa.struct([("entering", pa.int64()), ("leaving", pa.int64()), ("score", pa.float64())]))
@@ -49,15 +59,13 @@ def encode_pieces(
     """
     if chunk_chars < vocabulary.longest:
         raise ValueError(f"A chunk must be at least as long as the longest piece, {vocabulary.longest} characters")
-    others = F.struct(F.lit(True).alias(IDS), *docs.drop(TEXT, IDS))
+    _limit_batches(docs)
+    others = F.struct(F.lit(True).alias(IDS), *map(column, docs.drop(TEXT, IDS).columns))
     rows = docs.select(others.alias("others"), whole_text().alias(TEXT))
-    is_giant = F.octet_length(TEXT) > giant_bytes
-
-    def encode_whole(texts: pa.Array) -> pa.Array:
-        return _encode(vocabulary, _normalise(vocabulary, texts))
-
-    ids = map_texts(encode_whole, "array<int>", slice_bytes=_ENCODING_SLICE_BYTES)
-    encoded = rows.where(~is_giant).select("others", ids.alias(IDS)).union(_scan(rows.where(is_giant), vocabulary, chunk_chars))
+    is_giant, encode = F.octet_length(TEXT) > giant_bytes, _Encoder(vocabulary)
+    ids = map_texts(lambda texts: encode(_normalise(vocabulary, texts)), "array<int>")
+    encoded = rows.where(~is_giant).select("others", ids.alias(IDS))
+    encoded = encoded.union(_scan(rows.where(is_giant), vocabulary, chunk_chars))
     return encoded.select(*(F.col("others")[name].alias(name) for name in docs.drop(TEXT, IDS).columns), IDS)
 
 
@@ -72,9 +80,14 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         return pa.concat_arrays([_decode(vocabulary, ids[part]) for part in slices(offsets, SLICE_BYTES)])
 
+    _limit_batches(encoded)
     return encoded.withColumn(TEXT, F.arrow_udf(on_batch, "string").asNondeterministic()(IDS))
 
 
+def _limit_batches(df: DataFrame) -> None:
+    set_unless_chosen(df.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def _scan(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
     """Only a document's matrices, a few numbers per chunk, and at the end its ids, ever meet in one task."""
     cut = map_texts(partial(_cut, vocabulary, chunk_chars), "array<struct<text string, start int, end int>>")
@@ -94,16 +107,16 @@ def _scan(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFr
     overhangs = F.arrow_udf(_overhangs, "array<struct<at_start int, at_end int>>").asNondeterministic()("matrix")
     boundaries = matrices.select(ROW_ID, overhangs.alias("all")).selectExpr(ROW_ID, "posexplode(all) AS (chunk_no, overhang)")
 
-    spread = chunks.repartition(shuffle_width(giants.sparkSession), ROW_ID, "chunk_no")
+    spread = chunks.repartition(ROW_ID, "chunk_no")
     first, last = F.col("start") + F.col("overhang.at_start"), F.col("end") + F.col("overhang.at_end")
     own_text = F.substr(F.col(TEXT), first + 1, last - first)
-    ids = map_texts(partial(_encode, vocabulary), "array<int>", own_text, _ENCODING_SLICE_BYTES)
+    ids = map_texts(_Encoder(vocabulary), "array<int>", own_text)
     traced = spread.join(boundaries, [ROW_ID, "chunk_no"]).select(ROW_ID, "chunk_no", "others", ids.alias(IDS))
     gathered = traced.groupBy(ROW_ID).agg(F.first("others", ignorenulls=True).alias("others"), _in_chunk_order(IDS))
     return gathered.select("others", F.flatten(IDS).alias(IDS))
 
 
-def _in_chunk_order(name: str):
+def _in_chunk_order(name: str) -> Column:
     return F.sort_array(F.collect_list(F.struct("chunk_no", name)))[name].alias(name)
 
 
@@ -134,16 +147,39 @@ def _overhangs(documents: pa.Array) -> pa.Array:
     return pa.array([of_document(document.as_py()) for document in documents], _OVERHANGS)
 
 
-def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.Array:
-    content, offsets = utf8_of(texts)
-    is_bound = np.zeros(len(content) + 1, bool)
-    if vocabulary.splits_at_words:
-        is_bound[1:-1] = (content[1:] == ord(" ")) & (content[:-1] != ord(" "))
-    is_bound[offsets] = True
-    bounds = np.flatnonzero(is_bound)
-    words = cut_at(content, bounds).dictionary_encode()
-    ids = best_paths(vocabulary, words.dictionary.to_pylist()).take(words.indices)
-    return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
+class _Encoder:
+    """The best paths of normalised texts.
+
+    No piece spans two bytes that cannot join, so the path is that of the *words* between such places, end to end. A task
+    remembers the words that it has met, and builds a lattice only of the new ones.
+    """
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._vocabulary = vocabulary
+        self._words, self._ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def __call__(self, texts: pa.Array) -> pa.Array:
+        content, offsets = utf8_of(texts)
+        is_bound = np.ones(len(content) + 1, bool)
+        is_bound[1:-1] = ~self._vocabulary.can_join.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+        is_bound[offsets] = True
+        bounds = np.flatnonzero(is_bound)
+        words = cut_at(content, bounds).dictionary_encode()
+        ids = self._paths_of(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(ids.offsets.take(np.searchsorted(bounds, offsets)), ids.values)
+
+    def _paths_of(self, distinct: pa.Array) -> pa.Array:
+        """Frequent words come early, so when the memory is full it is the latest that are forgotten."""
+        found = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        places = np.full(len(distinct), -1)
+        places[found[found >= 0]] = np.flatnonzero(found >= 0)
+        new = distinct.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        ids = pa.concat_arrays([self._ids, best_paths(self._vocabulary, new.to_pylist())])
+        words = pa.concat_arrays([self._words, new])
+        n_kept = np.searchsorted(utf8_of(words)[1][1:], REMEMBERED_BYTES)
+        self._words, self._ids = words[:n_kept], ids[:n_kept]
+        return ids.take(places)
 
 
 def _decode(vocabulary: Vocabulary, ids: pa.Array) -> pa.Array:
