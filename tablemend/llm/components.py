@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.plans.lookup import Size, lookup_join, measure
-from tablemend.sources.storage import checkpoint
+from tablemend.sources.storage import checkpoint, stage
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -36,8 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def _stored_both_ways(links: DataFrame) -> DataFrame:
+    """A checkpoint would keep the optimizer's size estimate, whose digits multiply with every round's joins."""
     both_ways = links.where("a != b").selectExpr("inline(array(struct(a, b), struct(b AS a, a AS b)))")
-    return checkpoint(both_ways.distinct())
+    return stage(both_ways.distinct(), "links")
 
 
 def _lowest_within_two_links(links: DataFrame, seed: int, size: Size) -> DataFrame:
