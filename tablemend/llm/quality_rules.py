@@ -141,8 +141,11 @@ def _features(counts: np.ndarray) -> np.ndarray:
     of = dict(zip(STATISTICS, counts.T))
     words = of["n_words"] + _ORDINARY_WORDS
     chars = of["word_chars"] + _ORDINARY_WORDS * _ORDINARY_WORD_CHARS
-    per_word = ("n_symbols", "n_marked_words", "n_letterless_words", "n_capital_words", "n_echo_words")
-    return np.column_stack([*(of[name] / words for name in per_word), of["n_marks"] / chars])
+    kinds = ("n_symbols", "n_letterless_words", "n_capital_words", "n_echo_words")
+    oddities = [of[name] / words for name in kinds]
+    any_oddity = np.minimum(oddities, 1).sum(axis=0)
+    repetition = np.maximum(of["n_repeat_words"], of["n_echo_words"]) / words
+    return np.column_stack([*oddities, any_oddity, repetition, of["n_marked_words"] / words, of["n_marks"] / chars])
 
 
 def _draw(statistics: DataFrame, n_rows: int, seed: int) -> np.ndarray:
