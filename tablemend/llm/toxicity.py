@@ -28,6 +28,8 @@ _MIN_SURPRISE = 8.0
 # So many of a term's toxic documents, and such a share of them, must not be explained by one stronger term.
 _MIN_OWN_DOCUMENTS = 3
 _MIN_OWN_SHARE = 0.15
+# A stem also matches words that were never seen, so it may have only this part of the exceptions that a word may.
+_STEM_TOLERANCE = 0.1
 
 _IS_WORD = byte_set((string.ascii_lowercase + string.digits).encode() + bytes(range(128, 256)))
 _IS_MARK = byte_set(b'",:().!?;\n')
@@ -48,13 +50,14 @@ class ToxicityScorer:
         labels: DataFrame,
         label: str = "toxic",
         max_rows: int = 20_000,
-        min_precision: float = 0.9,
+        min_precision: float = 0.8,
         max_insults: int = 20_000,
         seed: int = 42,
     ) -> ToxicityScorer:
         """Learn insults and a calibration from at most ``max_rows`` documents that ``labels`` marks as toxic (1) or not.
 
-        Null and contradictory labels are ignored. Without any label, the result is the unfitted scorer.
+        A word is learned only if at least ``min_precision`` of its documents are toxic. Null and contradictory labels
+        are ignored. Without any label, the result is the unfitted scorer.
         """
         sample = labelled_sample(docs, labels, label, max_rows, seed)
         scorer = cls(_learn_insults(sample, min_precision, max_insults))
@@ -166,10 +169,11 @@ def _telling_terms(occurrences: DataFrame, toxic_share: float | None, min_precis
 
     Of terms that occur in just the same documents, only the most specific is given.
     """
+    tolerated = (1 - min_precision) * F.when(F.col("term").endswith(STEM_MARK), _STEM_TOLERANCE).otherwise(1)
     counts = occurrences.groupBy("term").agg(
         F.count("*").alias("n_docs"),
         F.avg("label").alias("share"),
-        F.sum(F.col("weight") * (F.col("label") - min_precision)).alias("margin"),
+        F.expr("sum(weight * (1 - label)) / sum(weight) AS exceptions"),
         F.bit_xor(F.xxhash64(DOC_ID)).alias("documents"),
     )
     share, usual = F.col("share"), F.lit(toxic_share or 0.0)
@@ -178,6 +182,6 @@ def _telling_terms(occurrences: DataFrame, toxic_share: float | None, min_precis
         for seen, expected in ((share, usual), (1 - share, 1 - usual))
     )
     rated = counts.withColumn("surprise", F.col("n_docs") * divergence)
-    telling = rated.where((F.col("margin") > -1e-6) & (share > usual) & (F.col("surprise") >= _MIN_SURPRISE))
+    telling = rated.where((F.col("exceptions") <= tolerated) & (share > usual) & (F.col("surprise") >= _MIN_SURPRISE))
     specificity = F.struct(~F.col("term").endswith(STEM_MARK), F.length("term"), "term")
     return telling.groupBy("documents", "surprise").agg(F.max(specificity)["term"].alias("term")).drop("documents")
