@@ -18,7 +18,7 @@ from tablemend.functions.columns import column, require_columns, small_table
 from tablemend.llm.learning import uniform
 from tablemend.llm.texts import DOC_ID, unused_name, whole_text
 from tablemend.plans.lookup import Size, join_null_safe, lookup_join, measure
-from tablemend.sources.storage import checkpoint
+from tablemend.sources.storage import checkpoint, stage
 
 CELLS_PER_TASK = 500_000
 
@@ -76,7 +76,8 @@ class Mixture:
             cells = cells.withColumn("error", F.lit(0.0))
             for key in keys:
                 cells = _fit_margin(cells, key, rate, size)
-            cells = checkpoint(cells.coalesce(n_tasks))
+            # A checkpoint would keep the optimizer's size estimate, whose digits multiply with every sweep's joins.
+            cells = stage(cells, "cells").coalesce(n_tasks)
             previous = error
             error = cells.agg(F.try_divide(F.max("error"), F.sum("tokens") * fraction)).first()[0] or 0.0
             if error <= tolerance or error > _STALLED * previous:
