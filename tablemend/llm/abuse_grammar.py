@@ -19,8 +19,8 @@ Role = IntEnum(
 
 # Common words of each role, in English, German, French and Spanish. A slight also has an innocent meaning.
 VOCABULARY = {
-    Role.INSULT: """asshole bastard bitch cretin dimwit dumbass halfwit idiot idiotic idiots imbecile jackass loser losers
-        moron moronic morons nitwit scum scumbag stupid arschloch dummkopf trottel abruti connard crétin imbécile
+    Role.INSULT: """asshole bastard bitch cretin dimwit dumbass halfwit idiot idiotic idiots imbecile jackass loser
+        losers moron moronic morons nitwit scum scumbag stupid arschloch dummkopf trottel abruti connard crétin imbécile
         estúpido gilipollas idiota imbécil""",
     Role.SLIGHT: """brainless clown creep disgusting dumb filth fool freak garbage jerk parasite pathetic pig rat trash
         ugly useless vermin vile worthless dumm schwein ordure basura cerdo""",
@@ -89,7 +89,7 @@ def _negation(reach: int, role: Role) -> Arc:
 
 
 def _reported_speech(state: tuple[bool, bool, bool], role: Role) -> Arc:
-    """What stands in quotation marks, or follows a verb of saying in its sentence unless the writer is the one who says."""
+    """What stands in quotation marks, or follows a verb of saying in its sentence, unless the writer says it."""
     in_quotes, reported, after_speaker = state
     if (in_quotes or reported) and role in _ATTACKS:
         return (in_quotes, reported, False), Role.EXCUSED, -_REPORTED_SHARE * _ATTACKS[role]

@@ -54,7 +54,7 @@ class Design:
 
 @dataclass
 class ByteNetwork:
-    """``filters`` holds an array (width, symbol, filter) per width; ``layers`` the two dense layers and their biases."""
+    """``filters`` has an array (width, symbol, filter) per width, ``layers`` the two dense layers and their biases."""
 
     design: Design
     filters: list[np.ndarray]
@@ -143,10 +143,15 @@ def training_excerpt() -> Column:
         starts = np.linspace(0, len(content) - _STRETCH_BYTES, _STRETCHES).astype(int)
         return b"".join(content[start : start + _STRETCH_BYTES] for start in starts)
 
-    return map_texts(lambda texts: pa.array(map(excerpt, texts.cast("large_binary").to_pylist()), pa.binary()), "binary")
+    def excerpts(texts: pa.Array) -> pa.Array:
+        return pa.array(map(excerpt, texts.cast(pa.large_binary()).to_pylist()), pa.binary())
 
+    return map_texts(excerpts, "binary")
 
-def train_network(excerpts: Sequence[bytes], classes: np.ndarray, n_classes: int, design: Design, seed: int) -> ByteNetwork:
+
+def train_network(
+    excerpts: Sequence[bytes], classes: np.ndarray, n_classes: int, design: Design, seed: int
+) -> ByteNetwork:
     """Fit by Adam on random windows of the excerpts, drawing all classes equally often.
 
     Without excerpts the network scores every class the same.

@@ -31,9 +31,9 @@ def lower_ascii(text: Column) -> Column:
 def find_exact_copies(docs: DataFrame, normalise: Normaliser | None = None, keep: str = "smallest") -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are copies if their bytes are equal after ``normalise``; null and empty texts are copies of each other. Of each
-    group exactly one row is kept, even if rows repeat: that with the smallest or largest id, or with a null id if the
-    group has no other. Other columns are ignored, and an empty table gives no rows.
+    Texts are copies if their bytes are equal after ``normalise``; null and empty texts are copies of each other. Of
+    each group exactly one row is kept, even if rows repeat: that with the smallest or largest id, or with a null id if
+    the group has no other. Other columns are ignored, and an empty table gives no rows.
     """
     digest = F.lower(F.hex("sha256")).alias("text_sha256")
     return _elected(docs, normalise, keep).select(DOC_ID, "keep_id", "group_size", "kept", digest)
@@ -71,6 +71,6 @@ def _possible_copies(texts: DataFrame, roster: DataFrame) -> DataFrame:
 
 
 def _colliding_texts(texts: DataFrame) -> DataFrame:
-    """Every text but the first among those that share a hash and yet differ, numbered within the hash as ``variant``."""
+    """All but the first of the texts that share a hash and yet differ, numbered within the hash as ``variant``."""
     variant = F.row_number().over(Window.partitionBy("hash").orderBy("content"))
     return texts.select("hash", "content").distinct().withColumn("variant", variant).where("variant > 1")

@@ -56,4 +56,5 @@ class LanguageIdentifier:
         shares = softmax(self.network.mean_logits(pc.ascii_lower(texts)))
         likeliest = pa.array(self.languages).take(shares.argmax(axis=1))
         language = pc.if_else(pc.match_substring_regex(texts, r"\p{L}"), likeliest, UNDETERMINED)
-        return as_struct(lang_pred=language, score=pc.if_else(pc.equal(language, UNDETERMINED), 0.0, shares.max(axis=1)))
+        score = pc.if_else(pc.equal(language, UNDETERMINED), 0.0, shares.max(axis=1))
+        return as_struct(lang_pred=language, score=score)

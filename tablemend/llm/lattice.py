@@ -67,7 +67,8 @@ def transfer_matrices(vocabulary: Vocabulary, chunks: Sequence[Chunk]) -> list[M
 def boundary_states(matrices: Sequence[Matrix]) -> list[tuple[int, int]]:
     """The states in which the best path through all chunks enters and leaves each.
 
-    Neighbouring matrices are multiplied level by level, and the best entry of the total is resolved back down that tree.
+    Neighbouring matrices are multiplied level by level, and the best entry of the total is resolved back down that
+    tree.
     """
     levels = []
     while len(matrices) > 1:
@@ -192,7 +193,8 @@ class _Lattice:
         order = np.argsort(steps.astype(np.min_scalar_type(steps.max(initial=0))), kind="stable")
         for step, (first, last) in enumerate(pairwise(offsets_of(np.bincount(steps)))):
             edges = order[first:last]
-            starts, ends, pieces, scores = (values[edges] for values in (self._starts, self._ends, self._pieces, self._scores))
+            starts, ends = self._starts[edges], self._ends[edges]
+            pieces, scores = self._pieces[edges], self._scores[edges]
             if step:
                 scores += self._best[starts]
             if merges:

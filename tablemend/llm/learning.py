@@ -39,7 +39,8 @@ def binary_labels(labels: DataFrame, name: str) -> DataFrame:
 def thin_by_class(rows: DataFrame, key: Column, max_rows: int, seed: int) -> DataFrame:
     """Thin each ``label`` to about an equal part of ``max_rows``, by a hash of ``key``.
 
-    Adds ``weight``, the number of rows that a row stands for, and ``rank``, a random order in which to apply a hard limit.
+    Adds ``weight``, the number of rows that a row stands for, and ``rank``, a random order in which to apply a hard
+    limit.
     """
     label = F.col("label").cast("string")
     counts = dict(rows.groupBy(label).count().limit(MAX_CLASSES + 1).collect())

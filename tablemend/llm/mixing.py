@@ -31,7 +31,7 @@ Target = Mapping[str | None, float] | float
 
 @dataclass(frozen=True)
 class Mixture:
-    """A stored table of sampling rates by cell, and the largest ``error`` of a share, as a part of all wanted tokens."""
+    """A stored table of sampling rates by cell, and the largest ``error`` of a value's share in the wanted tokens."""
 
     dimensions: tuple[str, ...]
     cells: DataFrame
@@ -87,13 +87,14 @@ class Mixture:
     def sample(self, docs: DataFrame, key: Column | None = None, seed: int = 42) -> DataFrame:
         """Draw each document with its cell's ``rate``, which is added as a column along with ``copy``, from 0.
 
-        A rate above 1 gives that many copies on average. The draw is a hash of ``key``, by default ``document_key()``, so
-        it is the same on every run and for rows equal in it. Documents of a cell that was not raked are left out.
+        A rate above 1 gives that many copies on average. The draw is a hash of ``key``, by default ``document_key()``,
+        so it is the same on every run and for rows equal in it. Documents of a cell that was not raked are left out.
         """
         names = {name: unused_name(docs, name) for name in (*_keys(self.dimensions), "rate", "draw")}
         keys = [names[name] for name in _keys(self.dimensions)]
         values = {name: column(dimension).cast("string") for name, dimension in zip(keys, self.dimensions)}
-        keyed = docs.withColumns(values | {names["draw"]: uniform(f"{seed}:mixing", document_key() if key is None else key)})
+        draw = uniform(f"{seed}:mixing", document_key() if key is None else key)
+        keyed = docs.withColumns(values | {names["draw"]: draw})
         rates = self.cells.select(*_keys(self.dimensions), "rate").toDF(*keys, names["rate"])
         n_copies = F.ceil(F.col(names["rate"]) - F.col(names["draw"])).cast("int")
         drawn = lookup_join(keyed, rates, keys, "inner", self.size).where(n_copies > 0)

@@ -29,10 +29,11 @@ _MEMO_SLOTS = 2_097_143
 class Merges:
     """How byte-pair encoding builds each piece, which decides what pieces can stand side by side.
 
-    A sequence of pieces is the byte-pair encoding of its text exactly if every two neighbours are the encoding of theirs
-    (Berglund and van der Merwe 2023). So that encoding is the only path on which all neighbours are allowed.
+    A sequence of pieces is the byte-pair encoding of its text exactly if every two neighbours are the encoding of
+    theirs (Berglund and van der Merwe 2023). So that encoding is the only path on which all neighbours are allowed.
 
-    ``first``, ``last`` and ``next_score`` are arrays (piece, merges done): the outer parts and the score of the next merge.
+    ``first``, ``last`` and ``next_score`` are arrays (piece, merges done): the outer parts and the score of the next
+    merge.
     """
 
     pairs: pd.Index
@@ -47,7 +48,8 @@ class Merges:
         verdicts = self._memo[keys % _MEMO_SLOTS]
         if (missed := verdicts >> 1 != keys).any():
             which, new_keys = pd.factorize(keys[missed])
-            self._memo[new_keys % _MEMO_SLOTS] = new = new_keys << 1 | self._stay_apart(*np.divmod(new_keys, len(self.first)))
+            new = new_keys << 1 | self._stay_apart(*np.divmod(new_keys, len(self.first)))
+            self._memo[new_keys % _MEMO_SLOTS] = new
             verdicts[missed] = new[which]
         return verdicts & 1 == 1
 
@@ -75,8 +77,8 @@ class Merges:
 class Vocabulary:
     """The pieces of a model by id, spelled with plain spaces.
 
-    Node 0 is the root of the trie, and the edge at position ``n`` of ``trie`` leads to node ``n + 1``. The best encoding
-    is the path with the largest sum of ``weights`` among those that ``merges``, if there are any, allow.
+    Node 0 is the root of the trie, and the edge at position ``n`` of ``trie`` leads to node ``n + 1``. The best
+    encoding is the path with the largest sum of ``weights`` among those that ``merges``, if there are any, allow.
     ``can_join[256 * a + b]`` tells whether byte ``b`` can follow byte ``a`` within a piece or a character.
     """
 

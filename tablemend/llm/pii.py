@@ -29,8 +29,8 @@ Span = tuple[str, int, int]
 class Kind(NamedTuple):
     """A kind of personal data.
 
-    ``expand`` gets the text, the bounds of an anchor, and the end of the kind's previous candidate, before which it must
-    not reach. It returns the bounds of a candidate, or nothing.
+    ``expand`` gets the text, the bounds of an anchor, and the end of the kind's previous candidate, before which it
+    must not reach. It returns the bounds of a candidate, or nothing.
     """
 
     anchors: Iterable[str]

@@ -32,7 +32,7 @@ class QualityClassifier:
         design: Design = DESIGN,
         seed: int = 42,
     ) -> QualityClassifier:
-        """Learn from at most ``max_rows`` of the documents that ``labels`` marks, by ``doc_id``, as good (1) or bad (0).
+        """Learn from at most ``max_rows`` documents that ``labels`` marks, by ``doc_id``, as good (1) or bad (0).
 
         Null and contradictory labels are ignored. Without any label, every text scores 0.5.
         """

@@ -95,12 +95,14 @@ class QualityRules:
     ) -> QualityRules:
         """Fit to the ``stored_statistics`` of the documents that pass the fixed rules.
 
-        As the method has it, each tree grows on ``rows_per_tree`` rows drawn from the whole corpus. The threshold is the
-        one that misjudges the fewest of all documents that ``labels`` marks as good (1) or bad (0), and the middle one
-        of several such. Null and contradictory labels are ignored; without a bad document, the forest rejects nothing.
+        As the method has it, each tree grows on ``rows_per_tree`` rows drawn from the whole corpus. The threshold is
+        the one that misjudges the fewest of all documents that ``labels`` marks as good (1) or bad (0), and the middle
+        one of several such. Null and contradictory labels are ignored; without a bad document, the forest rejects
+        nothing.
         """
         passing = statistics.where(~_fails_base()).select(DOC_ID, *STATISTICS)
-        forest = IsolationForest.grow(_features(_draw(passing, trees * rows_per_tree, seed)), trees, rows_per_tree, seed)
+        pool = _features(_draw(passing, trees * rows_per_tree, seed))
+        forest = IsolationForest.grow(pool, trees, rows_per_tree, seed)
         labelled = passing.join(stage(binary_labels(labels, label), "labels"), DOC_ID)
         steps = labelled.select("label", F.ceil(_anomaly(forest) * _THRESHOLD_STEPS).alias("step"))
         counts = np.zeros((2, _THRESHOLD_STEPS + 1), np.int64)

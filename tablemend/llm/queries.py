@@ -93,17 +93,19 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is toxic, by a grammar that has not seen the labels of a held-out fifth."""
     docs, held_out = _texts(spark, data_dir), _in_fold(0, of=5)
     scored = ToxicityScorer.fit(docs, labels(spark, data_dir).where(~held_out)).score(docs)
-    return scored.select(DOC_ID, held_out.alias("held_out"), "score", _predicted(TOXIC_FROM), "n_clauses", "abuse_weight")
+    evidence = ("n_clauses", "abuse_weight")
+    return scored.select(DOC_ID, held_out.alias("held_out"), "score", _predicted(TOXIC_FROM), *evidence)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's spans of personal data, with counts and a digest of its mail and IP addresses, cards and phones."""
+    """Each document's spans of personal data, with counts and a digest of mail and IP addresses, cards and phones."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
-        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+        spelled = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+        return F.array_join(spelled, ",")
 
     return find_personal_data(_texts(spark, data_dir)).select(
         DOC_ID,

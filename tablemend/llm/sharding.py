@@ -69,7 +69,10 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, from_fil
     order = F.xxhash64(F.lit(f"{seed}:sender"), F.monotonically_increasing_id())
     permuted = docs.select(F.struct("*").alias("document"), order.alias("order")).sortWithinPartitions("order")
     sent = lookup_join(
-        addressed(permuted.drop("order")), storage.checkpoint(received), ["receiver"], size=Size(n_receivers, 16 * n_receivers)
+        addressed(permuted.drop("order")),
+        storage.checkpoint(received),
+        ["receiver"],
+        size=Size(n_receivers, 16 * n_receivers),
     )
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("receiver").orderBy("draw")) - 1
     position = unused_name(docs, "position")
@@ -85,7 +88,7 @@ def write_shards(sharded: DataFrame, path: str) -> None:
 
 
 def draw_matrix(sizes: Mapping[int, int], n_shards: int, seed: int) -> Iterator[tuple[int, np.ndarray]]:
-    """For each partition, the rows that it sends to each shard: a draw without replacement from the slots still free."""
+    """The rows that each partition sends to each shard: a draw without replacement from the slots still free."""
     random = np.random.default_rng(seed)
     each, n_larger = divmod(sum(sizes.values()), n_shards)
     free = each + (np.arange(n_shards) < n_larger)

@@ -41,8 +41,8 @@ _WHITE_SPACE = re.compile(rb"\s|\Z")
 def fingerprint(shingle_words: int = 4) -> Column:
     """The SimHash of each text as a signed 64-bit number.
 
-    Words are separated by ASCII white space, with A to Z lower-cased. A bit is set if it is set in the XXH64 of over half
-    of the shingles. A text of too few words is one shingle, and a text without a word has fingerprint zero.
+    Words are separated by ASCII white space, with A to Z lower-cased. A bit is set if it is set in the XXH64 of over
+    half of the shingles. A text of too few words is one shingle, and a text without a word has fingerprint zero.
     """
     if shingle_words < 1:
         raise ValueError("A shingle needs at least one word")

@@ -1,6 +1,7 @@
 """Choosing the one document that stays of each group of copies, and removing the others from a corpus.
 
-The choice is made on a *roster*: a stored table with a few bytes per document. Texts are only read again to be filtered.
+The choice is made on a *roster*: a stored table with a few bytes per document. Texts are only read again to be
+filtered.
 """
 
 from __future__ import annotations

@@ -72,8 +72,9 @@ def encode_pieces(
 def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Add the ``text`` that ``ids`` spell, without a shuffle.
 
-    It is the text that was encoded, except that SentencePiece reads its own space mark, U+2581, as a space. A null array
-    gives an empty text. Control ids spell nothing, null and foreign ids the unknown piece, and stray bytes U+FFFD.
+    It is the text that was encoded, except that SentencePiece reads its own space mark, U+2581, as a space. A null
+    array gives an empty text. Control ids spell nothing, null and foreign ids the unknown piece, and stray bytes
+    U+FFFD.
     """
 
     def on_batch(ids: pa.Array) -> pa.Array:
@@ -105,7 +106,8 @@ def _scan(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFr
     matrix = F.arrow_udf(to_matrices, "array<struct<entering long, leaving long, score double>>")(TEXT, "start", "end")
     matrices = chunks.select(ROW_ID, "chunk_no", matrix.alias("matrix")).groupBy(ROW_ID).agg(_in_chunk_order("matrix"))
     overhangs = F.arrow_udf(_overhangs, "array<struct<at_start int, at_end int>>").asNondeterministic()("matrix")
-    boundaries = matrices.select(ROW_ID, overhangs.alias("all")).selectExpr(ROW_ID, "posexplode(all) AS (chunk_no, overhang)")
+    resolved = matrices.select(ROW_ID, overhangs.alias("overhangs"))
+    boundaries = resolved.selectExpr(ROW_ID, "posexplode(overhangs) AS (chunk_no, overhang)")
 
     spread = chunks.repartition(ROW_ID, "chunk_no")
     first, last = F.col("start") + F.col("overhang.at_start"), F.col("end") + F.col("overhang.at_end")
@@ -150,8 +152,8 @@ def _overhangs(documents: pa.Array) -> pa.Array:
 class _Encoder:
     """The best paths of normalised texts.
 
-    No piece spans two bytes that cannot join, so the path is that of the *words* between such places, end to end. A task
-    remembers the words that it has met, and builds a lattice only of the new ones.
+    No piece spans two bytes that cannot join, so the path is that of the *words* between such places, end to end. A
+    task remembers the words that it has met, and builds a lattice only of the new ones.
     """
 
     def __init__(self, vocabulary: Vocabulary) -> None:

@@ -33,6 +33,7 @@ def with_tokens_and_topic(docs: DataFrame, keywords: Mapping[str, str] = KEYWORD
     tokens, found = unused_name(docs, "tokens"), unused_name(docs, "found")
     tokenized = docs.withColumn(tokens, F.regexp_extract_all(F.lower(whole_text()), F.lit(r"[\p{L}\p{N}]+"), 0))
     matched = tokenized.withColumn(found, F.array_intersect(tokens, constant(sum(lists, []), "array<string>")))
-    counts = F.transform(constant([[], *lists], "array<array<string>>"), lambda own: F.size(F.array_intersect(own, found)))
+    by_topic = constant([[], *lists], "array<array<string>>")
+    counts = F.transform(by_topic, lambda words: F.size(F.array_intersect(words, found)))
     topic = F.get(constant([GENERAL, *keywords], "array<string>"), first_largest(counts))
     return matched.withColumns({"n_tokens": F.size(tokens).cast("long"), "topic": topic}).drop(tokens, found)

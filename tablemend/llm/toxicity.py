@@ -54,14 +54,15 @@ class ToxicityScorer:
         max_insults: int = 20_000,
         seed: int = 42,
     ) -> ToxicityScorer:
-        """Learn insults and a calibration from at most ``max_rows`` documents that ``labels`` marks as toxic (1) or not.
+        """Learn insults and a calibration from at most ``max_rows`` documents that ``labels`` marks toxic (1) or not.
 
         A word is learned only if at least ``min_precision`` of its documents are toxic. Null and contradictory labels
         are ignored. Without any label, the result is the unfitted scorer.
         """
         sample = labelled_sample(docs, labels, label, max_rows, seed)
         scorer = cls(_learn_insults(sample, min_precision, max_insults))
-        return replace(scorer, calibration=scorer.calibration.refitted(sample, F.log1p(scorer._result()["abuse_weight"])))
+        evidence = F.log1p(scorer._result()["abuse_weight"])
+        return replace(scorer, calibration=scorer.calibration.refitted(sample, evidence))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_clauses`` that the grammar matches, their total ``abuse_weight``, and the probability ``score``.
