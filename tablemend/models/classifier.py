@@ -82,6 +82,17 @@ class Classifier:
             .drop("_top", "_odds", "_total")
         )
 
+    def probabilities(self, x: np.ndarray) -> np.ndarray:
+        """What ``transform`` gives as ``probabilities``, for a matrix of encoded rows."""
+        scores = np.ascontiguousarray(self.scorer.scores(x).T)
+        if self.family == "random_forest":
+            odds = scores
+        elif self.params.get("form") == "ovr":
+            odds = 1 / (1 + np.exp(np.minimum(-scores, 700)))
+        else:
+            odds = np.exp(scores - scores.max(axis=0))
+        return (odds / odds.sum(axis=0)).T
+
     def score_classes(self, df: DataFrame, keep: Sequence[str]) -> DataFrame:
         """One row per row and class, with its ``score``, its ``probability`` and whether it ``is_predicted``."""
         classes = self.transform(df).select("*", F.posexplode("scores").alias("_number", "score"))

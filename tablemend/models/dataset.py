@@ -5,16 +5,21 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 from functools import cached_property
+from threading import RLock
 from typing import Any, NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablemend.functions.batches import to_binary_rows, to_matrix
 from tablemend.functions.columns import ROW_ID, column, constant, melt_numbers, resolve
 from tablemend.models.encoder import FeatureEncoder, count_labels, rounded
 from tablemend.operators.rows import split_by_null
+from tablemend.operators.scaling import Scaler
+from tablemend.plans.concurrency import run_concurrently
 from tablemend.plans.quantiles import column_quantiles
 from tablemend.session import core_count
 from tablemend.sources.storage import checkpoint
@@ -22,8 +27,10 @@ from tablemend.sources.storage import checkpoint
 Params = Mapping[str, Any]
 
 # Training takes hundreds of passes, so a task must have enough rows to outweigh the cost of starting it.
-MIN_TASK_ROWS = 25_000
+MIN_TASK_ROWS = 12_000
 MAX_TASK_ROWS = 1_000_000
+# Trees split each feature at the edges of up to this many bins.
+BINS = 32
 
 
 class Fit(NamedTuple):
@@ -36,9 +43,8 @@ class Fit(NamedTuple):
 class TrainingSet:
     """``rows`` has ``key``, a hash of ``row_id``, the class number ``label``, ``fold`` and the encoder's outputs.
 
-    They are checkpointed, so a lost executor costs a re-read and not a re-run, and cached until ``release``. Their
-    layout follows from ``row_id`` alone, so seeded fits repeat however the input was stored. In ``kept``, fits leave
-    what later ones can reuse.
+    They are checkpointed, so a lost executor costs a re-read and not a re-run, and cached until ``release``. No fit
+    depends on their layout, as all random choices are hashes of ``key``; they are shuffled only to occupy idle cores.
     """
 
     def __init__(
@@ -49,14 +55,19 @@ class TrainingSet:
         self.spark, self.seed = df.sparkSession, seed
         _, labelled = split_by_null(df.withColumn("_fold", (column(fold) if fold else F.lit(None)).cast("int")), target)
         numeric = resolve(df, features, "numeric")
-        counts = count_labels(labelled, [target, "_fold", *(name for name in features if name not in numeric)])
+        # The two aggregations read different columns, so together they pass over the table once.
+        counts, numbers = run_concurrently(
+            self.spark,
+            lambda: count_labels(labelled, [target, "_fold", *(name for name in features if name not in numeric)]),
+            lambda: Scaler.fit(labelled, dict.fromkeys(numeric, "standard")),
+        )
         self.class_sizes = counts.pop(target)
         self.fold_sizes = {int(number): size for number, size in counts.pop("_fold").items()}
         self.classes, self.label_type = list(self.class_sizes), dict(df.dtypes)[target]
         self.n_rows = sum(self.class_sizes.values())
         if not self.n_rows:
             raise ValueError(f"No training row has a value in {target!r}")
-        self.encoder = FeatureEncoder.fit(labelled, features, {name: list(values) for name, values in counts.items()})
+        self.encoder = FeatureEncoder.standardising(features, numbers, counts)
 
         label = F.array_position(constant(self.classes, "array<string>"), column(target).cast("string")) - 1
         rows = self.encoder.transform(labelled).select(
@@ -64,8 +75,12 @@ class TrainingSet:
         )
         busy_cores = min(core_count(self.spark), self.n_rows // MIN_TASK_ROWS)
         self.n_partitions = max(2, busy_cores, math.ceil(self.n_rows / MAX_TASK_ROWS))
-        self.rows = checkpoint(_laid_out(rows, self.n_partitions)).persist()
-        self.kept: dict[tuple, Any] = {}
+        is_spread = rows.rdd.getNumPartitions() >= self.n_partitions
+        rows = rows.coalesce(self.n_partitions) if is_spread else rows.repartition(self.n_partitions, "key")
+        self.rows = checkpoint(rows).persist()
+        self._edges: list[np.ndarray] | None = None
+        self._binned: DataFrame | None = None
+        self._lock = RLock()
 
     def __enter__(self) -> TrainingSet:
         return self
@@ -74,9 +89,10 @@ class TrainingSet:
         self.release()
 
     def release(self) -> None:
-        """Free the cached rows and what fits have kept."""
+        """Free the cached rows."""
+        if self._binned is not None:
+            self._binned.unpersist()
         self.rows.unpersist()
-        self.kept.clear()
 
     @property
     def inputs(self) -> list[str]:
@@ -95,23 +111,34 @@ class TrainingSet:
         """The variance of all encoded values taken together."""
         return rounded(melt_numbers(self.rows, self.inputs).agg(F.var_pop("value")).first()[0])
 
-    def bin_edges(self, n_bins: int) -> list[np.ndarray]:
-        """For each input, the upper edges of all but the last of up to ``n_bins`` bins with about equally many rows.
+    def bin_edges(self) -> list[np.ndarray]:
+        """For each input, the upper edges of all but the last of up to ``BINS`` bins with about equally many rows.
 
         The minimum is an edge too, so that a rare lowest value is not lumped together with a frequent neighbour.
         """
-        if ("edges", n_bins) not in self.kept:
-            quantiles = column_quantiles(self.rows, self.inputs, [step / (n_bins - 1) for step in range(n_bins - 1)])
-            self.kept["edges", n_bins] = [np.unique(edges) for edges in quantiles.values()]
-        return self.kept["edges", n_bins]
-
-    def labelled_vectors(
-        self, held_out: int | None, against_rest: int | None = None, n_tasks: int | None = None
-    ) -> DataFrame:
+        with self._lock:
+            if self._edges is None:
+                quantiles = column_quantiles(self.rows, self.inputs, [step / (BINS - 1) for step in range(BINS - 1)])
+                self._edges = [np.unique(edges) for edges in quantiles.values()]
+            return self._edges
+
+    def binned_rows(self) -> DataFrame:
+        """``key``, ``label``, ``fold`` and ``bins``, a byte per input. All tree models share this cached table."""
+        edges = self.bin_edges()
+
+        def to_bins(*columns: pa.Array) -> pa.Array:
+            bins = [np.searchsorted(own, values) for own, values in zip(edges, to_matrix(columns).T)]
+            return to_binary_rows(np.column_stack(bins).astype(np.uint8))
+
+        with self._lock:
+            if self._binned is None:
+                bins = F.arrow_udf(to_bins, "binary")(*self.inputs)
+                self._binned = self.rows.select("key", "label", "fold", bins.alias("bins")).persist()
+            return self._binned
+
+    def labelled_vectors(self, held_out: int | None, against_rest: int | None = None) -> DataFrame:
         """``features`` and ``label`` of the rows that a fit sees, for MLlib; optionally one class against the rest."""
         rows = self.rows if held_out is None else self.rows.where(f"fold != {held_out}")
-        if n_tasks not in (None, self.n_partitions):
-            rows = _laid_out(rows, n_tasks)
         label, n_labels = ("label", len(self.classes)) if against_rest is None else (f"label = {against_rest}", 2)
         # MLlib is told how many labels there are, as some may have no rows here.
         metadata = {"ml_attr": {"type": "nominal", "num_vals": max(n_labels, 2)}}
@@ -120,7 +147,3 @@ class TrainingSet:
             features.alias("features", metadata={"ml_attr": {"num_attrs": len(self.inputs)}}),
             F.expr(f"double({label})").alias("label", metadata=metadata),
         )
-
-
-def _laid_out(rows: DataFrame, n_partitions: int) -> DataFrame:
-    return rows.repartition(n_partitions, "key").sortWithinPartitions("key")

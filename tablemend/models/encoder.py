@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from tablemend.functions.columns import column, constant, doubles, melt_text, quoted, require_columns, rewrite
@@ -45,12 +46,14 @@ class FeatureEncoder:
     scaling: Mapping[str, Sequence[float | None]] | None = None
 
     @classmethod
-    def fit(cls, df: DataFrame, features: Sequence[str], categories: Mapping[str, Sequence[str]]) -> FeatureEncoder:
-        """Standardise every feature over the rows of ``df``."""
-        unscaled = cls(list(features), dict(categories))
-        fitted = Scaler.fit(unscaled.transform(df), dict.fromkeys(unscaled.outputs, "standard"))
-        terms = {name: [rounded(term) for term in pair] for name, pair in fitted.terms.items()}
-        return cls(unscaled.features, unscaled.categories, terms)
+    def standardising(
+        cls, features: Sequence[str], numbers: Scaler, categories: Mapping[str, Mapping[str, int]]
+    ) -> FeatureEncoder:
+        """Standardise numeric features as ``numbers`` does, and the codes of the others by their rows per category."""
+        terms = {**numbers.terms, **{name: _code_terms(list(counts.values())) for name, counts in categories.items()}}
+        unscaled = cls(list(features), {name: list(counts) for name, counts in categories.items()})
+        scaling = {output: list(map(rounded, terms[name])) for output, name in zip(unscaled.outputs, features)}
+        return replace(unscaled, scaling=scaling)
 
     @property
     def outputs(self) -> list[str]:
@@ -70,3 +73,11 @@ class FeatureEncoder:
             return doubles(encoded, self.outputs)
         scaled = Scaler(self.scaling).transform(encoded)
         return rewrite(scaled, {output: f"coalesce({output}, 0D)" for output in self.outputs})
+
+
+def _code_terms(counts: Sequence[int]) -> tuple[float | None, float]:
+    if not counts:
+        return None, 1.0
+    codes = np.arange(len(counts))
+    mean = np.average(codes, weights=counts)
+    return float(mean), float(np.sqrt(np.average((codes - mean) ** 2, weights=counts))) or 1.0

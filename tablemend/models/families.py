@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Mapping, Sequence
 from dataclasses import dataclass
 
 from tablemend.functions.columns import require_choice
 from tablemend.models.boosting import fit_boosted_trees
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Fit, Params, TrainingSet
-from tablemend.models.forest import fit_forest
+from tablemend.models.forest import fit_forest, shared_forest
 from tablemend.models.logistic import FORMS, fit_logistic
-from tablemend.models.scorers import Scorer, TreeEnsemble
+from tablemend.models.scorers import PrunedForest, Scorer, TreeEnsemble
 from tablemend.models.svm import GAMMAS, KERNELS, fit_svm
 
 
@@ -44,17 +44,14 @@ class Options:
 
 @dataclass(frozen=True)
 class Family:
-    """``fit_many`` takes all fits of a search at once, so that it can share work among them.
-
-    The cost of a fit grows in proportion to the parameter named by ``size``, if there is one.
-    """
+    """``fit_many`` takes at once all fits of a search that agree in ``shared_work``, by default all of them."""
 
     name: str
     fit_many: Callable[[TrainingSet, Sequence[Fit]], list[Scorer]]
     defaults: Params
     grid: Mapping[str, Sequence]
     ranges: Mapping[str, Interval | Options]
-    size: str | None = None
+    shared_work: Callable[[Fit], Hashable] = lambda fit: None
 
     def with_defaults(self, params: Params) -> Params:
         """All parameters, with those not given at their defaults."""
@@ -66,14 +63,15 @@ class Family:
         """Train one model on all the training rows."""
         params = self.with_defaults(params or {})
         [scorer] = self.fit_many(data, [Fit(params)])
-        scorer = scorer.compacted() if isinstance(scorer, TreeEnsemble) else scorer
+        scorer = scorer.compacted() if isinstance(scorer, TreeEnsemble | PrunedForest) else scorer
         return Classifier(self.name, data.classes, data.encoder, scorer, params, data.label_type)
 
 
 RANDOM_FOREST = Family(
     "random_forest",
     fit_forest,
-    defaults={"trees": 100, "max_depth": None, "min_split": 2, "min_leaf": 1, "min_leaf_share": 0.0001},
+    # At this depth, 100 trees of up to 15 classes can be sent to every executor, whatever the table's size.
+    defaults={"trees": 100, "max_depth": 15, "min_split": 2, "min_leaf": 1},
     grid={"trees": (50, 100, 200), "max_depth": (None, 10, 20), "min_split": (2, 5)},
     ranges={
         "trees": Options(range(50, 301)),
@@ -81,7 +79,7 @@ RANDOM_FOREST = Family(
         "min_split": Options(range(2, 16)),
         "min_leaf": Options(range(1, 11)),
     },
-    size="trees",
+    shared_work=shared_forest,
 )
 LOGISTIC_REGRESSION = Family(
     "logistic_regression",
@@ -109,7 +107,6 @@ BOOSTED_TREES = Family(
         "row_share": Interval(0.5, 1),
         "feature_share": Interval(0.5, 1),
     },
-    size="rounds",
 )
 
 # Equally accurate models are ranked in this order.

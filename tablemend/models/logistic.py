@@ -1,6 +1,7 @@
 """Logistic regression: ``c`` times the summed loss plus half the squared coefficients, the intercepts excepted.
 
-MLlib trains a single model. The many fits of a search reach the same optimum in passes that they share.
+Narrow models take about ten passes of Newton's method, which all fits of a search share. Wide ones are left to MLlib,
+which reaches the same optimum in many more, but cheaper, passes.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from tablemend.plans.concurrency import jobs_to_fill_cores, map_concurrently
 
 FORMS = ("ovr", "multinomial")
 
-# A shared pass costs the square of a model's weights per row, so wider models are all left to MLlib.
+# A shared pass costs the square of a model's weights per row.
 MAX_SHARED_WEIGHTS = 500
 # MLlib gives a class without rows an intercept of minus infinity; this is as decisive and stays a number.
 _CERTAIN = 500.0
@@ -30,7 +31,7 @@ def fit_logistic(data: TrainingSet, fits: Sequence[Fit]) -> list[Scorer]:
     for fit in fits:
         require_choice("form", fit.params["form"], FORMS)
     start = np.zeros((len(data.classes), len(data.inputs) + 1))
-    if len(fits) > 1 and start.size <= MAX_SHARED_WEIGHTS:
+    if start.size <= MAX_SHARED_WEIGHTS:
         found = solve_together(data, [_problems(fit, start) for fit in fits])
     else:
         found = [_fit_with_mllib(data, fit) for fit in fits]

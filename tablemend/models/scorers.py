@@ -13,7 +13,9 @@ from tablemend.functions.batches import map_matrix
 
 LEAF = -1
 # Ensembles are sent to every executor, so larger ones are refused.
-MAX_NODES = 10_000_000
+MAX_MODEL_BYTES = 1 << 30
+
+_NODE_BYTES = 40
 
 
 @dataclass(frozen=True)
@@ -126,17 +128,12 @@ class TreeEnsemble:
         """The ensemble of the first trees. It shares this one's arrays."""
         return replace(self, roots=self.roots[:count], first_class=self.first_class[:count])
 
-    def pruned(self, max_depth: int, min_split: float, min_leaf: float) -> TreeEnsemble:
-        """The trees cut at ``max_depth`` and at nodes with less cover than ``min_split``.
-
-        A split that leaves less than ``min_leaf`` on one side sends every row to the other.
-        """
-        feature = np.where(self.cover < max(min_split, 2 * min_leaf), LEAF, self.feature).astype(self.feature.dtype)
-        for level in self.levels()[max_depth:]:
+    def pruned(self, max_depth: int | None, min_split: float) -> TreeEnsemble:
+        """The trees cut at ``max_depth``, if there is one, and at nodes with less cover than ``min_split``."""
+        feature = np.where(self.cover < min_split, LEAF, self.feature).astype(self.feature.dtype)
+        for level in () if max_depth is None else self.levels()[max_depth:]:
             feature[level] = LEAF
-        too_few_below, too_few_above = (self.cover[self.children] < min_leaf).T
-        threshold = np.select([too_few_below, too_few_above], [-np.inf, np.inf], self.threshold)
-        return replace(self, feature=feature, threshold=threshold)
+        return replace(self, feature=feature)
 
     def compacted(self) -> TreeEnsemble:
         """The same trees without the nodes that no row can reach."""
@@ -148,21 +145,54 @@ class TreeEnsemble:
         return replace(self, roots=renumbered[self.roots], children=renumbered[self.children[kept]], **arrays)
 
 
-Scorer = LinearScorer | RadialScorer | TreeEnsemble
+@dataclass(frozen=True)
+class PrunedForest:
+    """A forest given as the way to cut it from a larger one. Any number of them travel with one copy of the nodes."""
+
+    forest: TreeEnsemble
+    n_trees: int
+    max_depth: int | None
+    min_split: int
+
+    def scores(self, x: np.ndarray) -> np.ndarray:
+        return self._cut().scores(x)
+
+    def compacted(self) -> TreeEnsemble:
+        """The forest by itself."""
+        return self._cut().compacted()
+
+    def _cut(self) -> TreeEnsemble:
+        return self.forest.first_trees(self.n_trees).pruned(self.max_depth, self.min_split)
+
+
+Scorer = LinearScorer | RadialScorer | TreeEnsemble | PrunedForest
 
 
 def score_column(scorer: Scorer, inputs: Sequence[str]) -> Column:
-    """The array of class scores for the encoded ``inputs`` columns."""
+    """The array of class scores for the encoded ``inputs`` columns. Executors get only what scoring needs."""
+    if isinstance(scorer, TreeEnsemble):
+        require_sendable(*scorer.values.shape)
+        scorer = replace(scorer, cover=np.empty(0), gain=np.empty(0))
     return map_matrix(scorer.scores, inputs, "array<double>")
 
 
+def require_sendable(n_nodes: int, values_per_node: int) -> None:
+    """Refuse a tree model that would take more than ``MAX_MODEL_BYTES``."""
+    if (size := n_nodes * (_NODE_BYTES + 8 * values_per_node)) > MAX_MODEL_BYTES:
+        raise ValueError(
+            f"A model of {n_nodes} nodes takes {size} bytes, but only {MAX_MODEL_BYTES} can be sent to every executor;"
+            " ask for fewer or smaller trees"
+        )
+
+
 def collect_nodes(nodes: DataFrame) -> pa.Table:
-    """Fetch a table with a row per node, unless it exceeds ``MAX_NODES``.
+    """Fetch a table with a row per node, unless it is too large for a model.
 
     Its columns are ``tree``, ``position`` (the root's is 0), the positions ``below`` and ``not_below``, and the
     remaining fields of ``TreeEnsemble``, none of them null.
     """
-    collected = nodes.limit(MAX_NODES + 1).toArrow()
-    if not 0 < len(collected) <= MAX_NODES:
-        raise ValueError(f"A tree model must have between 1 and {MAX_NODES} nodes")
+    collected = nodes.limit(MAX_MODEL_BYTES // _NODE_BYTES + 1).toArrow()
+    if not len(collected):
+        raise ValueError("A tree model must have nodes")
+    require_sendable(len(collected), len(collected["values"][0]))
     return collected

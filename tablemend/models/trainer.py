@@ -154,7 +154,10 @@ class Trainer:
         return small_table(self.spark, rows, schema).orderBy(F.desc_nulls_last("accuracy"))
 
     def trial_log(self, outcomes: Sequence[Outcome]) -> DataFrame:
-        """One row per trial. Only each family's best has a ``test_accuracy``, that of its refitted model."""
+        """One row per trial. Only each family's best has a ``test_accuracy``, that of its refitted model.
+
+        If that refit failed, the best trial has its ``error`` instead.
+        """
         rows = (
             {
                 "model": outcome.family,
@@ -165,7 +168,7 @@ class Trainer:
                 "cv_accuracy": trial.cv_accuracy,
                 "is_best": trial is outcome.best_trial,
                 "test_accuracy": outcome.accuracy if trial is outcome.best_trial else None,
-                "error": trial.error,
+                "error": trial.error or (outcome.error if trial is outcome.best_trial else None),
             }
             for outcome in outcomes
             for trial in outcome.trials
@@ -188,8 +191,13 @@ class Trainer:
         return outcomes
 
     def _fit(self, family: str, params: Params, tuning: str, trials: Sequence[search.Trial] = ()) -> Outcome:
-        model = FAMILIES[family].fit(self.training_set, params)
-        score = score_models(self.test_predictions(model), []).first()
+        """A fit that fails still reports the parameters and the trials that led to it."""
+        try:
+            model = FAMILIES[family].fit(self.training_set, params)
+            score = score_models(self.test_predictions(model), []).first()
+        except Exception as error:
+            log.exception("Fitting %s with %s failed", family, params)
+            return Outcome(family, tuning, params=params, trials=trials, error=repr(error))
         log.info("%s (%s): accuracy %.4f, weighted F1 %.4f", family, tuning, score.accuracy, score.f1_score)
         return Outcome(family, tuning, model, params, trials, score.n_correct, score.accuracy, score.f1_score)
 

@@ -14,6 +14,7 @@ from tablemend.jobs.cleaning import Preparation
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Params, TrainingSet
 from tablemend.models.families import BOOSTED_TREES, FAMILIES, LOGISTIC_REGRESSION, RANDOM_FOREST
+from tablemend.models.search import DEFAULT_TRIALS
 from tablemend.models.trainer import Trainer
 from tablemend.operators import evaluation, splitting
 from tablemend.operators.rows import union_tables
@@ -33,8 +34,6 @@ from tablemend.queries.patients import (
 )
 from tablemend.sources.files import publish_table
 
-# The trial budget of these ready-made queries. The jobs that they call, and the command line, default to 30.
-QUICK_TRIALS = 3
 _CONVERGED = {"tolerance": 1e-6}
 _TRIAL_SCORES = ("n_test", "cv_accuracy", "is_best", "test_accuracy")
 
@@ -129,7 +128,7 @@ def grid_search_trees(
 
 
 def adaptive_search(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = QUICK_TRIALS
+    spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = DEFAULT_TRIALS
 ) -> DataFrame:
     """The trials of a search per family in which earlier scores guide the later trials."""
     with _trainer(spark, data_dir) as trainer:
@@ -143,11 +142,11 @@ def refit_logged_winners(spark: SparkSession, data_dir: str, output: str | None
     winners = {row.model: json.loads(row.params) for row in evaluation.best_trials(log, ["model"]).collect()}
     with _trainer(spark, data_dir) as trainer:
         board = training.refit_families(trainer, winners, output_folder(spark, output))
-    return board.select("model", "params", "n_train", "n_test", "accuracy", "f1_score", "is_best")
+    return board.select("model", "params", "n_train", "n_test", "accuracy", "f1_score", "is_best", "error")
 
 
 def compare_default_and_tuned(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = QUICK_TRIALS
+    spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = DEFAULT_TRIALS
 ) -> DataFrame:
     """The test scores of every family on the prepared visits, with default and with searched parameters."""
     cleaned = cleaning(spark, data_dir)
@@ -175,7 +174,7 @@ def train_from_file(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def complete_missing_labels(
-    spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = QUICK_TRIALS
+    spark: SparkSession, data_dir: str, output: str | None = None, n_trials: int = DEFAULT_TRIALS
 ) -> DataFrame:
     """The cleaned patient table with every missing condition predicted by the best of four tuned families."""
     path, output = table_path(data_dir, "patients"), output_folder(spark, output)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -19,11 +20,15 @@ SETTINGS = {
     # Recording the Python call site of every column expression makes wide plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Loopback TCP delays every Python task by some 40 ms, which is most of a training pass on a small table. Clusters are
+# left alone, as their temporary folders may have paths too long for a socket.
+LOCAL_SETTINGS = {"spark.python.unix.domain.socket.enabled": str(sys.platform == "linux").lower()}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("tablemend").config(map={**SETTINGS, **(settings or {})})
+    local = LOCAL_SETTINGS if (master or "").partition("[")[0] == "local" else {}
+    builder = SparkSession.builder.appName("tablemend").config(map={**SETTINGS, **local, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 

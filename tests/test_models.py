@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import pickle
 import random
 from dataclasses import replace
 
@@ -12,12 +13,15 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 from tablemend.functions.batches import to_matrix
-from tablemend.models import boosting, dataset, encoder, forest, search
+from tablemend.jobs.training import tune_families
+from tablemend.models import boosting, dataset, encoder, forest, logistic, scorers, search
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Fit, TrainingSet
 from tablemend.models.families import BOOSTED_TREES, FAMILIES, LOGISTIC_REGRESSION, RANDOM_FOREST, SVM
+from tablemend.models.gini import Splitter
 from tablemend.models.trainer import Outcome, Trainer, best_outcome
 from tablemend.operators.evaluation import score_models
+from tablemend.sources.versions import read_published_document
 from tests.helpers import plan_of, table, values_of
 
 FEATURES = ["x", "y.z", "colour", "constant"]
@@ -78,48 +82,96 @@ def test_a_single_class_is_always_predicted(spark, name):
         assert values_of(FAMILIES[name].fit(rows, params).transform(df), "predicted") == ["only"] * 3
 
 
-def test_the_forest_scores_as_mllib_does(data, arrays):
-    grown = RandomForestClassifier(numTrees=5, maxDepth=30, featureSubsetStrategy="sqrt", seed=data.seed)
-    rows = data.labelled_vectors(None)
-    expected = [row.rawPrediction.toArray() for row in grown.fit(rows).transform(rows).collect()]
-    assert RANDOM_FOREST.fit(data, {"trees": 5}).scorer.scores(arrays[0]) == pytest.approx(np.array(expected))
+def _forests(data: TrainingSet, *wanted: dict, held_out: int | None = None) -> list:
+    return RANDOM_FOREST.fit_many(data, [Fit(RANDOM_FOREST.with_defaults(params), held_out) for params in wanted])
 
 
-def test_a_forest_is_the_same_however_its_input_is_stored(spark, arrays, monkeypatch):
+def test_the_forest_is_as_accurate_as_that_of_mllib(data):
+    grown = RandomForestClassifier(numTrees=30, maxDepth=15, seed=data.seed).fit(data.labelled_vectors(held_out=0))
+    [expected] = grown.transform(data.labelled_vectors(held_out=1)).selectExpr("avg(int(prediction = label))").first()
+    assert search._accuracies(data, 0, _forests(data, {"trees": 30}, held_out=0)) == pytest.approx([expected], abs=0.03)
+
+
+def test_a_split_lowers_the_gini_impurity_most():
+    draw, splitter = np.random.default_rng(0), Splitter(n_features=5, n_classes=3, min_leaf=15, max_depth=1)
+    bins = draw.integers(32, size=(90, 5), dtype=np.uint8)
+    labels, draws = draw.integers(3, size=(2, 90), dtype=np.uint8)
+    nodes = splitter.new_nodes(np.zeros(1), 0, np.ones(1))
+    root, *_ = splitter.grow(nodes, np.zeros(90, int), bins, labels, draws)
+
+    def impurity(rows: np.ndarray) -> float:
+        counts = np.bincount(labels[rows], draws[rows], 3)
+        return counts.sum() * (1 - ((counts / counts.sum()) ** 2).sum()) if counts.sum() >= 15 else math.inf
+
+    cuts = itertools.product(splitter.features_tried(nodes).ravel(), range(32))
+    left = {(tried, cut): impurity(bins[:, tried] <= cut) + impurity(bins[:, tried] > cut) for tried, cut in cuts}
+    assert left[root["feature"], root["cut"]] == pytest.approx(min(left.values()))
+    assert root["gain"] == pytest.approx(impurity(draws >= 0) - min(left.values()))
+
+
+@pytest.mark.usefixtures("either_plan")
+def test_a_forest_is_the_same_however_its_rows_are_stored_and_divided(spark, arrays, monkeypatch):
     def scores(df) -> np.ndarray:
         with TrainingSet(df, "ring", FEATURES) as rows:
-            return RANDOM_FOREST.fit(rows, {"trees": 4, "max_depth": 3}).scorer.scores(arrays[0])
-
-    monkeypatch.setattr(dataset, "MAX_TASK_ROWS", 100)
-    monkeypatch.setattr(forest, "GROVE_TREES", 1)
-    assert (scores(_rings(spark, 1)) == scores(_rings(spark, 1).repartition(7))).all()
+            return RANDOM_FOREST.fit(rows, {"trees": 3, "max_depth": 5}).scorer.scores(arrays[0])
+
+    expected = scores(_rings(spark, 1))
+    monkeypatch.setattr(dataset, "MAX_TASK_ROWS", 200)
+    for name, value in {"SUBTREE_ROWS": 250, "MAX_PASS_COUNTS": 300, "_BUNDLE_ROWS": 100}.items():
+        monkeypatch.setattr(forest, name, value)
+    assert (scores(_rings(spark, 1).repartition(7)) == expected).all()
+
+
+def test_the_sizes_of_leaves_and_splits_take_effect_on_a_large_table(spark):
+    noise = (f"pmod(xxhash64(id, {number}), 1000) AS x{number}" for number in range(4))
+    df = spark.range(60_000).selectExpr("id AS row_id", *noise).selectExpr("*", "int(x0 + x1 > x3 * 2) AS label")
+    with TrainingSet(df, "label", ["x0", "x1", "x2"]) as rows:
+        fine, leafy, coarse = (
+            RANDOM_FOREST.fit(rows, {"trees": 2, "max_depth": None, **params}).scorer
+            for params in ({}, {"min_leaf": 6}, {"min_split": 5})
+        )
+    assert (fine.cover.min(), leafy.cover.min()) == (1, 6)
+    assert (fine.cover[fine.feature >= 0].min(), coarse.cover[coarse.feature >= 0].min()) == (2, 5)
+
+
+def test_a_tree_may_be_deeper_than_thirty_levels():
+    # Each row has one feature above the lowest bin, and a class of its own, so every split sets few rows aside.
+    bins = np.kron(np.eye(40), np.ones((2, 40))).astype(np.uint8)
+    splitter = Splitter(n_features=1600, n_classes=40, min_leaf=1, max_depth=math.inf)
+    root = splitter.new_nodes(np.zeros(1), 0, np.ones(1))
+    assert splitter.grow(root, np.zeros(80, int), bins, np.arange(80) // 2, np.ones(80))["depth"].max() > 30
+
+
+def test_an_oversized_model_is_refused_although_each_of_its_parts_fits(data, monkeypatch):
+    monkeypatch.setattr(forest, "_BUNDLE_ROWS", 100)
+    monkeypatch.setattr(scorers, "MAX_MODEL_BYTES", 30_000)
+    assert len(RANDOM_FOREST.fit(data, {"trees": 2}).scorer.roots) == 2
+    with pytest.raises(ValueError, match="every executor"):
+        RANDOM_FOREST.fit(data, {"trees": 50})
+    monkeypatch.setattr(scorers, "MAX_MODEL_BYTES", 100)
+    with pytest.raises(ValueError, match="every executor"):
+        BOOSTED_TREES.fit(data, {"rounds": 1, "max_depth": 1})
 
 
 def test_pruned_forests_obey_their_parameters(data):
     wanted = [{"trees": 4}, {"trees": 2, "max_depth": 3, "min_split": 150}]
     whole, pruned = RANDOM_FOREST.fit_many(data, [Fit(RANDOM_FOREST.with_defaults(params)) for params in wanted])
-    pruned = pruned.compacted()
+    whole, pruned = whole.compacted(), pruned.compacted()
     assert (len(whole.roots), len(pruned.roots)) == (4, 2)
     assert len(pruned.levels()) <= 4 < len(whole.levels())
     assert pruned.cover[pruned.feature >= 0].min() >= 150
 
 
-def test_later_candidates_are_cut_from_the_trees_of_earlier_ones(data, arrays, monkeypatch):
-    def fit(**params: int):
-        return RANDOM_FOREST.fit_many(data, [Fit(RANDOM_FOREST.with_defaults(params), held_out=0)])[0]
+def test_a_candidate_is_the_forest_that_it_would_be_alone(data, arrays):
+    wanted = {"trees": 3, "max_depth": 4, "min_split": 30, "min_leaf": 10}
+    [alone] = _forests(data, wanted, held_out=0)
+    among_others, *_ = _forests(data, wanted, {"trees": 4, "min_leaf": 1}, {"trees": 6, "min_leaf": 10}, held_out=0)
+    assert (among_others.scores(arrays[0]) == alone.scores(arrays[0])).all()
 
-    def grow_and_count(rows, n_tasks, grove, grow=forest._grow):
-        grown.append(len(grove.trees))
-        return grow(rows, n_tasks, grove)
 
-    grown = []
-    monkeypatch.setattr(forest, "_grow", grow_and_count)
-    fit(trees=3, min_leaf=2)
-    coarser = fit(trees=5, min_leaf=20)
-    assert (grown, len(coarser.roots)) == ([3, 2], 5)
-    assert min(coarser.cover[path[-1]].min() for path in coarser.paths(arrays[0])) >= 20
-    fit(trees=1, min_leaf=1)
-    assert grown == [3, 2, 1]
+def test_the_candidates_of_a_fold_travel_with_one_table_of_nodes(data):
+    candidates = _forests(data, *({"trees": 20, "max_depth": depth} for depth in range(1, 19)), held_out=0)
+    assert len(pickle.dumps(candidates)) < 1.05 * len(pickle.dumps(candidates[0]))
 
 
 @pytest.mark.usefixtures("either_plan")
@@ -129,9 +181,9 @@ def test_shared_passes_reach_the_logistic_optimum_that_mllib_finds(data):
         for c, form, held_out in ((0.01, "multinomial", 0), (10.0, "ovr", None))
     ]
     for fit, shared in zip(fits, LOGISTIC_REGRESSION.fit_many(data, fits)):
-        [alone] = LOGISTIC_REGRESSION.fit_many(data, [fit])
-        assert shared.coefficients == pytest.approx(alone.coefficients, abs=1e-4)
-        assert shared.intercepts == pytest.approx(alone.intercepts, abs=1e-4)
+        alone = logistic._fit_with_mllib(data, fit)
+        assert shared.coefficients == pytest.approx(alone[:, :-1], abs=1e-4)
+        assert shared.intercepts == pytest.approx(alone[:, -1], abs=1e-4)
 
 
 def test_a_strong_penalty_leaves_the_intercepts_free(spark):
@@ -191,6 +243,35 @@ def test_a_boosted_fit_is_the_same_among_others_and_after_losing_every_cache(spa
     assert (together.scores(arrays[0]) == alone.scores(arrays[0])).all()
 
 
+def test_a_search_on_a_large_table_holds_each_row_once(data, monkeypatch):
+    monkeypatch.setattr(boosting, "MAX_TASK_ROWS", data.n_rows // data.spark.sparkContext.defaultParallelism)
+    margins = boosting._Margins(data, [Fit(BOOSTED_TREES.defaults, fold) for fold in data.folds * 9])
+    assert margins.rows.count() == data.n_rows
+    margins.release()
+
+
+@pytest.mark.parametrize("n_trials", [2, 3, 10])
+def test_a_first_wave_of_any_size_spans_every_range(n_trials):
+    positions = search._spread_out(RANDOM_FOREST, n_trials, np.random.default_rng(0))
+    assert all(sorted(parts) == list(range(n_trials)) for parts in np.floor(positions.T * n_trials))
+
+
+def test_a_failed_refit_keeps_its_trials_and_is_published(spark, tmp_path, monkeypatch):
+    def fail_on_all_rows(rows: TrainingSet, fits: list[Fit]) -> list:
+        if fits[0].held_out is None:
+            raise RuntimeError("made-up failure")
+        return LOGISTIC_REGRESSION.fit_many(rows, fits)
+
+    monkeypatch.setitem(FAMILIES, "logistic_regression", replace(LOGISTIC_REGRESSION, fit_many=fail_on_all_rows))
+    grids = {"logistic_regression": {"c": [0.1, 1.0]}, "svm": {"kernel": ["linear"]}}
+    with Trainer(_rings(spark, 1), "ring") as trainer:
+        trials = tune_families(trainer, str(tmp_path), list(grids), grids=grids).where("model != 'svm'").collect()
+    assert [len(trial.fold_scores) for trial in trials] == [3, 3]
+    assert all(("made-up failure" in (trial.error or "")) == trial.is_best for trial in trials)
+    failures = read_published_document(spark, f"{tmp_path}/failures")
+    assert failures == {"logistic_regression": {"grid": "RuntimeError('made-up failure')"}}
+
+
 def test_a_failing_trial_scores_zero_and_spares_the_others(data):
     trials = search.grid_search(data, SVM, {"kernel": ["linear", "no such kernel", "rbf"]})
     assert [trial.error is None for trial in trials] == [True, False, True]

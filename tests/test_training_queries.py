@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import inspect
 import itertools
 import json
 import math
@@ -30,10 +31,11 @@ def finished(request, spark, learnable_dir, tmp_path_factory) -> dict:
 
     def run(query: Callable) -> tuple[list, str]:
         output = f"{root}/{query.__name__}"
-        return query(spark, learnable_dir, output).collect(), output
+        budget = {"n_trials": 3} if "n_trials" in inspect.signature(query).parameters else {}
+        return query(spark, learnable_dir, output, **budget).collect(), output
 
     selected = [item.callspec.params["query"] for item in request.session.items if item.module is request.module]
-    return run_side_by_side(run, reversed(selected))
+    return run_side_by_side(run, dict.fromkeys(reversed(selected)))
 
 
 @pytest.fixture
@@ -101,6 +103,9 @@ def test_a_loaded_model_labels_new_arrivals(learnable_dir, rows):
 def test_the_best_logged_parameters_are_refitted(spark, rows, output):
     accuracy = {row.model: row.accuracy for row in rows}
     assert accuracy.pop("logistic_regression") is None
+    failed = {row.model: {"given": row.error} for row in rows if row.error}
+    assert read_published_document(spark, f"{output}/failures") == failed
+    assert list(failed) == ["logistic_regression"]
     assert accuracy.keys() == {"svm", "boosted_trees"}
     assert min(accuracy.values()) > 0.93
     assert Classifier.load(spark, f"{output}/models/svm").params["c"] == 2
@@ -146,6 +151,11 @@ def test_a_search_refits_its_best_trial(spark, query, rows, output):
             assert candidates == [dict(zip(grid, values)) for values in itertools.product(*grid.values())]
 
 
+@runs(training.adaptive_search, training.compare_default_and_tuned, training.complete_missing_labels)
+def test_a_search_has_thirty_trials_unless_told_otherwise(query):
+    assert inspect.signature(query).parameters["n_trials"].default == 30
+
+
 @runs(training.compare_default_and_tuned)
 def test_default_and_tuned_scores_both_reach_the_history(spark, rows, output):
     history = read_table(spark, f"{output}/history.csv").select("model", "tuning", "accuracy").collect()
