@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +34,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _profile(spark: SparkSession, args: Namespace) -> DataFrame:
     """Write every profile report of a raw table."""
-    return profiling.profile_table(spark, args.data, TableSpec.load(spark, args.spec), args.output)
+    return profiling.profile_table(spark, args.data, _spec(spark, args), args.output)
 
 
 def _clean(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -48,7 +50,7 @@ def _prepare(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _compare(spark: SparkSession, args: Namespace) -> DataFrame:
     """Test whether each feature is distributed alike in two tables."""
-    spec = TableSpec.load(spark, args.spec)
+    spec = _spec(spark, args)
     return comparison.compare_tables(spark, args.data, args.other, spec, args.output, args.alpha)
 
 
@@ -65,12 +67,13 @@ def _train(spark: SparkSession, args: Namespace) -> DataFrame:
         params_path=args.params_path or f"{args.output}/best_params",
         results_path=args.results_path or f"{args.output}/results.csv",
         features=args.feature,
+        **dict(args.read),
     )
 
 
 def _complete(spark: SparkSession, args: Namespace) -> DataFrame:
     """Clean a table and fill in its missing labels, with newly trained models or with a saved one."""
-    spec = TableSpec.load(spark, args.spec)
+    spec = _spec(spark, args)
     if args.model:
         return completion.complete_with_model(spec.read(spark, args.data), spec, _model(spark, args), args.output)
     return completion.complete_missing_labels(spark, args.data, spec, args.output, args.family, args.trials)
@@ -78,19 +81,28 @@ def _complete(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _predict(spark: SparkSession, args: Namespace) -> DataFrame:
     """Give every row of a table a saved model's class and its probability."""
-    rows = read_table(spark, args.data, row_id=True)
+    rows = _rows(spark, args)
     scored = completion.with_predictions(rows, _model(spark, args), _preparing(spark, args))
     return publish_table(scored, f"{args.output}/predictions.{args.format}")
 
 
 def _explain(spark: SparkSession, args: Namespace) -> DataFrame:
     """Attribute a saved model's scores on a table to its features."""
-    rows = read_table(spark, args.data, row_id=True).transform(_preparing(spark, args))
+    rows = _rows(spark, args).transform(_preparing(spark, args))
     return explanation.explain_model(_model(spark, args), rows, args.output, args.method)
 
 
-def _cleaning(spark: SparkSession, args: Namespace) -> cleaning.Cleaning:
+def _spec(spark: SparkSession, args: Namespace) -> TableSpec:
     spec = TableSpec.load(spark, args.spec)
+    return replace(spec, reading={**spec.reading, **dict(args.read)})
+
+
+def _rows(spark: SparkSession, args: Namespace) -> DataFrame:
+    return read_table(spark, args.data, **{"row_id": True, **dict(args.read)})
+
+
+def _cleaning(spark: SparkSession, args: Namespace) -> cleaning.Cleaning:
+    spec = _spec(spark, args)
     return cleaning.Cleaning(spec.read(spark, args.data), spec)
 
 
@@ -104,10 +116,26 @@ def _preparing(spark: SparkSession, args: Namespace) -> completion.Prepare:
     return cleaning.Preparation.load(spark, args.preparation).apply if args.preparation else lambda rows: rows
 
 
+def _setting(text: str) -> tuple[str, object]:
+    """``NAME=VALUE``, where the value is JSON or else plain text."""
+    name, value = text.split("=", 1)
+    try:
+        return name, json.loads(value)
+    except json.JSONDecodeError:
+        return name, value
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser("tablemend", description="Clean, profile and label large tables with Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     options = {
+        "--read": {
+            "type": _setting,
+            "action": "append",
+            "default": [],
+            "metavar": "NAME=VALUE",
+            "help": "how to read the data, such as row_id=0, sep=';' or multiLine=true; repeatable",
+        },
         "--spec": {"required": True, "help": "a JSON file that describes the table's columns and their cleaning"},
         "--format": {"choices": FORMATS, "default": "parquet", "help": "the format of the table that is written"},
         "--family": {"choices": FAMILIES, "action": "append", "help": "a family to train; repeatable, by default all"},
@@ -123,7 +151,7 @@ def _parser() -> ArgumentParser:
         own.add_argument("--output", required=True, help="the folder that gets the outputs")
         own.add_argument("--master", help="the Spark master, unless spark-submit names one")
         own.add_argument("--log-file", help="a local file to append the log to")
-        for option in wanted:
+        for option in ("--read", *wanted):
             own.add_argument(option, **options[option])
         return own
 

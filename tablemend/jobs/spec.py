@@ -13,7 +13,7 @@ from tablemend.operators.imputation import FILL_STRATEGIES
 from tablemend.operators.negatives import NEGATIVE_STRATEGIES
 from tablemend.operators.scaling import SCALING_METHODS
 from tablemend.sources import storage
-from tablemend.sources.files import read_for_many_passes
+from tablemend.sources.files import read_for_many_passes, with_text_label
 
 
 @dataclass(frozen=True)
@@ -31,6 +31,7 @@ class TableSpec:
         keep: Which copy of a repeated record stays.
         fills: The strategy that fills a column's gaps. Gaps of other columns stay.
         scaling: The method that scales a column.
+        reading: Arguments of ``read_table`` for the table's files, such as ``row_id``, ``types`` or ``sep``.
     """
 
     columns: Sequence[str]
@@ -43,6 +44,7 @@ class TableSpec:
     keep: str = "first"
     fills: Mapping[str, str] = field(default_factory=dict)
     scaling: Mapping[str, str] = field(default_factory=dict)
+    reading: Mapping[str, object] = field(default_factory=dict)
 
     def __post_init__(self) -> None:
         require_choice("strategy for negative values", self.negative_strategy, NEGATIVE_STRATEGIES)
@@ -79,7 +81,7 @@ class TableSpec:
         return [name for name, chosen in self.fills.items() if chosen == strategy]
 
     def read(self, spark: SparkSession, path: str) -> DataFrame:
-        """The table at ``path``, with a ``row_id`` and checked for its columns."""
-        rows = read_for_many_passes(spark, path)
+        """The table at ``path``, with a ``row_id`` and checked for its columns. Labels in a CSV file are text."""
+        rows = read_for_many_passes(spark, path, **with_text_label(self.reading, self.target))
         require_columns(rows, [ROW_ID, *self.columns])
         return rows

@@ -5,13 +5,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablemend.functions.columns import finite
+from tablemend.functions.columns import ROW_ID, finite
+from tablemend.operators.rows import union_tables
+from tablemend.plans.concurrency import run_concurrently
 from tablemend.plans.lookup import lookup_join
 from tablemend.plans.ordering import running_totals, with_position
 from tablemend.plans.spreading import spread_if_narrow
-from tablemend.queries.patients import PATIENTS, RECORD_LAYOUT, load, output_folder, patients, table_path
+from tablemend.queries.patients import PATIENTS, RECORD_LAYOUT, load, output_folder, patients, records, table_path
 from tablemend.sources import deliveries
-from tablemend.sources.files import publish_table, read_table
+from tablemend.sources.files import publish_indexed_csv, publish_json_arrays, publish_table, read_table
 from tablemend.sources.replay import restore_deliveries
 from tablemend.sources.storage import checkpoint, new_folder
 
@@ -71,6 +73,23 @@ def write_json_roundtrip(spark: SparkSession, data_dir: str, output: str | None
     return publish_table(patients(spark, data_dir), f"{output_folder(spark, output)}/patients.json", with_row_id=False)
 
 
+def load_saved_files(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Save the records as single-machine tools do, as CSV with an unnamed id and as JSON arrays, and load both."""
+    path, rows = f"{output_folder(spark, output)}/patients", records(spark, data_dir)
+
+    def through_csv() -> DataFrame:
+        publish_indexed_csv(rows, f"{path}.csv")
+        loaded = read_table(spark, f"{path}.csv", types=dict(rows.dtypes), row_id=0, lineSep="\n")
+        return loaded.selectExpr("'csv' AS file_format", "*")
+
+    def through_json() -> DataFrame:
+        publish_json_arrays(rows, f"{path}.json")
+        loaded = read_table(spark, f"{path}.json", schema=rows.drop(ROW_ID).schema, row_id=0, multiLine=True)
+        return loaded.selectExpr("'json' AS file_format", "*")
+
+    return union_tables(*run_concurrently(spark, through_csv, through_json))
+
+
 def _intake_folder(spark: SparkSession, data_dir: str, extension: str = "") -> str:
     folder = new_folder(spark, "intake")
     restore_deliveries(archived_lines(spark, data_dir, extension), folder)

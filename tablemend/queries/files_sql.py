@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tablemend.queries.patients import RECORD_LAYOUT, TEXT_COLUMNS
-from tablemend.queries.patients_sql import DECIMAL_PATTERN, VISITS, decimal_number, each
+from tablemend.queries.patients_sql import DECIMAL_PATTERN, RECORDS, VISITS, decimal_number, each
 from tablemend.sources.deliveries import Field
 
 _TOKENS = "('', 'NA', 'N/A', 'n/a', 'NaN', 'nan', 'NULL', 'null', 'None')"
@@ -88,3 +88,8 @@ NUMBER_FILE_ROWS = """
 WRITE_CSV_ROUNDTRIP = f"""SELECT * REPLACE ({each("nullif({0}, '') AS {0}", TEXT_COLUMNS)}) FROM {VISITS}"""
 
 WRITE_JSON_ROUNDTRIP = f"SELECT * EXCLUDE (row_id) FROM {VISITS}"
+
+LOAD_SAVED_FILES = f"""
+    SELECT 'csv' AS file_format,
+           * REPLACE ({each(f"CASE WHEN {{0}} NOT IN {_TOKENS} THEN {{0}} END AS {{0}}", TEXT_COLUMNS)}) FROM {RECORDS}
+    UNION ALL SELECT 'json', * REPLACE (NULL AS row_id) FROM {RECORDS}"""

@@ -19,15 +19,13 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.columns import column, quoted, small_table
 from tablemend.functions.parsing import INFERRED_TYPES, narrowest_type, parse_columns, without_tokens
+from tablemend.plans.lookup import lookup_join, measure
 from tablemend.sources import storage, versions
-from tablemend.sources.files import CSV_DIALECT
+from tablemend.sources.files import CSV_DIALECT, ends_inside_quotes
 
-# A subfolder called this prefix plus a URL-encoded name stands for the delivery of that name.
-ENCODED_PREFIX = "delivery="
-_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
-
-# A line that was cut off inside a quoted field. Spark's parser would accept it if that field is the last.
-_ENDS_INSIDE_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
+# Not every name can be a folder's. A Parquet table in this subfolder gives the real name of each stand-in.
+NAMES_FOLDER = "_names"
+_NAMES = "file_name string, real_name string"
 
 _LINES = "file_name string, raw_text string, is_header boolean"
 
@@ -76,7 +74,8 @@ def list_deliveries(spark: SparkSession, folder: str) -> DataFrame:
     files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(storage.glob_in(folder, ""))
     name = F.col("file_name")
     file_format = F.when(name.endswith(".csv"), "csv").when(name.endswith(".json"), "json").otherwise("unsupported")
-    return files.select(_delivery_name(spark, folder)).distinct().withColumn("file_format", file_format)
+    names = _with_real_names(files.select(_delivery_name(spark, folder)).distinct(), folder)
+    return names.withColumn("file_format", file_format)
 
 
 def parse_csv_lines(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
@@ -180,9 +179,22 @@ def infer_csv_types(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
 def _as_lines(text: DataFrame, folder: str, extension: str) -> DataFrame:
     columns = _delivery_name(text.sparkSession, folder), F.col("value").alias("raw_text")
     if extension != ".csv":
-        return text.select(*columns, F.lit(False).alias("is_header"))
+        return _with_real_names(text.select(*columns, F.lit(False).alias("is_header")), folder)
     opening = F.expr("IF(_metadata.file_block_start = 0, xxhash64(_metadata.file_path) | 1, 0) AS opening")
-    return text.select(*columns, opening).mapInArrow(_mark_headers, _LINES)
+    return _with_real_names(text.select(*columns, opening).mapInArrow(_mark_headers, _LINES), folder)
+
+
+def _with_real_names(rows: DataFrame, folder: str) -> DataFrame:
+    spark, path = rows.sparkSession, f"{folder}/{NAMES_FOLDER}"
+    if not storage.exists(spark, path):
+        return rows
+    names = spark.read.schema(_NAMES).parquet(storage.glob_in(path, "*.parquet"))
+    size = measure(names)
+    if rows.isStreaming and not size.fits_broadcast:
+        named = rows.join(names, "file_name", "left")
+    else:
+        named = lookup_join(rows, names, ["file_name"], size=size)
+    return named.withColumn("file_name", F.coalesce("real_name", "file_name")).drop("real_name")
 
 
 def _mark_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -198,13 +210,9 @@ def _mark_headers(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _delivery_name(spark: SparkSession, folder: str) -> Column:
-    def unescape(text: Column) -> Column:
-        return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-
     depth = len(re.split("/+", storage.qualified(spark, folder).rstrip("/")))
-    entry = unescape(F.regexp_extract("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}([^/]+)", 1))
-    encoded = F.replace(F.substr(entry, F.lit(len(ENCODED_PREFIX) + 1)), F.lit(_EMPTY_NAME), F.lit(""))
-    return F.when(entry.startswith(ENCODED_PREFIX), F.url_decode(unescape(encoded))).otherwise(entry).alias("file_name")
+    entry = F.regexp_extract("_metadata.file_path", f"^(?:[^/]+/+){{{depth}}}([^/]+)", 1)
+    return F.url_decode(F.replace(entry, F.lit("+"), F.lit("%2B"))).alias("file_name")
 
 
 def _split_csv(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
@@ -214,7 +222,8 @@ def _split_csv(lines: DataFrame, layout: Sequence[Field]) -> DataFrame:
     fields = F.from_csv("raw_text", schema, {**CSV_DIALECT, "columnNameOfCorruptRecord": "_rejected"})
     # Generating the fields, rather than projecting them, keeps later filters from parsing each line a second time.
     split = lines.select("*", F.inline(F.array(fields)))
-    is_cut_off = F.col("raw_text").contains('"') & F.col("raw_text").rlike(_ENDS_INSIDE_QUOTES)
+    # Spark's parser would accept a line that was cut off inside its last field, if that is quoted.
+    is_cut_off = F.col("raw_text").contains('"') & F.col("raw_text").rlike(ends_inside_quotes())
     return split.withColumn("is_whole", F.expr("_rejected IS NULL AND raw_text != ''") & ~is_cut_off).drop("_rejected")
 
 

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from pathlib import PurePosixPath
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablemend.functions.columns import ROW_ID, finite, melt_text, quoted, require_choice, require_columns
+from tablemend.functions.columns import ROW_ID, finite, melt_text, pick, quoted, require_choice, require_columns
 from tablemend.functions.parsing import (
     EXACT_TIMES,
     INFERRED_TYPES,
@@ -30,6 +31,8 @@ CSV_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailin
 
 # A CSV file whose fields may hold line breaks cannot be split among tasks, so written files are kept moderate.
 _ROWS_PER_CSV_FILE = 1_000_000
+# Nor can a JSON array, which a reader also has to hold whole.
+_JSON_ARRAY_BYTES = 32 << 20
 
 _READ_OPTIONS = {"csv": {**CSV_DIALECT, "header": "true", "multiLine": "true"}, "json": {}, "parquet": {}}
 _WRITE_OPTIONS = {
@@ -62,42 +65,65 @@ def read_table(
     *,
     fallback: str | None = None,
     schema: T.StructType | str | None = None,
+    types: Mapping[str, str] | None = None,
     missing: Sequence[str] = MISSING_TOKENS,
-    row_id: bool | str = False,
+    row_id: bool | int | str = False,
     **options: object,
 ) -> DataFrame:
     """Read a file, a folder of files or the current version of a published table.
 
-    Without a ``schema``, a CSV field that is one of the ``missing`` tokens is a gap, and each column gets the
-    narrowest type that holds all its values. ``row_id`` names the column that identifies and orders the rows; with
-    ``True``, a table that has no ``row_id`` yet is numbered by place in its files. ``options`` go to Spark's reader:
-    ``multiLine=False`` lets tasks share a huge CSV file without line breaks in its fields, and ``multiLine=True``
-    reads JSON files that hold one array of records.
+    Without a ``schema``, a CSV field that is one of the ``missing`` tokens is a gap, and each column that ``types``
+    does not name gets the narrowest type that holds all its values. Tasks share a CSV file unless a field has a line
+    break.
+
+    ``row_id`` chooses the column that identifies and orders the rows: by name, or by position from 0, which JSON does
+    not have and ignores. With ``True``, a table that has no ``row_id`` yet is numbered by place in its files.
+    ``options`` go to Spark's reader; ``multiLine=True`` reads JSON files that hold one array of records.
     """
-    file_format = format_of(path, file_format, fallback)
-    reader = spark.read.format(file_format).options(**(_READ_OPTIONS[file_format] | options))
-    rows = (reader if schema is None else reader.schema(schema)).load(versions.current_folder(spark, path))
-    stored = rows.columns
-    if not stored:
+    file_format, folder = format_of(path, file_format, fallback), versions.current_folder(spark, path)
+    settings = {name.lower(): value for name, value in (*_READ_OPTIONS[file_format].items(), *options.items())}
+    if file_format == "csv" and "multiline" not in map(str.lower, options):
+        settings["multiline"] = not _lines_are_records(spark, folder, settings)
+    reader = spark.read.format(file_format).options(**settings)
+    rows = (reader if schema is None else reader.schema(schema)).load(folder)
+    if not rows.columns:
         raise ValueError(f"{path!r} holds no columns")
-    if row_id is True and ROW_ID not in stored:
-        rows = _number_by_place(rows)
-    if file_format == "csv" and schema is None:
-        rows = _with_inferred_types(rows, stored, missing)
-    if isinstance(row_id, str) and row_id != ROW_ID:
-        require_columns(rows, row_id)
-        if ROW_ID in stored:
-            raise ValueError(f"{path!r} already has a {ROW_ID} column")
-        rows = rows.withColumnRenamed(row_id, ROW_ID)
-    return rows
+
+    if not isinstance(row_id, bool) and (isinstance(row_id, str) or file_format != "json"):
+        rows = _with_chosen_row_id(rows, row_id)
+    stored, is_numbered = rows.columns, row_id is True and ROW_ID not in rows.columns
+    rows = _number_by_place(rows) if is_numbered else rows
+    if file_format != "csv" or schema is not None:
+        return rows
+    text = rows.withColumns({name: without_tokens(name, missing) for name in stored})
+    known = {name: data_type for name, data_type in (types or {}).items() if name in stored}
+    if unknown := [name for name in stored if name not in known]:
+        text = text if is_numbered else storage.stage(text, "fields")
+        known |= _inferred_types(text, unknown)
+    return parse_columns(text, known)
 
 
 def read_for_many_passes(
-    spark: SparkSession, path: str, fallback: str | None = None, missing: Sequence[str] = MISSING_TOKENS
+    spark: SparkSession, path: str, file_format: str | None = None, *, fallback: str | None = None, **reading: object
 ) -> DataFrame:
-    """The table at ``path`` with a ``row_id``. Text files are parsed once, and kept as Parquet in the shared folder."""
-    rows = read_table(spark, path, fallback=fallback, missing=missing, row_id=True)
-    return rows if format_of(path, fallback=fallback) == "parquet" else storage.stage(rows, "input")
+    """What ``read_table`` gives, always with a ``row_id``. Text files are kept as Parquet in the shared folder."""
+    file_format = format_of(path, file_format, fallback)
+    if "row_id" not in reading or file_format == "json" and isinstance(reading["row_id"], int):
+        reading["row_id"] = True
+    rows = read_table(spark, path, file_format, **reading)
+    return rows if file_format == "parquet" else storage.stage(rows, "input")
+
+
+def with_text_label(reading: Mapping[str, object], target: str) -> dict[str, object]:
+    """Arguments for ``read_table`` under which labels such as ``250``, ``250.0`` and ``042`` keep their spelling."""
+    return {**reading, "types": {target: "string", **reading.get("types", {})}}
+
+
+def ends_inside_quotes(separator: str = ",", quote: str = '"') -> str:
+    """A regular expression for a CSV line that stops in the middle of a quoted field."""
+    comma, mark = (f"\\x{{{ord(character):x}}}" for character in (separator, quote))
+    opened = f"{mark}(?:[^{mark}]++|{mark}{mark})*+"
+    return rf"\A(?:(?:{opened}{mark}|(?!{mark}))[^{comma}]*+{comma})*+{opened}\z"
 
 
 def write_table(
@@ -132,16 +158,68 @@ def publish_table(
     return read_back(df.sparkSession, folder, file_format, (df if with_row_id else df.drop(ROW_ID)).schema)
 
 
+def publish_indexed_csv(df: DataFrame, path: str) -> None:
+    """Publish CSV as single-machine tools save it, with ``row_id`` first and under an empty heading."""
+    columns = require_columns(df, [ROW_ID, *df.columns])
+    with versions.new_version(df.sparkSession, path) as folder:
+        indexed = finite(pick(df, columns)).toDF("", *columns[1:])
+        indexed.write.options(**_WRITE_OPTIONS["csv"], emptyValue="").csv(folder)
+
+
+def publish_json_arrays(df: DataFrame, path: str) -> None:
+    """Publish JSON as single-machine tools save it: each file is one indented array of records, without ``row_id``."""
+    record = F.to_json(F.struct("*"), _WRITE_OPTIONS["json"] | {"pretty": "true"})
+    records = finite(df.drop(ROW_ID)).select(F.replace(record, F.lit("\n"), F.lit("\n  ")))
+    with versions.new_version(df.sparkSession, path) as folder:
+        records.mapInArrow(_as_json_arrays, "document string").write.option("maxRecordsPerFile", 1).text(folder)
+
+
 def read_back(spark: SparkSession, folder: str, file_format: str, schema: T.StructType) -> DataFrame:
     """Read exactly what ``write_table`` put into a folder. A row that does not fit ``schema`` is an error."""
     options = _READ_OPTIONS[file_format] | _READ_BACK_OPTIONS[file_format]
     return spark.read.format(file_format).schema(schema).options(**options).load(folder)
 
 
-def _with_inferred_types(rows: DataFrame, names: Sequence[str], missing: Sequence[str]) -> DataFrame:
-    text = rows.withColumns({name: without_tokens(name, missing) for name in names})
+def _as_json_arrays(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def document() -> pa.RecordBatch:
+        return pa.record_batch({"document": ["[\n  " + ",\n  ".join(records) + "\n]"]})
+
+    records, size = [], 0
+    for batch in batches:
+        records, size = records + batch[0].to_pylist(), size + batch.nbytes
+        if size >= _JSON_ARRAY_BYTES:
+            yield document()
+            records, size = [], 0
+    if records:
+        yield document()
+
+
+def _lines_are_records(spark: SparkSession, folder: str, settings: Mapping[str, object]) -> bool:
+    """Whether CSV files give the same rows when read line by line. All tasks search for a line that objects."""
+    separator, quote = settings.get("sep", settings.get("delimiter", ",")), settings.get("quote", '"')
+    encoding = str(settings.get("encoding", settings.get("charset", "utf-8"))).lower()
+    if len(separator) != 1 or settings["escape"] != quote or encoding not in ("utf-8", "us-ascii", "iso-8859-1"):
+        return False
+    listing = {name: settings[name] for name in ("recursivefilelookup", "pathglobfilter") if name in settings}
+    line = F.col("value")
+    is_unfinished = line.contains(quote) & line.rlike(ends_inside_quotes(separator, quote))
+    # Line by line, Spark would also skip a line of nothing but spaces.
+    objects = is_unfinished | line.rlike(r"\A\s+\z")
+    return spark.read.options(**listing).text(folder).where(objects).isEmpty()
+
+
+def _with_chosen_row_id(rows: DataFrame, choice: int | str) -> DataFrame:
+    if isinstance(choice, int) and not 0 <= choice < len(rows.columns):
+        raise ValueError(f"The table has no column at position {choice}; it has {rows.columns}")
+    [name] = require_columns(rows, rows.columns[choice] if isinstance(choice, int) else choice)
+    if name != ROW_ID and ROW_ID in rows.columns:
+        raise ValueError(f"The table already has a {ROW_ID} column")
+    return rows.withColumnRenamed(name, ROW_ID)
+
+
+def _inferred_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     needs = melt_text(text, names).groupBy("column_no").agg(F.max(narrowest_type("value"))).collect()
-    return parse_columns(text, {names[number]: INFERRED_TYPES[need] for number, need in needs})
+    return {names[number]: INFERRED_TYPES[need] for number, need in needs}
 
 
 def _number_by_place(scan: DataFrame) -> DataFrame:

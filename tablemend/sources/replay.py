@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablemend.session import shuffle_width
-from tablemend.sources.deliveries import ENCODED_PREFIX
+from tablemend.sources.deliveries import NAMES_FOLDER
 
 LINES_PER_FILE = 500_000
 ROWS_PER_FILE = 2_000_000
@@ -18,7 +18,8 @@ def restore_deliveries(lines: DataFrame, folder: str) -> None:
     """Lay an archive of ``(file_name, line_no, line_text)`` out as a folder of deliveries.
 
     A long delivery becomes several files, so that no task has to write all of it. Each CSV file then starts with a
-    copy of the delivery's line 1, or with an empty line if that was lost.
+    copy of the delivery's line 1, or with an empty line if that was lost. A name may be too long or too odd for a
+    folder, so folders are named by its digest and extension, and a table beside them holds the real names.
     """
     parts = lines.withColumn("part", F.expr(f"line_no DIV {LINES_PER_FILE}"))
     has_header = F.col("file_name").endswith(".csv")
@@ -30,17 +31,19 @@ def restore_deliveries(lines: DataFrame, folder: str) -> None:
         .join(lines.where(is_header).drop("line_no"), "file_name", "left")
         .fillna("", ["line_text"])
     )
-    delivery = ENCODED_PREFIX.removesuffix("=")
+    stand_in = F.concat(F.sha2("file_name", 224), F.regexp_extract("file_name", r"\.[A-Za-z0-9]{1,10}\z", 0))
     (
         parts.where(~is_header)
         .unionByName(headers, allowMissingColumns=True)
-        .withColumn(delivery, F.url_encode("file_name"))
-        .repartition(shuffle_width(lines.sparkSession), delivery, "part")
-        .sortWithinPartitions(delivery, "part", F.asc_nulls_first("line_no"))
-        .select(delivery, "part", "line_text")
-        .write.partitionBy(delivery, "part")
+        .withColumn("delivery", stand_in)
+        .repartition(shuffle_width(lines.sparkSession), "delivery", "part")
+        .sortWithinPartitions("delivery", "part", F.asc_nulls_first("line_no"))
+        .select("delivery", "part", "line_text")
+        .write.partitionBy("delivery", "part")
         .text(folder)
     )
+    names = lines.select("file_name").distinct().select(F.concat(F.lit("delivery="), stand_in), "file_name")
+    names.toDF("file_name", "real_name").write.parquet(f"{folder}/{NAMES_FOLDER}")
 
 
 def restore_feed(df: DataFrame, folder: str, n_files: int) -> None:

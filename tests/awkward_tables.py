@@ -169,6 +169,8 @@ def _intake_lines() -> list[dict]:
         "whole numbers+%41.csv": [HEADER, _csv_line(), _csv_line(age=" 2 ", bmi="NULL", hba1c="-inf")],
         "Ünï/sub:[1]*.csv": ["short,,header", _csv_line(), _csv_line()],
         "_empty first line.csv": ["", _csv_line()],
+        f"{'данные_дня' * 10}.csv": [HEADER, _csv_line()],
+        f"{'данные_дня' * 10}.json": ['{"Age": 7}'],
         "only header.csv": [HEADER],
         "b.json": [*map(json.dumps, objects), ' {"Age": 2} ', *broken],
         "blank.json": [""],

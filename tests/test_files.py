@@ -11,6 +11,9 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from tablemend.jobs.spec import TableSpec
+from tablemend.jobs.training import train_from_file
+from tablemend.models.classifier import Classifier
 from tablemend.queries import experiments, files, profile
 from tablemend.sources import deliveries, history, storage, versions
 from tablemend.sources.deliveries import Field
@@ -66,10 +69,63 @@ def small_pieces(spark):
 def test_rows_are_numbered_by_file_name_and_place(spark, tmp_path):
     for name, numbers in (("b.csv", range(10, 900)), ("a.csv", range(10)), ("c.csv", range(900, 910))):
         (tmp_path / name).write_text("x\n" + "".join(f"{number}\n" for number in numbers))
-    numbered = read_table(spark, str(tmp_path), "csv", row_id=True, multiLine=False)
+    numbered = read_table(spark, str(tmp_path), "csv", row_id=True)
     assert sorted(numbered.collect()) == [(number, number) for number in range(910)]
 
 
+@pytest.mark.usefixtures("small_pieces")
+@pytest.mark.parametrize(
+    ("separator", "field", "value", "is_shared"),
+    [
+        (",", '"a, ""b"""', 'a, "b"', True),
+        (";", "6\" tall", "6\" tall", True),
+        (",", '"two\nlines"', "two\nlines", False),
+        (";", '"a;""\nb"', 'a;"\nb', False),
+    ],
+)
+def test_tasks_share_a_csv_file_unless_a_field_has_a_line_break(
+    spark, tmp_path, monkeypatch, separator, field, value, is_shared
+):
+    def stage_and_note(df, label: str, stage=storage.stage):
+        tasks_per_parse.extend(df.rdd.getNumPartitions() for file in df.inputFiles() if file.endswith(".csv"))
+        return stage(df, label)
+
+    tasks_per_parse = []
+    monkeypatch.setattr(storage, "stage", stage_and_note)
+    lines = ["row_id,note", *(f"{number},plain" for number in range(500)), "500,"]
+    (tmp_path / "t.csv").write_text("\n".join(lines).replace(",", separator) + field + "\n")
+    loaded = TableSpec(["note"], "note", reading={"sep": separator}).read(spark, f"{tmp_path}/t.csv")
+    assert values_of(loaded, "note") == ["plain"] * 500 + [value]
+    assert [n_tasks > 1 for n_tasks in tasks_per_parse] == [is_shared]
+
+
+def test_the_row_id_can_be_chosen_by_position(spark, tmp_path):
+    (tmp_path / "t.csv").write_text(",x\n7,a\n3,b\n")
+    (tmp_path / "t.json").write_text('{"x": "a"}\n')
+    assert read_table(spark, f"{tmp_path}/t.csv", row_id=0).columns == ["row_id", "x"]
+    assert values_of(read_table(spark, f"{tmp_path}/t.csv", row_id=0)) == ["b", "a"]
+    assert read_table(spark, f"{tmp_path}/t.json", row_id=0).columns == ["x"]
+    with pytest.raises(ValueError, match="position 2"):
+        read_table(spark, f"{tmp_path}/t.csv", row_id=2)
+
+
+def test_labels_that_look_like_numbers_stay_apart(spark, tmp_path):
+    codes = ["042", "250", "250.0", "250.00"]
+    (tmp_path / "t.csv").write_text("x,code\n" + "".join(f"{number % 4},{codes[number % 4]}\n" for number in range(40)))
+    paths = {f"{name}_path": f"{tmp_path}/{name}" for name in ("model", "params", "results")}
+    train_from_file(spark, f"{tmp_path}/t.csv", "code", "logistic_regression", "default", **paths)
+    assert Classifier.load(spark, paths["model_path"]).classes == codes
+    assert values_of(TableSpec(["x", "code"], "code").read(spark, f"{tmp_path}/t.csv"), "code") == codes * 10
+
+
+def test_tables_are_saved_as_single_machine_tools_do(spark, awkward_dir, tmp_path):
+    files.load_saved_files(spark, awkward_dir, str(tmp_path))
+    assert _text_of(spark, tmp_path / "patients.csv").startswith(",age,gender,")
+    documents = [file.read_text(encoding="utf-8") for file in (tmp_path / "patients.json").rglob("part-*")]
+    assert all(document.startswith('[\n  {\n    "age"') for document in documents)
+    assert sum(len(json.loads(document)) for document in documents) == len(stored_rows(awkward_dir, "patients"))
+
+
 def test_every_copy_of_an_arrival_gets_its_own_number(spark, awkward_dir):
     numbered = files.number_arrivals(spark, awkward_dir).toArrow().sort_by("row_id").to_pylist()
     assert numbered == [{"row_id": place} | row for place, row in enumerate(stored_rows(awkward_dir, "arrivals"))]
