@@ -13,27 +13,31 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.columns import finite
 
+_CLASS_F1 = "2D * n_right / (n_actual + n_predicted)"
+_MODEL_SCORES = {
+    "n_rows": "sum(n_actual){over}",
+    "n_correct": "sum(n_right){over}",
+    "accuracy": "sum(n_right){over} / sum(n_actual){over}",
+    "f1_score": f"sum({_CLASS_F1} * n_actual){{over}} / sum(n_actual){{over}}",
+}
+
 
 def score_models(predictions: DataFrame, keys: Sequence[str], earliest: Sequence[str] = ()) -> DataFrame:
     """``n_rows``, ``n_correct``, ``accuracy`` and ``f1_score`` per model, and the minimum of each ``earliest`` column.
 
     ``f1_score`` is the F1 of each class weighted by its actual size; a class that is never predicted scores 0.
     """
-    minima = [F.min(name).alias(name) for name in earliest]
-    cells = predictions.groupBy(*keys, "actual", "predicted").agg(F.count("*").alias("n"), *minima)
-    roles = "stack(2, actual, n, 0L, IF(actual = predicted, n, 0L), predicted, 0L, n, 0L)"
-    classes = (
-        cells.selectExpr(*keys, *earliest, f"{roles} AS (class_name, n_actual, n_predicted, n_right)")
-        .groupBy(*keys, "class_name")
-        .agg(*[F.sum(name).alias(name) for name in ("n_actual", "n_predicted", "n_right")], *minima)
-    )
-    return classes.groupBy(*keys).agg(
-        F.expr("sum(n_actual) AS n_rows"),
-        F.expr("sum(n_right) AS n_correct"),
-        F.expr("sum(n_right) / sum(n_actual) AS accuracy"),
-        F.expr("sum(2D * n_right / (n_actual + n_predicted) * n_actual) / sum(n_actual) AS f1_score"),
-        *minima,
-    )
+    classes = _count_by_class(predictions, keys, earliest)
+    scores = [F.expr(f"{sql.format(over='')} AS {name}") for name, sql in _MODEL_SCORES.items()]
+    return classes.groupBy(*keys).agg(*scores, *(F.min(name).alias(name) for name in earliest))
+
+
+def score_classes(predictions: DataFrame) -> DataFrame:
+    """For each class: ``n_actual``, ``n_predicted``, ``n_correct``, ``class_f1``, and the one model's own scores."""
+    shared = ("n_rows", "accuracy", "f1_score")
+    overall = [f"{_MODEL_SCORES[name].format(over=' OVER ()')} AS {name}" for name in shared]
+    own = ("class_name", "n_actual", "n_predicted", "n_right AS n_correct", f"{_CLASS_F1} AS class_f1")
+    return _count_by_class(predictions, []).selectExpr(*own, *overall)
 
 
 def rank_models(scores: DataFrame, within: Sequence[str], ties: Sequence[str]) -> DataFrame:
@@ -73,3 +77,14 @@ def best_trials(trials: DataFrame, keys: Sequence[str]) -> DataFrame:
     return searches.selectExpr(
         *keys, "best.trial_no", "best.params", "0D - best.loss AS best_score", "n_trials", "n_failed"
     )
+
+
+def _count_by_class(predictions: DataFrame, keys: Sequence[str], earliest: Sequence[str] = ()) -> DataFrame:
+    minima = [F.min(name).alias(name) for name in earliest]
+    cells = predictions.groupBy(*keys, "actual", "predicted").agg(F.count("*").alias("n"), *minima)
+    roles = "stack(2, actual, n, 0L, IF(actual = predicted, n, 0L), predicted, 0L, n, 0L)"
+    return (
+        cells.selectExpr(*keys, *earliest, f"{roles} AS (class_name, n_actual, n_predicted, n_right)")
+        .groupBy(*keys, "class_name")
+        .agg(*[F.sum(name).alias(name) for name in ("n_actual", "n_predicted", "n_right")], *minima)
+    )

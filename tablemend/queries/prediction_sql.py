@@ -4,6 +4,21 @@ from tablemend.queries.patients_sql import ARRIVALS, CLEANED_WITHOUT_DRAWS, tree
 
 BATCH_PREDICT = f"SELECT * FROM {tree_scores(ARRIVALS, 'arrival_id')}"
 
+EVALUATE_STORED_MODEL = f"""
+    WITH known AS MATERIALIZED (SELECT * FROM {CLEANED_WITHOUT_DRAWS} WHERE medical_condition IS NOT NULL),
+    pairs AS MATERIALIZED (
+        SELECT medical_condition AS actual, class_name AS predicted
+        FROM {tree_scores("known", "row_id")} JOIN known USING (row_id) WHERE is_predicted),
+    classes AS (
+        SELECT class_name, count(*) FILTER (actual = class_name) AS n_actual,
+               count(*) FILTER (predicted = class_name) AS n_predicted,
+               count(*) FILTER (actual = predicted) AS n_correct,
+               2 * n_correct / (n_actual + n_predicted) AS class_f1
+        FROM (SELECT *, unnest(list_distinct([actual, predicted])) AS class_name FROM pairs) GROUP BY class_name)
+    SELECT *, (sum(n_actual) OVER ())::BIGINT AS n_rows, sum(n_correct) OVER () / n_rows AS accuracy,
+           sum(class_f1 * n_actual) OVER () / n_rows AS f1_score
+    FROM classes"""
+
 FEATURE_IMPORTANCE = """
     SELECT node.feature, count(*) AS n_splits, avg(node.gain) AS mean_gain,
            avg(node.gain) / sum(avg(node.gain)) OVER () AS importance,

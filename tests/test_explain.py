@@ -5,15 +5,17 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Sequence
-from functools import cache
+from functools import cache, partialmethod
 
 import numpy as np
 import pytest
 
-from tablemend.explain import kernel, trees
+from tablemend.explain import kernel, permutation, trees
 from tablemend.jobs import explanation
 from tablemend.jobs.completion import complete_with_model
 from tablemend.jobs.spec import TableSpec
+from tablemend.models.classifier import Classifier
+from tablemend.models.trainer import Trainer
 from tablemend.queries import prediction, repair
 from tablemend.queries.patients import NUMERIC_FEATURES, PATIENTS, load, patients, stored_model
 from tablemend.sources.files import read_table
@@ -97,9 +99,8 @@ def test_a_row_is_explained_alike_alone_and_in_a_large_batch(spark, awkward_dir,
     assert trees.shapley_values(ensemble, x) == pytest.approx(alone, abs=1e-12)
 
 
-def test_a_large_ensemble_is_explained_along_each_path(spark, awkward_dir, plain, visits, tmp_path, monkeypatch):
-    monkeypatch.setattr(explanation, "MAX_SHAPLEY_NODES", 3)
-    explanation.explain_model(stored_model(spark, awkward_dir), patients(spark, awkward_dir), str(tmp_path))
+def test_trees_are_explained_along_each_path_on_request(spark, awkward_dir, plain, visits, tmp_path):
+    explanation.explain_model(stored_model(spark, awkward_dir), patients(spark, awkward_dir), str(tmp_path), "path")
     explained = read_table(spark, f"{tmp_path}/attributions.parquet").collect()
     assert len(explained) == len(visits) * len(plain.classes)
     for row in explained:
@@ -108,6 +109,48 @@ def test_a_large_ensemble_is_explained_along_each_path(spark, awkward_dir, plain
         assert all(share == 0 for name, share in zip(NUMERIC_FEATURES, row.attributions) if name not in plain.used)
 
 
+@pytest.mark.parametrize(("family", "method"), [("random_forest", "shapley"), ("logistic_regression", "permutation")])
+def test_any_winner_is_explained_on_every_labelled_row(spark, learnable_dir, tmp_path, monkeypatch, family, method):
+    monkeypatch.setattr(Trainer, "train", partialmethod(Trainer.train, family))
+    n_labelled = len(_labelled(stored_rows(learnable_dir, "patients")))
+    findings = prediction.explain_trained_model(spark, learnable_dir, str(tmp_path))
+    assert findings.select("model", "method", "n_explained").distinct().collect() == [(family, method, n_labelled)]
+
+    model = Classifier.load(spark, f"{tmp_path}/best_model")
+    expected = by_key(model.score_classes(patients(spark, learnable_dir), ["row_id"]), "row_id", "class_name")
+    explained = by_key(read_table(spark, f"{tmp_path}/attributions.parquet"), "row_id", "class_name")
+    assert len(explained) == n_labelled * len(model.classes) > kernel.SAMPLE_ROWS * len(model.classes)
+    for key, row in explained.items():
+        assert (row.score, row.base_value + sum(row.attributions)) == pytest.approx([expected[key].probability] * 2)
+    if model.has_trees:
+        assert read_table(spark, f"{tmp_path}/importances.parquet").count() == explanation.TOP_IMPORTANCES
+
+
+def test_permutation_estimates_come_close_to_shapley_values(spark, awkward_dir, plain, visits):
+    model, background = stored_model(spark, awkward_dir), _matrix(visits)
+    explained = permutation.permutation_attributions(model, patients(spark, awkward_dir), pairs=len(visits))
+    found = by_key(explained, "row_id", "class_name")
+    for visit, own in zip(visits, background):
+
+        def worth(known: frozenset, own: np.ndarray = own) -> np.ndarray:
+            return model.probabilities(np.where([name in known for name in NUMERIC_FEATURES], own, background)).mean(0)
+
+        estimates = [found[visit["row_id"], label].attributions for label in plain.classes]
+        assert np.transpose(estimates) == pytest.approx(np.array(list(_shapley(plain.used, worth).values())), abs=0.02)
+
+
+def test_a_forest_s_attributions_add_up_to_its_probabilities(spark, awkward_dir, visits, tmp_path):
+    found = prediction.forest_attributions(spark, awkward_dir, str(tmp_path)).toPandas()
+    shares = [f"phi_{name}" for name in PATIENTS.features]
+    assert list(found) == ["row_id", "class_name", "actual", "split", "base_value", "probability", *shares]
+    assert len(found) == len(_labelled(visits)) * found[found.split == "train"].actual.nunique()
+    assert list(found.base_value + found[shares].sum(axis=1)) == pytest.approx(list(found.probability), abs=1e-9)
+    totals = found.groupby("row_id")[["probability", *shares]].sum().to_numpy()
+    assert np.abs(totals - np.eye(1 + len(shares))[0]).max() < 1e-9
+    summary = read_table(spark, f"{tmp_path}/attribution_summary.parquet")
+    assert summary.count() == found.class_name.nunique() * len(shares)
+
+
 def test_the_waterfall_leads_from_the_base_value_to_the_score(spark, awkward_dir, plain, visits):
     found = by_key(prediction.attribution_waterfall(spark, awkward_dir), "row_id", "step_no")
     assert len(found) == len(_labelled(visits, False)) * len(NUMERIC_FEATURES)
