@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +13,9 @@ from tablemend.jobs.spec import TableSpec
 from tablemend.operators import categories, correlation, density, duplicates, missingness, outliers, rows, summary
 from tablemend.operators.imputation import fill_numbers, fit_medians
 from tablemend.operators.negatives import negative_report
-from tablemend.plans.concurrency import map_concurrently
+from tablemend.plans.concurrency import map_concurrently, run_concurrently
 from tablemend.sources.files import publish_table
-from tablemend.sources.storage import stage
+from tablemend.sources.storage import checkpoint, stage
 
 
 def profile_table(spark: SparkSession, path: str, spec: TableSpec, output: str) -> DataFrame:
@@ -24,11 +25,30 @@ def profile_table(spark: SparkSession, path: str, spec: TableSpec, output: str)
     return dict(zip(reports, stored))["overview"]
 
 
-def overview(df: DataFrame, spec: TableSpec, quartiles: summary.Quartiles | None = None) -> DataFrame:
+class Groundwork(NamedTuple):
+    """What several reports need, computed once: the quartiles, the moments and the groups of repeated records."""
+
+    quartiles: summary.Quartiles
+    moments: DataFrame
+    repeats: DataFrame
+
+    @classmethod
+    def of(cls, df: DataFrame, spec: TableSpec) -> Groundwork:
+        found = run_concurrently(
+            df.sparkSession,
+            lambda: summary.fit_quartiles(df, spec.columns),
+            lambda: checkpoint(summary.column_moments(df, resolve(df, spec.columns, "numeric"))),
+            lambda: duplicates.duplicate_groups(df, spec.columns),
+        )
+        return cls(*found)
+
+
+def overview(df: DataFrame, spec: TableSpec, groundwork: Groundwork | None = None) -> DataFrame:
     """One row per column: its type and gaps, the table's surplus rows and, for numbers, the descriptive statistics."""
-    n_surplus = duplicates.duplicate_count(df, spec.columns).first().n_surplus
+    quartiles, moments, repeats = groundwork or Groundwork.of(df, spec)
+    n_surplus = repeats.agg(F.sum(F.col("group_size") - 1)).first()[0] or 0
     info = summary.table_info(df, spec.columns).withColumn("n_surplus_rows", F.lit(n_surplus).cast("bigint"))
-    statistics = summary.describe_numeric(df, spec.columns, quartiles).drop("n")
+    statistics = summary.describe_numeric(df, spec.columns, quartiles, moments).drop("n")
     return info.join(F.broadcast(statistics), "column_name", "left")
 
 
@@ -46,20 +66,22 @@ def incomplete_noise(df: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def _reports(df: DataFrame, spec: TableSpec) -> dict[str, Callable[[], DataFrame]]:
-    """The reports by name. All that need quartiles share one computation of them."""
-    quartiles = summary.fit_quartiles(df, spec.columns)
+    """The reports by name."""
+    groundwork, incomplete = run_concurrently(
+        df.sparkSession, lambda: Groundwork.of(df, spec), lambda: incomplete_noise(df, spec)
+    )
+    quartiles = groundwork.quartiles
     fences = outliers.Fences(quartiles)
     medians = {name: quartiles[name][1] for name in spec.filled_by("median") if name in quartiles}
-    incomplete = incomplete_noise(df, spec)
     text = resolve(df, spec.columns, "text")
     labels = [name for name in text if name not in spec.noise]
     reports = {
         "null_impact_numeric": lambda: missingness.null_impact_numeric(df, spec.columns, spec.features),
         "target_correlation": lambda: label_correlations(df, spec, medians),
-        "density_curves": lambda: density.density_curves(df, spec.columns),
+        "density_curves": lambda: density.density_curves(df, spec.columns, moments=groundwork.moments),
         "noise_profile": lambda: density.shape_profile(incomplete, spec.noise),
-        "overview": lambda: overview(df, spec, quartiles),
-        "repeated_rows": lambda: duplicates.duplicate_rows(df, spec.columns),
+        "overview": lambda: overview(df, spec, groundwork),
+        "repeated_rows": lambda: duplicates.duplicate_rows(df, spec.columns, groundwork.repeats),
         "correlation_matrix": lambda: correlation.correlation_matrix(df, spec.columns),
         "null_impact_categorical": lambda: missingness.null_impact_categorical(df, labels, spec.columns),
         "outlier_impact": lambda: outliers.outlier_impact(df, fences.only(spec.watched), spec.target),

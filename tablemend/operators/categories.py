@@ -16,6 +16,7 @@ from tablemend.functions.columns import (
     resolve,
     with_names,
 )
+from tablemend.sources.storage import checkpoint
 
 
 def category_counts(df: DataFrame, columns: Columns = None, count_gaps: bool = False) -> DataFrame:
@@ -28,7 +29,7 @@ def category_counts(df: DataFrame, columns: Columns = None, count_gaps: bool = F
 
 def category_shares(df: DataFrame, columns: Columns = None) -> DataFrame:
     """Counts with null as a value of its own, each as a share of all rows and of the rows that have a value."""
-    counts = category_counts(df, columns, count_gaps=True)
+    counts = checkpoint(category_counts(df, columns, count_gaps=True))
     per_column = counts.groupBy("column_name").agg(
         F.sum("n_rows").alias("n_all"), F.expr("sum(n_rows) FILTER (WHERE value IS NOT NULL) AS n_present")
     )

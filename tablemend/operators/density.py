@@ -43,9 +43,11 @@ class _Distributions:
     One row of statistics per curve is broadcast, so the keys must be as few as columns or tables are.
     """
 
-    def __init__(self, values: DataFrame, keys: Sequence[str] = ("column_no",)) -> None:
+    def __init__(
+        self, values: DataFrame, keys: Sequence[str] = ("column_no",), moments: DataFrame | None = None
+    ) -> None:
         self._keys = list(keys)
-        summary = summarise_values(values, keys).where("max_value > min_value")
+        summary = (summarise_values(values, keys) if moments is None else moments).where("max_value > min_value")
         self._curves = checkpoint(summary.withColumn("bandwidth", F.expr("sd * pow(n, -0.2D)")))
         self._values = values.join(F.broadcast(self._curves), self._keys)
 
@@ -137,10 +139,12 @@ def normal_fit_curves(df: DataFrame, columns: Columns = None, points: int = 100)
     return with_names(_Distributions(melt_numbers(df, names)).normal_fit(points), names)
 
 
-def density_curves(df: DataFrame, columns: Columns = None, grid: Grid = WIDE_GRID) -> DataFrame:
-    """The kernel density of each numeric column."""
+def density_curves(
+    df: DataFrame, columns: Columns = None, grid: Grid = WIDE_GRID, moments: DataFrame | None = None
+) -> DataFrame:
+    """The kernel density of each numeric column. Their ``column_moments``, if at hand, spare a pass."""
     names = resolve(df, columns, "numeric")
-    return with_names(_Distributions(melt_numbers(df, names)).kernel_density(grid), names)
+    return with_names(_Distributions(melt_numbers(df, names), moments=moments).kernel_density(grid), names)
 
 
 def density_comparison(sides: Mapping[str, DataFrame], columns: Sequence[str], grid: Grid = TIGHT_GRID) -> DataFrame:

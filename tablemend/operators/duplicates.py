@@ -42,12 +42,16 @@ def duplicate_count(df: DataFrame, keys: Columns = None, by: Sequence[str] = ())
     return totals.withColumn("n_surplus", F.expr("n_rows - n_distinct"))
 
 
-def duplicate_rows(df: DataFrame, keys: Columns = None) -> DataFrame:
-    """Every member of a group of two or more, with its ``first_row_id``, ``group_size`` and ``is_surplus``."""
+def duplicate_groups(df: DataFrame, keys: Columns = None) -> DataFrame:
+    """A stored table of the ``keys`` that two or more rows share, with their ``first_row_id`` and ``group_size``."""
     keys = resolve(df, keys)
-    table = finite(df, keys)
-    groups = table.groupBy(*map(quoted, keys)).agg(
-        F.min(ROW_ID).alias("first_row_id"), F.count("*").alias("group_size")
-    )
-    members = lookup_join(table, checkpoint(groups.where("group_size > 1")), keys, "inner")
+    groups = finite(df, keys).groupBy(*map(quoted, keys))
+    sizes = groups.agg(F.min(ROW_ID).alias("first_row_id"), F.count("*").alias("group_size"))
+    return checkpoint(sizes.where("group_size > 1"))
+
+
+def duplicate_rows(df: DataFrame, keys: Columns = None, groups: DataFrame | None = None) -> DataFrame:
+    """Every member of one of the ``duplicate_groups``, with its ``first_row_id``, ``group_size`` and ``is_surplus``."""
+    keys = resolve(df, keys)
+    members = lookup_join(finite(df, keys), duplicate_groups(df, keys) if groups is None else groups, keys, "inner")
     return members.withColumn("is_surplus", F.col(ROW_ID) != F.col("first_row_id"))

@@ -7,13 +7,17 @@ A gap is never an outlier.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemend.functions.arrays import count_up_to
+from tablemend.functions.batches import to_matrix
 from tablemend.functions.columns import (
     Columns,
     as_list,
@@ -31,7 +35,6 @@ from tablemend.functions.columns import (
     rewrite,
     with_names,
 )
-from tablemend.operators.rows import union_tables
 from tablemend.operators.summary import Quartiles, collect_summary, fit_quartiles, quartile_columns
 from tablemend.plans.lookup import lookup_join
 from tablemend.plans.quantiles import QUARTILES, grouped_quantiles
@@ -253,10 +256,23 @@ def approx_quartiles(df: DataFrame, columns: Columns = None, rank_error: float =
 
 def extreme_values(df: DataFrame, columns: str | Sequence[str], n: int = 50) -> DataFrame:
     """The ``n`` smallest ('low') and largest ('high') values of each column; ``place`` ascends on both sides."""
-    ends = []
-    for name in require_columns(df, columns):
-        values = df.selectExpr(f"double({quoted(name)}) AS value").where("abs(value) < double('inf')")
-        for side, order in (("low", F.asc("value")), ("high", F.desc("value"))):
-            ends.append(values.orderBy(order).limit(n).withColumns({"column_name": F.lit(name), "side": F.lit(side)}))
-    place = F.row_number().over(Window.partitionBy("column_name", "side").orderBy("value"))
-    return union_tables(*ends).select("column_name", "side", place.alias("place"), "value")
+    names = require_columns(df, columns)
+    values = df.selectExpr(*(f"double({quoted(name)})" for name in names))
+    ends = values.mapInArrow(partial(_ends_of_task, n), "column_no int, side string, value double")
+    side = Window.partitionBy("column_no", "side")
+    outermost = ends.withColumn("rank", F.row_number().over(side.orderBy(F.expr("IF(side = 'low', value, -value)"))))
+    place = F.row_number().over(side.orderBy("value")).alias("place")
+    return with_names(outermost.where(F.col("rank") <= n).select("column_no", "side", place, "value"), names)
+
+
+def _ends_of_task(n: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Both ends of all columns from one scan, where Spark's own top-k would take a scan for each."""
+    kept: dict[int, np.ndarray] = {}
+    for batch in batches:
+        for number, values in enumerate(to_matrix(batch.columns).T):
+            values = np.sort(np.append(kept.get(number, ()), values[np.isfinite(values)]))
+            kept[number] = np.delete(values, slice(n, -n))
+    for number, values in kept.items():
+        for side, end in (("low", values[:n]), ("high", values[-n:])):
+            labels = {"column_no": np.full(len(end), number, np.int32), "side": pa.repeat(side, len(end))}
+            yield pa.record_batch(labels | {"value": end})

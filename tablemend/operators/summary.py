@@ -53,9 +53,14 @@ def summarise_values(values: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
+def column_moments(df: DataFrame, names: Sequence[str]) -> DataFrame:
+    """The fields of ``ColumnSummary`` by ``column_no``, for those of the named columns that have a value."""
+    return summarise_values(melt_numbers(df, names), ["column_no"])
+
+
 def collect_summary(df: DataFrame, names: Sequence[str]) -> dict[str, ColumnSummary]:
     """The summary of each named numeric column."""
-    rows = summarise_values(melt_numbers(df, names), ["column_no"]).collect()
+    rows = column_moments(df, names).collect()
     return dict.fromkeys(names, ColumnSummary()) | {names[number]: ColumnSummary(*found) for number, *found in rows}
 
 
@@ -95,10 +100,15 @@ def missing_counts(df: DataFrame, columns: Columns = None) -> DataFrame:
     return table_info(df, columns).select("column_name", "n_missing")
 
 
-def describe_numeric(df: DataFrame, columns: Columns = None, quartiles: Quartiles | None = None) -> DataFrame:
-    """Count, mean, sample deviation, range and exact quartiles of each numeric column."""
+def describe_numeric(
+    df: DataFrame, columns: Columns = None, quartiles: Quartiles | None = None, moments: DataFrame | None = None
+) -> DataFrame:
+    """Count, mean, sample deviation, range and exact quartiles of each numeric column.
+
+    Callers that have the ``quartiles`` or the ``column_moments`` of the same columns can spare their passes.
+    """
     names = resolve(df, columns, "numeric")
-    summary = one_row_per_column(summarise_values(melt_numbers(df, names), ["column_no"]), names, ["n"])
+    summary = one_row_per_column(column_moments(df, names) if moments is None else moments, names, ["n"])
     middle = quartile_columns({name: quartiles[name] for name in names} if quartiles else fit_quartiles(df, names))
     return with_names(summary.select("column_no", "n", "mean", "sd", "min_value", *middle, "max_value"), names)
 

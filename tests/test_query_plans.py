@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from tablemend.operators import density, duplicates, summary
 from tablemend.operators import outliers as outlier_operators
-from tablemend.queries import features, outliers, prediction, profile, repair, selection
+from tablemend.queries import drift, features, outliers, prediction, profile, repair, selection
 from tablemend.queries.patients import NUMERIC_COLUMNS, patients
 from tests.helpers import plan_of
 
@@ -39,6 +41,40 @@ def test_shuffles_after_fitting(spark, sample_dir, query, n_shuffles):
     assert _shuffles(plan_of(query(spark, sample_dir))) == n_shuffles
 
 
+@pytest.mark.parametrize(
+    ("query", "n_scans"),
+    [
+        (drift.chi_square_two_sample, 2),
+        (drift.share_comparison, 2),
+        (profile.category_shares, 1),
+        (outliers.extreme_values, 1),
+    ],
+    ids=_name,
+)
+def test_each_table_is_scanned_once(spark, sample_dir, monkeypatch, query, n_scans):
+    def checkpoint_and_note(df, checkpoint=type(spark.range(0)).checkpoint):
+        plans.append(plan_of(df))
+        return checkpoint(df)
+
+    plans = []
+    monkeypatch.setattr(type(spark.range(0)), "checkpoint", checkpoint_and_note)
+    plans.append(plan_of(query(spark, sample_dir)))
+    assert len(re.findall(r"^\(\d+\) Scan parquet", "".join(plans), re.MULTILINE)) == n_scans
+
+
+def test_the_exploration_run_groups_the_records_and_takes_their_moments_once(spark, awkward_dir, monkeypatch):
+    watched = dict.fromkeys([summary, density], ["summarise_values"])
+    watched[duplicates] = ["duplicate_groups", "duplicate_count"]
+    for module, names in watched.items():
+        for name in names:
+            monkeypatch.setattr(module, name, Mock(wraps=getattr(module, name)))
+    profile.profile_session(spark, awkward_dir)
+    assert (duplicates.duplicate_groups.call_count, duplicates.duplicate_count.call_count) == (1, 0)
+    summarised = [call.args[0] for module in (summary, density) for call in module.summarise_values.call_args_list]
+    # The correlations need other moments, those of the complete rows, which is why they also read the gender.
+    assert sum("patients.parquet" in plan and "gender" not in plan for plan in map(plan_of, summarised)) == 1
+
+
 def test_repeats_are_merged_before_the_shuffle(spark, sample_dir):
     assert "partial_min_by" in plan_of(selection.dedup_keep_first(spark, sample_dir))
 
