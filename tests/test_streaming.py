@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from datetime import date, datetime
 from pathlib import Path
 
@@ -11,12 +12,12 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tablemend.operators.outliers import Fences
-from tablemend.queries import streams
+from tablemend.queries import streams, streams_sql
 from tablemend.sources.deliveries import Field
 from tablemend.streaming import monitors, sinks
-from tablemend.streaming.feed import read_feed
+from tablemend.streaming.feed import StreamJob, read_feed
 from tablemend.streaming.ingest import ingest_csv
-from tests.helpers import one_column
+from tests.helpers import assert_same_table, one_column, run_sql
 
 JANUARY, FEBRUARY = datetime(2025, 1, 31, 23, 59), datetime(2025, 2, 1)
 
@@ -114,3 +115,20 @@ def test_ingesting_takes_up_new_files_only(spark, tmp_path):
 def test_a_replay_with_the_same_output_resumes(spark, awkward_dir, tmp_path):
     first = sorted(streams.stream_ingest_csv(spark, awkward_dir, str(tmp_path)).collect())
     assert sorted(streams.stream_ingest_csv(spark, awkward_dir, str(tmp_path)).collect()) == first
+
+
+def test_scoring_resumes_after_a_stop(spark, awkward_dir, tmp_path, monkeypatch):
+    def stop_after_one_batch(job: StreamJob) -> None:
+        running = job.writer.trigger(processingTime="1000 hours").start()
+        while running.isActive and not running.lastProgress:
+            time.sleep(0.1)
+        running.stop()
+        raise InterruptedError(running.lastProgress["numInputRows"])
+
+    with monkeypatch.context() as patch:
+        patch.setattr(StreamJob, "catch_up", stop_after_one_batch)
+        with pytest.raises(InterruptedError) as stop:
+            streams.stream_score_arrivals(spark, awkward_dir, str(tmp_path))
+    assert 0 < stop.value.args[0] < pq.read_metadata(f"{awkward_dir}/arrivals.parquet").num_rows
+    resumed = streams.stream_score_arrivals(spark, awkward_dir, str(tmp_path))
+    assert_same_table(resumed.toArrow(), run_sql(streams_sql.STREAM_SCORE_ARRIVALS, awkward_dir))
