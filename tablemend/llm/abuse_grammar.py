@@ -26,7 +26,7 @@ VOCABULARY = {
         ugly useless vermin vile worthless dumm schwein ordure basura cerdo""",
     Role.HARM: """beat burn choke destroy drown hang hurt kill murder punch shoot stab strangle""",
     Role.INTENT: """going gonna i'd i'll shall wanna want we'll will""",
-    Role.TARGET: """her him them u y'all you you're your dich dir euch toi tu vous eres usted""",
+    Role.TARGET: """her him them u y'all you you're your bist dich dir euch êtes toi tu vous eres usted""",
     Role.REFLEXIVE: """yourself yourselves""",
     Role.SPEAKER: """i we ich wir je nous yo""",
     Role.NEGATION: """ain't aren't doesn't don't isn't neither never no nobody nor not wasn't weren't won't wouldn't
@@ -34,7 +34,7 @@ VOCABULARY = {
     Role.REPORT: """alleged called calling calls claimed claims quoted said says shouted told wrote yelled
         nannte sagte dit traité dijo llamó""",
     Role.FILLER: """a all am an are be complete ever is just really so such the to total utter very was were
-        bist ein eine êtes un una une""",
+        ein eine un una une""",
     Role.QUOTE: '"',
     Role.PAUSE: ", : ( )",
     Role.STOP: ". ! ? ; but however aber sondern mais pero",

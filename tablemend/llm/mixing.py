@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.columns import column, require_columns, small_table
 from tablemend.llm.learning import uniform
-from tablemend.llm.texts import DOC_ID, unused_name, whole_text
+from tablemend.llm.texts import DOC_ID, packed, unpacked, whole_text
 from tablemend.plans.lookup import Size, join_null_safe, lookup_join, measure
 from tablemend.sources.storage import checkpoint, stage
 
@@ -59,9 +59,8 @@ class Mixture:
             raise ValueError("Raking needs a target, and a positive fraction and largest rate")
         dimensions = tuple(require_columns(docs, targets))
         keys = _keys(dimensions)
-        values = [column(name).cast("string").alias(key) for name, key in zip(dimensions, keys)]
         counted = F.sum(F.greatest(column(tokens).try_cast("long"), F.lit(0))).alias("tokens")
-        cells = checkpoint(docs.groupBy(*values).agg(counted))
+        cells = checkpoint(docs.groupBy(*_values(dimensions)).agg(counted))
         size = measure(cells)
         n_tasks = math.ceil(max(size.n_rows, 1) / CELLS_PER_TASK)
         cells = checkpoint(cells.coalesce(n_tasks))
@@ -90,16 +89,11 @@ class Mixture:
         A rate above 1 gives that many copies on average. The draw is a hash of ``key``, by default ``document_key()``,
         so it is the same on every run and for rows equal in it. Documents of a cell that was not raked are left out.
         """
-        names = {name: unused_name(docs, name) for name in (*_keys(self.dimensions), "rate", "draw")}
-        keys = [names[name] for name in _keys(self.dimensions)]
-        values = {name: column(dimension).cast("string") for name, dimension in zip(keys, self.dimensions)}
-        draw = uniform(f"{seed}:mixing", document_key() if key is None else key)
-        keyed = docs.withColumns(values | {names["draw"]: draw})
-        rates = self.cells.select(*_keys(self.dimensions), "rate").toDF(*keys, names["rate"])
-        n_copies = F.ceil(F.col(names["rate"]) - F.col(names["draw"])).cast("int")
-        drawn = lookup_join(keyed, rates, keys, "inner", self.size).where(n_copies > 0)
-        copies = drawn.withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
-        return copies.withColumn("rate", F.col(names["rate"])).drop(*names.values())
+        keys, draw = _keys(self.dimensions), uniform(f"{seed}:mixing", document_key() if key is None else key)
+        rows = packed(docs, draw.alias("draw"), *_values(self.dimensions))
+        n_copies = F.ceil(F.col("rate") - F.col("draw")).cast("int")
+        drawn = lookup_join(rows, self.cells.select(*keys, "rate"), keys, "inner", self.size).where(n_copies > 0)
+        return unpacked(drawn, rate=F.col("rate"), copy=F.explode(F.sequence(F.lit(0), n_copies - 1)))
 
     def margins(self) -> DataFrame:
         """For each ``dimension`` and ``value``: the tokens ``available``, ``wanted``, and ``expected`` of a sample."""
@@ -121,6 +115,10 @@ def _keys(dimensions: Sequence[str]) -> list[str]:
     return [f"value_{number}" for number in range(len(dimensions))]
 
 
+def _values(dimensions: Sequence[str]) -> list[Column]:
+    return [column(name).cast("string").alias(key) for name, key in zip(dimensions, _keys(dimensions))]
+
+
 def _wanted_tokens(cells: DataFrame, key: str, target: Target, fraction: float) -> DataFrame:
     margin = cells.groupBy(key).agg(F.sum("tokens").alias("tokens"))
     if isinstance(target, Mapping):

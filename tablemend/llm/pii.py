@@ -63,7 +63,7 @@ def _login(text: str, start: int, end: int, floor: int) -> Bounds | None:
 
 
 def _street_address(text: str, start: int, end: int, floor: int) -> Bounds | None:
-    if text[end : end + 1].isalnum():
+    if text[start:end].islower() or text[end : end + 1].isalnum():
         return None
     house = _HOUSE_AND_NAME.search(text, max(floor, start - _ADDRESS_REACH), start)
     return (house.start(), end) if house else None

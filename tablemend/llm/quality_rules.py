@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablemend.functions.batches import map_matrix, to_matrix
 from tablemend.llm.learning import binary_labels, uniform
 from tablemend.llm.rule_statistics import STATISTICS, with_rule_statistics
-from tablemend.llm.texts import DOC_ID, TEXT
+from tablemend.llm.texts import DOC_ID, TEXT, packed, unpacked
 from tablemend.sources.storage import stage
 
 MIN_WORDS = 10
@@ -121,8 +121,7 @@ class QualityRules:
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The documents that are kept, with their columns unchanged. Texts are measured as they pass, not shuffled."""
-        packed = docs.select(F.struct("*").alias("document"), TEXT)
-        return self.judge(with_rule_statistics(packed)).where("kept").select("document.*")
+        return unpacked(self.judge(with_rule_statistics(packed(docs, TEXT))).where("kept"))
 
 
 def stored_statistics(docs: DataFrame) -> DataFrame:

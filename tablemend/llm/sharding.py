@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablemend.functions.arrays import count_up_to
-from tablemend.llm.texts import set_unless_chosen, unused_name
+from tablemend.llm.texts import packed, set_unless_chosen, unpacked
 from tablemend.plans.lookup import Size, lookup_join
 from tablemend.session import core_count, shuffle_width
 from tablemend.sources import storage
@@ -67,18 +67,10 @@ def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, from_fil
     received = addressed(docs.select()).groupBy("receiver").count().select("receiver", first_slot.alias("first_slot"))
 
     order = F.xxhash64(F.lit(f"{seed}:sender"), F.monotonically_increasing_id())
-    permuted = docs.select(F.struct("*").alias("document"), order.alias("order")).sortWithinPartitions("order")
-    sent = lookup_join(
-        addressed(permuted.drop("order")),
-        storage.checkpoint(received),
-        ["receiver"],
-        size=Size(n_receivers, 16 * n_receivers),
-    )
+    sent = addressed(packed(docs, order.alias("order")).sortWithinPartitions("order").drop("order"))
+    sent = lookup_join(sent, storage.checkpoint(received), ["receiver"], size=Size(n_receivers, 16 * n_receivers))
     slot = F.col("first_slot") + F.row_number().over(Window.partitionBy("receiver").orderBy("draw")) - 1
-    position = unused_name(docs, "position")
-    placed = sent.repartitionById(n_receivers, "receiver").withColumn("slot", slot)
-    placed = placed.select("document.*", F.struct(shard.alias("shard"), "slot").alias(position))
-    return placed.withColumns({name: F.col(position)[name] for name in ("shard", "slot")}).drop(position)
+    return unpacked(sent.repartitionById(n_receivers, "receiver"), shard=shard, slot=slot)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

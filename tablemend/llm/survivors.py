@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.functions.columns import ROW_ID, require_choice
-from tablemend.llm.texts import DOC_ID, whole_text
+from tablemend.llm.texts import DOC_ID, packed, unpacked, whole_text
 from tablemend.plans.lookup import lookup_join
 from tablemend.sources.storage import stage
 
@@ -69,9 +69,9 @@ def keep_elected(docs: DataFrame, elected: DataFrame) -> DataFrame:
         .drop("n_rows")
     )
     affected = stage(affected, "affected")
-    marked = lookup_join(docs.select(F.struct("*").alias("document"), *identity()), affected, IDENTITY)
+    marked = lookup_join(packed(docs, *identity()), affected, IDENTITY)
     kept = marked.where("one_stays IS NULL").select("document")
     if not affected.where("one_stays").isEmpty():
         repeated = marked.where("one_stays").groupBy(*IDENTITY)
         kept = kept.union(repeated.agg(F.min_by("document", F.to_json("document")).alias("first")).select("first"))
-    return kept.select("document.*")
+    return unpacked(kept)

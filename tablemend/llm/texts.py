@@ -58,6 +58,19 @@ def with_fields(df: DataFrame, result: Column) -> DataFrame:
     return df.withColumns({field: F.col(name)[field] for field in df.schema[name].dataType.names}).drop(name)
 
 
+def packed(docs: DataFrame, *columns: Column | str) -> DataFrame:
+    """Each row as the struct ``document``, beside working ``columns`` whose names then cannot clash with its own."""
+    return docs.select(F.struct("*").alias("document"), *columns)
+
+
+def unpacked(rows: DataFrame, **results: Column) -> DataFrame:
+    """The documents of ``packed`` rows, with some ``results`` as further columns."""
+    docs = rows.select("document.*")
+    names = {name: unused_name(docs, name) for name in results}
+    both = rows.select("document.*", *(results[name].alias(working) for name, working in names.items()))
+    return both.withColumns({name: F.col(working) for name, working in names.items()}).drop(*names.values())
+
+
 def as_struct(**fields: np.ndarray | pa.Array) -> pa.StructArray:
     """Arrays of equal length as the fields of one."""
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
