@@ -13,7 +13,7 @@ from tablemend.llm.exact_dedup import drop_exact_copies
 from tablemend.llm.mixing import Mixture
 from tablemend.llm.quality_rules import QualityRules, stored_statistics
 from tablemend.llm.simhash import drop_near_copies
-from tablemend.llm.texts import DOC_ID, TEXT
+from tablemend.llm.texts import DOC_ID, TEXT, packed, unpacked
 from tablemend.llm.tokenization import IDS, encode_pieces
 from tablemend.llm.topics import with_tokens_and_topic
 from tablemend.sources.storage import Scratch
@@ -36,8 +36,8 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Sample to the target shares of sources, languages and topics. A null source or language is one of its own."""
-    described = with_tokens_and_topic(docs.select(F.struct("*").alias("document"), DOC_ID, TEXT, "source", "lang"))
-    return Mixture.rake(described, **recipe.MIXTURE).sample(described).select("document.*")
+    described = with_tokens_and_topic(packed(docs, DOC_ID, TEXT, "source", "lang"))
+    return unpacked(Mixture.rake(described, **recipe.MIXTURE).sample(described))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
