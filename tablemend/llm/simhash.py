@@ -3,6 +3,10 @@
 Fingerprints that differ in at most ``d`` bits differ in at most ``d`` of the blocks that they are split into, so they
 agree on some choice of all other blocks. Distinct fingerprints are joined on each such choice, their distance is
 verified, and linked ones form groups. No link is missed, and a group of any size passes on about one link per member.
+
+Near copies crowd into the same buckets. A very crowded bucket is split by the same principle again, on the bits in
+which its members may still differ, and what is then still large is cut into tiles, so that no task compares more than
+two.
 """
 
 from __future__ import annotations
@@ -30,10 +34,13 @@ from tablemend.sources.storage import stage
 BITS = 64
 HASH_SEED = 42
 TILE_ROWS = 2048
+# Each member of a tiled bucket is copied once per tile. Beyond this many, splitting it into further blocks is cheaper.
+MAX_TILES = 16
 # About how many verifications of a pair cost as much as shuffling and sorting one row.
 PAIRS_PER_SHUFFLED_ROW = 100
 
 _PROBES_PER_TILE = 32
+_NEIGHBOURS = 32
 _MAX_AGREEING_BLOCKS = 6
 _WHITE_SPACE = re.compile(rb"\s|\Z")
 
@@ -74,17 +81,15 @@ def drop_near_copies(docs: DataFrame, shingle_words: int = 4, max_distance: int
 def link_fingerprints(nodes: DataFrame, max_distance: int) -> DataFrame:
     """Links ``(a, b)`` that connect a stored table's distinct ``node`` values just as all close pairs would."""
     masks = block_masks(_cheapest_block_count(nodes.count(), max_distance), max_distance)
-    signed = np.array(masks, np.uint64).view(np.int64).tolist()
-
-    def bucketed(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("mask", F.explode(constant(signed, "array<long>")))
-        return rows.select(F.xxhash64("mask", F.col("node").bitwiseAND(F.col("mask"))).alias("bucket"), "node")
-
-    # Sizes only decide how a bucket's work is divided, so an estimate from every so many fingerprints will do.
-    stride = math.ceil(TILE_ROWS / _PROBES_PER_TILE)
-    probes = bucketed(nodes.where(F.pmod(F.xxhash64(F.lit("probe"), "node"), F.lit(stride)) == 0))
-    sizes = probes.groupBy("bucket").agg(F.ceil(F.count("*") * stride / TILE_ROWS).alias("n_tiles"))
-    tiled = _in_pairs_of_tiles(bucketed(nodes), stage(sizes.where("n_tiles > 2"), "crowded-buckets"))
+    rows = _bucketed(nodes, constant(_signed(masks), "array<long>"))
+    while True:
+        crowded = stage(_crowded_buckets(rows), "crowded-buckets")
+        to_split = crowded.where(f"n_tiles > {MAX_TILES} AND bit_count(~mask) > {max_distance}")
+        if to_split.isEmpty():
+            break
+        finer = to_split.select("bucket", _finer_masks(max_distance).alias("finer"))
+        rows = _bucketed(lookup_join(rows, finer, ["bucket"]), F.coalesce("finer", F.array("mask")))
+    tiled = _in_pairs_of_tiles(rows, crowded.drop("mask"))
     ordered = tiled.repartition(shuffle_width(nodes.sparkSession), "bucket").sortWithinPartitions("bucket")
     return ordered.mapInArrow(partial(_join_buckets, max_distance), "a long, b long")
 
@@ -116,6 +121,33 @@ def _cheapest_block_count(n_nodes: int, max_distance: int) -> int:
     return min(range(max_distance + 1, min(max_distance + _MAX_AGREEING_BLOCKS, BITS) + 1), key=cost)
 
 
+def _signed(numbers: list[int]) -> list[int]:
+    return np.array(numbers, np.uint64).view(np.int64).tolist()
+
+
+def _bucketed(rows: DataFrame, masks: Column) -> DataFrame:
+    """Each ``node`` once per mask, in the bucket of those that agree under that mask and shared any earlier one."""
+    earlier = ["bucket"] if "bucket" in rows.columns else []
+    bucket = F.xxhash64(*earlier, "mask", F.col("node").bitwiseAND(F.col("mask")))
+    return rows.withColumn("mask", F.explode(masks)).select(bucket.alias("bucket"), "mask", "node")
+
+
+def _crowded_buckets(rows: DataFrame) -> DataFrame:
+    """Sizes only decide how a bucket's work is divided, so an estimate from every so many fingerprints will do."""
+    stride = math.ceil(TILE_ROWS / _PROBES_PER_TILE)
+    probes = rows.where(F.pmod(F.xxhash64(F.lit("probe"), "node"), F.lit(stride)) == 0)
+    n_tiles = F.ceil(F.count("*") * stride / TILE_ROWS)
+    return probes.groupBy("bucket", "mask").agg(n_tiles.alias("n_tiles")).where("n_tiles > 2")
+
+
+def _finer_masks(max_distance: int) -> Column:
+    """``mask`` with each of the blocks into which the other bits are dealt, one more than may differ."""
+    free = f"filter(transform(sequence(0, {BITS - 1}), place -> shiftleft(1L, place)), bit -> (bit & mask) = 0)"
+    block = f"filter({free}, (bit, rank) -> rank % {max_distance + 1} = number)"
+    widened = f"aggregate({block}, mask, (bits, bit) -> bits | bit)"
+    return F.expr(f"transform(sequence(0, {max_distance}), number -> {widened})")
+
+
 def _in_pairs_of_tiles(rows: DataFrame, crowded: DataFrame) -> DataFrame:
     """Split each crowded bucket into tiles, and make every two of them a bucket, so that any two members still meet."""
     rows = lookup_join(rows, crowded, ["bucket"]).fillna(2, ["n_tiles"])
@@ -137,19 +169,35 @@ def _join_buckets(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Itera
 
 
 def _spanning_links(buckets: np.ndarray, nodes: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Verify the pairs in each bucket, and link every fingerprint to the lowest that those pairs connect it with."""
-    distinct, number = np.unique(nodes, return_inverse=True)
-    roots = np.arange(len(distinct))
-    bits, bucket_end = nodes.view(np.uint64), np.searchsorted(buckets, buckets, side="right")
-    left, gap = np.arange(len(nodes)), 1
-    while len(left := left[left + gap < bucket_end[left]]):
-        close = left[np.bitwise_count(bits[left] ^ bits[left + gap]) <= max_distance]
-        roots = _united(roots, number[close], number[close + gap])
-        gap += 1
+    """Verify the pairs in each bucket, and link every fingerprint to the lowest that those pairs connect it with.
+
+    A look at each row's neighbours settles the small buckets and connects most near copies in the large ones. There,
+    only pairs that are not connected yet remain to be verified.
+    """
+    distinct, members = np.unique(nodes, return_inverse=True)
+    bits, roots = distinct.view(np.uint64), np.arange(len(distinct))
+    for reach in (_NEIGHBOURS, len(nodes)):
+        members = members[np.lexsort((roots[members], buckets))]
+        bucket_end = _ends_of_runs(buckets)
+        left, right = np.arange(len(members)), np.minimum(_ends_of_runs(roots[members]), bucket_end)
+        for _ in range(min(reach, (bucket_end - right).max(initial=0))):
+            in_bucket = right < bucket_end[left]
+            left, right = left[in_bucket], right[in_bucket]
+            first, second = members[left], members[right]
+            close = np.bitwise_count(bits[first] ^ bits[second]) <= max_distance
+            roots = _united(roots, first[close], second[close])
+            right += 1
+        is_large = bucket_end - np.searchsorted(buckets, buckets) > reach
+        buckets, members = buckets[is_large], members[is_large]
     linked = roots != np.arange(len(distinct))
     return pa.record_batch({"a": distinct[linked], "b": distinct[roots[linked]]})
 
 
+def _ends_of_runs(values: np.ndarray) -> np.ndarray:
+    ends = np.append(np.flatnonzero(values[1:] != values[:-1]) + 1, len(values))
+    return np.repeat(ends, np.diff(ends, prepend=0))
+
+
 def _united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
     while (apart := roots[first] != roots[second]).any():
         first, second = roots[first[apart]], roots[second[apart]]

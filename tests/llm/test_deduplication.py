@@ -91,8 +91,10 @@ def test_one_of_repeated_near_copies_stays(spark):
     assert Counter(simhash.drop_near_copies(docs).collect()) == Counter([(1, "some  words"), (3, ""), (None, "other")])
 
 
-@pytest.mark.parametrize(("tile_rows", "n_blocks"), [(2048, 5), (16, 5), (16, 7)])
-def test_crowded_buckets_lose_no_link_and_pass_on_few(spark, monkeypatch, tile_rows, n_blocks):
+@pytest.mark.parametrize(("tile_rows", "max_tiles", "n_blocks"), [(2048, 16, 5), (16, 99, 5), (16, 99, 7), (16, 9, 5)])
+def test_crowded_buckets_lose_no_link_and_pass_on_few(spark, monkeypatch, tile_rows, max_tiles, n_blocks):
+    monkeypatch.setattr(simhash, "MAX_TILES", max_tiles)
+    monkeypatch.setattr(simhash, "_NEIGHBOURS", 3)
     monkeypatch.setattr(simhash, "TILE_ROWS", tile_rows)
     monkeypatch.setattr(simhash, "_cheapest_block_count", lambda *_: n_blocks)
     draw = random.Random(2)
