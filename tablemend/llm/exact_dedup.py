@@ -31,7 +31,7 @@ def lower_ascii(text: Column) -> Column:
 def find_exact_copies(docs: DataFrame, normalise: Normaliser | None = None, keep: str = "smallest") -> DataFrame:
     """One row per document: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and ``text_sha256``.
 
-    Texts are copies if their bytes are equal after ``normalise``; null and empty texts are copies of each other. Of
+    Texts are copies if all their bytes are equal after ``normalise``; null and empty texts are copies of each other. Of
     each group exactly one row is kept, even if rows repeat: that with the smallest or largest id, or with a null id if
     the group has no other. Other columns are ignored, and an empty table gives no rows.
     """

@@ -87,7 +87,8 @@ class Mixture:
         """Draw each document with its cell's ``rate``, which is added as a column along with ``copy``, from 0.
 
         A rate above 1 gives that many copies on average. The draw is a hash of ``key``, by default ``document_key()``,
-        so it is the same on every run and for rows equal in it. Documents of a cell that was not raked are left out.
+        so it is the same on every run and for rows equal in it. Documents of a cell that was not raked are left out, so
+        the mixture of an empty table draws nothing. Columns called ``rate`` or ``copy`` are replaced.
         """
         keys, draw = _keys(self.dimensions), uniform(f"{seed}:mixing", document_key() if key is None else key)
         rows = packed(docs, draw.alias("draw"), *_values(self.dimensions))

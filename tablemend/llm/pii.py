@@ -162,7 +162,8 @@ def find_personal_data(docs: DataFrame, kinds: str | Iterable[str] = tuple(KINDS
 
     Spans come in the order of ``kinds`` and then by start. Those of one kind never overlap: the leftmost candidate is
     taken, and one that fails validation is not tried again in part. A null or empty text has no spans. Each row is
-    scanned by itself, so ids, repeated rows and other columns make no difference.
+    scanned by itself and to its end, so ids and repeated rows make no difference. An empty table stays empty, and a
+    column called ``spans`` is replaced.
     """
     kinds = _known(kinds)
 

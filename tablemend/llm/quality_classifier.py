@@ -45,7 +45,8 @@ class QualityClassifier:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``score``, the probability that the text is good, without a shuffle.
 
-        It depends on the text alone, so repeated texts tie. A null or empty text is scored as one chunk of padding.
+        It depends on the text alone, so repeated texts tie. A null or empty text is scored as one chunk of padding, and
+        a very long one by all its chunks. An empty table stays empty, and a column called ``score`` is replaced.
         """
 
         def probabilities(texts: pa.Array) -> pa.Array:

@@ -114,7 +114,9 @@ class QualityRules:
         """Add ``base_failed``, ``anomaly`` and ``kept`` to rows of rule statistics, without a shuffle.
 
         The fixed rules fail a text of under 10 words, null and empty ones included, or with over 20% of its words in
-        repeated windows. Any other is kept unless its anomaly is above the threshold. Equal texts get equal verdicts.
+        repeated windows. Any other is kept unless its anomaly is above the threshold. Equal texts get equal verdicts,
+        whatever their ids, and length alone is no anomaly. An empty table stays empty, and columns of these names are
+        replaced.
         """
         scored = statistics.withColumns({"base_failed": _fails_base(), "anomaly": _anomaly(self.forest)})
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= self.threshold))

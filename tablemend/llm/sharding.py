@@ -32,8 +32,9 @@ _PLACE_BITS = 33
 def shuffle_into_shards(docs: DataFrame, n_shards: int, seed: int = 42, from_files: bool = False) -> DataFrame:
     """Add ``shard``, and ``slot``, a row's place in its shard from 0 without gaps. Shard sizes differ by at most one.
 
-    No value of a row is looked at, so nulls and repeated rows are dealt like any other, and with fewer rows than shards
-    the last ones stay empty. A shard is received by as many tasks as its size calls for.
+    No value of a row is looked at, so nulls, long texts and repeated rows are dealt like any other, and with fewer rows
+    than shards the last ones stay empty. A shard is received by as many tasks as its size calls for. An empty table
+    stays empty, and columns of these two names are replaced.
 
     The method needs partitions that come out the same whenever they are read, also after the loss of an executor, so
     the rows are stored first. Pass ``from_files`` to skip that for a plain read of files, perhaps filtered; should its

@@ -54,8 +54,9 @@ def encode_pieces(
     """Replace ``text`` by ``ids``, an array of piece ids; one row per document, with its other columns.
 
     Texts of over ``giant_bytes`` are scanned in chunks of ``chunk_chars``, which never makes the path worse: for a BPE
-    model the ids are the library's, and for a unigram model they have the highest score. A null or empty text has no
-    ids. Rows are told apart by themselves, so null and repeated ``doc_id`` values make no difference.
+    model the ids are the library's, and for a unigram model they have the highest score, though among paths that tie
+    the cuts may decide. A null or empty text has no ids. Rows are told apart by themselves, so null and repeated
+    ``doc_id`` values make no difference. An empty table stays empty, and a column called ``ids`` is replaced.
     """
     if chunk_chars < vocabulary.longest:
         raise ValueError(f"A chunk must be at least as long as the longest piece, {vocabulary.longest} characters")

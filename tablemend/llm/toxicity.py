@@ -67,8 +67,9 @@ class ToxicityScorer:
     def score(self, docs: DataFrame) -> DataFrame:
         """Add ``n_clauses`` that the grammar matches, their total ``abuse_weight``, and the probability ``score``.
 
-        Nothing is shuffled. All three depend on the text alone, so repeated texts tie; a null or empty one has no
-        clauses and the score of any other harmless text.
+        Nothing is shuffled. All three depend on the whole text and nothing else, so repeated texts tie; a null or empty
+        one has no clauses and the score of any other harmless text. An empty table stays empty, and columns of these
+        names are replaced.
         """
         return with_fields(docs, self._result())
 
