@@ -1,6 +1,8 @@
 """From raw documents to token ids: quality rules, exact and near deduplication, mixing and encoding.
 
-Each stage is a function of a session, the documents that the stage before it kept, and the corpus folder.
+Each stage is a function of a session, the documents that the stage before it kept, and the corpus folder. All stages
+read whole texts, take a null text as an empty one, accept null and repeated ids, and give an empty table for an empty
+one. Further columns pass through under any name, except that the last stage replaces ``ids`` and ``n_tokens``.
 """
 
 from __future__ import annotations
@@ -25,12 +27,12 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of equal texts, also where whole rows repeat."""
+    """Of the texts that are equal but for the case of A to Z, keep one row with the largest id."""
     return drop_exact_copies(docs, **recipe.EXACT_COPIES)
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of linked SimHash fingerprints."""
+    """Of each group of linked SimHash fingerprints, keep one row with the smallest id."""
     return drop_near_copies(docs, **recipe.NEAR_COPIES)
 
 
