@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablemend.functions.columns import ROW_ID
 from tablemend.operators import evaluation
+from tablemend.plans.lookup import lookup_join
 from tablemend.queries.patients import PATIENTS, labelled, load, output_folder, patients
 from tablemend.sources import history
 from tablemend.sources.storage import checkpoint
@@ -57,9 +58,8 @@ def best_params_export(spark: SparkSession, data_dir: str, output: str | None =
 
 def _predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The logged predictions, once each, that can be checked against a label."""
-    logged = load(spark, data_dir, "holdout_predictions").distinct()
     labels = labelled(patients(spark, data_dir)).selectExpr(ROW_ID, f"{PATIENTS.target} AS actual")
-    return logged.join(labels.hint("merge"), ROW_ID)
+    return lookup_join(load(spark, data_dir, "holdout_predictions"), labels, [ROW_ID], "inner").distinct()
 
 
 def _fresh_scores(spark: SparkSession, data_dir: str, recorded_at: datetime) -> DataFrame:
