@@ -7,16 +7,18 @@ how anomalous a document must be to be rejected.
 from __future__ import annotations
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablemend.functions.batches import map_matrix, to_matrix
 from tablemend.llm.learning import binary_labels, uniform
-from tablemend.llm.rule_statistics import STATISTICS, with_rule_statistics
-from tablemend.llm.texts import DOC_ID, TEXT, packed, unpacked
+from tablemend.llm.rule_statistics import STATISTICS, measure_texts, with_rule_statistics
+from tablemend.llm.texts import DOC_ID, TEXT, map_texts
 from tablemend.sources.storage import stage
 
 MIN_WORDS = 10
@@ -100,7 +102,7 @@ class QualityRules:
         one of several such. Null and contradictory labels are ignored; without a bad document, the forest rejects
         nothing.
         """
-        passing = statistics.where(~_fails_base()).select(DOC_ID, *STATISTICS)
+        passing = statistics.where(~_fails_base(statistics)).select(DOC_ID, *STATISTICS)
         pool = _features(_draw(passing, trees * rows_per_tree, seed))
         forest = IsolationForest.grow(pool, trees, rows_per_tree, seed)
         labelled = passing.join(stage(binary_labels(labels, label), "labels"), DOC_ID)
@@ -118,12 +120,18 @@ class QualityRules:
         whatever their ids, and length alone is no anomaly. An empty table stays empty, and columns of these names are
         replaced.
         """
-        scored = statistics.withColumns({"base_failed": _fails_base(), "anomaly": _anomaly(self.forest)})
+        scored = statistics.withColumns({"base_failed": _fails_base(statistics), "anomaly": _anomaly(self.forest)})
         return scored.withColumn("kept", ~F.col("base_failed") & (F.col("anomaly") <= self.threshold))
 
     def filter(self, docs: DataFrame) -> DataFrame:
         """The documents that are kept, with their columns unchanged. Texts are measured as they pass, not shuffled."""
-        return unpacked(self.judge(with_rule_statistics(packed(docs, TEXT))).where("kept"))
+
+        def is_kept(texts: pa.Array) -> pa.Array:
+            counts = to_matrix(measure_texts(texts).flatten())
+            is_usual = self.forest.anomaly(_features(counts)) <= self.threshold
+            return pa.array(is_usual & ~_fails_base(dict(zip(STATISTICS, counts.T))))
+
+        return docs.where(map_texts(is_kept, "boolean"))
 
 
 def stored_statistics(docs: DataFrame) -> DataFrame:
@@ -131,8 +139,8 @@ def stored_statistics(docs: DataFrame) -> DataFrame:
     return stage(with_rule_statistics(docs.select(DOC_ID, TEXT)).drop(TEXT), "rule-statistics")
 
 
-def _fails_base() -> Column:
-    return F.expr(f"n_words < {MIN_WORDS} OR 100 * n_repeat_words > {MAX_REPEATED_PERCENT} * n_words")
+def _fails_base(of: DataFrame | Mapping[str, np.ndarray]) -> Column | np.ndarray:
+    return (of["n_words"] < MIN_WORDS) | (100 * of["n_repeat_words"] > MAX_REPEATED_PERCENT * of["n_words"])
 
 
 def _anomaly(forest: IsolationForest) -> Column:

@@ -34,10 +34,12 @@ _HASH_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 def with_rule_statistics(docs: DataFrame) -> DataFrame:
     """Add the exact ``STATISTICS`` of each whole text, without a shuffle. All are 0 for a null or blank text."""
-    return with_fields(docs, map_texts(_statistics, f"struct<{', '.join(f'{name} long' for name in STATISTICS)}>"))
+    fields = ", ".join(f"{name} long" for name in STATISTICS)
+    return with_fields(docs, map_texts(measure_texts, f"struct<{fields}>"))
 
 
-def _statistics(texts: pa.Array) -> pa.Array:
+def measure_texts(texts: pa.Array) -> pa.StructArray:
+    """The ``STATISTICS`` of an array of texts."""
     split = pc.ascii_split_whitespace(texts)
     encoded = split.flatten().dictionary_encode()
     words, distinct = encoded.indices.to_numpy(), encoded.dictionary

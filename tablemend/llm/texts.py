@@ -14,6 +14,8 @@ DOC_ID = "doc_id"
 TEXT = "text"
 
 SLICE_BYTES = 1 << 20
+# A batch and its results are held on both sides of each Python worker, so Spark's default is too large for texts.
+BATCH_BYTES = 4 << 20
 
 
 def whole_text() -> Column:
@@ -28,6 +30,7 @@ def map_texts(function: Callable[[pa.Array], pa.Array], data_type: str, text: Co
         texts = texts.cast(pa.large_string())
         return pa.concat_arrays([function(texts[part]) for part in slices(utf8_of(texts)[1], SLICE_BYTES)])
 
+    limit_batches(SparkSession.active())
     # The result is deterministic. Saying otherwise keeps the optimizer from repeating the call in a pushed filter.
     applied = F.arrow_udf(on_batch, data_type).asNondeterministic()
     return applied(F.make_valid_utf8(whole_text() if text is None else text))
@@ -39,6 +42,11 @@ def slices(offsets: np.ndarray, size: int) -> Iterator[slice]:
     return (slice(first, last) for first, last in pairwise([0, *firsts.tolist(), len(offsets) - 1]))
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send ``BATCH_BYTES`` at once to a Python worker, unless the session names a size."""
+    set_unless_chosen(spark, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
+
+
 def set_unless_chosen(spark: SparkSession, setting: str, value: int) -> None:
     """Give a setting of the session a value, unless it has been given one already."""
     if spark.conf.get(setting, None) is None:

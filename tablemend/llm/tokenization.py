@@ -23,9 +23,9 @@ from tablemend.llm.texts import (
     SLICE_BYTES,
     TEXT,
     cut_at,
+    limit_batches,
     map_texts,
     offsets_of,
-    set_unless_chosen,
     slices,
     utf8_of,
     whole_text,
@@ -34,8 +34,6 @@ from tablemend.sources.storage import read_bytes, stage
 
 IDS = "ids"
 
-# Ids outweigh their text, and a batch is held on both sides of each Python worker, so Spark's default is too large.
-BATCH_BYTES = 4 << 20
 REMEMBERED_BYTES = 2 << 20
 
 _CHUNKS = pa.list_(pa.struct([("text", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
@@ -60,7 +58,6 @@ def encode_pieces(
     """
     if chunk_chars < vocabulary.longest:
         raise ValueError(f"A chunk must be at least as long as the longest piece, {vocabulary.longest} characters")
-    _limit_batches(docs)
     others = F.struct(F.lit(True).alias(IDS), *map(column, docs.drop(TEXT, IDS).columns))
     rows = docs.select(others.alias("others"), whole_text().alias(TEXT))
     is_giant, encode = F.octet_length(TEXT) > giant_bytes, _Encoder(vocabulary)
@@ -82,14 +79,10 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         offsets = offsets_of(pc.list_value_length(ids).fill_null(0).to_numpy())
         return pa.concat_arrays([_decode(vocabulary, ids[part]) for part in slices(offsets, SLICE_BYTES)])
 
-    _limit_batches(encoded)
+    limit_batches(encoded.sparkSession)
     return encoded.withColumn(TEXT, F.arrow_udf(on_batch, "string").asNondeterministic()(IDS))
 
 
-def _limit_batches(df: DataFrame) -> None:
-    set_unless_chosen(df.sparkSession, "spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
-
-
 def _scan(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
     """Only a document's matrices, a few numbers per chunk, and at the end its ids, ever meet in one task."""
     cut = map_texts(partial(_cut, vocabulary, chunk_chars), "array<struct<text string, start int, end int>>")

@@ -10,6 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+import corpus_pipeline
 from tablemend.llm import quality_rules, queries, rule_statistics
 from tablemend.llm.quality_rules import IsolationForest, QualityRules, stored_statistics
 from tablemend.llm.recipe import documents, labels
@@ -29,7 +30,7 @@ def _counts(text: str | None) -> tuple[int, ...]:
 
 
 def _measured(texts: list[str]) -> list[tuple]:
-    rows = rule_statistics._statistics(pa.array(texts, pa.large_string())).to_pylist()
+    rows = rule_statistics.measure_texts(pa.array(texts, pa.large_string())).to_pylist()
     return [tuple(row[name] for name in COUNTS) for row in rows]
 
 
@@ -54,6 +55,8 @@ def test_every_document_gets_its_statistics_and_the_fixed_rules(spark, request,
     found = queries.rule_verdicts(spark, data_dir).collect()
     assert Counter(row[:7] for row in found) == expected
     assert not any(row.kept for row in found if row.base_failed)
+    filtered = corpus_pipeline.apply_quality_rules(spark, documents(spark, data_dir), data_dir).select("doc_id")
+    assert Counter(filtered.collect()) == Counter(row[:1] for row in found if row.kept)
 
 
 def test_the_forest_rejects_junk_whose_labels_it_has_not_seen(spark, corpus_dir):
