@@ -160,8 +160,11 @@ def _features(counts: np.ndarray) -> np.ndarray:
 
 
 def _draw(statistics: DataFrame, n_rows: int, seed: int) -> np.ndarray:
-    """The statistics of at most ``n_rows`` random documents. Thinning first keeps what is ranked small."""
-    drawn = statistics.select(*STATISTICS, uniform(f"{seed}:forest", DOC_ID, *STATISTICS).alias("draw"))
+    """The statistics of at most ``n_rows`` random documents. Thinning first keeps what is ranked small.
+
+    Copies count once, so that no text becomes ordinary by being repeated.
+    """
+    drawn = statistics.select(*STATISTICS, uniform(f"{seed}:forest", *STATISTICS).alias("draw"))
     thinned = drawn.where(F.col("draw") * statistics.count() < 2 * n_rows).distinct()
     return to_matrix(thinned.orderBy("draw").limit(n_rows).drop("draw").toArrow().columns)
 

@@ -15,7 +15,7 @@ from tablemend.llm import quality_rules, queries, rule_statistics
 from tablemend.llm.quality_rules import IsolationForest, QualityRules, stored_statistics
 from tablemend.llm.recipe import documents, labels
 from tests.helpers import plan_of, stored_rows
-from tests.llm.corpora import labelled_corpus, words_of
+from tests.llm.corpora import labelled_corpus, words_of, write_corpus
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
@@ -68,6 +68,13 @@ def test_the_forest_rejects_junk_whose_labels_it_has_not_seen(spark, corpus_dir)
     assert "Exchange" not in plan_of(kept)
 
 
+def test_junk_does_not_become_ordinary_by_being_copied(spark, tmp_path):
+    texts, truth = labelled_corpus()
+    data_dir = write_corpus(tmp_path, texts + [texts[0] | {"doc_id": doc_id} for doc_id in range(1000, 3000)], truth)
+    kept = {row.doc_id for row in queries.rule_verdicts(spark, data_dir).where("kept").collect()}
+    assert kept == {row["doc_id"] for row in truth if row["quality"]}
+
+
 def test_without_a_bad_example_the_forest_rejects_nothing(spark, corpus_dir):
     docs = documents(spark, corpus_dir)
     rules = QualityRules.fit(stored_statistics(docs), labels(spark, corpus_dir).where("quality = 1"))
