@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, StructType
 
 Terms = Iterable[tuple[int, np.ndarray]]
+Condense = Callable[[int, np.ndarray], np.ndarray]
 
 MAX_COLLECTED_BYTES = 128 << 20
 MERGE_FAN_IN = 32
@@ -21,26 +22,39 @@ _SUMS = StructType().add("key", IntegerType()).add("total", BinaryType())
 
 
 def sum_arrays(
-    rows: DataFrame, terms: Callable[[pa.RecordBatch], Terms], n_partials: int, n_values: int
+    rows: DataFrame,
+    terms: Callable[[pa.RecordBatch], Terms],
+    n_partials: int,
+    n_values: int,
+    condense: Condense | None = None,
 ) -> dict[int, np.ndarray]:
     """Add up, by key, the flat arrays of doubles that ``terms`` yields for each batch of rows.
 
     Each task passes on one partial sum per key. A key is expected from about ``n_partials`` tasks, and the sums of all
     keys together to hold ``n_values`` numbers. While that is too much to collect, Spark merges the partial sums in
     groups, so that neither a task nor the result grows with the table.
+
+    ``condense`` turns a key's complete sum into all that the caller needs of it. If ``n_partials`` is 1, which must
+    then be certain, that happens in the tasks.
     """
-    partials = rows.mapInArrow(partial(_sum_batches, terms), _SUMS)
+    in_tasks, at_end = (condense, None) if n_partials == 1 else (None, condense)
+    partials = rows.mapInArrow(partial(_sum_batches, terms, in_tasks), _SUMS)
     while n_partials > 1 and n_partials * n_values * 8 > MAX_COLLECTED_BYTES:
         n_partials = math.ceil(n_partials / MERGE_FAN_IN)
         groups = partials.withColumn("part", F.spark_partition_id() % n_partials).groupBy("key", "part")
         partials = groups.applyInArrow(_merge, _SUMS)
-    return _add(_unpacked(partials.toArrow()))
+    return _condensed(_add(_unpacked(partials.toArrow())), at_end)
 
 
 def _sum_batches(
-    terms: Callable[[pa.RecordBatch], Terms], batches: Iterable[pa.RecordBatch]
+    terms: Callable[[pa.RecordBatch], Terms], condense: Condense | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    yield from _packed(_add(term for batch in batches for term in terms(batch))).to_batches()
+    totals = _add(term for batch in batches for term in terms(batch))
+    yield from _packed(_condensed(totals, condense)).to_batches()
+
+
+def _condensed(totals: dict[int, np.ndarray], condense: Condense | None) -> dict[int, np.ndarray]:
+    return {key: condense(key, total) for key, total in totals.items()} if condense else totals
 
 
 def _merge(partials: pa.Table) -> pa.Table:
