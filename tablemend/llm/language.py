@@ -34,7 +34,8 @@ class LanguageIdentifier:
 
         Rows without a label or without a letter teach nothing. If there are no others, every text is ``und``.
         """
-        rows = docs.select(whole_text().alias(TEXT), column(label).cast("string").alias("label")).dropna()
+        rows = docs.select(whole_text().alias(TEXT), column(label).cast("string").alias("label"))
+        rows = rows.where("label IS NOT NULL")
         thinned = thin_by_class(rows, F.xxhash64(TEXT, "label"), max_rows, seed).where(F.col(TEXT).rlike(r"\p{L}"))
         excerpts = thinned.select(training_excerpt().alias("excerpt"), "label", "rank").distinct()
         drawn = excerpts.orderBy("rank").limit(max_rows).toArrow()
@@ -47,8 +48,9 @@ class LanguageIdentifier:
     def identify(self, docs: DataFrame) -> DataFrame:
         """Add ``lang_pred`` and its probability ``score``, without a shuffle.
 
-        Both depend on the text alone. A tie goes to the language that sorts first, and a text that is null or has no
-        letter is ``und`` with score 0.
+        Both depend on the whole text and nothing else, so repeated texts agree. A tie goes to the language that sorts
+        first, and a text that is null or has no letter is ``und`` with score 0. An empty table stays empty, and columns
+        of these two names are replaced.
         """
         return with_fields(docs, map_texts(self._predict, "struct<lang_pred string, score double>"))
 
