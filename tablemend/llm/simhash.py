@@ -4,9 +4,9 @@ Fingerprints that differ in at most ``d`` bits differ in at most ``d`` of the bl
 agree on some choice of all other blocks. Distinct fingerprints are joined on each such choice, their distance is
 verified, and linked ones form groups. No link is missed, and a group of any size passes on about one link per member.
 
-Near copies crowd into the same buckets. A very crowded bucket is split by the same principle again, on the bits in
-which its members may still differ, and what is then still large is cut into tiles, so that no task compares more than
-two.
+Near copies crowd into the same buckets. A crowded bucket is cut into tiles of bounded size, and no task compares more
+than two. One that would need many tiles is first split by the same principle again, on the bits in which its members
+may still differ.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 
 from tablemend.functions.columns import constant
 from tablemend.llm.components import connected_components
+from tablemend.llm.hamming import spanning_links
 from tablemend.llm.survivors import elect, identity, keep_elected, store_roster
 from tablemend.llm.texts import DOC_ID, SLICE_BYTES, map_texts
 from tablemend.plans.lookup import lookup_join
@@ -33,14 +34,16 @@ from tablemend.sources.storage import stage
 
 BITS = 64
 HASH_SEED = 42
-TILE_ROWS = 2048
-# Each member of a tiled bucket is copied once per tile. Beyond this many, splitting it into further blocks is cheaper.
+MIN_TILE_ROWS = 2048
+MAX_TILE_ROWS = 250_000
+# Each member of a tiled bucket is copied once per tile, so tiles grow to their full size before there are more of them
+# than the usual number. Beyond the largest number, splitting the bucket into further blocks is cheaper.
+USUAL_TILES = 4
 MAX_TILES = 16
 # About how many verifications of a pair cost as much as shuffling and sorting one row.
 PAIRS_PER_SHUFFLED_ROW = 100
 
 _PROBES_PER_TILE = 32
-_NEIGHBOURS = 32
 _MAX_AGREEING_BLOCKS = 6
 _WHITE_SPACE = re.compile(rb"\s|\Z")
 
@@ -134,9 +137,10 @@ def _bucketed(rows: DataFrame, masks: Column) -> DataFrame:
 
 def _crowded_buckets(rows: DataFrame) -> DataFrame:
     """Sizes only decide how a bucket's work is divided, so an estimate from every so many fingerprints will do."""
-    stride = math.ceil(TILE_ROWS / _PROBES_PER_TILE)
+    stride = math.ceil(MIN_TILE_ROWS / _PROBES_PER_TILE)
     probes = rows.where(F.pmod(F.xxhash64(F.lit("probe"), "node"), F.lit(stride)) == 0)
-    n_tiles = F.ceil(F.count("*") * stride / TILE_ROWS)
+    most, fewest = (F.ceil(F.count("*") * stride / tile_rows) for tile_rows in (MIN_TILE_ROWS, MAX_TILE_ROWS))
+    n_tiles = F.greatest(fewest, F.least(most, F.lit(USUAL_TILES)))
     return probes.groupBy("bucket", "mask").agg(n_tiles.alias("n_tiles")).where("n_tiles > 2")
 
 
@@ -159,52 +163,17 @@ def _in_pairs_of_tiles(rows: DataFrame, crowded: DataFrame) -> DataFrame:
 
 def _join_buckets(max_distance: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The merge step of a self-join on rows sorted by bucket. A batch's last bucket is carried into the next."""
+
+    def links(whole_buckets: np.ndarray) -> pa.RecordBatch:
+        return pa.record_batch([*spanning_links(*whole_buckets, max_distance)], names=["a", "b"])
+
     rows = np.empty((2, 0), np.int64)
     for batch in batches:
         rows = np.hstack([rows, [batch["bucket"].to_numpy(), batch["node"].to_numpy()]])
         finished = np.searchsorted(rows[0], rows[0, -1])
-        yield _spanning_links(*rows[:, :finished], max_distance)
+        yield links(rows[:, :finished])
         rows = rows[:, finished:]
-    yield _spanning_links(*rows, max_distance)
-
-
-def _spanning_links(buckets: np.ndarray, nodes: np.ndarray, max_distance: int) -> pa.RecordBatch:
-    """Verify the pairs in each bucket, and link every fingerprint to the lowest that those pairs connect it with.
-
-    A look at each row's neighbours settles the small buckets and connects most near copies in the large ones. There,
-    only pairs that are not connected yet remain to be verified.
-    """
-    distinct, members = np.unique(nodes, return_inverse=True)
-    bits, roots = distinct.view(np.uint64), np.arange(len(distinct))
-    for reach in (_NEIGHBOURS, len(nodes)):
-        members = members[np.lexsort((roots[members], buckets))]
-        bucket_end = _ends_of_runs(buckets)
-        left, right = np.arange(len(members)), np.minimum(_ends_of_runs(roots[members]), bucket_end)
-        for _ in range(min(reach, (bucket_end - right).max(initial=0))):
-            in_bucket = right < bucket_end[left]
-            left, right = left[in_bucket], right[in_bucket]
-            first, second = members[left], members[right]
-            close = np.bitwise_count(bits[first] ^ bits[second]) <= max_distance
-            roots = _united(roots, first[close], second[close])
-            right += 1
-        is_large = bucket_end - np.searchsorted(buckets, buckets) > reach
-        buckets, members = buckets[is_large], members[is_large]
-    linked = roots != np.arange(len(distinct))
-    return pa.record_batch({"a": distinct[linked], "b": distinct[roots[linked]]})
-
-
-def _ends_of_runs(values: np.ndarray) -> np.ndarray:
-    ends = np.append(np.flatnonzero(values[1:] != values[:-1]) + 1, len(values))
-    return np.repeat(ends, np.diff(ends, prepend=0))
-
-
-def _united(roots: np.ndarray, first: np.ndarray, second: np.ndarray) -> np.ndarray:
-    while (apart := roots[first] != roots[second]).any():
-        first, second = roots[first[apart]], roots[second[apart]]
-        np.minimum.at(roots, np.maximum(first, second), np.minimum(first, second))
-        while not np.array_equal(higher := roots[roots], roots):
-            roots = higher
-    return roots
+    yield links(rows)
 
 
 def _fingerprint(content: bytes, shingle_words: int) -> int:

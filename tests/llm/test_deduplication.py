@@ -7,12 +7,13 @@ import random
 from collections import Counter
 from collections.abc import Iterable
 
+import numpy as np
 import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from tablemend.llm import exact_dedup, queries, queries_sql, simhash
+from tablemend.llm import exact_dedup, hamming, queries, queries_sql, simhash
 from tablemend.llm.components import connected_components
 from tablemend.llm.exact_dedup import drop_exact_copies, find_exact_copies
 from tests.helpers import assert_same_table, plan_of, run_sql
@@ -35,6 +36,13 @@ def _groups(nodes: Iterable, links: Iterable[tuple]) -> set[frozenset]:
     return set(group_of.values())
 
 
+def _crowd(n_copies: int, n_changed: int) -> np.ndarray:
+    """The distinct fingerprints of copies of a text of 300 shingles, in each of which some shingles were changed."""
+    draw = np.random.default_rng(n_changed)
+    votes = draw.choice([-1, 1], (300, 64)).sum(axis=0) + draw.normal(0, (2 * n_changed) ** 0.5, (n_copies, 64))
+    return np.unique(np.packbits(votes > 0, axis=1).view(np.int64))
+
+
 @pytest.mark.usefixtures("either_plan")
 @pytest.mark.parametrize("folder", ["sample_dir", "odd_corpus_dir"])
 def test_exact_copies_are_what_their_sql_states(spark, request, folder):
@@ -94,8 +102,9 @@ def test_one_of_repeated_near_copies_stays(spark):
 @pytest.mark.parametrize(("tile_rows", "max_tiles", "n_blocks"), [(2048, 16, 5), (16, 99, 5), (16, 99, 7), (16, 9, 5)])
 def test_crowded_buckets_lose_no_link_and_pass_on_few(spark, monkeypatch, tile_rows, max_tiles, n_blocks):
     monkeypatch.setattr(simhash, "MAX_TILES", max_tiles)
-    monkeypatch.setattr(simhash, "_NEIGHBOURS", 3)
-    monkeypatch.setattr(simhash, "TILE_ROWS", tile_rows)
+    monkeypatch.setattr(hamming, "NEIGHBOURS", 3)
+    monkeypatch.setattr(simhash, "MIN_TILE_ROWS", tile_rows)
+    monkeypatch.setattr(simhash, "MAX_TILE_ROWS", tile_rows)
     monkeypatch.setattr(simhash, "_cheapest_block_count", lambda *_: n_blocks)
     draw = random.Random(2)
     crowd = {-1 ^ sum(1 << bit for bit in draw.sample(range(63), draw.choice([1, 2, 2, 5]))) for _ in range(400)}
@@ -106,6 +115,25 @@ def test_crowded_buckets_lose_no_link_and_pass_on_few(spark, monkeypatch, tile_r
     assert len(links) < len(close) / 5
 
 
+@pytest.mark.parametrize("max_distance", [0, 2, 4, 9])
+@pytest.mark.parametrize("n_changed", [8, 30])
+@pytest.mark.parametrize("split_cost", [1, 300])
+def test_verifying_only_unconnected_pairs_finds_the_groups_of_all(monkeypatch, max_distance, n_changed, split_cost):
+    monkeypatch.setattr(hamming, "PAIRS_PER_SPLIT_ROW", split_cost)
+    nodes = _crowd(1000, n_changed)
+    is_close = np.bitwise_count((nodes[:, None] ^ nodes).view(np.uint64)) <= max_distance
+    links = hamming.spanning_links(np.zeros_like(nodes), nodes, max_distance)
+    assert _groups(nodes, zip(*links)) == _groups(nodes, nodes[np.argwhere(is_close)].tolist())
+
+
+def test_a_huge_group_of_near_copies_passes_on_a_few_links_per_member(spark):
+    nodes = _crowd(150_000, 8)
+    links = simhash.link_fingerprints(spark.createDataFrame(pa.table({"node": nodes})), 4).toArrow()
+    linked, lowest = hamming.spanning_links(np.zeros_like(nodes), nodes, 4)
+    assert np.array_equal(np.union1d(links["a"], links["b"]), np.union1d(linked, lowest))
+    assert len(links) < 12 * len(nodes)
+
+
 @pytest.mark.parametrize("n_blocks", [5, 6, 9])
 def test_any_four_bits_leave_some_choice_of_blocks_untouched(n_blocks):
     draw, masks = random.Random(3), simhash.block_masks(n_blocks, 4)
