@@ -23,8 +23,6 @@ SYMBOLS = 256
 PADDING = 0xFE
 ECHO = 0xFF
 
-_STRETCHES = 8
-_STRETCH_BYTES = 256
 _BYTES_AT_ONCE = 1 << 17
 _BYTES_IN_CACHE = 1 << 12
 
@@ -35,6 +33,9 @@ class Design:
 
     Narrow filters cannot see that a word is repeated. With ``echo_reach``, the last of four bytes that also stand up to
     that many bytes earlier in the window is shown to them as ``ECHO``.
+
+    Training holds at most ``stretches`` times ``stretch_bytes`` of each sampled text, from places spread evenly from
+    its start to its end. That bounds the sample in bytes as well as in rows; scoring always reads every byte.
     """
 
     window: int
@@ -46,10 +47,14 @@ class Design:
     batch_windows: int = 64
     learning_rate: float = 0.01
     weight_decay: float = 0.05
+    stretches: int = 8
+    stretch_bytes: int = 256
 
     def __post_init__(self) -> None:
         if not self.widths or min(self.widths) < 1 or self.window < 2 * max(self.widths):
             raise ValueError("Filters need a positive width of at most half the window")
+        if self.stretches < 2 or self.stretch_bytes < self.window:
+            raise ValueError("Training needs at least two stretches of a text, each at least as long as the window")
 
 
 @dataclass
@@ -134,14 +139,14 @@ def softmax(logits: np.ndarray) -> np.ndarray:
     return shares / shares.sum(axis=1, keepdims=True)
 
 
-def training_excerpt() -> Column:
-    """At most 2 KB of each text to train on: all of a short one, and stretches spread evenly over a long one."""
+def training_excerpt(design: Design) -> Column:
+    """What training holds of each text: all of a short one, and stretches spread evenly over a long one."""
 
     def excerpt(content: bytes) -> bytes:
-        if len(content) <= _STRETCHES * _STRETCH_BYTES:
+        if len(content) <= design.stretches * design.stretch_bytes:
             return content
-        starts = np.linspace(0, len(content) - _STRETCH_BYTES, _STRETCHES).astype(int)
-        return b"".join(content[start : start + _STRETCH_BYTES] for start in starts)
+        starts = np.linspace(0, len(content) - design.stretch_bytes, design.stretches).astype(int)
+        return b"".join(content[start : start + design.stretch_bytes] for start in starts)
 
     def excerpts(texts: pa.Array) -> pa.Array:
         return pa.array(map(excerpt, texts.cast(pa.large_binary()).to_pylist()), pa.binary())

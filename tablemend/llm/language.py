@@ -37,7 +37,7 @@ class LanguageIdentifier:
         rows = docs.select(whole_text().alias(TEXT), column(label).cast("string").alias("label"))
         rows = rows.where("label IS NOT NULL")
         thinned = thin_by_class(rows, F.xxhash64(TEXT, "label"), max_rows, seed).where(F.col(TEXT).rlike(r"\p{L}"))
-        excerpts = thinned.select(training_excerpt().alias("excerpt"), "label", "rank").distinct()
+        excerpts = thinned.select(training_excerpt(design).alias("excerpt"), "label", "rank").distinct()
         drawn = excerpts.orderBy("rank").limit(max_rows).toArrow()
 
         languages, classes = np.unique(np.array(drawn["label"].to_pylist(), object), return_inverse=True)

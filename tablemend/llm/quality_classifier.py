@@ -37,7 +37,7 @@ class QualityClassifier:
         Null and contradictory labels are ignored. Without any label, every text scores 0.5.
         """
         sample = labelled_sample(docs, labels, label, max_rows, seed)
-        drawn = sample.select(training_excerpt().alias("excerpt"), "label", "rank").toArrow().sort_by("rank")
+        drawn = sample.select(training_excerpt(design).alias("excerpt"), "label", "rank").toArrow().sort_by("rank")
         network = train_network(drawn["excerpt"].to_pylist(), drawn["label"].to_numpy(), 2, design, seed)
         log_odds = map_texts(lambda texts: pa.array(_log_odds(network, texts)), "double")
         return cls(network, Calibration().refitted(sample, log_odds))

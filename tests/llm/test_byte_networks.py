@@ -70,6 +70,12 @@ def test_a_repeated_word_shows_as_an_echo():
     assert bytes(byte_network._symbols(window, np.array([12]), 6)[:, 0]) == b"stop sto\xff\xffit"
 
 
+def test_training_draws_on_a_long_text_from_its_start_to_its_end(spark):
+    excerpt = byte_network.training_excerpt(Design(window=2, widths=(1,), stretches=3, stretch_bytes=2))
+    docs = corpus_of(spark, ["abcdefghijkl", "abcdef", None]).withColumn("excerpt", excerpt)
+    assert in_id_order(docs, "excerpt") == [b"abfgkl", b"abcdef", b""]
+
+
 def test_quality_is_learned_and_held_out_labels_play_no_part(spark, corpus_dir, tmp_path):
     texts, truth = labelled_corpus()
     scores = queries.quality_scores(spark, corpus_dir)
