@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import math
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
@@ -18,6 +19,8 @@ Condense = Callable[[int, np.ndarray], np.ndarray]
 MAX_COLLECTED_BYTES = 128 << 20
 MERGE_FAN_IN = 32
 
+# The interpreter sets a few hundred objects aside by itself, and the imported libraries hold far more than this.
+_FEW_OBJECTS = 10_000
 _SUMS = StructType().add("key", IntegerType()).add("total", BinaryType())
 
 
@@ -49,10 +52,17 @@ def sum_arrays(
 def _sum_batches(
     terms: Callable[[pa.RecordBatch], Terms], condense: Condense | None, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    _spare_libraries_from_collection()
     totals = _add(term for batch in batches for term in terms(batch))
     yield from _packed(_condensed(totals, condense)).to_batches()
 
 
+def _spare_libraries_from_collection() -> None:
+    """A worker collects its garbage after every task, and walking the libraries takes longer than a short one."""
+    if gc.get_freeze_count() < _FEW_OBJECTS:
+        gc.freeze()
+
+
 def _condensed(totals: dict[int, np.ndarray], condense: Condense | None) -> dict[int, np.ndarray]:
     return {key: condense(key, total) for key, total in totals.items()} if condense else totals
 
