@@ -9,10 +9,10 @@ import numpy as np
 import pytest
 
 from tablemend.explain.trees import tree_attributions
-from tablemend.models import forest, packed_forest, scorers, search
+from tablemend.models import boosting, forest, packed_forest, scorers, search
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import TrainingSet
-from tablemend.models.families import RANDOM_FOREST
+from tablemend.models.families import BOOSTED_TREES, RANDOM_FOREST
 from tests.helpers import values_of
 
 FEATURES = ["x0", "x1", "x2"]
@@ -52,3 +52,14 @@ def test_a_packed_forest_is_small_and_does_all_that_a_plain_one_does(spark, data
         lambda model: values_of(tree_attributions(model, _noisy(spark, 9)).where("class_name = 1"), "attributions"),
     ):
         assert np.array(describe(packed)) == pytest.approx(np.array(describe(plain)), abs=1e-12)
+
+
+@pytest.mark.parametrize("task_rows", [boosting.MAX_TASK_ROWS, 2_000])
+def test_a_search_scores_boosted_trees_without_building_their_models(data, monkeypatch, task_rows):
+    grid = {"rounds": (2, 5), "max_depth": (1, 3), "row_share": (0.7,), "feature_share": (0.7,)}
+    expected = search.grid_search(data, replace(BOOSTED_TREES, validate_many=None), grid)
+    monkeypatch.setattr(scorers, "MAX_MODEL_BYTES", 0)
+    for name, value in {"MAX_TASK_ROWS": task_rows, "_REFRESH_SCALE": 0, "_MIN_REFRESH_PASSES": 3}.items():
+        monkeypatch.setattr(boosting, name, value)
+    assert not any(trial.error for trial in expected)
+    assert search.grid_search(data, BOOSTED_TREES, grid) == expected
