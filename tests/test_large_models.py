@@ -11,7 +11,7 @@ import pytest
 from tablemend.explain.trees import tree_attributions
 from tablemend.models import boosting, forest, packed_forest, scorers, search
 from tablemend.models.classifier import Classifier
-from tablemend.models.dataset import TrainingSet
+from tablemend.models.dataset import Fit, TrainingSet
 from tablemend.models.families import BOOSTED_TREES, RANDOM_FOREST
 from tests.helpers import values_of
 
@@ -63,3 +63,12 @@ def test_a_search_scores_boosted_trees_without_building_their_models(data, monke
         monkeypatch.setattr(boosting, name, value)
     assert not any(trial.error for trial in expected)
     assert search.grid_search(data, BOOSTED_TREES, grid) == expected
+
+
+def test_a_forest_is_refitted_whole_although_its_plain_arrays_could_not_be_sent(data, monkeypatch):
+    params, x = {"trees": 4, "max_depth": 25, "min_split": 15}, np.random.default_rng(0).normal(size=(500, 3))
+    finer = RANDOM_FOREST.with_defaults({**params, "min_split": 2})
+    expected, _ = RANDOM_FOREST.fit_many(data, [Fit(finer | params), Fit(finer)])
+    monkeypatch.setattr(scorers, "MAX_MODEL_BYTES", len(pickle.dumps(expected.compacted())) // 5)
+    monkeypatch.setattr(packed_forest, "MAX_UNPACKED_NODES", 0)
+    assert (RANDOM_FOREST.fit(data, params).scorer.scores(x) == expected.scores(x)).all()
