@@ -72,3 +72,24 @@ def test_a_forest_is_refitted_whole_although_its_plain_arrays_could_not_be_sent(
     monkeypatch.setattr(scorers, "MAX_MODEL_BYTES", len(pickle.dumps(expected.compacted())) // 5)
     monkeypatch.setattr(packed_forest, "MAX_UNPACKED_NODES", 0)
     assert (RANDOM_FOREST.fit(data, params).scorer.scores(x) == expected.scores(x)).all()
+
+
+@pytest.fixture
+def fetched(data, monkeypatch) -> list[int]:
+    """The size in bytes of each table of sums that leaves the cluster."""
+    data.bin_edges()
+    sizes, original = [], type(data.rows).toArrow
+
+    def measured(df):
+        sizes.append((table := original(df)).nbytes)
+        return table
+
+    monkeypatch.setattr(type(data.rows), "toArrow", measured)
+    return sizes
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_only_the_chosen_splits_of_a_forest_s_large_nodes_are_fetched(data, fetched, monkeypatch):
+    monkeypatch.setattr(forest, "SUBTREE_ROWS", 0)
+    trees = RANDOM_FOREST.fit(data, {"trees": 4, "max_depth": 3}).scorer
+    assert 0 < sum(fetched) < 100 * np.count_nonzero(trees.feature >= 0)
