@@ -13,6 +13,7 @@ from tablemend.models import boosting, forest, packed_forest, scorers, search
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Fit, TrainingSet
 from tablemend.models.families import BOOSTED_TREES, RANDOM_FOREST
+from tablemend.plans.sums import sum_arrays
 from tests.helpers import values_of
 
 FEATURES = ["x0", "x1", "x2"]
@@ -93,3 +94,13 @@ def test_only_the_chosen_splits_of_a_forest_s_large_nodes_are_fetched(data, fetc
     monkeypatch.setattr(forest, "SUBTREE_ROWS", 0)
     trees = RANDOM_FOREST.fit(data, {"trees": 4, "max_depth": 3}).scorer
     assert 0 < sum(fetched) < 100 * np.count_nonzero(trees.feature >= 0)
+
+
+def test_what_a_pass_fetches_does_not_grow_with_its_tasks(spark, fetched):
+    def terms(batch):
+        yield 0, np.full(70_000, float(len(batch)))
+
+    for n_tasks in (6, 24):
+        total = sum_arrays(spark.range(0, 48, 1, n_tasks), terms, n_tasks, 70_000, lambda _, sums: sums[:1])
+        assert total[0].tolist() == [48]
+    assert fetched[0] == fetched[1] < 100
