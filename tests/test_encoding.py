@@ -13,9 +13,10 @@ from tablemend.operators import encoding
 from tablemend.operators.encoding import Codebook
 from tablemend.operators.scaling import Scaler, scale
 from tablemend.operators.tfidf import Vocabulary
+from tablemend.plans import lookup
 from tablemend.queries import features
 from tablemend.queries.patients import YES_NO_COLUMNS
-from tests.helpers import by_key, one_column, stored_rows, values_of
+from tests.helpers import by_key, one_column, plan_of, stored_rows, values_of
 
 
 @pytest.mark.parametrize(("method", "expected"), [("standard", [-1, 1, None, 3]), ("minmax", [0, 1, None, 2])])
@@ -35,6 +36,15 @@ def test_codes_follow_text_order_and_decode_again(spark, tmp_path):
     assert values_of(codebook.decode(encoded, code_suffix="", restore_gaps=False), "x_original")[2] == "MISSING"
 
 
+def test_only_a_column_with_many_values_makes_the_rows_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "BROADCAST_BYTES", 1_000)
+    df = spark.range(100).selectExpr("id AS row_id", "id % 2 AS few", "id AS many", "id % 3 AS third")
+    codebook = Codebook.fit(df, ["few", "many", "third"])
+    decoded = codebook.decode(codebook.encode(df))
+    assert len(re.findall(r"\(\d+\) SortMergeJoin", plan_of(decoded))) == 2
+    assert decoded.where(" AND ".join(f"{name}_original = string({name})" for name in codebook.columns)).count() == 100
+
+
 def test_an_unseen_value_has_no_indicator(spark):
     codebook = Codebook.fit(one_column(spark, "string", ["b", "a.1", None]), "x")
     new = one_column(spark, "string", ["a.1", "unseen"])
