@@ -13,6 +13,7 @@ from tablemend.models import boosting, forest, packed_forest, scorers, search
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Fit, TrainingSet
 from tablemend.models.families import BOOSTED_TREES, RANDOM_FOREST
+from tablemend.models.growing_tree import GrowingTree
 from tablemend.plans.sums import sum_arrays
 from tests.helpers import values_of
 
@@ -104,3 +105,21 @@ def test_what_a_pass_fetches_does_not_grow_with_its_tasks(spark, fetched):
         total = sum_arrays(spark.range(0, 48, 1, n_tasks), terms, n_tasks, 70_000, lambda _, sums: sums[:1])
         assert total[0].tolist() == [48]
     assert fetched[0] == fetched[1] < 100
+
+
+def test_boosting_reads_its_rows_in_a_few_blocks(data):
+    with boosting._Margins(data, [Fit(BOOSTED_TREES.defaults)]) as margins:
+        assert margins.blocks.count() == margins.n_slices
+
+
+def test_a_boosted_tree_gets_the_same_sums_from_one_large_block_as_from_many_small_ones():
+    draw, n_rows, tree = np.random.default_rng(0), 40_000, GrowingTree(np.array([0, 2, 3]), max_depth=8)
+    bins, is_used = draw.integers(32, size=(4, n_rows), dtype=np.uint8), draw.random(n_rows) < 0.8
+    terms = draw.integers(-9, 9, (3, n_rows)) + bins[0] // 4 * (bins[2] // 4) + 1j * draw.integers(3, size=(3, n_rows))
+    while tree.values is None:
+        whole = tree.sums(bins, terms[1:], terms[0], is_used)
+        pieces = np.split(np.arange(n_rows), 100)
+        parts = (tree.sums(bins.take(own, axis=1), terms[1:, own], terms[0, own], is_used[own]) for own in pieces)
+        assert (sum(parts) == whole).all()
+        tree.advance(tree.next_step(whole.ravel().view(float)), rate=1)
+    assert (tree.depth, tree.cover[0]) == (8, is_used.sum())
