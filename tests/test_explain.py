@@ -15,6 +15,7 @@ from tablemend.jobs import explanation
 from tablemend.jobs.completion import complete_with_model
 from tablemend.jobs.spec import TableSpec
 from tablemend.models.classifier import Classifier
+from tablemend.models.scorers import LEAF, TreeEnsemble
 from tablemend.models.trainer import Trainer
 from tablemend.queries import prediction, repair
 from tablemend.queries.patients import NUMERIC_FEATURES, PATIENTS, load, patients, stored_model
@@ -99,6 +100,32 @@ def test_a_row_is_explained_alike_alone_and_in_a_large_batch(spark, awkward_dir,
     assert trees.shapley_values(ensemble, x) == pytest.approx(alone, abs=1e-12)
 
 
+@pytest.mark.parametrize("n_features", [12, 70])
+def test_a_deep_leaf_is_shared_equally_among_the_features_that_lead_to_it(n_features):
+    # A chain of even splits, each on a feature of its own. Only the last leaf has a value.
+    nodes = np.arange(2 * n_features + 1)
+    chain = TreeEnsemble(
+        n_classes=1,
+        roots=nodes[:1],
+        first_class=nodes[:1],
+        feature=np.where((nodes % 2 == 0) & (nodes < nodes[-1]), nodes // 2, LEAF),
+        threshold=np.full(len(nodes), 0.5),
+        children=nodes[:, None] + [1, 2],
+        gap_side=0 * nodes,
+        cover=0.5 ** ((nodes + 1) // 2),
+        gain=0.0 * nodes,
+        values=(nodes == nodes[-1]).astype(float)[:, None],
+    )
+    shares = trees.shapley_values(chain, np.ones((600, n_features)))
+    assert np.abs(shares - (1 - 0.5**n_features) / n_features).max() < 1e-12
+
+
+def test_rows_that_meet_the_same_conditions_of_a_deep_leaf_are_worked_out_once():
+    unmet = np.resize(np.array([5, 0, 9_000], np.uint16), 600)
+    table, places = trees._shares_in_leaf(dict.fromkeys(range(14), 0.5), unmet, n_features=17)
+    assert (table.shape, places.tolist()) == ((3, 17), [1, 0, 2] * 200)
+
+
 def test_trees_are_explained_along_each_path_on_request(spark, awkward_dir, plain, visits, tmp_path):
     explanation.explain_model(stored_model(spark, awkward_dir), patients(spark, awkward_dir), str(tmp_path), "path")
     explained = read_table(spark, f"{tmp_path}/attributions.parquet").collect()
