@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import pickle
 from dataclasses import replace
 
@@ -9,10 +10,10 @@ import numpy as np
 import pytest
 
 from tablemend.explain.trees import tree_attributions
-from tablemend.models import boosting, forest, packed_forest, scorers, search
+from tablemend.models import boosting, forest, packed_forest, scorers, search, svm
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Fit, TrainingSet
-from tablemend.models.families import BOOSTED_TREES, RANDOM_FOREST
+from tablemend.models.families import BOOSTED_TREES, LOGISTIC_REGRESSION, RANDOM_FOREST, SVM
 from tablemend.models.growing_tree import GrowingTree
 from tablemend.plans.sums import sum_arrays
 from tests.helpers import values_of
@@ -123,3 +124,22 @@ def test_a_boosted_tree_gets_the_same_sums_from_one_large_block_as_from_many_sma
         assert (sum(parts) == whole).all()
         tree.advance(tree.next_step(whole.ravel().view(float)), rate=1)
     assert (tree.depth, tree.cover[0]) == (8, is_used.sum())
+
+
+@pytest.mark.parametrize("family", [LOGISTIC_REGRESSION, SVM], ids=lambda family: family.name)
+def test_a_linear_model_is_the_same_alone_and_in_a_search(data, family):
+    candidates = [dict(zip(family.grid, values)) for values in itertools.product(*family.grid.values())]
+    fits = [Fit(family.with_defaults(params), fold) for params in candidates for fold in (None, 0, 1)]
+    together, x = family.fit_many(data, fits), np.random.default_rng(0).normal(size=(50, 3))
+    for number in (1, 11):
+        [alone] = family.fit_many(data, [fits[number]])
+        assert together[number].scores(x) == pytest.approx(alone.scores(x), abs=1e-5)
+
+
+def test_rows_in_the_corner_of_several_hinges_are_multiplied_out_once(monkeypatch):
+    multiplied, original = [], svm._curvature
+    monkeypatch.setattr(svm, "_curvature", lambda rows: multiplied.append(len(rows)) or original(rows))
+    weights = np.linspace(-1.1, -0.9, 6).reshape(6, 1, 1)
+    sums = svm._hinge_loss(np.ones((100, 1)), np.ones(100), np.zeros(6), weights)
+    assert [hessian.item() for *_, hessian in sums] == [200] * 6
+    assert multiplied == [100]
