@@ -15,6 +15,7 @@ from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Fit, TrainingSet
 from tablemend.models.families import BOOSTED_TREES, LOGISTIC_REGRESSION, RANDOM_FOREST, SVM
 from tablemend.models.growing_tree import GrowingTree
+from tablemend.models.newton import Problem
 from tablemend.plans.sums import sum_arrays
 from tests.helpers import values_of
 
@@ -143,3 +144,19 @@ def test_rows_in_the_corner_of_several_hinges_are_multiplied_out_once(monkeypatc
     sums = svm._hinge_loss(np.ones((100, 1)), np.ones(100), np.zeros(6), weights)
     assert [hessian.item() for *_, hessian in sums] == [200] * 6
     assert multiplied == [100]
+
+
+def test_whitening_the_sums_takes_the_step_that_whitening_every_row_takes(data):
+    radial, x = svm._radial_map(data, 0.3, 16), np.random.default_rng(0).normal(size=(300, 3))
+    kernel = np.exp(-0.3 * ((x[:, None] - radial.landmarks) ** 2).sum(axis=2))
+    assert radial(x) == pytest.approx(np.column_stack([kernel, np.ones(300)]))
+
+    def step(features: np.ndarray, feature_map: svm._RadialMap | None) -> np.ndarray:
+        start = -np.eye(radial.basis.shape[1])[-1:]
+        problem = Problem(Fit(SVM.defaults), svm._hinge_loss, start, 1, feature_map)
+        [sums] = problem.loss(features, x[:, 0] > 0, np.ones(1), problem.mapped_trial[None])
+        problem.advance(np.concatenate(sums, axis=None))
+        return problem.trial
+
+    whitened = np.column_stack([kernel @ radial.whitening, np.ones(300)])
+    assert step(radial(x), radial) == pytest.approx(step(whitened, None), abs=1e-9)
