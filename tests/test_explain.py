@@ -5,7 +5,9 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import cache, partialmethod
+from types import SimpleNamespace
 
 import numpy as np
 import pytest
@@ -14,8 +16,10 @@ from tablemend.explain import kernel, permutation, trees
 from tablemend.jobs import explanation
 from tablemend.jobs.completion import complete_with_model
 from tablemend.jobs.spec import TableSpec
+from tablemend.models import scorers
 from tablemend.models.classifier import Classifier
-from tablemend.models.scorers import LEAF, TreeEnsemble
+from tablemend.models.encoder import FeatureEncoder
+from tablemend.models.scorers import LEAF, RadialScorer, TreeEnsemble
 from tablemend.models.trainer import Trainer
 from tablemend.queries import prediction, repair
 from tablemend.queries.patients import NUMERIC_FEATURES, PATIENTS, load, patients, stored_model
@@ -166,6 +170,19 @@ def test_permutation_estimates_come_close_to_shapley_values(spark, awkward_dir,
         assert np.transpose(estimates) == pytest.approx(np.array(list(_shapley(plain.used, worth).values())), abs=0.02)
 
 
+def test_a_radial_model_is_explained_without_a_new_kernel_at_every_step(monkeypatch):
+    draw, calls, original = np.random.default_rng(0), [], scorers.similarities
+    radial = RadialScorer(draw.normal(size=(3, 8)), draw.normal(size=3), draw.normal(size=(8, 4)), 0.3)
+    model = Classifier("svm", list("abc"), FeatureEncoder(list("wxyz")), radial)
+    background, orders = draw.normal(size=(20, 4)), draw.random((20, 4)).argsort(axis=1)
+    rows = np.column_stack([draw.integers(1_000, size=600), draw.normal(size=(600, 4))])
+    black_box = replace(model, scorer=SimpleNamespace(scores=radial.scores))
+    expected = permutation._estimates(black_box, background, orders, 5, rows)
+    monkeypatch.setattr(scorers, "similarities", lambda x, *rest: calls.append(len(x)) or original(x, *rest))
+    assert np.abs(permutation._estimates(model, background, orders, 5, rows) - expected).max() < 1e-12
+    assert sum(calls) == len(rows) + len(background)
+
+
 def test_a_forest_s_attributions_add_up_to_its_probabilities(spark, awkward_dir, visits, tmp_path):
     found = prediction.forest_attributions(spark, awkward_dir, str(tmp_path)).toPandas()
     shares = [f"phi_{name}" for name in PATIENTS.features]
