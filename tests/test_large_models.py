@@ -155,8 +155,14 @@ def test_whitening_the_sums_takes_the_step_that_whitening_every_row_takes(data):
         start = -np.eye(radial.basis.shape[1])[-1:]
         problem = Problem(Fit(SVM.defaults), svm._hinge_loss, start, 1, feature_map)
         [sums] = problem.loss(features, x[:, 0] > 0, np.ones(1), problem.mapped_trial[None])
-        problem.advance(np.concatenate(sums, axis=None))
+        problem.advance(problem.next_step(np.concatenate(sums, axis=None)))
         return problem.trial
 
     whitened = np.column_stack([kernel @ radial.whitening, np.ones(300)])
     assert step(radial(x), radial) == pytest.approx(step(whitened, None), abs=1e-9)
+
+
+@pytest.mark.usefixtures("large_table_plans")
+def test_a_newton_pass_fetches_steps_and_no_hessians(data, fetched):
+    model = SVM.fit(data, {"max_iterations": 2})
+    assert max(fetched) < 2 * model.scorer.coefficients.nbytes
