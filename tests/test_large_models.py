@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from tablemend.explain.trees import tree_attributions
+from tablemend.jobs.completion import fill_labels
 from tablemend.models import boosting, forest, packed_forest, scorers, search, svm
 from tablemend.models.classifier import Classifier
 from tablemend.models.dataset import Fit, TrainingSet
@@ -166,3 +167,12 @@ def test_whitening_the_sums_takes_the_step_that_whitening_every_row_takes(data):
 def test_a_newton_pass_fetches_steps_and_no_hessians(data, fetched):
     model = SVM.fit(data, {"max_iterations": 2})
     assert max(fetched) < 2 * model.scorer.coefficients.nbytes
+
+
+def test_a_large_winning_forest_fills_in_labels_and_is_explained_without_being_unpacked(spark, data, monkeypatch):
+    monkeypatch.setattr(packed_forest, "MAX_UNPACKED_NODES", 0)
+    monkeypatch.setattr(scorers, "MAX_MODEL_BYTES", 30_000)
+    model = RANDOM_FOREST.fit(data, {"trees": 2, "max_depth": 50})
+    rows = _noisy(spark, 20).selectExpr("row_id", *FEATURES, "bigint(NULL) AS label")
+    explained = tree_attributions(model, rows).where("is_predicted")
+    assert values_of(fill_labels(rows, "label", model), "label") == values_of(explained, "class_name")
